@@ -44,9 +44,9 @@ def rise(move: Column) -> Column:
     return F.greatest(move, F.lit(0))
 
 
-def relative_strength(rises: Column, falls: Column) -> Column:
-    """Rises as a percentage of all movement; null without movement."""
-    return F.try_divide(rises * 100, rises + falls)
+def relative_strength(rises: Column, movement: Column) -> Column:
+    """Rises as a percentage of all movement, up or down; null without any."""
+    return F.try_divide(rises * 100, movement)
 
 
 def rsi_zone(rsi: Column) -> Column:

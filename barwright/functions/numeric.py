@@ -78,4 +78,5 @@ def to_price(value: Column) -> Column:
 
 def to_volume(value: Column) -> Column:
     """A number in the stored volume type, rounded half away from zero; null if it does not fit."""
-    return F.round(value).try_cast("long")
+    # A direct cast would let 2 ** 63 through as the largest integer.
+    return value.try_cast("decimal(19,0)").try_cast("long")

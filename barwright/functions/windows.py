@@ -1,8 +1,12 @@
 """Windows over daily series."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_SUM_BLOCK = 10
+
 
 class Series:
     """The rows of each key in date order.
@@ -23,10 +27,6 @@ class Series:
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
-    def before(self) -> WindowSpec:
-        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
-
     def last(self, rows: int) -> WindowSpec:
         """The last ``rows`` rows, the current one included, or as many as exist."""
         return self.ordered.rowsBetween(1 - rows, Window.currentRow)
@@ -45,7 +45,30 @@ class Series:
         """1 on the last row, 2 on the one before, and so on, without a second sort."""
         return F.count("*").over(self.whole) - self.position() + 1
 
-    def strict(self, aggregate, value: Column | str, rows: int) -> Column:
+    def strict(self, aggregate: Callable[[Column | str], Column], value: Column | str, rows: int) -> Column:
         """``aggregate`` of the last ``rows`` values; null unless all of them exist."""
         frame = self.last(rows)
         return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+
+    def exact_sum(self, value: Column, rows: int, strict: bool = True) -> Column:
+        """The sum of the last ``rows`` of a never-null integer, as a difference of its running total.
+
+        Spark adds a sliding frame up afresh for every row, whereas this costs the same for any length. Until the
+        window is full, the sum is null if ``strict`` and covers the rows that exist otherwise.
+        """
+        total = F.sum(value).over(self.so_far)
+        earlier = self.lag(total - value, rows - 1)
+        return total - (earlier if strict else F.coalesce(earlier, F.lit(0)))
+
+    def float_sum(self, value: Column, rows: int, strict: bool = True) -> Column:
+        """As :meth:`exact_sum`, for floating-point values; a strict sum is null if any of its values is.
+
+        A running total would carry the rounding error of one huge value into all later sums, so a long window is
+        added up from short blocks instead.
+        """
+        if not strict:
+            return F.sum(value).over(self.last(rows))
+        blocks, rest = divmod(rows - 1, _SUM_BLOCK)
+        block_sum = self.strict(F.sum, value, _SUM_BLOCK)
+        earlier = (self.lag(block_sum, rest + 1 + block * _SUM_BLOCK) for block in range(blocks))
+        return sum(earlier, self.strict(F.sum, value, rest + 1))

@@ -110,6 +110,21 @@ def clean_bars(raw: DataFrame, clamp_open: bool = False) -> DataFrame:
     return clean_series(dedupe_bars(raw).select("symbol", "date", *VALUE_COLUMNS), clamp_open)
 
 
+def cleaning_audit(bars: DataFrame) -> DataFrame:
+    """One row for each value that a step of :func:`clean_series` changes, with the value before and after."""
+    values = F.struct(*(F.col(name).cast("double").alias(name) for name in VALUE_COLUMNS))
+    traced, before, changes = bars.withColumn("delivered", values), "delivered", []
+    for step in (fill_missing, cap_outliers, repair_ohlc):
+        after = step.__name__
+        traced = step(traced).withColumn(after, values)
+        for name in VALUE_COLUMNS:
+            old, new = F.col(before)[name], F.col(after)[name]
+            change = F.struct(F.lit(after).alias("step"), F.lit(name).alias("measure"), old.alias("old_value"), new.alias("new_value"))
+            changes.append(F.when(~old.eqNullSafe(new), change))
+        before = after
+    return traced.select("symbol", "date", F.inline(F.array(*changes))).where(F.isnotnull("step"))
+
+
 def enrich(cleaned: DataFrame, as_of: datetime) -> DataFrame:
     """Add all indicators to cleaned bars, and stamp them with the time of the run."""
     return with_all_indicators(cleaned).withColumn("last_updated", timestamp(as_of))

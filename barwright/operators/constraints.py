@@ -68,8 +68,8 @@ def screen_feed(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def screen_stored(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def screen_stored(prices: DataFrame, stocks: DataFrame, check_values: bool = True) -> DataFrame:
     """Add ``reason`` to price rows that already carry a ``stock_id``."""
     known = stocks.select("stock_id", F.lit(True).alias("_known"))
-    rules = {"unknown_stock": F.isnull("_known")} | value_rules()
+    rules = {"unknown_stock": F.isnull("_known")} | (value_rules() if check_values else {})
     return prices.join(known, "stock_id", "left").withColumn("reason", names_where(rules)).drop("_known")

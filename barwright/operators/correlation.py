@@ -108,6 +108,7 @@ def shared_date_correlations(
             shared = known[a] & known[b]
             shared_days[chunk] = shared.sum(axis=1)
             products[chunk] = np.einsum("pi,pi->p", standardize(matrix[a], shared), standardize(matrix[b], shared))
+        products[shared_days < 2] = np.nan
         kept = slice(None) if at_least is None else products >= at_least
         yield first[kept], second[kept], {"shared_days": shared_days[kept], "correlation": _tidy(products, first, second)[kept]}
 

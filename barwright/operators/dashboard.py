@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from barwright.functions import finance
 from barwright.functions.numeric import PriceUnits, percent_change
 from barwright.functions.text import fixed_point
-from barwright.functions.windows import Series
-from barwright.operators import indicators
 from barwright.operators.alignment import pack_returns
 from barwright.operators.correlation import both_orders, shared_date_correlations
+from barwright.operators.indicators import Indicators
 from barwright.operators.joins import salted_join
 
 REQUEST = "request_id"
@@ -40,17 +39,18 @@ def requested_bars(selected: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def requested_returns(selected: DataFrame, bars: DataFrame, by: str = "symbol") -> DataFrame:
-    """:func:`requested_bars` with a ``daily_return`` that rests only on closes within the range.
+    """:func:`requested_bars` with ``rsi``, and a ``daily_return`` that rests only on closes within the range.
 
-    Returns are computed once per symbol. A request then just drops the one whose base lies before its start.
+    Both are computed once per symbol. A request then just drops the return whose base lies before its start.
     """
-    returns = indicators.with_daily_return(bars.withColumn("_base_date", Series(by).lag("date")), by)
+    of = Indicators(bars, by)
+    described = bars.withColumns({"rsi": of.rsi(), "daily_return": of.daily_return, "_base_date": of.series.lag("date")})
     in_range = F.when(F.col("_base_date") >= F.col("start_date"), F.col("daily_return"))
-    return requested_bars(selected, returns).withColumn("daily_return", in_range).drop("_base_date")
+    return requested_bars(selected, described).withColumn("daily_return", in_range).drop("_base_date")
 
 
 def performance_table(returns: DataFrame) -> DataFrame:
-    """Per request and symbol with two bars or more. ``returns`` is :func:`requested_returns` over bars with ``rsi``.
+    """Summarize :func:`requested_returns` per request and symbol with two bars or more.
 
     Unlike in the risk profile, the volatility is daily and the Sharpe ratio ignores the risk-free rate.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import finance
 from barwright.functions.windows import Series
-from barwright.operators import indicators
+from barwright.operators.indicators import Indicators, with_daily_return
 from barwright.operators.ranking import top_per_group
 
 CARD_COLUMNS = ("date", "close", "daily_return", "rsi", "volatility_annualized", "direction")
@@ -38,7 +38,7 @@ def returns_since(bars: DataFrame, start: date, by: str = "symbol", keep: Sequen
     """
     recent = bars.where(F.col("date") >= start).select(by, "date", "close", *keep)
     bases = bars.where(F.col("date") < start).groupBy(by).agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
-    return valid_returns(indicators.with_daily_return(recent.unionByName(bases, allowMissingColumns=True), by))
+    return valid_returns(with_daily_return(recent.unionByName(bases, allowMissingColumns=True), by))
 
 
 def valid_returns(returns: DataFrame) -> DataFrame:
@@ -49,7 +49,6 @@ def valid_returns(returns: DataFrame) -> DataFrame:
 def latest_metrics(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Each series' own last bar, with its return, RSI, annualized volatility and ``direction``."""
     tail = last_n_bars(bars, max(finance.VOLATILITY_BARS, finance.RSI_BARS) + 1, by)
-    for step in (indicators.with_daily_return, indicators.with_rsi, indicators.with_volatility):
-        tail = step(tail, by)
     direction = F.when(F.col("daily_return") > 0, "up").otherwise("down")
-    return tail.where(F.col("recency") == 1).drop("recency").withColumn("direction", direction)
+    latest = tail.withColumns(Indicators(tail, by).pulse()).where(F.col("recency") == 1)
+    return latest.drop("recency").withColumn("direction", direction)

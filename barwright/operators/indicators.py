@@ -1,10 +1,6 @@
-"""Technical indicators for every bar, over stored (decimal) or cleaned (floating-point) prices.
+"""Technical indicators for every bar, over stored (decimal) or cleaned (floating-point) prices."""
 
-Windows count bars, not calendar days, and end with the current bar. Any chain of these operators needs one
-shuffle, and columns that are not selected afterwards are never computed.
-"""
-
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions import finance
 from barwright.functions.numeric import PriceUnits, finite, percent_change
 from barwright.functions.windows import Series
-from barwright.operators.smoothing import with_ema_gaps, with_exact_sums, with_float_sums
+from barwright.operators.smoothing import with_macd
 
 INDICATOR_COLUMNS = (
     "daily_return", "log_return", "cumulative_return", "return_5d", "return_20d", "return_252d",
@@ -22,149 +18,134 @@ INDICATOR_COLUMNS = (
 )
 
 
-def with_daily_return(bars: DataFrame, by: str = "symbol") -> DataFrame:
-    """Add ``daily_return``, the percent change from the previous close; null without one or on a zero base."""
-    close = PriceUnits.of(bars).read("close")
-    previous = bars.withColumn("_previous", Series(by).lag(close))
-    return previous.withColumn("daily_return", percent_change(close, F.col("_previous"))).drop("_previous")
-
-
-def with_period_returns(bars: DataFrame, by: str = "symbol", periods: Sequence[int] = (5, 20, 252)) -> DataFrame:
-    """Add ``daily_return``, ``log_return`` and ``return_<n>d`` in percent, and ``cumulative_return`` as a fraction."""
-    series, close = Series(by), PriceUnits.of(bars).read("close")
-    names = {"daily_return": 1} | {f"return_{period}d": period for period in periods}
-    bases = {f"_base_{period}": series.lag(close, period) for period in names.values()}
-    returns = {name: percent_change(close, F.col(f"_base_{period}")) for name, period in names.items()}
-    daily = F.col("daily_return")
-    return (
-        bars.withColumns(bases)
-        .withColumns(returns | {"log_return": F.log(F.try_divide(close, F.col("_base_1"))) * 100})
-        .withColumn("cumulative_return", F.when(daily.isNotNull(), F.product(1 + daily / 100).over(series.so_far) - 1))
-        .drop(*bases)
-    )
-
-
-def with_volatility(returns: DataFrame, by: str = "symbol", window: int = finance.VOLATILITY_BARS) -> DataFrame:
-    """Add the sample deviation of the last ``window`` values of ``daily_return``, plain and annualized."""
-    plain = returns.withColumn("volatility", Series(by).strict(F.stddev_samp, "daily_return", window))
-    return plain.withColumn("volatility_annualized", F.col("volatility") * finance.ANNUALIZE)
-
-
-def with_average_true_range(bars: DataFrame, by: str = "symbol", window: int = 14) -> DataFrame:
-    """Add ``atr``: the simple mean of the bars' ranges, each stretched to reach the previous close."""
-    series, units = Series(by), PriceUnits.of(bars)
-    high, low, previous = units.read("high"), units.read("low"), F.col("_previous")
-    widest = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
-    return (
-        bars.withColumn("_previous", series.lag(units.read("close")))
-        .withColumn("_range", F.when(high.isNotNull() & low.isNotNull() & previous.isNotNull(), widest))
-        .withColumn("atr", units.price(series.strict(F.sum, "_range", window), window))
-        .drop("_previous", "_range")
-    )
-
-
-def _with_close_sums(bars: DataFrame, windows: dict[str, int], by: str, strict: bool = True) -> DataFrame:
-    units = PriceUnits.of(bars)
-    with_sums = with_exact_sums if units.exact else with_float_sums
-    return with_sums(bars, units.read("close"), windows, by, strict)
-
-
-def with_sma(bars: DataFrame, by: str = "symbol", windows: Sequence[int] = (20, 50, 200), strict: bool = True) -> DataFrame:
-    """Add ``sma_<n>``, the mean close. Unless ``strict``, a window that is not yet full takes the bars it has."""
-    units, names = PriceUnits.of(bars), {f"sma_{window}": window for window in windows}
-
-    def size(window: int) -> Column | int:
-        return window if strict else F.least(F.nullifzero(F.count("close").over(Series(by).so_far)), F.lit(window))
-
-    sums = _with_close_sums(bars, names, by, strict)
-    return sums.withColumns({name: units.price(F.col(name), size(window)) for name, window in names.items()})
-
-
-def with_market_position(bars: DataFrame, by: str = "symbol", window: int = finance.SIGNAL_BARS) -> DataFrame:
-    """Add ``market_position``: whether the close is more than 5% away from its moving average."""
-    position = finance.market_position(F.col("close"), F.col("_sum"), window * PriceUnits.of(bars).scale)
-    return _with_close_sums(bars, {"_sum": window}, by).withColumn("market_position", position).drop("_sum")
-
-
-def with_ema(bars: DataFrame, by: str = "symbol", spans: Sequence[int] = (12, 26)) -> DataFrame:
-    """Add ``ema_<span>``, exponential averages that start at the first close."""
-    units = PriceUnits.of(bars)
-    close, names = units.read("close"), {f"ema_{span}": span for span in spans}
-    return with_ema_gaps(bars, close, names, by).withColumns({name: units.price(close + F.col(name)) for name in names})
-
-
-def with_macd(bars: DataFrame, by: str = "symbol", fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Add two exponential averages, their difference ``macd``, its own average and the distance from that."""
-    units = PriceUnits.of(bars)
-    close, macd = units.read("close"), F.col("macd")
-    averages = with_ema_gaps(bars, close, {"_fast": fast, "_slow": slow}, by).withColumns(
-        {
-            f"ema_{fast}": units.price(close + F.col("_fast")),
-            f"ema_{slow}": units.price(close + F.col("_slow")),
-            "macd": F.when(close.isNotNull(), units.price(F.col("_fast") - F.col("_slow"))),
+class Indicators:
+    """The indicators of a table of bars, as columns to select from it.
+
+    Windows count bars, not calendar days, and end with the current bar. Any number of indicators in one ``select``
+    take one shuffle, one sort and two window passes. Returns are in percent unless stated, and whatever is
+    undefined is null.
+    """
+
+    def __init__(self, bars: DataFrame, by: str = "symbol"):
+        self.series = Series(by)
+        self.units = PriceUnits.of(bars)
+        self.close = self.units.read("close")
+
+    @cached_property
+    def previous_close(self) -> Column:
+        return self.series.lag(self.close)
+
+    @cached_property
+    def move(self) -> Column:
+        """The close minus the previous one, in the table's price units."""
+        return self.close - self.previous_close
+
+    @cached_property
+    def daily_return(self) -> Column:
+        return percent_change(self.close, self.previous_close)
+
+    def period_return(self, bars_back: int) -> Column:
+        return percent_change(self.close, self.series.lag(self.close, bars_back))
+
+    def log_return(self) -> Column:
+        return F.log(F.try_divide(self.close, self.previous_close)) * 100
+
+    def cumulative_return(self) -> Column:
+        """The daily returns so far, compounded, as a fraction; null on a bar that has none itself."""
+        growth = F.product(self.daily_return / 100 + 1).over(self.series.so_far)
+        return F.when(self.daily_return.isNotNull(), growth - 1)
+
+    def returns(self) -> dict[str, Column]:
+        """The daily, log and cumulative return, and those over a week, a month and a year of bars."""
+        daily = {"daily_return": self.daily_return, "log_return": self.log_return(), "cumulative_return": self.cumulative_return()}
+        return daily | {f"return_{period}d": self.period_return(period) for period in (5, 20, finance.TRADING_DAYS)}
+
+    def volatility(self, window: int = finance.VOLATILITY_BARS) -> Column:
+        """The sample deviation of the last daily returns, all of which must exist."""
+        return self.series.strict(F.stddev_samp, self.daily_return, window)
+
+    def annualized_volatility(self, window: int = finance.VOLATILITY_BARS) -> Column:
+        return self.volatility(window) * finance.ANNUALIZE
+
+    def average_true_range(self, window: int = 14) -> Column:
+        """The simple mean of the bars' ranges, each stretched to reach the previous close."""
+        high, low, previous = self.units.read("high"), self.units.read("low"), self.previous_close
+        widest = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
+        true_range = F.when(high.isNotNull() & low.isNotNull() & previous.isNotNull(), widest)
+        return self.units.price(self.series.strict(F.sum, true_range, window), window)
+
+    def close_sum(self, window: int, strict: bool = True) -> Column:
+        """The sum of the last closes, in the table's price units."""
+        return (self.series.exact_sum if self.units.exact else self.series.float_sum)(self.close, window, strict)
+
+    def sma(self, window: int, strict: bool = True) -> Column:
+        """The mean close. Unless ``strict``, a window that is not yet full takes the bars it has."""
+        size = window if strict else F.least(F.count(self.close).over(self.series.so_far), F.lit(window))
+        return self.units.price(self.close_sum(window, strict), size)
+
+    def smas(self, *windows: int, strict: bool = True) -> dict[str, Column]:
+        return {f"sma_{window}": self.sma(window, strict) for window in windows}
+
+    def market_position(self, window: int = finance.SIGNAL_BARS) -> Column:
+        """Whether the close is more than 5% above or below its moving average."""
+        return finance.market_position(F.col("close"), self.close_sum(window), window * self.units.scale)
+
+    def rsi(self, window: int = finance.RSI_BARS) -> Column:
+        """Relative strength from plain sums of rises and falls. An unknown move, as into the first bar, is 0."""
+        rises, sizes = (F.sum(finance.rise(side)).over(self.series.last(window)) for side in (self.move, F.abs(self.move)))
+        return F.when(self.series.position() >= window, finance.relative_strength(rises, sizes))
+
+    def pulse(self) -> dict[str, Column]:
+        """The three figures that are shown beside a current price."""
+        return {"daily_return": self.daily_return, "rsi": self.rsi(), "volatility_annualized": self.annualized_volatility()}
+
+    def price_channel(self, window: int = 20) -> dict[str, Column]:
+        """The greatest high and the least low of the last bars."""
+        return {
+            "rolling_high": self.series.strict(F.max, F.col("high").cast("double"), window),
+            "rolling_low": self.series.strict(F.min, F.col("low").cast("double"), window),
         }
-    )
-    return (
-        with_ema_gaps(averages.drop("_fast", "_slow"), macd, {"_gap": signal}, by)
-        .withColumn("macd_signal", macd + F.col("_gap"))
-        .withColumn("macd_histogram", macd - F.col("macd_signal"))
-        .drop("_gap")
-    )
-
-
-def with_rsi(bars: DataFrame, by: str = "symbol", window: int = finance.RSI_BARS) -> DataFrame:
-    """Add ``rsi`` from plain sums of rises and falls. An unknown move, as into the first bar, counts as 0."""
-    series, close, move = Series(by), PriceUnits.of(bars).read("close"), F.col("_move")
-    rises, falls = (F.sum(finance.rise(side)).over(series.last(window)) for side in (move, -move))
-    return (
-        bars.withColumn("_move", close - series.lag(close))
-        .withColumn("rsi", F.when(series.position() >= window, finance.relative_strength(rises, falls)))
-        .drop("_move")
-    )
 
+    def pivot_points(self) -> dict[str, Column]:
+        """The classic pivot with two levels of resistance and support, all from the same bar."""
+        high, low = self.units.read("high"), self.units.read("low")
+        total = high + low + self.close
+        tripled = {
+            "pivot": total,
+            "r1": total * 2 - low * 3,
+            "s1": total * 2 - high * 3,
+            "r2": total + (high - low) * 3,
+            "s2": total - (high - low) * 3,
+        }
+        return {name: self.units.price(level, 3) for name, level in tripled.items()}
 
-def with_price_channel(bars: DataFrame, by: str = "symbol", window: int = 20) -> DataFrame:
-    """Add ``rolling_high`` and ``rolling_low``, the extremes of the last ``window`` bars."""
-    series = Series(by)
-    channel = {"rolling_high": series.strict(F.max, "_high", window), "rolling_low": series.strict(F.min, "_low", window)}
-    plain = bars.withColumns({"_high": F.col("high").cast("double"), "_low": F.col("low").cast("double")})
-    return plain.withColumns(channel).drop("_high", "_low")
+    def relative_performance(self) -> Column:
+        """The close, rebased so that the first one is 100."""
+        return F.try_divide(self.close * 100, F.first(self.close).over(self.series.so_far))
 
 
-def with_pivot_points(bars: DataFrame) -> DataFrame:
-    """Add the classic pivot with two levels of resistance and support, all from the same bar."""
-    units = PriceUnits.of(bars)
-    high, low, close = units.read("high"), units.read("low"), units.read("close")
-    total = high + low + close
-    tripled = {
-        "pivot": total,
-        "r1": total * 2 - low * 3,
-        "s1": total * 2 - high * 3,
-        "r2": total + (high - low) * 3,
-        "s2": total - (high - low) * 3,
-    }
-    return bars.withColumns({name: units.price(level, 3) for name, level in tripled.items()})
+def with_daily_return(bars: DataFrame, by: str = "symbol") -> DataFrame:
+    """Add ``daily_return``, the percent change from the previous close; null without one or on a zero base."""
+    of = Indicators(bars, by)
+    previous = bars.withColumn("_previous", of.previous_close)
+    return previous.withColumn("daily_return", percent_change(of.close, F.col("_previous"))).drop("_previous")
 
 
 def with_drawdown(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Add ``running_peak``, the greatest close so far, and ``drawdown``, the percent change from it."""
-    units = PriceUnits.of(bars)
-    peaks = bars.withColumn("running_peak", F.max("close").over(Series(by).so_far))
-    return peaks.withColumn("drawdown", percent_change(units.read("close"), units.read("running_peak")))
-
-
-def with_relative_performance(bars: DataFrame, by: str = "symbol") -> DataFrame:
-    """Add ``relative_performance``: the close, rebased so that the first one is 100."""
-    close = PriceUnits.of(bars).read("close")
-    return bars.withColumn("relative_performance", F.try_divide(close * 100, F.first(close).over(Series(by).so_far)))
+    of = Indicators(bars, by)
+    peaks = bars.withColumn("running_peak", F.max("close").over(of.series.so_far))
+    return peaks.withColumn("drawdown", percent_change(of.close, of.units.read("running_peak")))
 
 
 def with_all_indicators(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Add the 25 :data:`INDICATOR_COLUMNS`; none of them is ever NaN or infinite."""
+    of = Indicators(bars, by)
+    oscillators = {"volatility": of.volatility(), "atr": of.average_true_range(), "rsi": of.rsi()}
     # The exponential averages sort again, so they come first, while the rows are narrow.
-    steps = (with_macd, with_rsi, with_average_true_range, with_sma, with_period_returns, with_volatility, with_price_channel)
-    enriched = bars
-    for step in steps:
-        enriched = step(enriched, by)
-    derived = [finite(F.col(name)).alias(name) for name in INDICATOR_COLUMNS]
-    return with_pivot_points(enriched).select(*bars.drop(*INDICATOR_COLUMNS).columns, *derived)
+    enriched = (
+        with_macd(bars, by)
+        .withColumns(of.returns() | oscillators | of.smas(20, 50, 200) | of.price_channel())
+        .withColumns(of.pivot_points() | {"volatility_annualized": F.col("volatility") * finance.ANNUALIZE})
+    )
+    return enriched.select(*bars.drop(*INDICATOR_COLUMNS).columns, *(finite(F.col(name)).alias(name) for name in INDICATOR_COLUMNS))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import finance
-from barwright.functions.numeric import TICKS, PriceUnits, percent_change, rounded_price
+from barwright.functions.numeric import TICKS, percent_change, rounded_price
 from barwright.functions.windows import Series
-from barwright.operators import indicators
+from barwright.operators.indicators import Indicators
 from barwright.operators.ranking import group_medians, with_ranks
 from barwright.runtime import materialize
 
@@ -39,9 +39,8 @@ def market_breadth(bars: DataFrame, by: str = "symbol") -> DataFrame:
 
     The advance-decline line is a running sum over one row per calendar day.
     """
-    close = PriceUnits.of(bars).read("close")
-    moves = bars.withColumn("move", close - Series(by).lag(close))
-    days = indicators.with_price_channel(indicators.with_market_position(moves, by), by).groupBy("date").agg(
+    of = Indicators(bars, by)
+    days = bars.withColumns(of.price_channel() | {"move": of.move, "market_position": of.market_position()}).groupBy("date").agg(
         F.count("*").alias("traded"),
         F.count_if(F.col("move") > 0).alias("advancers"),
         F.count_if(F.col("move") < 0).alias("decliners"),
@@ -71,14 +70,15 @@ def sector_performance(months: DataFrame) -> DataFrame:
 
 def signal_episodes(bars: DataFrame, by: str = "symbol", horizons: tuple[int, ...] = (5, 20)) -> DataFrame:
     """Every unbroken run of overbought or oversold bars, and the returns some bars after its start."""
-    series, close, signal = Series(by), PriceUnits.of(bars).read("close"), F.col("market_position")
+    of = Indicators(bars, by)
+    series, close, signal = of.series, of.close, F.col("signal")
     outcomes = {f"return_{ahead}d_after": percent_change(series.lead(close, ahead), close) for ahead in horizons}
     return (
-        indicators.with_market_position(bars, by)
+        bars.withColumn("signal", of.market_position())
         .withColumns(outcomes | {"starts": signal != series.lag(signal), "is_last": series.lead("date").isNull()})
         .where(signal != "NEUTRAL")
         .withColumn("start_date", F.max(F.when(F.col("starts"), F.col("date"))).over(series.so_far))
-        .groupBy(by, "start_date", signal.alias("signal"))
+        .groupBy(by, "start_date", "signal")
         .agg(
             F.max("date").alias("end_date"),
             F.count("*").alias("bar_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import finance
-from barwright.functions.numeric import PriceUnits, finite
+from barwright.functions.numeric import finite
 from barwright.functions.windows import Series
 from barwright.operators import indicators
 from barwright.runtime import materialize
@@ -69,11 +69,10 @@ def volatility_forecast(bars: DataFrame, by: str = "symbol") -> DataFrame:
     One least-squares fit on ``ln(1 + volatility)`` serves all series. With two regressors its normal equations are a
     single aggregate. The ``forecast`` is null if the fit is not unique.
     """
-    series = Series(by)
-    windows = {f"vol_{rows}": series.strict(F.stddev_samp, "daily_return", rows) * finance.ANNUALIZE for rows in (20, 60)}
+    of, series = indicators.Indicators(bars, by), Series(by)
+    windows = {f"vol_{rows}": of.annualized_volatility(rows) for rows in (20, 60)}
     history = materialize(
-        indicators.with_daily_return(bars, by)
-        .withColumns(windows)
+        bars.withColumns(windows)
         .select(by, "date", *windows, series.lead("vol_20", 20).alias("target"), series.lead("date").isNull().alias("is_last"))
         .where(F.isnotnull("vol_60"))
     )
@@ -118,18 +117,15 @@ def next_day_direction(bars: DataFrame, scored_from: date, by: str = "symbol") -
     One logistic regression on the sign of the last move and the RSI serves all series. It learns only from bars
     whose outcome was known before ``scored_from``. The probability is null if there is no unique fit.
     """
-    series, close = Series(by), PriceUnits.of(bars).read("close")
-    examples = materialize(
-        indicators.with_rsi(bars, by)
-        .select(
-            by,
-            "date",
-            "rsi",
-            F.signum(close - series.lag(close)).alias("move"),
-            (series.lead(close) > close).alias("went_up"),
-            (series.lead("date") < scored_from).alias("is_past"),
-        )
-        .where(F.isnotnull("rsi"))
+    of = indicators.Indicators(bars, by)
+    described = bars.select(
+        by,
+        "date",
+        of.rsi().alias("rsi"),
+        F.signum(of.move).alias("move"),
+        (of.series.lead(of.close) > of.close).alias("went_up"),
+        (of.series.lead("date") < scored_from).alias("is_past"),
     )
+    examples = materialize(described.where(F.isnotnull("rsi")))
     probability = _rise_probability(examples.where("is_past"))
     return examples.where(F.col("date") >= scored_from).select(by, "date", "went_up", probability.alias("probability_up"))

@@ -1,56 +1,21 @@
-"""Rolling sums and exponential averages whose cost does not grow with the window."""
+"""Exponential averages over the whole history, as window functions.
 
-import math
-from collections.abc import Mapping
+An exponential average is a recurrence, but it unrolls into a discounted sum, and a discounted sum is a plain
+running sum of values that were first scaled up by their position. The series is cut into blocks to keep that scale
+finite, and each block inherits the folded ends of all earlier ones, so no history is dropped.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.numeric import PriceUnits
 from barwright.functions.windows import Series
 
-_SUM_BLOCK = 10
-
-# Weights within a block of the exponential average grow to at most this, far from overflow.
-_LARGEST_WEIGHT = 1e100
-
-
-def with_exact_sums(bars: DataFrame, value: Column, windows: Mapping[str, int], by: str, strict: bool = True) -> DataFrame:
-    """Add sums of the last rows of a never-null integer, as differences of its running total.
-
-    ``windows`` maps each new column to its length. Until a window is full, its sum is null if ``strict`` and
-    covers the rows that exist otherwise.
-    """
-    series = Series(by)
-    totals = bars.withColumn("_total", F.sum(value).over(series.so_far)).withColumn("_earlier", F.col("_total") - value)
-
-    def window_sum(rows: int) -> Column:
-        earlier = series.lag("_earlier", rows - 1)
-        return F.col("_total") - (earlier if strict else F.coalesce(earlier, F.lit(0)))
-
-    return totals.withColumns({name: window_sum(rows) for name, rows in windows.items()}).drop("_total", "_earlier")
-
-
-def with_float_sums(bars: DataFrame, value: Column, windows: Mapping[str, int], by: str, strict: bool = True) -> DataFrame:
-    """As :func:`with_exact_sums`, for floating-point values; a strict sum is null if any of its values is.
-
-    A running total would carry the rounding error of one huge price into all later sums, so long windows are
-    added up from short blocks instead.
-    """
-    series = Series(by)
-
-    def block_sum(rows: int) -> Column:
-        return series.strict(F.sum, value, rows) if strict else F.sum(value).over(series.last(rows))
-
-    block = math.gcd(_SUM_BLOCK, *windows.values())
-    if block == 1:
-        return bars.withColumns({name: block_sum(rows) for name, rows in windows.items()})
-
-    def window_sum(rows: int) -> Column:
-        earlier = [series.lag("_block_sum", back) for back in range(block, rows, block)]
-        return sum((part if strict else F.coalesce(part, F.lit(0)) for part in earlier), F.col("_block_sum"))
-
-    blocks = bars.withColumn("_block_sum", block_sum(block))
-    return blocks.withColumns({name: window_sum(rows) for name, rows in windows.items()}).drop("_block_sum")
+# Even the shortest span scales the last row of a block by no more than 1e244.
+_BLOCK_ROWS = 512
+_WORK_COLUMNS = ("_block", "_step", "_fall")
 
 
 def ema_decay(span: int) -> float:
@@ -60,36 +25,55 @@ def ema_decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
-def with_ema_gaps(bars: DataFrame, value: Column, spans: Mapping[str, int], by: str) -> DataFrame:
-    """Add, for each span, how far the exponential average of ``value`` lies above ``value`` itself.
-
-    The average starts at the first value and depends on the whole history; only leading values may be null.
-    Its gap obeys ``gap = decay * (previous gap - move)``, so it is a discounted sum of the moves. Working with
-    the gap keeps a still price at exactly 0 and spares differences of averages any cancellation.
-
-    A discounted sum is a plain running sum of moves that are first scaled up by their position. The series is cut
-    into blocks to keep that scale finite, and each block inherits the folded ends of all earlier ones.
-    """
-    series = Series(by)
-    decays = {name: ema_decay(span) for name, span in spans.items()}
-    block = int(math.log(_LARGEST_WEIGHT) / -math.log(min(decays.values())))
+def _with_discounted_sums(blocks: DataFrame, value: str, decays: Mapping[str, float], by: str) -> DataFrame:
+    """Add, for each decay, the sum of ``value`` so far in which a row ``k`` rows back weighs ``decay ** k``."""
+    # Both windows ask for the order (key, block, date), so they share one sort.
+    in_block = Series(by, "_block").so_far
+    earlier = Window.partitionBy(by).orderBy("_block", "date").rowsBetween(Window.unboundedPreceding, -1)
     step = F.col("_step")
 
-    def within_block(decay: float) -> Column:
-        scaled = F.sum(F.col("_fall") * F.pow(F.lit(decay), -step)).over(Series(by, "_block").so_far)
-        return scaled * F.pow(F.lit(decay), step + 1)
+    def own(decay: float) -> Column:
+        return F.sum(F.col(value) / F.pow(decay, step)).over(in_block) * F.pow(decay, step)
 
     def inherited(name: str, decay: float) -> Column:
-        ends = F.col(f"_ends_{name}")
-        carried = F.aggregate(ends, F.lit(0.0), lambda total, end: total * decay**block + end)
-        return F.when(F.size(ends) > 0, carried * F.pow(F.lit(decay), step + 1)).otherwise(0.0)
+        ends = F.collect_list(F.when(step == _BLOCK_ROWS - 1, F.col(name))).over(earlier)
+        carried = F.aggregate(ends, F.lit(0.0), lambda total, end: total * decay**_BLOCK_ROWS + end)
+        return carried * F.pow(decay, step + 1)
+
+    within_blocks = blocks.withColumns({name: own(decay) for name, decay in decays.items()})
+    return within_blocks.withColumns({name: F.col(name) + inherited(name, decay) for name, decay in decays.items()})
+
 
-    ends = {f"_ends_{name}": F.collect_list(F.when(step == block - 1, F.col(name))).over(series.before) for name in decays}
+def _with_discounted_falls(bars: DataFrame, decays: Mapping[str, float], by: str) -> DataFrame:
+    """The average lies above the close by ``decay`` times the discounted sum of the close's falls.
+
+    Working with that gap keeps a still price exactly still, and spares the difference of two averages any
+    cancellation.
+    """
+    series, close = Series(by), PriceUnits.of(bars).read("close")
+    row = series.position() - 1
+    work = (F.floor(row / _BLOCK_ROWS), row % _BLOCK_ROWS, F.coalesce(series.lag(close) - close, F.lit(0)))
+    return _with_discounted_sums(bars.withColumns(dict(zip(_WORK_COLUMNS, work))), "_fall", decays, by)
+
+
+def with_ema(bars: DataFrame, by: str = "symbol", spans: Sequence[int] = (12, 26)) -> DataFrame:
+    """Add ``ema_<span>``, exponential averages that start at the first close. Only leading closes may be null."""
+    units, decays = PriceUnits.of(bars), {f"ema_{span}": ema_decay(span) for span in spans}
+    averages = {name: units.price(units.read("close") + F.col(name) * decay) for name, decay in decays.items()}
+    return _with_discounted_falls(bars, decays, by).withColumns(averages).drop(*_WORK_COLUMNS)
+
+
+def with_macd(bars: DataFrame, by: str = "symbol", fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+    """Add two exponential averages, their difference ``macd``, its own average and the distance from that."""
+    units, decays = PriceUnits.of(bars), {f"ema_{span}": ema_decay(span) for span in (fast, slow)}
+    close, gaps = units.read("close"), {name: F.col(name) * decay for name, decay in decays.items()}
+    macd = F.when(close.isNotNull(), units.price(gaps[f"ema_{fast}"] - gaps[f"ema_{slow}"]))
+    averages = {name: units.price(close + gap) for name, gap in gaps.items()}
+    lines = _with_discounted_falls(bars, decays, by).withColumns(averages | {"macd": macd})
+    # MACD starts at 0, so its average is its discounted sum and needs no gap.
+    signal_line = F.col("macd_signal") * (1 - ema_decay(signal))
     return (
-        bars.withColumns({"_row": series.position() - 1, "_fall": F.coalesce(series.lag(value) - value, F.lit(0))})
-        .withColumns({"_block": F.floor(F.col("_row") / block), "_step": F.col("_row") % block})
-        .withColumns({name: within_block(decay) for name, decay in decays.items()})
-        .withColumns(ends)
-        .withColumns({name: F.col(name) + inherited(name, decay) for name, decay in decays.items()})
-        .drop("_row", "_fall", "_block", "_step", *ends)
+        _with_discounted_sums(lines, "macd", {"macd_signal": ema_decay(signal)}, by)
+        .withColumns({"macd_signal": signal_line, "macd_histogram": F.col("macd") - signal_line})
+        .drop(*_WORK_COLUMNS)
     )

@@ -73,6 +73,10 @@ def stored_price(value: str) -> str:
     return f"TRY_CAST(TRY_CAST({value}::VARCHAR AS DECIMAL(30, 4)) AS DECIMAL(12, 4))"
 
 
+def fixed_point(value: str, digits: int = 2) -> str:
+    return f"({value})::VARCHAR::DECIMAL(38, 18)::DECIMAL(38, {digits})::VARCHAR"
+
+
 def normalized(text: str) -> str:
     return rf"upper(regexp_replace({text}, '^\s+|\s+$', '', 'g'))"
 

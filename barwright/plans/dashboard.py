@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import dashboard, history, indicators
+from barwright.operators import dashboard, history
 from barwright.operators.dashboard import REQUEST
 from barwright.operators.joins import salted_join
 from barwright.runtime import materialize, output_dir
@@ -30,6 +30,18 @@ def close_correlation(spark: SparkSession, data_dir: str, settings: Settings = D
     return dashboard.close_correlation(dashboard.requested_returns(selected, bars, STOCK))
 
 
+def performance_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every request's performance table as the text that is shown."""
+    selected, bars = _selected_prices(MarketData(spark, data_dir, settings))
+    return dashboard.performance_text(dashboard.performance_table(dashboard.requested_returns(selected, bars, STOCK)))
+
+
+def refused_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The requests that cannot be served: no symbols, a start after the end, or no data."""
+    requests = MarketData(spark, data_dir, settings).table("dashboard_requests")
+    return dashboard.refused_requests(requests, load_prices(spark, data_dir, settings))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute all tables of the dashboard, and return the performance table.
 
@@ -38,7 +50,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
     """
     data, folder = MarketData(spark, data_dir, settings), f"{output_dir(spark, settings)}/dashboard_{settings.stamp}"
     selected, bars = _selected_prices(data)
-    rows = dashboard.requested_returns(selected, indicators.with_rsi(bars, STOCK), STOCK)
+    rows = dashboard.requested_returns(selected, bars, STOCK)
     rows = materialize(rows.select(*_PRICE_ROW, "size", "daily_return", "rsi"))
     cards = history.latest_metrics(bars, STOCK).select("symbol", *history.CARD_COLUMNS)
     tables = {

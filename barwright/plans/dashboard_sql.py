@@ -1,6 +1,6 @@
 """DuckDB statements of the dashboard's tables."""
 
-from barwright.plans.common_sql import INDICATED, change, deviation, pearson
+from barwright.plans.common_sql import INDICATED, change, deviation, fixed_point, pearson
 
 _SERVED = f"""{INDICATED},
 selected AS (
@@ -29,3 +29,19 @@ SELECT request_id, symbol, arg_max(close, date) AS current_price,
     {deviation('r')} AS volatility, sqrt(252) * avg_daily_return / nullif(volatility, 0) AS sharpe_ratio,
     arg_max_null(rsi, date) AS rsi, arg_max(volume, date) AS volume
 FROM served GROUP BY request_id, symbol HAVING count(*) >= 2"""
+
+PERFORMANCE_TABLE = f"""
+SELECT request_id, symbol, '$' || {fixed_point('current_price')} AS current_price,
+    coalesce({fixed_point('total_return')} || '%', 'N/A') AS total_return,
+    coalesce({fixed_point('avg_daily_return', 3)}, 'N/A') AS avg_daily_return,
+    coalesce({fixed_point('volatility')} || '%', 'N/A') AS volatility,
+    coalesce({fixed_point('sharpe_ratio')}, 'N/A') AS sharpe_ratio,
+    coalesce({fixed_point('rsi', 1)}, 'N/A') AS rsi, format('{{:,}}', volume) AS volume
+FROM ({DASHBOARD_REFRESH})"""
+
+REFUSED_REQUESTS = f"""WITH {_SERVED}
+SELECT request_id,
+    CASE WHEN coalesce(list_count(symbols), 0) = 0 THEN 'no symbols'
+         WHEN coalesce(start_date, requested_at::DATE - 180) > coalesce(end_date, requested_at::DATE) THEN 'start after end'
+         ELSE 'no data' END AS reason
+FROM dashboard_requests ANTI JOIN served USING (request_id)"""

@@ -30,6 +30,11 @@ def clean_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return cleaning.clean_bars(MarketData(spark, data_dir, settings).table_as_written("raw_bars"))
 
 
+def cleaning_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every value that cleaning changes, by step: filling gaps, capping outliers and repairing prices."""
+    return cleaning.cleaning_audit(dedupe_bars(spark, data_dir, settings))
+
+
 def enrich_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The transform job: cleaned bars with all 25 indicators.
 
@@ -37,7 +42,7 @@ def enrich_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """
     output = output_dir(spark, settings)
     enriched = sinks.write_table(cleaning.enrich(clean_bars(spark, data_dir, settings), settings.as_of), f"{output}/enriched_bars")
-    csv_files.write_symbol_csv(enriched, f"{output}/processed")
+    csv_files.write_symbol_csv(enriched, f"{output}/processed", clustered=True)
     return enriched
 
 

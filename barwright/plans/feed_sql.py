@@ -1,6 +1,6 @@
 """DuckDB statements of the results of the jobs on the raw feed."""
 
-from barwright.plans.common_sql import ENRICHED, FEED, SERIES, STORED, cleaned_from, each
+from barwright.plans.common_sql import ENRICHED, FEED, SERIES, STORED, VALUES, cleaned_from, each
 
 DEDUPE_BARS = f"WITH {FEED} SELECT * FROM feed"
 
@@ -22,6 +22,19 @@ GROUP BY ALL"""
 
 CLEAN_BARS = f"WITH {FEED}, {cleaned_from('feed')} SELECT * FROM cleaned"
 
+
+def _changes(step: str, before: str, after: str) -> str:
+    changed = f"""
+    SELECT symbol, date, '{step}' AS step, '#' AS measure, a.#::DOUBLE AS old_value, b.# AS new_value
+    FROM {before} a JOIN {after} b USING (symbol, date) WHERE a.# IS DISTINCT FROM b.#"""
+    return each(changed, VALUES, " UNION ALL")
+
+
+CLEANING_AUDIT = f"""WITH {FEED}, {cleaned_from('feed')}
+{_changes('fill_missing', 'feed', 'filled')} UNION ALL
+{_changes('cap_outliers', 'filled', 'capped')} UNION ALL
+{_changes('repair_ohlc', 'capped', 'cleaned')}"""
+
 ENRICH_BARS = f"WITH {FEED}, {cleaned_from('feed')}, {ENRICHED} SELECT * FROM enriched"
 
 TRAILING_YEARS = f"WITH {FEED} SELECT * EXCLUDE (ingest_seq, removed) FROM feed WHERE date > DATE '2021-02-25'"

@@ -1,10 +1,11 @@
 """Technical indicators for every stored bar, and the chart data built on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.finance import rsi_zone
-from barwright.operators import distribution, history, indicators
+from barwright.functions.finance import ANNUALIZE, rsi_zone
+from barwright.operators import distribution, history, smoothing
+from barwright.operators.indicators import Indicators, with_drawdown
 from barwright.runtime import materialize, output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import sinks
@@ -13,50 +14,54 @@ from barwright.sources.tables import STOCK, MarketData
 CANDLESTICK_BARS = 90
 
 
+def _per_bar(data: MarketData, **columns: Column) -> DataFrame:
+    return data.with_symbol(data.prices.withColumns(columns), "date", *columns)
+
+
 def period_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily, log, cumulative, weekly, monthly and yearly returns."""
     data = MarketData(spark, data_dir, settings)
-    returns = indicators.with_period_returns(data.prices, STOCK)
-    return data.with_symbol(returns, "date", "daily_return", "log_return", "cumulative_return", "return_5d", "return_20d", "return_252d")
+    return _per_bar(data, **Indicators(data.prices, STOCK).returns())
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """20-bar volatility, plain and annualized, and the 14-bar average true range."""
     data = MarketData(spark, data_dir, settings)
-    returns = indicators.with_daily_return(indicators.with_average_true_range(data.prices, STOCK), STOCK)
-    return data.with_symbol(indicators.with_volatility(returns, STOCK), "date", "volatility", "volatility_annualized", "atr")
+    of = Indicators(data.prices, STOCK)
+    series = _per_bar(data, volatility=of.volatility(), atr=of.average_true_range())
+    return series.select("symbol", "date", "volatility", (F.col("volatility") * ANNUALIZE).alias("volatility_annualized"), "atr")
 
 
 def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Simple moving averages over 20, 50 and 200 bars, with the overbought or oversold signal."""
     data = MarketData(spark, data_dir, settings)
-    averages = indicators.with_sma(indicators.with_market_position(data.prices, STOCK), STOCK)
-    return data.with_symbol(averages, "date", "close", "sma_20", "sma_50", "sma_200", "market_position")
+    of = Indicators(data.prices, STOCK)
+    return _per_bar(data, close=F.col("close"), **of.smas(20, 50, 200), market_position=of.market_position())
 
 
 def ema_macd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exponential averages and MACD with its signal line and histogram, over each symbol's whole history."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(indicators.with_macd(data.prices, STOCK), "date", "ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
+    return data.with_symbol(smoothing.with_macd(data.prices, STOCK), "date", "ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
 
 
 def rsi_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 14-bar relative strength index, labeled overbought, oversold or neutral."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(indicators.with_rsi(data.prices, STOCK), "date", "rsi", rsi_zone(F.col("rsi")).alias("zone"))
+    return _per_bar(data, rsi=Indicators(data.prices, STOCK).rsi()).withColumn("zone", rsi_zone(F.col("rsi")))
 
 
 def support_resistance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20-bar price channel and the classic pivot levels."""
     data = MarketData(spark, data_dir, settings)
-    levels = indicators.with_pivot_points(indicators.with_price_channel(data.prices, STOCK))
-    return data.with_symbol(levels, "date", "rolling_high", "rolling_low", "pivot", "r1", "s1", "r2", "s2")
+    of = Indicators(data.prices, STOCK)
+    return _per_bar(data, **of.price_channel(), **of.pivot_points())
 
 
 def drawdown_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each close stands below the symbol's highest close so far."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(indicators.with_drawdown(data.prices, STOCK), "date", "close", "running_peak", "drawdown")
+    return data.with_symbol(with_drawdown(data.prices, STOCK), "date", "close", "running_peak", "drawdown")
 
 
 def last_n_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = CANDLESTICK_BARS) -> DataFrame:
@@ -72,17 +77,13 @@ def chart_datasets(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     Averages and RSI see the earlier history too; everything else starts afresh with the range.
     """
     data, folder = MarketData(spark, data_dir, settings), f"{output_dir(spark, settings)}/charts_{settings.today:%Y%m%d}"
-    trends = indicators.with_rsi(indicators.with_sma(data.prices, STOCK, (20, 50)), STOCK)
-    in_range = indicators.with_relative_performance(trends.where(F.col("date") >= settings.chart_start), STOCK)
-    rows = materialize(
-        data.with_symbol(
-            indicators.with_volatility(indicators.with_daily_return(in_range, STOCK), STOCK),
-            "date", "close", "volume", "sma_20", "sma_50", "relative_performance",
-            (F.col("symbol") == settings.market_symbol).alias("is_base"),
-            F.col("volatility_annualized").alias("realized_volatility"),
-            "daily_return", "rsi",
-        )
-    )
+    of = Indicators(data.prices, STOCK)
+    whole_history = of.smas(20, 50) | {"rsi": of.rsi()}
+    within_range = {"relative_performance": of.relative_performance(), "realized_volatility": of.annualized_volatility(), "daily_return": of.daily_return}
+    charted = data.prices.withColumns(whole_history).where(F.col("date") >= settings.chart_start).withColumns(within_range)
+    is_base = (F.col("symbol") == settings.market_symbol).alias("is_base")
+    shown = ("date", "close", "volume", "sma_20", "sma_50", "relative_performance", is_base, "realized_volatility")
+    rows = materialize(data.with_symbol(charted, *shown, "daily_return", "rsi"))
     returns = history.valid_returns(rows)
     datasets = {
         "series": rows.drop("daily_return", "rsi"),

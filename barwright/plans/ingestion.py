@@ -50,6 +50,12 @@ def read_bars_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return csv_files.parse_bars(files).select("file_id", "line_no", "symbol", "date", *VALUE_COLUMNS)
 
 
+def combine_symbols(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The bars of each symbol's latest successful payload, as one table. Symbols without one are left out."""
+    extracted = extraction.extract_latest_bars(MarketData(spark, data_dir, settings).table("daily_payloads"))
+    return extracted.where(F.isnotnull("date")).select("symbol", "date", *VALUE_COLUMNS, "payload_id")
+
+
 def enrich_with_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Enrich each symbol's latest successful payload, and report how far every watched or fetched symbol got.
 

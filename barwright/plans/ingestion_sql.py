@@ -50,6 +50,9 @@ QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC, sour
 
 READ_BARS_CSV = f"WITH {CSV_BARS} SELECT * EXCLUDE (written_at) FROM csv_bars"
 
+COMBINE_SYMBOLS = f"""WITH {CHOSEN_PAYLOADS}
+SELECT symbol, date, {each('#', VALUES)}, payload_id FROM payload_bars SEMI JOIN chosen USING (payload_id)"""
+
 ENRICH_WITH_STATUS = f"""WITH {CHOSEN_PAYLOADS}
 SELECT symbol,
     CASE WHEN symbol NOT IN (SELECT symbol FROM daily_payloads) THEN 'not_fetched'

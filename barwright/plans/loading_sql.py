@@ -28,6 +28,11 @@ FROM stored WHERE close BETWEEN low AND high GROUP BY ALL"""
 
 UPSERT_PRICES = f"WITH {FEED}, {accepted_from('feed')}, {UPSERTED} SELECT * FROM upserted"
 
+INSERT_NEW_PRICES = f"""WITH {STORED}, {accepted_from('raw_bars')}
+SELECT symbol, count(*) FILTER (close IS NULL) AS inserted_rows, min(date) AS first_data_date, max(date) AS last_data_date
+FROM (SELECT DISTINCT symbol, date FROM accepted) FULL JOIN stored USING (symbol, date)
+GROUP BY symbol HAVING inserted_rows > 0"""
+
 OFFLINE_CSV_LOAD = f"""WITH {CSV_BARS}, {STORED},
 named AS (SELECT * REPLACE ({normalized('symbol')} AS symbol) FROM csv_bars), {accepted_from('named')}
 SELECT symbol, date, {each('#', VALUES)}, NULL::BIGINT AS file_id FROM stored

@@ -24,6 +24,13 @@ def history_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return gate.select("symbol", "total_days", "valid_returns", "status", "mean_abs_return", "assumed_unit")
 
 
+def normalize_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every valid daily return, in percent and as the fraction that the risk metrics take it for."""
+    data = MarketData(spark, data_dir, settings)
+    normalized = risk.with_normalized_return(_returns(data), STOCK, settings.return_unit)
+    return data.with_symbol(normalized, "date", "daily_return", "normalized_return")
+
+
 def symbol_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The full risk and return profile of every symbol with enough history."""
     data = MarketData(spark, data_dir, settings)
@@ -56,6 +63,13 @@ def max_drawdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return data.with_symbol(risk.max_drawdown(data.prices, STOCK))
 
 
+def align_with_market(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each symbol's return beside the market's, on the dates where both have one: the points behind its beta."""
+    data = MarketData(spark, data_dir, settings)
+    paired = risk.with_market_return(_returns(data), _market_returns(data)).where(F.isnotnull("market_return"))
+    return data.with_symbol(paired, "date", "daily_return", "market_return")
+
+
 def beta_alpha(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's beta and annualized Jensen's alpha against the market index."""
     data = MarketData(spark, data_dir, settings)

@@ -46,6 +46,14 @@ SELECT symbol, count(date) AS total_days, count(r) AS valid_returns,
     CASE WHEN mean_abs_return > 0.1 THEN 'percent' WHEN mean_abs_return <= 0.1 THEN 'fraction' END AS assumed_unit
 FROM stocks LEFT JOIN bars USING (symbol) GROUP BY symbol"""
 
+NORMALIZE_RETURNS = f"""WITH {METRICS}
+SELECT symbol, date, r AS daily_return, f AS normalized_return FROM scaled WHERE r IS NOT NULL"""
+
+ALIGN_WITH_MARKET = f"""WITH {_RETURNS}
+SELECT own.symbol, date, own.r AS daily_return, market.r AS market_return
+FROM returns own JOIN returns market USING (date) WHERE market.symbol = 'MKT.IDX'
+"""
+
 MAX_DRAWDOWN = f"""WITH {BARS},
 falls AS (SELECT *, {change('close', 'peak')} AS drawdown FROM (SELECT *, max(close) OVER {SO_FAR} AS peak FROM bars)),
 troughs AS (

@@ -1,6 +1,6 @@
 """DuckDB statements of the watchlist results."""
 
-from barwright.plans.common_sql import BARS, deviation, pearson
+from barwright.plans.common_sql import BARS, deviation, fixed_point, pearson
 from barwright.plans.risk_sql import METRICS
 
 _MEMBERS = """
@@ -49,11 +49,6 @@ report AS (
         sqrt(252) * (mean - 0.02 / 252) / nullif(std, 0) AS portfolio_sharpe, portfolio_max_drawdown
     FROM coverage LEFT JOIN mean_correlations USING (watchlist_id) LEFT JOIN risks USING (watchlist_id))"""
 
-
-def _text(value: str, digits: int = 2) -> str:
-    return f"({value})::VARCHAR::DECIMAL(38, {digits})::VARCHAR"
-
-
 RETURNS_MATRIX = f"WITH {_MATRIX} SELECT * FROM matrix"
 
 CORRELATION_MATRIX = f"WITH {_MATRIX} SELECT * FROM correlations"
@@ -71,13 +66,13 @@ ANALYSIS_REPORT = f"WITH {_REPORT} SELECT * EXCLUDE (stocks_analyzed) FROM repor
 PORTFOLIO_SUMMARY = f"""WITH {_REPORT}
 SELECT watchlist_id,
     unnest(['Stocks Analyzed', 'Data Range', 'Sharpe Ratio', 'Volatility (Annual)', 'Avg Symbol Correlation']) AS metric,
-    unnest([stocks_analyzed::VARCHAR, start_date || ' to ' || end_date, {_text('portfolio_sharpe')},
-            {_text('portfolio_volatility')} || '%', {_text('avg_correlation', 3)}]) AS value
+    unnest([stocks_analyzed::VARCHAR, start_date || ' to ' || end_date, {fixed_point('portfolio_sharpe')},
+            {fixed_point('portfolio_volatility')} || '%', {fixed_point('avg_correlation', 3)}]) AS value
 FROM report"""
 
 MARKET_SUMMARY = f"""WITH {METRICS}, {_MEMBERS}
-SELECT watchlist_id, symbol, '$' || {_text('last_close')} AS price, market_position AS signal,
-    {_text('coalesce(ytd_return_pct, 0)')} || '%' AS ytd_return, {_text('volatility_20d')} || '%' AS volatility
+SELECT watchlist_id, symbol, '$' || {fixed_point('last_close')} AS price, market_position AS signal,
+    {fixed_point('coalesce(ytd_return_pct, 0)')} || '%' AS ytd_return, {fixed_point('volatility_20d')} || '%' AS volatility
 FROM members JOIN metrics USING (symbol)"""
 
 CORRELATION_CLUSTERS = f"""WITH RECURSIVE {BARS}, {_MEMBERS},

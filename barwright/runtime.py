@@ -18,14 +18,27 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars are narrow and windows over them are heavy on CPU, so a small partition is still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A load generates more classes than the default cache holds, and many of them again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column takes longer than planning a wide query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tasks are short and share a heap, and listing a folder is too cheap to be worth a job.
+LOCAL_CONFIG = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results on any other session."""
-    builder = SparkSession.builder.appName("barwright").config(map={**SESSION_CONFIG, **(config or {})})
+    local = LOCAL_CONFIG if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("barwright").config(map={**SESSION_CONFIG, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

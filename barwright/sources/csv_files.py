@@ -53,17 +53,19 @@ def _date_first(columns: Sequence[str]) -> list[str]:
     return ["date", *(name for name in columns if name != "date")]
 
 
-def write_symbol_csv(bars: DataFrame, path: str) -> None:
+def write_symbol_csv(bars: DataFrame, path: str, clustered: bool = False) -> None:
     """Write bars as CSV with a header, date first, in one folder per symbol.
 
-    Folder names carry the symbol URL-encoded, which suits any file system; the files carry it as it is.
+    Folder names carry the symbol URL-encoded, which suits any file system; the files carry it as it is. Bars that
+    are already ``clustered`` by symbol, as enriched ones are, are not shuffled again.
     """
     keyed = bars.select(*_date_first(bars.columns), F.url_encode("symbol").alias("ticker"))
-    arranged = keyed.repartition("ticker").sortWithinPartitions("ticker", "date")
+    arranged = (keyed if clustered else keyed.repartition("ticker")).sortWithinPartitions("ticker", "date")
     arranged.write.partitionBy("ticker").options(**CSV_OPTIONS).csv(path)
 
 
 def read_symbol_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_symbol_csv` wrote for bars of the given schema."""
     in_files = StructType([schema[name] for name in _date_first(schema.names)])
-    return spark.read.schema(in_files).options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(path).select(schema.names)
+    rows = spark.read.schema(in_files).options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(path)
+    return rows.fillna("", ["symbol"]).select(schema.names)

@@ -27,9 +27,16 @@ class Screened(NamedTuple):
     quarantined: DataFrame
 
 
+def write_parquet(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write Parquet without dictionaries for floating-point columns, whose values hardly ever repeat."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    writer = rows.write.options(**plain)
+    (writer.partitionBy(*partitions) if partitions else writer).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return it as read back, so that later steps do not compute it again."""
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,7 +54,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_screened(rows: DataFrame, path: str) -> Screened:
     """Write rows with a ``reason`` to ``outcome=quarantined`` and the others to ``outcome=accepted``, in one pass."""
     judged = rows.withColumn("outcome", F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))
-    judged.write.partitionBy("outcome").parquet(path)
+    write_parquet(judged, path, "outcome")
     written = rows.sparkSession.read.schema(judged.schema).parquet(path)
     accepted, quarantined = (written.where(F.col("outcome") == outcome).drop("outcome") for outcome in (ACCEPTED, QUARANTINED))
     return Screened(accepted.drop("reason"), quarantined)

@@ -56,12 +56,15 @@ class PriceStore:
         """The rows that were refused, with their ``reason`` and the ``version`` that refused them."""
         return self.tables.read_appended("incoming", _QUARANTINE).where(F.col("outcome") == QUARANTINED).drop("outcome")
 
-    def create(self, stocks: DataFrame, prices: DataFrame) -> None:
-        """Fill a new store from existing tables, quarantining unfit prices. An existing store is left as it is."""
+    def create(self, stocks: DataFrame, prices: DataFrame, check_values: bool = True) -> None:
+        """Fill a new store from existing tables; a store that exists is left as it is.
+
+        Prices of unknown stocks are quarantined, and with ``check_values`` also those that break a value rule.
+        """
         if self.exists():
             return
         with self.tables.change("create") as change:
-            screened = constraints.screen_stored(prices, stocks)
+            screened = constraints.screen_stored(prices, stocks, check_values)
             sound, unfit = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
             version = F.lit(change.version)
             facts = sound.withColumns({"inserted_in": version, "written_in": version, "month": F.trunc("date", "month")})

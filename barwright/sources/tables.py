@@ -39,11 +39,14 @@ class MarketData:
         # The file source takes folders and patterns only; a one-name pattern matches a single file as well.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
-    def open_store(self, output_dir: str) -> PriceStore:
-        """The store to load into. A new one starts as a copy of the ``stocks`` and ``daily_prices`` tables."""
+    def open_store(self, output_dir: str, check_values: bool = False) -> PriceStore:
+        """The store to load into. A new one starts as a copy of the ``stocks`` and ``daily_prices`` tables.
+
+        A load judges only the bars that it brings, so the copied values are checked only on request.
+        """
         store = PriceStore(self.spark, self.settings.store_dir or f"{output_dir}/store")
         if not store.exists():
-            store.create(self.table("stocks"), self.table("daily_prices"))
+            store.create(self.table("stocks"), self.table("daily_prices"), check_values)
         return store
 
     def update_stocks(self, output_dir: str, update: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.sources.filesystem import Folder
+from barwright.sources.sinks import write_parquet
 
 
 def partition_values(rows: DataFrame, partition: str) -> set[str]:
@@ -40,7 +41,7 @@ class Change:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a whole table, and return it as read back."""
-        rows.write.parquet(self.path(table))
+        write_parquet(rows, self.path(table))
         return self.read(table, rows.schema)
 
     def write_partitions(self, table: str, rows: DataFrame, partition: str, order: Sequence[str], emptied: Collection[str] = ()) -> None:
@@ -49,7 +50,7 @@ class Change:
         Rebalancing gives a small partition one file and splits a large one over many tasks.
         """
         arranged = rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
-        arranged.write.partitionBy(partition).parquet(self.path(table))
+        write_parquet(arranged, self.path(table), partition)
         for value in emptied:
             self.folder.make_folder(f"{table}/version={self.version}/{partition}={value}")
 
@@ -114,10 +115,10 @@ class VersionedTables:
 
     def _scan(self, table: str, schema: StructType | str, paths: list[str]) -> DataFrame:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = self.spark.read.schema(schema)
         if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.folder.path(table)).parquet(*map(self.folder.path, paths)).select(schema.names)
+            return self.spark.range(0).to(schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
+        return reader.parquet(*map(self.folder.path, paths)).select(schema.names)
 
     def superseded(self, table: str, partition: str | None = None) -> list[str]:
         """The folders that newer copies have replaced. A retention policy may delete them once no reader is left."""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from barwright.functions import finance
 from barwright.functions.numeric import TICKS, finite, percent_change
 from barwright.functions.vectors import array_sum
+from barwright.operators.indicators import Indicators
 from barwright.operators.joins import salted_join
-from barwright.operators.smoothing import with_exact_sums
 from barwright.runtime import output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import payloads
@@ -34,13 +34,13 @@ def with_card(state: DataFrame) -> DataFrame:
     closes, total = F.col("_closes"), F.col("_total")
     # A stock's very first bar has no earlier close; its move is null, which counts as no movement.
     moves = F.zip_with(F.slice(closes, 1, finance.RSI_BARS), F.slice(closes, 2, finance.RSI_BARS), lambda later, earlier: later - earlier)
-    rises, falls = array_sum(moves, finance.rise), array_sum(moves, lambda move: finance.rise(-move))
+    rises, movement = array_sum(moves, finance.rise), array_sum(moves, lambda move: finance.rise(F.abs(move)))
     card = {
         "date": F.col("recent")[0]["date"],
         "close": F.col("recent")[0]["close"],
         "sma_20": TICKS.price(total, finance.SIGNAL_BARS),
         "market_position": finance.market_position(F.col("recent")[0]["close"], total, finance.SIGNAL_BARS * TICKS.scale),
-        "rsi": F.when(F.col("total_days") >= finance.RSI_BARS, finance.relative_strength(rises, falls)),
+        "rsi": F.when(F.col("total_days") >= finance.RSI_BARS, finance.relative_strength(rises, movement)),
     }
     return (
         state.withColumn("_closes", F.transform("recent.close", lambda close: TICKS.read(close)))
@@ -74,7 +74,7 @@ def judge_quotes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     The history is looked up once per symbol and day, by sorting those days in among the bars.
     """
     dated = quotes.withColumn("date", F.col("fetched_at").cast("date"))
-    sums = with_exact_sums(bars, TICKS.read("close"), {"total": finance.SIGNAL_BARS}, "symbol")
+    sums = bars.withColumn("total", Indicators(bars).close_sum(finance.SIGNAL_BARS))
     standings = sums.select("symbol", "date", F.struct("close", "total").alias("standing"))
     earlier = Window.partitionBy("symbol").orderBy("date", F.isnotnull("standing")).rowsBetween(Window.unboundedPreceding, 0)
     histories = (
