@@ -18,6 +18,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=jobs(), metavar="job", help="one of the jobs listed below")
     option("--data", required=True, help="folder that holds the input tables as <table>.parquet")
     option("--output", dest="output_dir", help="folder for what the job writes")
+    option("--landing", dest="landing_dir", help="folder of landed JSON and CSV files, in place of their tables")
     option("--store", dest="store_dir", help="price store to load into and to analyze")
     option("--save", help="also write the job's result as Parquet to this new folder")
     option("--show", type=int, default=20, help="rows of the result to print (default: 20)")

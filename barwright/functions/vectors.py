@@ -26,6 +26,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // len(lists))
 
 
+def chunks(values: np.ndarray, size: int = 512) -> Iterator[np.ndarray]:
+    """Consecutive slices, which keep the temporary arrays of a computation small."""
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def standardize(values: np.ndarray, present: np.ndarray | bool = True) -> np.ndarray:
     """Center each vector of the last axis and scale it to length 1, so that dot products are correlations.
 

@@ -1,11 +1,13 @@
 """Windows over daily series."""
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _SUM_BLOCK = 10
+_DEVIATION_BLOCK = 20
 
 
 class Series:
@@ -72,3 +74,13 @@ class Series:
         block_sum = self.strict(F.sum, value, _SUM_BLOCK)
         earlier = (self.lag(block_sum, rest + 1 + block * _SUM_BLOCK) for block in range(blocks))
         return sum(earlier, self.strict(F.sum, value, rest + 1))
+
+    def deviation(self, value: Column, rows: int) -> Column:
+        """The strict sample deviation of the last ``rows``. A long window pools the moments of its blocks."""
+        if rows <= _DEVIATION_BLOCK or rows % _DEVIATION_BLOCK:
+            return self.strict(F.stddev_samp, value, rows)
+        moments = [self.strict(aggregate, value, _DEVIATION_BLOCK) for aggregate in (F.avg, F.var_pop)]
+        starts = range(0, rows, _DEVIATION_BLOCK)
+        means, variances = ([self.lag(moment, back) for back in starts] for moment in moments)
+        between = sum((a - b) * (a - b) for a, b in combinations(means, 2)) / len(starts)
+        return F.sqrt((sum(variances) + between) * _DEVIATION_BLOCK / (rows - 1))

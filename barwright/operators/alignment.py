@@ -67,9 +67,11 @@ def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffi
     """
     if fill not in ("ffill", "zero", "drop"):
         raise ValueError(f"Unknown fill {fill!r}; expected ffill, zero or drop")
-    held = salted_join(members, _with_day_index(histories), ["symbol"], spread_by=group)
-    calendars = _calendars(held, group, complete_only=fill == "drop")
-    placed = salted_join(held, calendars, [group], spread_by="symbol", hot=hot_keys(members, [group]))
+    indexed, popular = _with_day_index(histories), hot_keys(members, ["symbol"])
+    calendars = _calendars(salted_join(members, indexed, ["symbol"], group, hot=popular), group, fill == "drop")
+    # A calendar is much smaller than a history, so it is the one that members carry through the second shuffle.
+    dated = salted_join(members, calendars, [group], spread_by="symbol")
+    placed = salted_join(dated, indexed, ["symbol"], group, hot=popular)
 
     def latest_place(day: Column) -> Column:
         return F.get("day_index", F.least(F.datediff(day, "first_return_date"), F.size("day_index") - 1))

@@ -35,7 +35,7 @@ def value_rules() -> dict[str, Column]:
 
 
 def row_rules() -> dict[str, Column]:
-    """All rules that can be judged from a single incoming bar."""
+    """All rules that can be checked on a single incoming bar."""
     return {"bad_symbol": ~is_valid_symbol(F.col("symbol"))} | value_rules()
 
 
@@ -51,7 +51,7 @@ def screen(bars: DataFrame) -> DataFrame:
 
 
 def screen_feed(raw: DataFrame, stocks: DataFrame) -> DataFrame:
-    """As :func:`screen` for each distinct delivery of a feed, also judging the store's two keys.
+    """As :func:`screen` for each distinct delivery of a feed, also checking the store's two keys.
 
     ``unknown_stock`` marks symbols outside ``stocks``, and ``duplicate_key`` every delivery of a bar but the last.
     The last deliveries are matched by sequence number, which cannot be hot however often a bar was delivered.

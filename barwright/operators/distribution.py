@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import finance
 from barwright.functions.numeric import TICKS, rounded_price
+from barwright.functions.vectors import chunks
 from barwright.functions.windows import Series
 
 # The quantiles of the price report, in percent.
@@ -76,8 +77,8 @@ def var_backtest(returns: DataFrame, by: str = "symbol", window: int = 100, conf
     @F.pandas_udf("array<double>")
     def rolling_limits(histories: pd.Series) -> pd.Series:
         def limits(values: np.ndarray) -> np.ndarray:
-            ordered = np.sort(np.lib.stride_tricks.sliding_window_view(values[:-1], window))
-            lower, upper = ordered[:, place], ordered[:, place + (part > 0)]
+            windows = np.lib.stride_tricks.sliding_window_view(values[:-1], window)
+            lower, upper = np.vstack([np.sort(chunk)[:, [place, place + (part > 0)]] for chunk in chunks(windows)]).T
             return lower + (upper - lower) * (part / 100)
 
         return histories.map(limits)
@@ -148,8 +149,9 @@ def return_density(returns: DataFrame, by: str = "symbol", points: int = 200) ->
     def densities(samples: pd.Series) -> pd.Series:
         def curve(values: np.ndarray) -> np.ndarray:
             bandwidth = values.std(ddof=1) * len(values) ** -0.2
-            distances = np.subtract.outer(np.linspace(values.min(), values.max(), points), values) / bandwidth
-            return np.exp(-0.5 * distances**2).mean(axis=1) / (bandwidth * math.sqrt(math.tau))
+            grid = np.linspace(values.min(), values.max(), points)[:, None]
+            total = sum(np.exp(-0.5 * ((grid - chunk) / bandwidth) ** 2).sum(axis=1) for chunk in chunks(values))
+            return total / (len(values) * bandwidth * math.sqrt(math.tau))
 
         return samples.map(curve)
 

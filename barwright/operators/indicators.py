@@ -62,7 +62,7 @@ class Indicators:
 
     def volatility(self, window: int = finance.VOLATILITY_BARS) -> Column:
         """The sample deviation of the last daily returns, all of which must exist."""
-        return self.series.strict(F.stddev_samp, self.daily_return, window)
+        return self.series.deviation(self.daily_return, window)
 
     def annualized_volatility(self, window: int = finance.VOLATILITY_BARS) -> Column:
         return self.volatility(window) * finance.ANNUALIZE

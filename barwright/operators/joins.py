@@ -2,42 +2,42 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Salting is limited to the largest keys, which bounds the broadcast. Each remaining key holds less than
-# 1 / MAX_HOT_KEYS of the rows and is joined plainly.
+# Only the largest keys are salted, which bounds what is collected and broadcast. Each remaining key holds less
+# than 1 / MAX_HOT_KEYS of the rows and is joined plainly.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4_096
 ROWS_PER_SALT = 2_000
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The keys with too many rows for one task, and the number of ``_salts`` to split each into."""
-    return (
-        rows.groupBy(*on)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-    )
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> pa.Table:
+    """Count ``rows`` and return the keys with too many for one task, with the ``_salts`` to split each into."""
+    size = F.col("count")
+    largest = rows.groupBy(*on).count().where(size > rows_per_salt).orderBy(size.desc()).limit(MAX_HOT_KEYS)
+    return largest.select(*on, F.least(F.ceil(size / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")).toArrow()
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner", hot: DataFrame | None = None
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner", hot: pa.Table | None = None
 ) -> DataFrame:
-    """An inner or left equi-join of a skewed side, ``many``, with a side that has ``few`` rows per key.
+    """An inner or left equi-join of a side that may be skewed, ``many``, with one that has ``few`` rows per key.
 
     Rows of a hot key are spread by the hash of ``spread_by``, and only the partners of hot keys are copied.
     Adaptive execution cannot do this when narrow rows pick up whole histories, because it looks at input bytes
-    alone. Pass ``hot`` to count the keys on a frame that is cheaper to compute than ``many``.
+    alone. The keys of ``many`` are counted first, unless ``hot`` brings a count from a cheaper frame.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     keys = list(on)
-    hot = F.broadcast(hot_keys(many, keys) if hot is None else hot)
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = many.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = few.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    hot = hot_keys(many, keys) if hot is None else hot
+    if not hot.num_rows:
+        return many.join(few, keys, how)
+
+    counted, salts = F.broadcast(many.sparkSession.createDataFrame(hot)), F.coalesce("_salts", F.lit(1))
+    spread = many.join(counted, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = few.join(counted, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The copies of a key start out in one task, and would stay there if the other side were broadcast.
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")

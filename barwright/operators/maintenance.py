@@ -63,10 +63,11 @@ def refresh_date_ranges(stocks: DataFrame, prices: DataFrame, as_of: datetime |
     return extend_date_ranges(stocks.withColumns({"first_data_date": unknown, "last_data_date": unknown}), prices, as_of)
 
 
-def absent_prices(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str]) -> DataFrame:
-    """For each key that is not stored yet, the first incoming row in the order of ``first_by``."""
-    first = top_per_group(incoming, PRICE_KEY, [F.col(name) for name in first_by], 1, "_choice").drop("_choice")
-    return first.join(stored, PRICE_KEY, "left_anti")
+def absent_bars(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str]) -> DataFrame:
+    """For each symbol and date that is not stored yet, the first incoming row in the order of ``first_by``."""
+    key = ["symbol", "date"]
+    first = top_per_group(incoming, key, [F.col(name) for name in first_by], 1, "_choice").drop("_choice")
+    return first.join(stored, key, "left_anti")
 
 
 def upsert_prices(stored: DataFrame, incoming: DataFrame, version: int, as_of: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.vectors import as_matrix, fold, standardize
+from barwright.functions.vectors import as_matrix, chunks, fold, standardize
 from barwright.runtime import materialize
 
 CELL_SIZE = 2_048
@@ -36,8 +36,7 @@ def _sample(panel: DataFrame, size: int, purpose: str) -> pa.Table:
 
 def _nearest(unit: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` nearest centers of each row, in no order."""
-    chunks = (unit[start : start + _CHUNK] @ centers.T for start in range(0, len(unit), _CHUNK))
-    return np.vstack([np.argpartition(-scores, count - 1, axis=1)[:, :count] for scores in chunks])
+    return np.vstack([np.argpartition(-chunk @ centers.T, count - 1, axis=1)[:, :count].copy() for chunk in chunks(unit)])
 
 
 def _nearest_cells(centers: np.ndarray, cells: np.ndarray, count: int) -> Column:

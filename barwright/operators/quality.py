@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import TICKS, finite
-from barwright.functions.text import names_where
+from barwright.functions.text import names_where, normalize_name
 from barwright.functions.windows import Series
 from barwright.operators.cleaning import dedupe_bars
 from barwright.operators.constraints import any_null, close_out_of_range, high_below_low
@@ -24,6 +24,17 @@ def missing_dates(bars: DataFrame) -> DataFrame:
     return days.select("symbol", F.date_add("date", "day").alias("missing_date"), "gap_days")
 
 
+def dates_per_symbol(raw: DataFrame) -> DataFrame:
+    """The number of distinct ``bar_dates`` of each normalized symbol, under all its spellings.
+
+    A month's days are the bits of one integer, so only one small row per symbol and month is shuffled.
+    """
+    day_bit = F.expr("shiftleft(1L, dayofmonth(date))")
+    months = raw.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.bit_or(day_bit).alias("days"))
+    merged = months.groupBy(normalize_name(F.col("symbol")).alias("symbol"), "month").agg(F.bit_or("days").alias("days"))
+    return merged.groupBy("symbol").agg(F.sum(F.bit_count("days")).alias("bar_dates"))
+
+
 def out_of_order_counts(raw: DataFrame) -> DataFrame:
     """Per symbol, the distinct deliveries that arrived after one with a later date. Orderly symbols give no row.
 

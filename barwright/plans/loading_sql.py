@@ -40,7 +40,7 @@ UNION ALL
 SELECT symbol, date, {each('#', VALUES)}, file_id FROM accepted ANTI JOIN stored USING (symbol, date)
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY written_at, file_id, line_no) = 1"""
 
-CHECK_CONSTRAINTS = f"""WITH judged AS (
+CHECK_CONSTRAINTS = f"""WITH checked AS (
     SELECT ingest_seq, symbol, date,
         NOT {VALID_SYMBOL} AS bad_symbol,
         symbol NOT IN (SELECT symbol FROM stocks) AS unknown_stock,
@@ -50,7 +50,7 @@ CHECK_CONSTRAINTS = f"""WITH judged AS (
         ingest_seq < max(ingest_seq) OVER (PARTITION BY symbol, date) AS duplicate_key
     FROM (SELECT DISTINCT {_CONFORMED} FROM raw_bars))
 SELECT ingest_seq, rule, symbol, date
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (ingest_seq, symbol, date)) INTO NAME rule VALUE broken) WHERE broken"""
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (ingest_seq, symbol, date)) INTO NAME rule VALUE broken) WHERE broken"""
 
 # New ids may be any above the existing ones, so this statement leaves them out.
 SYMBOL_REGISTER = f"""WITH seen AS (

@@ -1,9 +1,11 @@
 """The session, shared scratch space and concurrent writes."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,10 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars are narrow and windows over them are heavy on CPU, so a small partition is still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams remember every id that they have seen, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A load generates more classes than the default cache holds, and many of them again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -25,9 +31,14 @@ SESSION_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library, every local file costs a child process, which Linux starts fastest by vfork.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+if sys.platform == "linux":
+    _JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
 # On one machine, tasks are short and share a heap, and listing a folder is too cheap to be worth a job.
 LOCAL_CONFIG = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -44,12 +55,14 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def shared_dir(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured and not (current and urlparse(current).path.startswith(urlparse(configured).path)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barwright-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-"))
     return context.getCheckpointDir()
 
 

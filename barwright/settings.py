@@ -19,6 +19,7 @@ class Settings:
         gap_fill: What a watchlist member contributes on a day without a return: its latest one (``ffill``) or
             ``zero``. With ``drop`` the whole list skips that day.
         symbols: Restricts the analytics to these stocks; empty means all of them.
+        landing_dir: A folder of landed JSON and CSV files, read in place of the payload and file tables.
         store_dir: A price store that loads write to and analytics read from. Without it, analytics read the
             ``stocks`` and ``daily_prices`` tables of the data folder and loads start a store in the output folder.
         output_dir: Where a job writes. Without it, each run takes a new folder under ``spark.checkpoint.dir``.
@@ -34,6 +35,7 @@ class Settings:
     return_unit: str = "auto"
     gap_fill: str = "ffill"
     symbols: tuple[str, ...] = ()
+    landing_dir: str | None = None
     store_dir: str | None = None
     output_dir: str | None = None
     files_per_batch: int | None = None

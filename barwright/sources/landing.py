@@ -1,47 +1,37 @@
-"""Folders of landed files, read into the same shape as the payload and processed-file tables."""
+"""A folder of landed files, read into the same shape as the payload and processed-file tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-
-_DAILY_NAME = r"\Adaily_(.*)_outputsize_([^_]*)\.json\z"
-_QUOTE_NAME = r"\Aquote_(.*)_\.json\z"
-
-
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per matching file. Its id is a hash of its path and time, so it is stable between reads."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select(
-        F.xxhash64("path", "modificationTime").alias("id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string").alias("text"),
-    )
-
-
-def _name_part(pattern: str, group: int) -> Column:
-    return F.regexp_extract("file_name", pattern, group)
-
-
-def read_daily_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``daily_<symbol>_outputsize_<size>.json`` as a ``daily_payloads`` table."""
-    return _files(spark, folder, "daily_*_outputsize_*.json").select(
-        F.col("id").alias("payload_id"),
-        _name_part(_DAILY_NAME, 1).alias("symbol"),
-        _name_part(_DAILY_NAME, 2).alias("outputsize"),
-        F.col("landed_at").alias("fetched_at"),
-        F.col("text").alias("body"),
-    )
-
-
-def read_quote_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``quote_<symbol>_.json`` as a ``quote_payloads`` table."""
-    return _files(spark, folder, "quote_*_.json").select(
-        F.col("id").alias("quote_id"),
-        _name_part(_QUOTE_NAME, 1).alias("symbol"),
-        F.col("landed_at").alias("fetched_at"),
-        F.col("text").alias("body"),
-    )
-
-
-def read_processed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder as a ``processed_files`` table."""
-    return _files(spark, folder, "*.csv").toDF("file_id", "file_name", "written_at", "content")
+from pyspark.sql.streaming import DataStreamReader
+
+# The names of the files that make up each table.
+FILE_PATTERNS = {
+    "daily_payloads": "daily_*_outputsize_*.json",
+    "quote_payloads": "quote_*_.json",
+    "processed_files": "*.csv",
+}
+
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
+    """One row of ``table`` per file, as a batch or as a stream.
+
+    The symbol comes from the file's name and the time from its last change. Its id is a hash of both, so it is the
+    same on every read. A stream takes each path once, so repeated fetches should land in subfolders of their own.
+    """
+    pattern = FILE_PATTERNS[table]
+    files = reader.load(folder, "binaryFile", _FILES, pathGlobFilter=pattern, recursiveFileLookup=True)
+    name, text = F.substring_index("path", "/", -1), F.col("content").cast("string")
+    file_id, landed_at = F.xxhash64(name, "modificationTime"), F.col("modificationTime").cast("timestamp_ntz")
+
+    def wildcard(number: int) -> Column:
+        return F.regexp_extract(name, pattern.replace(".", r"\.").replace("*", "(.*)"), number)
+
+    payload = {"fetched_at": landed_at, "body": text}
+    columns = {
+        "daily_payloads": {"payload_id": file_id, "symbol": wildcard(1), "outputsize": wildcard(2)} | payload,
+        "quote_payloads": {"quote_id": file_id, "symbol": wildcard(1)} | payload,
+        "processed_files": {"file_id": file_id, "file_name": name, "written_at": landed_at, "content": text},
+    }
+    return files.select(*(value.alias(column) for column, value in columns[table].items()))

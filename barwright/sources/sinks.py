@@ -53,8 +53,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_screened(rows: DataFrame, path: str) -> Screened:
     """Write rows with a ``reason`` to ``outcome=quarantined`` and the others to ``outcome=accepted``, in one pass."""
-    judged = rows.withColumn("outcome", F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))
-    write_parquet(judged, path, "outcome")
-    written = rows.sparkSession.read.schema(judged.schema).parquet(path)
+    sorted_out = rows.withColumn("outcome", F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))
+    write_parquet(sorted_out, path, "outcome")
+    written = rows.sparkSession.read.schema(sorted_out.schema).parquet(path)
     accepted, quarantined = (written.where(F.col("outcome") == outcome).drop("outcome") for outcome in (ACCEPTED, QUARANTINED))
     return Screened(accepted.drop("reason"), quarantined)

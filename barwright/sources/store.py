@@ -1,5 +1,6 @@
 """The price store: a stock dimension, and daily prices split by calendar month."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,12 @@ _QUARANTINE = """
     close decimal(12,4), volume bigint, source_id bigint, reason string, version int, outcome string"""
 
 
+def within(rows: DataFrame, start: date | None, end: date | None, column: str = "date") -> DataFrame:
+    """The rows between inclusive bounds, either of which may be open."""
+    rows = rows.where(F.col(column) >= start) if start else rows
+    return rows.where(F.col(column) <= end) if end else rows
+
+
 def load_action(version: int) -> Column:
     """What the load that made ``version`` did to a stored row: ``inserted``, ``updated`` or ``kept``."""
     return F.when(F.col("inserted_in") == version, "inserted").when(F.col("written_in") == version, "updated").otherwise("kept")
@@ -44,9 +51,7 @@ class PriceStore:
     def prices(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored prices within inclusive bounds. Only the months of that range are touched."""
         prices = self.tables.read("daily_prices", STORED_PRICES, "month")
-        if start:
-            prices = prices.where((F.col("month") >= start.replace(day=1)) & (F.col("date") >= start))
-        return prices.where((F.col("month") <= end) & (F.col("date") <= end)) if end else prices
+        return within(within(prices, start and start.replace(day=1), end, "month"), start, end)
 
     def bars(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """:meth:`prices` with the symbol of each row."""
@@ -83,29 +88,37 @@ class PriceStore:
 
     def upsert(self, bars: DataFrame, as_of: datetime, label: str | None = None) -> int:
         """Load bars that are unique per symbol and date; they replace stored ones. Returns the load's version."""
-        return self._load(bars, label, as_of, first_by=None)
+        return self._load(bars, as_of, label, choose=lambda sound: sound)
 
     def insert_absent(self, bars: DataFrame, as_of: datetime, first_by: list[str], label: str | None = None) -> int:
         """Load only bars that are not stored yet, of several the first sound one. Returns the load's version."""
-        return self._load(bars, label, as_of, first_by)
 
-    def _load(self, bars: DataFrame, label: str | None, as_of: datetime, first_by: list[str] | None) -> int:
+        def absent(sound: DataFrame) -> DataFrame:
+            stored = self._months_of(sound).join(self.stocks().select("stock_id", "symbol"), "stock_id")
+            return materialize(maintenance.absent_bars(stored, sound, first_by))
+
+        return self._load(bars, as_of, label, choose=absent)
+
+    def _months_of(self, bars: DataFrame) -> DataFrame:
+        """The stored prices of the months that occur in ``bars``."""
+        months = partition_values(bars, F.trunc("date", "month"))
+        return self.tables.read("daily_prices", STORED_PRICES, "month", months)
+
+    def _load(self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]) -> int:
         if label and (applied := self.tables.version_of(label)) is not None:
             return applied
         with self.tables.change(label or "load") as change:
-            accepted = write_screened(constraints.screen(bars), change.path("incoming")).accepted
-            months, stocks = run_together(
+            chosen = choose(write_screened(constraints.screen(bars), change.path("incoming")).accepted)
+            stored, stocks = run_together(
                 self.spark,
-                lambda: partition_values(accepted.select(F.trunc("date", "month").alias("month")), "month"),
-                lambda: materialize(maintenance.register_symbols(self.stocks(), accepted, as_of)),
+                lambda: self._months_of(chosen),
+                lambda: materialize(maintenance.register_symbols(self.stocks(), chosen, as_of)),
             )
-            stored = self.tables.read("daily_prices", STORED_PRICES, "month", months)
-            incoming = accepted.join(stocks.select("symbol", "stock_id"), "symbol").drop("symbol")
-            if first_by is not None:
-                incoming = maintenance.absent_prices(stored, incoming, first_by)
+            incoming = chosen.join(stocks.select("symbol", "stock_id"), "symbol")
+            prices = maintenance.upsert_prices(stored, incoming, change.version, as_of)
             run_together(
                 self.spark,
-                lambda: self._write_prices(change, maintenance.upsert_prices(stored, incoming, change.version, as_of)),
+                lambda: self._write_prices(change, prices),
                 lambda: self._write_stocks(change, maintenance.extend_date_ranges(stocks, incoming, as_of)),
             )
         return change.version

@@ -1,15 +1,18 @@
 """The input tables of one run."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.text import sector_name
-from barwright.schemas import TABLES
+from barwright.schemas import TABLES, VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
-from barwright.sources.store import PriceStore
+from barwright.sources import landing
+from barwright.sources.filesystem import Folder
+from barwright.sources.store import PriceStore, within
 
 # The key of a stored series. Jobs compute on it and attach the symbol last: the shuffled rows are narrower, and a
 # dimension too large to broadcast joins on the partitioning that the windows already made.
@@ -17,14 +20,22 @@ STOCK = "stock_id"
 
 
 class MarketData:
-    """Reads ``<data_dir>/<table>.parquet``, a file or a folder, against the declared schemas."""
+    """Reads ``<data_dir>/<table>.parquet``, a file or a folder, against the declared schemas.
+
+    The settings can put a folder of landed files and a price store in the place of some tables.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
 
+    def _is_landed(self, name: str) -> bool:
+        return bool(self.settings.landing_dir) and name in landing.FILE_PATTERNS
+
     def table(self, name: str) -> DataFrame:
+        if self._is_landed(name):
+            return landing.read_landed(self.spark.read, self.settings.landing_dir, name)
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def table_as_written(self, name: str) -> DataFrame:
@@ -33,19 +44,21 @@ class MarketData:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        reader = self.spark.readStream
         if self.settings.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
+        if self._is_landed(name):
+            return landing.read_landed(reader, self.settings.landing_dir, name)
         # The file source takes folders and patterns only; a one-name pattern matches a single file as well.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return reader.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def open_store(self, output_dir: str, check_values: bool = False) -> PriceStore:
-        """The store to load into. A new one starts as a copy of the ``stocks`` and ``daily_prices`` tables.
+        """The store to load into. A new one starts as a copy of the ``stocks`` and ``daily_prices`` tables, if any.
 
-        A load judges only the bars that it brings, so the copied values are checked only on request.
+        A load answers only for the bars that it brings, so the copied values are checked on request only.
         """
         store = PriceStore(self.spark, self.settings.store_dir or f"{output_dir}/store")
-        if not store.exists():
+        if not store.exists() and Folder(self.spark, self.data_dir).glob("{stocks,daily_prices}.parquet"):
             store.create(self.table("stocks"), self.table("daily_prices"), check_values)
         return store
 
@@ -73,18 +86,6 @@ class MarketData:
         stocks = self._store.stocks() if self._store else self.table("stocks")
         return stocks.where(F.col("symbol").isin(*self.settings.symbols)) if self.settings.symbols else stocks
 
-    @cached_property
-    def prices(self) -> DataFrame:
-        """The stored bars, keyed by :data:`STOCK` and ``date``."""
-        prices = self._store.prices() if self._store else self.table("daily_prices")
-        prices = prices.select(STOCK, "date", "open", "high", "low", "close", "volume")
-        return prices.join(self.stocks, STOCK, "left_semi") if self.settings.symbols else prices
-
-    @property
-    def listed_prices(self) -> DataFrame:
-        """:attr:`prices` without rows of unknown stocks, for jobs in which stocks affect each other."""
-        return self.prices.join(self.stocks, STOCK, "left_semi")
-
     @property
     def symbols(self) -> DataFrame:
         return self.stocks.select(STOCK, "symbol")
@@ -93,6 +94,21 @@ class MarketData:
     def sectors(self) -> DataFrame:
         return self.stocks.select(STOCK, sector_name(F.col("sector")).alias("sector"), "market_cap")
 
+    def prices_between(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The stored bars within inclusive bounds, keyed by :data:`STOCK` and ``date``."""
+        prices = self._store.prices(start, end) if self._store else within(self.table("daily_prices"), start, end)
+        prices = prices.select(STOCK, "date", *VALUE_COLUMNS)
+        return prices.join(self.stocks, STOCK, "left_semi") if self.settings.symbols else prices
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return self.prices_between()
+
+    @property
+    def listed_prices(self) -> DataFrame:
+        """:attr:`prices` without rows of unknown stocks, for jobs in which stocks affect each other."""
+        return self.prices.join(self.stocks, STOCK, "left_semi")
+
     def prices_of(self, wanted: DataFrame) -> DataFrame:
         """The stored bars of the symbols in ``wanted``, with their symbol."""
         return self.prices.join(self.symbols.join(wanted.select("symbol").distinct(), "symbol", "left_semi"), STOCK)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,10 @@ from barwright.sources.filesystem import Folder
 from barwright.sources.sinks import write_parquet
 
 
-def partition_values(rows: DataFrame, partition: str) -> set[str]:
-    """The distinct values of a partition column, such as months or hash buckets, as folder names spell them."""
-    return {row[0] for row in rows.select(partition).distinct().select(F.col(partition).cast("string")).collect()}
+def partition_values(rows: DataFrame, partition: Column) -> set[str]:
+    """The partitions, such as months or hash buckets, that ``rows`` fall into, as folder names spell them."""
+    values = rows.select(partition.alias("value")).distinct()
+    return {row.value for row in values.select(F.col("value").cast("string")).collect()}
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ def stream_monthly_bars(spark: SparkSession, data_dir: str, settings: Settings =
     month = F.trunc("date", "month").alias("month")
 
     def apply(batch: DataFrame, change: Change) -> None:
-        months = partition_values(batch.select(month), "month")
+        months = partition_values(batch, month)
         known = tables.read("daily_bars", DAILY_BARS, "month", months)
         days = materialize(cleaning.dedupe_bars(known.unionByName(batch.select(known.columns))).select(*known.columns, month))
         bars = periods.monthly_bars(days.where(F.isnotnull("close")))

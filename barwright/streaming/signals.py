@@ -17,7 +17,7 @@ from barwright.streaming.runner import bucket_of, consume
 
 CARD_STATE = "stock_id bigint, total_days bigint, recent array<struct<date: date, close: decimal(12,4)>>"
 CARDS = "symbol string, total_days bigint, date date, close decimal(12,4), sma_20 double, market_position string, rsi double"
-JUDGED_QUOTES = """
+QUOTE_SIGNALS = """
     quote_id bigint, symbol string, fetched_at timestamp_ntz, price double,
     prev_close decimal(12,4), change_pct double, market_position string"""
 
@@ -59,7 +59,7 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings
     tables = VersionedTables(spark, f"{output_dir(spark, settings)}/latest_signals")
 
     def apply(batch: DataFrame, change: Change) -> None:
-        buckets = partition_values(batch.select(bucket_of(STOCK).alias("bucket")), "bucket")
+        buckets = partition_values(batch, bucket_of(STOCK))
         state = merge_card_state(tables.read("cards", CARD_STATE, "bucket", buckets), batch)
         cards = with_card(state).join(data.symbols, STOCK, "left").withColumn("bucket", bucket_of(STOCK))
         change.write_partitions("cards", cards, "bucket", [STOCK])
@@ -68,7 +68,7 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings
     return tables.read("cards", CARDS, "bucket").where(F.isnotnull("symbol"))
 
 
-def judge_quotes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+def quote_signals(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Compare each quote's ``price`` with its symbol's stored bars from before the day it was fetched.
 
     The history is looked up once per symbol and day, by sorting those days in among the bars.
@@ -101,7 +101,7 @@ def stream_quote_signals(spark: SparkSession, data_dir: str, settings: Settings
 
     def apply(batch: DataFrame, change: Change) -> None:
         quotes = change.write("quotes", batch)
-        change.write("judged_quotes", judge_quotes(quotes, data.prices_of(quotes)))
+        change.write("signals", quote_signals(quotes, data.prices_of(quotes)))
 
     consume(priced.dropDuplicates(["quote_id"]), tables, apply)
-    return tables.read_appended("judged_quotes", JUDGED_QUOTES)
+    return tables.read_appended("signals", QUOTE_SIGNALS)

@@ -4,9 +4,12 @@ import json
 import os
 from datetime import date, datetime, timedelta
 
-from barwright.plans import ingestion
+from barwright import Settings
+from barwright.plans import ingestion, loading
 from barwright.schemas import TABLES, VALUE_COLUMNS
-from barwright.sources import csv_files, extraction, landing, payloads
+from barwright.sources import csv_files, extraction, payloads
+from barwright.sources.tables import MarketData
+from barwright.streaming import health
 from tests.odd_market import NOW, daily_body, quote_body
 from tests.support import column, frame, land
 
@@ -85,10 +88,17 @@ def test_landed_files_become_tables(spark, tmp_path):
     (tmp_path / "quote_BRK.B_.json").write_text(quote_body(2.5))
     (tmp_path / "BRK.B_transformed.csv").write_text(",close\n2026-02-24,1.5\n")
     os.utime(tmp_path / "quote_BRK.B_.json", (0, datetime(2020, 1, 1).timestamp()))
-    daily, quotes = landing.read_daily_payloads(spark, str(tmp_path)), landing.read_quote_payloads(spark, str(tmp_path))
-    files = landing.read_processed_files(spark, str(tmp_path))
+    data = MarketData(spark, tmp_path, Settings(landing_dir=str(tmp_path)))
+    daily, quotes, files = map(data.table, ("daily_payloads", "quote_payloads", "processed_files"))
     assert payloads.all_bars(daily).select("symbol", "close").collect() == [("BRK.B", 2)]
     assert extraction.latest_quotes(quotes, daily).select("symbol", "price").collect() == [("BRK.B", 2.5)]
     assert csv_files.parse_bars(csv_files.pending_files(files)).select("symbol", "close").collect() == [("BRK.B", 1.5)]
     fresh = extraction.fresh_payloads(daily, quotes, daily.first().fetched_at)
     assert column(fresh, "file_name", "kind") == ["daily_BRK.B_outputsize_full.json"]
+    assert column(health.stream_fetch_health(spark, tmp_path, data.settings), "succeeded", "kind") == [1, 1]
+
+
+def test_a_store_can_start_from_landed_files_alone(spark, tmp_path):
+    (tmp_path / "a_transformed.csv").write_text(",open,high,low,close,volume\n2026-02-24,1,3,1,2,9\n")
+    stored = loading.offline_csv_load(spark, tmp_path, Settings(landing_dir=str(tmp_path)))
+    assert stored.select("symbol", "close").collect() == [("A", 2)]

@@ -46,7 +46,7 @@ def test_each_watchlist_has_its_nested_report(odd_market, written_reports):
 
 def test_the_pages_of_a_long_list_merge_into_its_report(spark, odd_market, written_reports):
     analysis = watchlists.WatchlistAnalysis(MarketData(spark, odd_market))
-    documents = reports.report_documents(analysis.watchlists, analysis.aligned, analysis.metrics, analysis.figures, page_size=2)
+    documents = reports.report_documents(analysis.watchlists, analysis.aligned, analysis.metrics(), analysis.figures, page_size=2)
     pages = [parse_strictly(row.document) for row in documents.collect()]
     assert len(pages) > len(written_reports)
     for key, whole in written_reports.items():

@@ -41,7 +41,7 @@ def test_salting_loses_and_repeats_no_row(spark, skewed, monkeypatch, how, max_h
 
 def test_salting_spreads_a_hot_key_over_tasks(spark):
     many = spark.range(600_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    few = spark.range(600_000).toDF("key").hint("merge")
+    few = spark.range(600_000).toDF("key")
     joined = joins.salted_join(many, few, ["key"], "id").withColumn("task", F.spark_partition_id())
     hot_rows_per_task = joined.groupBy("task").agg(F.count_if(F.col("key") == 0).alias("rows"))
     assert hot_rows_per_task.select(F.sum("rows"), F.max("rows") < 100_000).first() == (200_000, True)
