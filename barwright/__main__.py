@@ -13,7 +13,9 @@ from barwright.sources.sinks import write_table
 
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:25}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
-    parser = argparse.ArgumentParser(prog="barwright", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser = argparse.ArgumentParser(
+        prog="barwright", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     option = parser.add_argument
     option("job", choices=jobs(), metavar="job", help="one of the jobs listed below")
     option("--data", required=True, help="folder that holds the input tables as <table>.parquet")
@@ -22,7 +24,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--store", dest="store_dir", help="price store to load into and to analyze")
     option("--save", help="also write the job's result as Parquet to this new folder")
     option("--show", type=int, default=20, help="rows of the result to print (default: 20)")
-    option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="time of the run (default: now); repeat it to resume a run")
+    option(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=datetime.now(),
+        help="time of the run (default: now); repeat it to resume a run",
+    )
     option("--report-start", type=date.fromisoformat, help="first day of the period reports")
     option("--chart-start", type=date.fromisoformat, help="first day of the chart data")
     option("--symbols", type=lambda text: tuple(text.split(",")), help="analyze only these comma-separated stocks")

@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from barwright.plans import daily, dashboard, feed, indicators, ingestion, loading, market, models, periods, risk, watchlists
+from barwright.plans import (
+    daily,
+    dashboard,
+    feed,
+    indicators,
+    ingestion,
+    loading,
+    market,
+    models,
+    periods,
+    risk,
+    watchlists,
+)
 from barwright.streaming import health, monthly, refresh, signals
 
 _MODULES = (
@@ -20,5 +32,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and not name.startswith("_") and "data_dir" in inspect.signature(member).parameters
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(member).parameters
     }

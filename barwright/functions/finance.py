@@ -50,7 +50,11 @@ def relative_strength(rises: Column, movement: Column) -> Column:
 
 
 def rsi_zone(rsi: Column) -> Column:
-    return F.when(rsi >= RSI_OVERBOUGHT, "overbought").when(rsi <= RSI_OVERSOLD, "oversold").when(rsi.isNotNull(), "neutral")
+    return (
+        F.when(rsi >= RSI_OVERBOUGHT, "overbought")
+        .when(rsi <= RSI_OVERSOLD, "oversold")
+        .when(rsi.isNotNull(), "neutral")
+    )
 
 
 def return_divisor(mean_size: Column, unit: str = "auto") -> Column:

@@ -57,5 +57,9 @@ def fold(rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], how
         if (first := next(summaries, None)) is not None:
             yield pa.record_batch({"entry": np.arange(len(first)), "value": reduce(in_task, summaries, first)})
 
-    entries = rows.mapInArrow(summarize_task, "entry long, value double").groupBy("entry").agg(across_tasks("value").alias("value"))
+    entries = (
+        rows.mapInArrow(summarize_task, "entry long, value double")
+        .groupBy("entry")
+        .agg(across_tasks("value").alias("value"))
+    )
     return entries.toArrow().sort_by("entry")["value"].to_numpy()

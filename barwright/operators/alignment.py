@@ -32,7 +32,10 @@ def _with_day_index(histories: DataFrame) -> DataFrame:
         return F.array_repeat(place, F.coalesce(F.datediff(following, F.get(dates, place)), F.lit(1)))
 
     places = F.array_compact(F.transform("returns", lambda value, place: F.when(value.isNotNull(), place)))
-    index = {"first_return_date": F.get(dates, F.get(known, 0)), "day_index": F.flatten(F.transform(known, days_covered))}
+    index = {
+        "first_return_date": F.get(dates, F.get(known, 0)),
+        "day_index": F.flatten(F.transform(known, days_covered)),
+    }
     return histories.withColumn("known", places).withColumns(index).drop("known")
 
 
@@ -49,7 +52,9 @@ def _calendars(held: DataFrame, group: str, complete_only: bool) -> DataFrame:
     )
     size = F.sum("first_bars")
     start = F.when(F.sum("first_returns") == size, F.max(F.when(F.col("first_returns") > 0, F.col("date"))))
-    spans = days.groupBy(group).agg(size.alias("size"), start.alias("start"), F.collect_list(F.struct("date", "own_returns")).alias("days"))
+    spans = days.groupBy(group).agg(
+        size.alias("size"), start.alias("start"), F.collect_list(F.struct("date", "own_returns")).alias("days")
+    )
 
     def counts(day: Column) -> Column:
         return day["own_returns"] == F.col("size") if complete_only else day["date"] >= F.col("start")
@@ -78,7 +83,11 @@ def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffi
 
     def value(place: Column, order: Column) -> Column:
         latest = F.get("returns", place)
-        return F.when(F.get("dates", place) == F.get("calendar", order), latest).otherwise(0.0) if fill == "zero" else latest
+        return (
+            F.when(F.get("dates", place) == F.get("calendar", order), latest).otherwise(0.0)
+            if fill == "zero"
+            else latest
+        )
 
     return placed.withColumn("places", F.transform("calendar", latest_place)).select(
         group,
@@ -96,7 +105,13 @@ def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffi
 def returns_matrix(aligned: DataFrame, group: str) -> DataFrame:
     """The result of :func:`align` in long form: one row per group, date and member."""
     cells = aligned.select(group, "symbol", F.inline(F.arrays_zip("dates", "returns", "return_dates")))
-    return cells.select(group, F.col("dates").alias("date"), "symbol", F.col("returns").alias("daily_return"), F.col("return_dates").alias("return_date"))
+    return cells.select(
+        group,
+        F.col("dates").alias("date"),
+        "symbol",
+        F.col("returns").alias("daily_return"),
+        F.col("return_dates").alias("return_date"),
+    )
 
 
 def wide_returns(matrix: DataFrame, symbols: Sequence[str]) -> DataFrame:

@@ -87,7 +87,12 @@ def outlier_bounds(bars: DataFrame) -> DataFrame:
         )
 
     measures = F.array(*(summary(name) for name in CAPPED_COLUMNS))
-    return _with_quartiles(bars).groupBy("symbol").agg(measures.alias("measures")).select("symbol", F.inline_outer("measures"))
+    return (
+        _with_quartiles(bars)
+        .groupBy("symbol")
+        .agg(measures.alias("measures"))
+        .select("symbol", F.inline_outer("measures"))
+    )
 
 
 def repair_ohlc(bars: DataFrame, clamp_open: bool = False) -> DataFrame:
@@ -119,7 +124,9 @@ def cleaning_audit(bars: DataFrame) -> DataFrame:
         traced = step(traced).withColumn(after, values)
         for name in VALUE_COLUMNS:
             old, new = F.col(before)[name], F.col(after)[name]
-            change = F.struct(F.lit(after).alias("step"), F.lit(name).alias("measure"), old.alias("old_value"), new.alias("new_value"))
+            change = F.struct(
+                F.lit(after).alias("step"), F.lit(name).alias("measure"), old.alias("old_value"), new.alias("new_value")
+            )
             changes.append(F.when(~old.eqNullSafe(new), change))
         before = after
     return traced.select("symbol", "date", F.inline(F.array(*changes))).where(F.isnotnull("step"))

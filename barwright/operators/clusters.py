@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         seed = F.lit(len(merges))
-        choices = [F.struct(F.xxhash64(name, seed).alias("draw"), F.col(name).alias("target")) for name in ("node", "neighbor")]
+        choices = [
+            F.struct(F.xxhash64(name, seed).alias("draw"), F.col(name).alias("target")) for name in ("node", "neighbor")
+        ]
         merge = materialize(edges.groupBy("node").agg(F.min(F.least(*choices))["target"].alias("component")))
         merges.append(merge)
         moved = edges.join(merge, "node").join(merge.toDF("neighbor", "next_door"), "neighbor")
@@ -48,13 +50,20 @@ def correlation_clusters(
     held = salted_join(sized, histories, ["symbol"], spread_by=group, hot=hot_keys(members, ["symbol"]))
     pairs = shared_date_correlations(held, [group], min_correlation)
     links = pairs.where((F.col("shared_days") >= min_shared_days) & (F.col("symbol_a") != F.col("symbol_b")))
-    edges = materialize(both_orders(links).select(F.col("symbol_a").alias("node"), F.col("symbol_b").alias("neighbor")).distinct())
+    edges = materialize(
+        both_orders(links).select(F.col("symbol_a").alias("node"), F.col("symbol_b").alias("neighbor")).distinct()
+    )
 
     linked = connected_components(edges).join(edges.groupBy("node").agg(F.count("*").alias("links")), "node")
     labeled = materialize(
         histories.select("symbol")
         .join(linked.withColumnRenamed("node", "symbol"), "symbol", "left")
-        .select("symbol", F.coalesce("component", "symbol").alias("component"), F.coalesce("links", F.lit(0)).alias("links"))
+        .select(
+            "symbol", F.coalesce("component", "symbol").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
+        )
+    )
+    clusters = labeled.groupBy("component").agg(
+        F.min("symbol").alias("cluster_symbol"), F.count("*").alias("cluster_size")
     )
-    clusters = labeled.groupBy("component").agg(F.min("symbol").alias("cluster_symbol"), F.count("*").alias("cluster_size"))
-    return salted_join(labeled, clusters, ["component"], spread_by="symbol").select("symbol", "cluster_symbol", "cluster_size", "links")
+    named = salted_join(labeled, clusters, ["component"], spread_by="symbol")
+    return named.select("symbol", "cluster_symbol", "cluster_size", "links")

@@ -56,7 +56,11 @@ def screen_feed(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     ``unknown_stock`` marks symbols outside ``stocks``, and ``duplicate_key`` every delivery of a bar but the last.
     The last deliveries are matched by sequence number, which cannot be hot however often a bar was delivered.
     """
-    last = raw.groupBy("symbol", "date").agg(F.max("ingest_seq").alias("ingest_seq")).select("ingest_seq", F.lit(True).alias("_last"))
+    last = (
+        raw.groupBy("symbol", "date")
+        .agg(F.max("ingest_seq").alias("ingest_seq"))
+        .select("ingest_seq", F.lit(True).alias("_last"))
+    )
     deliveries = raw.select("ingest_seq", "symbol", "date", *VALUE_COLUMNS).dropDuplicates(["ingest_seq"])
     rules = row_rules() | {"unknown_stock": F.isnull("stock_id"), "duplicate_key": F.isnull("_last")}
     return (

@@ -47,10 +47,17 @@ def _over_tiles(members: DataFrame, keys: Sequence[str], kernel: Kernel, columns
             across = block[first] != block[second]
             first, second = first[across], second[across]
         for a, b, results in kernel(tile, first, second):
-            labels = {key: tile[key].take(a) for key in keys} | {"symbol_a": tile["symbol"].take(a), "symbol_b": tile["symbol"].take(b)}
-            yield pa.record_batch(labels | {name: pa.array(values, from_pandas=True) for name, values in results.items()})
-
-    schema = StructType(members.select(keys).schema.fields + StructType.fromDDL(f"symbol_a string, symbol_b string, {columns}").fields)
+            labels = (
+                {key: tile[key].take(a) for key in keys}
+                | {"symbol_a": tile["symbol"].take(a), "symbol_b": tile["symbol"].take(b)}
+            )
+            yield pa.record_batch(
+                labels | {name: pa.array(values, from_pandas=True) for name, values in results.items()}
+            )
+
+    schema = StructType(
+        members.select(keys).schema.fields + StructType.fromDDL(f"symbol_a string, symbol_b string, {columns}").fields
+    )
     return tiles.groupBy(*keys, "low", "high").applyInArrow(run, schema)
 
 
@@ -70,7 +77,9 @@ def aligned_correlations(aligned: DataFrame, keys: Sequence[str], block_size: in
     return _over_tiles(aligned, keys, kernel, "correlation double", block_size)
 
 
-def rolling_correlations(aligned: DataFrame, keys: Sequence[str], window: int = 60, block_size: int = BLOCK_SIZE) -> DataFrame:
+def rolling_correlations(
+    aligned: DataFrame, keys: Sequence[str], window: int = 60, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The ``correlation`` of different members over the ``window`` common dates up to each ``date``, where defined."""
 
     def kernel(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Pairs:
@@ -85,7 +94,9 @@ def rolling_correlations(aligned: DataFrame, keys: Sequence[str], window: int =
             day, pair = np.nonzero(~np.isnan(products))
             yield a[pair], b[pair], {"date": ends[start + day], "correlation": products[day, pair]}
 
-    return _over_tiles(aligned.where(F.size("dates") >= window), keys, kernel, "date date, correlation double", block_size)
+    return _over_tiles(
+        aligned.where(F.size("dates") >= window), keys, kernel, "date date, correlation double", block_size
+    )
 
 
 def shared_date_correlations(
@@ -99,7 +110,8 @@ def shared_date_correlations(
     def kernel(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> Pairs:
         days, column = np.unique(tile["dates"].flatten().cast(pa.int32()).to_numpy(), return_inverse=True)
         matrix = np.full((tile.num_rows, len(days)), np.nan)
-        matrix[pc.list_parent_indices(tile["dates"]).to_numpy(), column] = tile["returns"].flatten().to_numpy(zero_copy_only=False)
+        row = pc.list_parent_indices(tile["dates"]).to_numpy()
+        matrix[row, column] = tile["returns"].flatten().to_numpy(zero_copy_only=False)
         known = ~np.isnan(matrix)
         shared_days, products = np.empty(len(first), dtype=np.int64), np.empty(len(first))
         for start in range(0, len(first), _CHUNK):
@@ -110,7 +122,10 @@ def shared_date_correlations(
             products[chunk] = np.einsum("pi,pi->p", standardize(matrix[a], shared), standardize(matrix[b], shared))
         products[shared_days < 2] = np.nan
         kept = slice(None) if at_least is None else products >= at_least
-        yield first[kept], second[kept], {"shared_days": shared_days[kept], "correlation": _tidy(products, first, second)[kept]}
+        yield first[kept], second[kept], {
+            "shared_days": shared_days[kept],
+            "correlation": _tidy(products, first, second)[kept],
+        }
 
     return _over_tiles(members, keys, kernel, "shared_days long, correlation double", block_size)
 

@@ -28,7 +28,11 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 def selections(requests: DataFrame) -> DataFrame:
     """One row per symbol of each request with a usable range; ``size`` is the request's number of symbols."""
-    usable = resolve_requests(requests).where(F.col("start_date") <= F.col("end_date")).withColumn("size", F.size("symbols"))
+    usable = (
+        resolve_requests(requests)
+        .where(F.col("start_date") <= F.col("end_date"))
+        .withColumn("size", F.size("symbols"))
+    )
     return usable.withColumn("symbol", F.explode("symbols")).drop("symbols")
 
 
@@ -44,7 +48,9 @@ def requested_returns(selected: DataFrame, bars: DataFrame, by: str = "symbol")
     Both are computed once per symbol. A request then just drops the return whose base lies before its start.
     """
     of = Indicators(bars, by)
-    described = bars.withColumns({"rsi": of.rsi(), "daily_return": of.daily_return, "_base_date": of.series.lag("date")})
+    described = bars.withColumns(
+        {"rsi": of.rsi(), "daily_return": of.daily_return, "_base_date": of.series.lag("date")}
+    )
     in_range = F.when(F.col("_base_date") >= F.col("start_date"), F.col("daily_return"))
     return requested_bars(selected, described).withColumn("daily_return", in_range).drop("_base_date")
 
@@ -95,4 +101,8 @@ def refused_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
         .when(F.col("start_date") > F.col("end_date"), "start after end")
         .otherwise("no data")
     )
-    return resolve_requests(requests).join(served.select(REQUEST).distinct(), REQUEST, "left_anti").select(REQUEST, reason.alias("reason"))
+    return (
+        resolve_requests(requests)
+        .join(served.select(REQUEST).distinct(), REQUEST, "left_anti")
+        .select(REQUEST, reason.alias("reason"))
+    )

@@ -27,7 +27,11 @@ def _with_sorted_place(rows: DataFrame, value: str, by: str) -> DataFrame:
     """Add each row's zero-based ``_place`` by value, that of its first equal, and the series' ``_last_place``."""
     by_value = Window.partitionBy(by).orderBy(value)
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {"_place": F.row_number().over(by_value), "_tied_place": F.rank().over(by_value), "_last_place": F.count("*").over(whole)}
+    places = {
+        "_place": F.row_number().over(by_value),
+        "_tied_place": F.rank().over(by_value),
+        "_last_place": F.count("*").over(whole),
+    }
     return rows.withColumns({name: place - 1 for name, place in places.items()})
 
 
@@ -40,7 +44,10 @@ def _hundredfold_quantile(value: str, percent: int) -> Column:
 def price_percentiles(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """The exact quartiles and 90th percentile of stored closes, to two decimals, and their range."""
     placed = _with_sorted_place(bars.withColumn("_ticks", TICKS.read("close")), "_ticks", by)
-    quantiles = [rounded_price(_hundredfold_quantile("_ticks", percent), F.lit(100), 2).alias(name) for name, percent in _PRICE_QUANTILES.items()]
+    quantiles = [
+        rounded_price(_hundredfold_quantile("_ticks", percent), F.lit(100), 2).alias(name)
+        for name, percent in _PRICE_QUANTILES.items()
+    ]
     return placed.groupBy(by).agg(*quantiles, F.max("close").alias("max_price"), F.min("close").alias("min_price"))
 
 
@@ -59,7 +66,11 @@ def value_at_risk(returns: DataFrame, by: str = "symbol", confidences: tuple[int
             F.least(F.avg(F.when(in_tail, F.col("daily_return"))), quantile).alias("cvar"),
         )
 
-    tails = _with_sorted_place(returns, "daily_return", by).groupBy(by).agg(F.array(*map(tail, confidences)).alias("tails"))
+    tails = (
+        _with_sorted_place(returns, "daily_return", by)
+        .groupBy(by)
+        .agg(F.array(*map(tail, confidences)).alias("tails"))
+    )
     return tails.select(by, F.inline_outer("tails"))
 
 
@@ -158,7 +169,11 @@ def return_density(returns: DataFrame, by: str = "symbol", points: int = 200) ->
     low, high = F.col("low"), F.col("high")
     return (
         returns.groupBy(by)
-        .agg(F.collect_list("daily_return").alias("sample"), F.min("daily_return").alias("low"), F.max("daily_return").alias("high"))
+        .agg(
+            F.collect_list("daily_return").alias("sample"),
+            F.min("daily_return").alias("low"),
+            F.max("daily_return").alias("high"),
+        )
         .where(low < high)
         .select(by, low, high, F.posexplode(densities("sample")).alias("point_no", "density"))
         .select(by, "point_no", (low + (high - low) * F.col("point_no") / (points - 1)).alias("return_pct"), "density")

@@ -37,7 +37,11 @@ def returns_since(bars: DataFrame, start: date, by: str = "symbol", keep: Sequen
     it is shuffled.
     """
     recent = bars.where(F.col("date") >= start).select(by, "date", "close", *keep)
-    bases = bars.where(F.col("date") < start).groupBy(by).agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
+    bases = (
+        bars.where(F.col("date") < start)
+        .groupBy(by)
+        .agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
+    )
     return valid_returns(with_daily_return(recent.unionByName(bases, allowMissingColumns=True), by))
 
 

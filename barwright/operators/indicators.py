@@ -57,7 +57,11 @@ class Indicators:
 
     def returns(self) -> dict[str, Column]:
         """The daily, log and cumulative return, and those over a week, a month and a year of bars."""
-        daily = {"daily_return": self.daily_return, "log_return": self.log_return(), "cumulative_return": self.cumulative_return()}
+        daily = {
+            "daily_return": self.daily_return,
+            "log_return": self.log_return(),
+            "cumulative_return": self.cumulative_return(),
+        }
         return daily | {f"return_{period}d": self.period_return(period) for period in (5, 20, finance.TRADING_DAYS)}
 
     def volatility(self, window: int = finance.VOLATILITY_BARS) -> Column:
@@ -92,12 +96,18 @@ class Indicators:
 
     def rsi(self, window: int = finance.RSI_BARS) -> Column:
         """Relative strength from plain sums of rises and falls. An unknown move, as into the first bar, is 0."""
-        rises, sizes = (F.sum(finance.rise(side)).over(self.series.last(window)) for side in (self.move, F.abs(self.move)))
+        rises, sizes = (
+            F.sum(finance.rise(side)).over(self.series.last(window)) for side in (self.move, F.abs(self.move))
+        )
         return F.when(self.series.position() >= window, finance.relative_strength(rises, sizes))
 
     def pulse(self) -> dict[str, Column]:
         """The three figures that are shown beside a current price."""
-        return {"daily_return": self.daily_return, "rsi": self.rsi(), "volatility_annualized": self.annualized_volatility()}
+        return {
+            "daily_return": self.daily_return,
+            "rsi": self.rsi(),
+            "volatility_annualized": self.annualized_volatility(),
+        }
 
     def price_channel(self, window: int = 20) -> dict[str, Column]:
         """The greatest high and the least low of the last bars."""
@@ -148,4 +158,6 @@ def with_all_indicators(bars: DataFrame, by: str = "symbol") -> DataFrame:
         .withColumns(of.returns() | oscillators | of.smas(20, 50, 200) | of.price_channel())
         .withColumns(of.pivot_points() | {"volatility_annualized": F.col("volatility") * finance.ANNUALIZE})
     )
-    return enriched.select(*bars.drop(*INDICATOR_COLUMNS).columns, *(finite(F.col(name)).alias(name) for name in INDICATOR_COLUMNS))
+    return enriched.select(
+        *bars.drop(*INDICATOR_COLUMNS).columns, *(finite(F.col(name)).alias(name) for name in INDICATOR_COLUMNS)
+    )

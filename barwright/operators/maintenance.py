@@ -60,7 +60,9 @@ def extend_date_ranges(stocks: DataFrame, written: DataFrame, as_of: datetime |
 def refresh_date_ranges(stocks: DataFrame, prices: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Set every stock's first and last data date afresh from all ``prices``."""
     unknown = F.lit(None).cast("date")
-    return extend_date_ranges(stocks.withColumns({"first_data_date": unknown, "last_data_date": unknown}), prices, as_of)
+    return extend_date_ranges(
+        stocks.withColumns({"first_data_date": unknown, "last_data_date": unknown}), prices, as_of
+    )
 
 
 def absent_bars(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str]) -> DataFrame:
@@ -78,7 +80,10 @@ def upsert_prices(stored: DataFrame, incoming: DataFrame, version: int, as_of: d
     offered = [name for name in incoming.columns if name in stored.columns and name not in PRICE_KEY]
     arrivals = incoming.select(*PRICE_KEY, F.struct(*offered).alias("_new"))
     is_written, is_new = F.isnotnull("_new"), F.isnull("inserted_in")
-    on_write = {name: F.col("_new")[name] for name in offered} | {"updated_at": timestamp(as_of), "written_in": F.lit(version)}
+    on_write = (
+        {name: F.col("_new")[name] for name in offered}
+        | {"updated_at": timestamp(as_of), "written_in": F.lit(version)}
+    )
     on_insert = {"created_at": timestamp(as_of), "inserted_in": F.lit(version), "month": F.trunc("date", "month")}
     changes = {name: F.when(is_written, value).otherwise(F.col(name)) for name, value in on_write.items()}
     changes |= {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in on_insert.items()}

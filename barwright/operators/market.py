@@ -40,7 +40,8 @@ def market_breadth(bars: DataFrame, by: str = "symbol") -> DataFrame:
     The advance-decline line is a running sum over one row per calendar day.
     """
     of = Indicators(bars, by)
-    days = bars.withColumns(of.price_channel() | {"move": of.move, "market_position": of.market_position()}).groupBy("date").agg(
+    described = bars.withColumns(of.price_channel() | {"move": of.move, "market_position": of.market_position()})
+    days = described.groupBy("date").agg(
         F.count("*").alias("traded"),
         F.count_if(F.col("move") > 0).alias("advancers"),
         F.count_if(F.col("move") < 0).alias("decliners"),
@@ -49,7 +50,9 @@ def market_breadth(bars: DataFrame, by: str = "symbol") -> DataFrame:
         F.count_if(F.col("high") == F.col("rolling_high")).alias("at_high"),
         F.count_if(F.col("low") == F.col("rolling_low")).alias("at_low"),
     )
-    return days.withColumn("advance_decline_line", F.sum(F.col("advancers") - F.col("decliners")).over(Window.orderBy("date")))
+    return days.withColumn(
+        "advance_decline_line", F.sum(F.col("advancers") - F.col("decliners")).over(Window.orderBy("date"))
+    )
 
 
 def sector_performance(months: DataFrame) -> DataFrame:

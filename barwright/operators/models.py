@@ -45,7 +45,9 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int = 5) -
     rows = materialize(rows)
     scales = [F.struct(F.avg(name), F.when(finance.varies(name), F.stddev_pop(name))) for name in features]
     count, *moments = rows.select(F.count("*"), *scales).first()
-    standardized = [F.coalesce((F.col(name) - mean) / std, F.lit(0.0)) for name, (mean, std) in zip(features, moments) if std]
+    standardized = [
+        F.coalesce((F.col(name) - mean) / std, F.lit(0.0)) for name, (mean, std) in zip(features, moments) if std
+    ]
     if not standardized:
         return rows.withColumn("cluster_id", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.array(*standardized)))
@@ -56,7 +58,8 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int = 5) -
 
     tried = []
     for seed in range(_KMEANS_STARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+        model = kmeans.fit(points)
         tried.append((shortcomings(model), seed, model))
         if tried[-1][0] <= (0, _GOOD_RESIDUAL_SHARE):
             break
@@ -73,7 +76,13 @@ def volatility_forecast(bars: DataFrame, by: str = "symbol") -> DataFrame:
     windows = {f"vol_{rows}": of.annualized_volatility(rows) for rows in (20, 60)}
     history = materialize(
         bars.withColumns(windows)
-        .select(by, "date", *windows, series.lead("vol_20", 20).alias("target"), series.lead("date").isNull().alias("is_last"))
+        .select(
+            by,
+            "date",
+            *windows,
+            series.lead("vol_20", 20).alias("target"),
+            series.lead("date").isNull().alias("is_last"),
+        )
         .where(F.isnotnull("vol_60"))
     )
     short, long, target = F.log1p("vol_20"), F.log1p("vol_60"), F.log1p("target")
@@ -84,7 +93,11 @@ def volatility_forecast(bars: DataFrame, by: str = "symbol") -> DataFrame:
     short_weight = F.try_divide(short_pull * long_var - long_pull * shared, determinant)
     long_weight = F.try_divide(long_pull * short_var - short_pull * shared, determinant)
     intercept = F.avg(target) - short_weight * F.avg(short) - long_weight * F.avg(long)
-    fit = history.where(target.isNotNull()).select(F.when(is_unique, F.array(intercept, short_weight, long_weight))).first()[0]
+    fit = (
+        history.where(target.isNotNull())
+        .select(F.when(is_unique, F.array(intercept, short_weight, long_weight)))
+        .first()[0]
+    )
     forecast = finite(F.expm1(short * fit[1] + long * fit[2] + fit[0])) if fit else F.lit(None).cast("double")
     return history.where("is_last").select(by, "date", *windows, forecast.alias("forecast"))
 
@@ -96,7 +109,11 @@ def _has_unique_fit(training: DataFrame) -> bool:
     a line exists, one runs through two of them.
     """
     extremes = training.groupBy("move", "went_up").agg(F.min("rsi"), F.max("rsi")).collect()
-    points = [np.array([1, Fraction(move), Fraction(rsi)]) * (1 if went_up else -1) for move, went_up, *ends in extremes for rsi in ends]
+    points = [
+        np.array([1, Fraction(move), Fraction(rsi)]) * (1 if went_up else -1)
+        for move, went_up, *ends in extremes
+        for rsi in ends
+    ]
     lines = [line for line in (np.cross(first, second) for first, second in combinations(points, 2)) if line.any()]
     sides = ([line @ point for point in points] for line in lines)
     return bool(lines) and all(min(side) < 0 < max(side) for side in sides)
@@ -105,7 +122,9 @@ def _has_unique_fit(training: DataFrame) -> bool:
 def _rise_probability(training: DataFrame) -> Column:
     if not _has_unique_fit(training):
         return F.lit(None).cast("double")
-    examples = training.select(array_to_vector(F.array("move", "rsi")).alias("features"), F.col("went_up").cast("double").alias("label"))
+    examples = training.select(
+        array_to_vector(F.array("move", "rsi")).alias("features"), F.col("went_up").cast("double").alias("label")
+    )
     model = GeneralizedLinearRegression(family="binomial", maxIter=100, tol=1e-7).fit(examples)
     move_weight, rsi_weight = model.coefficients.toArray().tolist()
     return 1 / (1 + F.exp(-(F.col("move") * move_weight + F.col("rsi") * rsi_weight + model.intercept)))
@@ -128,4 +147,6 @@ def next_day_direction(bars: DataFrame, scored_from: date, by: str = "symbol") -
     )
     examples = materialize(described.where(F.isnotnull("rsi")))
     probability = _rise_probability(examples.where("is_past"))
-    return examples.where(F.col("date") >= scored_from).select(by, "date", "went_up", probability.alias("probability_up"))
+    return examples.where(F.col("date") >= scored_from).select(
+        by, "date", "went_up", probability.alias("probability_up")
+    )

@@ -48,4 +48,8 @@ def principal_factor(panel: DataFrame) -> DataFrame:
     def loading(returns: pa.Array) -> pa.Array:
         return pa.array(standardize(as_matrix(returns)) @ factor)
 
-    return panel.select("symbol", loading("returns").alias("loading"), F.lit(float(eigenvalues[-1] / sums[-1, -1])).alias("explained_share"))
+    return panel.select(
+        "symbol",
+        loading("returns").alias("loading"),
+        F.lit(float(eigenvalues[-1] / sums[-1, -1])).alias("explained_share"),
+    )

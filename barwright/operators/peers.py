@@ -36,7 +36,9 @@ def _sample(panel: DataFrame, size: int, purpose: str) -> pa.Table:
 
 def _nearest(unit: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` nearest centers of each row, in no order."""
-    return np.vstack([np.argpartition(-chunk @ centers.T, count - 1, axis=1)[:, :count].copy() for chunk in chunks(unit)])
+    return np.vstack(
+        [np.argpartition(-chunk @ centers.T, count - 1, axis=1)[:, :count].copy() for chunk in chunks(unit)]
+    )
 
 
 def _nearest_cells(centers: np.ndarray, cells: np.ndarray, count: int) -> Column:
@@ -70,7 +72,9 @@ def _correlations(askers: np.ndarray, asker_ids: np.ndarray, members: np.ndarray
     return products
 
 
-def _cells_to_search(members: DataFrame, centers: np.ndarray, cells: np.ndarray, tolerance: float, recall: float) -> int:
+def _cells_to_search(
+    members: DataFrame, centers: np.ndarray, cells: np.ndarray, tolerance: float, recall: float
+) -> int:
     """How many of its nearest cells a symbol must search for ``recall`` of a sample to come within the tolerance."""
     audit = _sample(members, AUDIT_SIZE, "audit")
     unit, ids = _unit(audit), audit["id"].to_numpy()
@@ -83,7 +87,9 @@ def _cells_to_search(members: DataFrame, centers: np.ndarray, cells: np.ndarray,
     good_enough = fold(members, lambda batch: correlations(batch).max(axis=1), "max") - tolerance
 
     def first_good_turn(batch: pa.RecordBatch) -> np.ndarray:
-        return turn[:, batch["cell"].to_numpy()].min(axis=1, where=correlations(batch) >= good_enough[:, None], initial=len(cells))
+        return turn[:, batch["cell"].to_numpy()].min(
+            axis=1, where=correlations(batch) >= good_enough[:, None], initial=len(cells)
+        )
 
     needed = int(np.quantile(fold(members, first_good_turn, "min"), recall, method="higher"))
     # Two occupied cells are sure to hold another symbol.
@@ -101,7 +107,9 @@ def _best_in_tiles(askers: DataFrame, members: DataFrame, tile: list[str]) -> Da
             products = _correlations(_unit(batch), batch["id"].to_numpy(), candidates, candidate_ids)
             best = products.argmax(axis=1)
             scores = products[np.arange(len(best)), best]
-            peers = pa.table({"symbol": batch["symbol"], "peer": offered["symbol"].take(best), "correlation": scores.clip(-1, 1)})
+            peers = pa.table(
+                {"symbol": batch["symbol"], "peer": offered["symbol"].take(best), "correlation": scores.clip(-1, 1)}
+            )
             found.append(peers.filter(np.isfinite(scores)))
         return pa.concat_tables(found)
 
@@ -111,7 +119,9 @@ def _best_in_tiles(askers: DataFrame, members: DataFrame, tile: list[str]) -> Da
     return side(askers).cogroup(side(members)).applyInArrow(search, "symbol string, peer string, correlation double")
 
 
-def closest_peers(panel: DataFrame, tolerance: float = 0.03, recall: float = 0.96, cell_size: int = CELL_SIZE) -> DataFrame:
+def closest_peers(
+    panel: DataFrame, tolerance: float = 0.03, recall: float = 0.96, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """For every symbol a ``peer`` and their exact ``correlation``; no rows if there is only one symbol.
 
     About ``recall`` of the symbols get a peer within ``tolerance`` of their best. A panel that fits one cell is
@@ -138,7 +148,9 @@ def closest_peers(panel: DataFrame, tolerance: float = 0.03, recall: float = 0.9
     width = _cells_to_search(placed, centers, occupied, tolerance, recall)
     routed = materialize(unsettled.withColumn("cells", _nearest_cells(centers, occupied, width)))
     visits = routed.withColumn("cell", F.explode("cells"))
-    queues = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / (_ASKERS_PER_MEMBER * cell_size)).alias("queues")))
+    queues = F.broadcast(
+        visits.groupBy("cell").agg(F.ceil(F.count("*") / (_ASKERS_PER_MEMBER * cell_size)).alias("queues"))
+    )
     askers = visits.join(sizes, "cell").join(queues, "cell").withColumn("queue", F.pmod("id", "queues"))
     far = _best_in_tiles(
         askers.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))),

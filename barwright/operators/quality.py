@@ -31,7 +31,8 @@ def dates_per_symbol(raw: DataFrame) -> DataFrame:
     """
     day_bit = F.expr("shiftleft(1L, dayofmonth(date))")
     months = raw.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.bit_or(day_bit).alias("days"))
-    merged = months.groupBy(normalize_name(F.col("symbol")).alias("symbol"), "month").agg(F.bit_or("days").alias("days"))
+    normalized = months.withColumn("symbol", normalize_name(F.col("symbol")))
+    merged = normalized.groupBy("symbol", "month").agg(F.bit_or("days").alias("days"))
     return merged.groupBy("symbol").agg(F.sum(F.bit_count("days")).alias("bar_dates"))
 
 
@@ -95,7 +96,11 @@ def bar_revisions(raw: DataFrame, slice_bits: int = 20) -> DataFrame:
     made = F.col("changes") + F.when(F.col("first_close") != F.col("carried_close"), 1).otherwise(0)
     handover = (
         steps.groupBy(slices)
-        .agg(F.min_by(new, "ingest_seq").alias("first_close"), F.max_by(new, "ingest_seq").alias("last_close"), F.count(old).alias("changes"))
+        .agg(
+            F.min_by(new, "ingest_seq").alias("first_close"),
+            F.max_by(new, "ingest_seq").alias("last_close"),
+            F.count(old).alias("changes"),
+        )
         .withColumn("carried_close", F.lag("last_close").over(across))
         .select(*slices, "carried_close", (F.sum(made).over(across) - made).alias("earlier"))
         .where(F.isnotnull("carried_close"))
@@ -121,13 +126,26 @@ def reconcile(feed: DataFrame, stored: DataFrame) -> DataFrame:
         ticks = TICKS.read(f"stored.{name}")
         return ~F.col(f"feed.{name}").between(TICKS.price(ticks * 2 - 1, 2), TICKS.price(ticks * 2 + 1, 2))
 
-    differing = names_where({name: price_differs(name) for name in PRICE_COLUMNS} | {"volume": F.col("feed.volume") != F.col("stored.volume")})
-    issue = F.when(F.isnull("stored"), "not_stored").when(F.isnull("feed"), "not_in_feed").when(F.isnotnull("differing_columns"), "differs")
+    differing = names_where(
+        {name: price_differs(name) for name in PRICE_COLUMNS}
+        | {"volume": F.col("feed.volume") != F.col("stored.volume")}
+    )
+    issue = (
+        F.when(F.isnull("stored"), "not_stored")
+        .when(F.isnull("feed"), "not_in_feed")
+        .when(F.isnotnull("differing_columns"), "differs")
+    )
     return (
         side(feed, "feed")
         .join(side(stored, "stored"), KEY, "full")
         .withColumn("differing_columns", differing)
-        .select(*KEY, issue.alias("issue"), "differing_columns", F.col("feed.close").alias("feed_close"), F.col("stored.close").alias("stored_close"))
+        .select(
+            *KEY,
+            issue.alias("issue"),
+            "differing_columns",
+            F.col("feed.close").alias("feed_close"),
+            F.col("stored.close").alias("stored_close"),
+        )
         .where(F.isnotnull("issue"))
     )
 

@@ -30,7 +30,9 @@ def value_positions(rows: DataFrame, value: str, groups: Sequence[str] = ()) ->
             *groups,
             "_band",
             (F.sum("_size").over(bands) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+            F.sum("_size")
+            .over(bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            .alias("_total"),
         )
     )
     up_to_here = F.col("_offset") + F.sum("tied").over(Window.partitionBy(*groups, "_band").orderBy(value))
@@ -53,7 +55,10 @@ def with_ranks(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataF
     The last join is between two plain shuffles, so adaptive execution splits the rows of a popular value.
     """
     ranks = value_positions(rows, value, groups).select(
-        *groups, value, (F.col("above") + 1).cast("int").alias("top_rank"), (F.col("below") + 1).cast("int").alias("bottom_rank")
+        *groups,
+        value,
+        (F.col("above") + 1).cast("int").alias("top_rank"),
+        (F.col("below") + 1).cast("int").alias("bottom_rank"),
     )
     return rows.join(ranks, [*groups, value])
 
@@ -69,7 +74,8 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
 
     For counts up to 1,000, Spark keeps only that many rows per group and task before it shuffles.
     """
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col(rank) <= count)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:

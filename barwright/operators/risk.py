@@ -13,7 +13,13 @@ from barwright.settings import DEFAULTS, Settings
 
 TECHNICAL_METRICS = ("last_close", "last_volume", "sma_7", "sma_20", "ema_10", "market_position", "volatility_20d")
 RETURN_METRICS = (
-    "start_date", "end_date", "total_days", "total_return", "ytd_return_pct", "annualized_return", "annualized_volatility",
+    "start_date",
+    "end_date",
+    "total_days",
+    "total_return",
+    "ytd_return_pct",
+    "annualized_return",
+    "annualized_volatility",
 )
 RATIO_METRICS = ("sharpe_ratio", "sortino_ratio", "calmar_ratio")
 WIN_LOSS_METRICS = (
@@ -34,19 +40,24 @@ def symbol_metrics(bars: DataFrame, by: str = "symbol", settings: Settings = DEF
     units = PriceUnits.of(bars)
     totals = _profile_totals(_with_profile_inputs(bars, by, units, settings.return_unit), by, units, settings)
     first, last, year_start = (units.read(name) for name in ("first_close", "last_close", "year_start_close"))
-    mean, std, downside, recent_std = (F.col(name) / F.col("divisor") for name in ("mean", "std", "downside", "recent_std"))
+    mean, std, downside, recent_std = (
+        F.col(name) / F.col("divisor") for name in ("mean", "std", "downside", "recent_std")
+    )
     returns = F.col("valid_returns")
     yearly_growth = F.pow(F.try_divide(last, first), F.try_divide(F.lit(finance.TRADING_DAYS), returns)) - 1
+    yearly_percent = 100 * finance.ANNUALIZE
     derived = {
         "sma_7": units.price(F.col("sum_7"), 7),
         "sma_20": units.price(F.col("sum_20"), finance.SIGNAL_BARS),
         "ema_10": units.price(last + F.col("ema_gap")),
-        "market_position": finance.market_position(F.col("last_close"), F.col("sum_20"), finance.SIGNAL_BARS * units.scale),
-        "volatility_20d": F.when(returns >= finance.VOLATILITY_BARS, recent_std * (100 * finance.ANNUALIZE)).otherwise(0.0),
+        "market_position": finance.market_position(
+            F.col("last_close"), F.col("sum_20"), finance.SIGNAL_BARS * units.scale
+        ),
+        "volatility_20d": F.when(returns >= finance.VOLATILITY_BARS, recent_std * yearly_percent).otherwise(0.0),
         "total_return": percent_change(last, first),
         "ytd_return_pct": F.when(year_start.isNull(), 0.0).otherwise(percent_change(last, year_start)),
         "annualized_return": finite((F.pow(mean + 1, finance.TRADING_DAYS) - 1) * 100),
-        "annualized_volatility": std * (100 * finance.ANNUALIZE),
+        "annualized_volatility": std * yearly_percent,
         "sharpe_ratio": finance.sharpe_ratio(mean, std, settings.risk_free_rate),
         "sortino_ratio": finance.sharpe_ratio(mean, downside, settings.target_return),
         "calmar_ratio": finite(F.try_divide(yearly_growth, F.abs("max_drawdown") / 100)),
@@ -59,7 +70,9 @@ def _with_profile_inputs(bars: DataFrame, by: str, units: PriceUnits, return_uni
     """What the aggregate needs to know about each bar's place in its series."""
     series, close, daily = Series(by), units.read("close"), F.col("daily_return")
     return (
-        bars.withColumns({"previous": series.lag(close), "peak": F.max(close).over(series.so_far), "recency": series.recency()})
+        bars.withColumns(
+            {"previous": series.lag(close), "peak": F.max(close).over(series.so_far), "recency": series.recency()}
+        )
         .withColumn("daily_return", percent_change(close, F.col("previous")))
         .withColumns(
             {
@@ -162,11 +175,19 @@ def with_market_return(returns: DataFrame, market: DataFrame) -> DataFrame:
     return returns.join(F.broadcast(by_date), "date", "left")
 
 
-def beta_alpha(returns: DataFrame, market: DataFrame, by: str = "symbol", risk_free_rate: float = DEFAULTS.risk_free_rate) -> DataFrame:
+def beta_alpha(
+    returns: DataFrame, market: DataFrame, by: str = "symbol", risk_free_rate: float = DEFAULTS.risk_free_rate
+) -> DataFrame:
     """Beta and annualized Jensen's alpha over the dates that a series shares with the market."""
     own, index = F.col("daily_return") / 100, F.col("market_return") / 100
     riskless = risk_free_rate / finance.TRADING_DAYS
     paired_days = F.regr_count(own, index)
-    beta = F.when((paired_days >= MIN_PAIRED_DAYS) & finance.varies(F.when(own.isNotNull(), index)), F.regr_slope(own, index))
+    beta = F.when(
+        (paired_days >= MIN_PAIRED_DAYS) & finance.varies(F.when(own.isNotNull(), index)), F.regr_slope(own, index)
+    )
     alpha = (F.regr_avgy(own, index) - riskless - beta * (F.regr_avgx(own, index) - riskless)) * finance.TRADING_DAYS
-    return with_market_return(returns, market).groupBy(by).agg(paired_days.alias("paired_days"), beta.alias("beta"), alpha.alias("alpha"))
+    return (
+        with_market_return(returns, market)
+        .groupBy(by)
+        .agg(paired_days.alias("paired_days"), beta.alias("beta"), alpha.alias("alpha"))
+    )

@@ -58,7 +58,9 @@ def _advance(search: _Search, sums: np.ndarray) -> _Search:
     objective = sums[0] + KEPT * (point @ point) / 2
     if objective > search.objective + _TOLERANCE * (1 + abs(objective)):
         return search._replace(trial=(search.best + point) / 2)
-    step = np.linalg.solve(np.eye(length) + KEPT * sums[1 + length :].reshape(length, length), sums[1 : 1 + length] - point)
+    step = np.linalg.solve(
+        np.eye(length) + KEPT * sums[1 + length :].reshape(length, length), sums[1 : 1 + length] - point
+    )
     return _Search(point, objective, point + step, bool(np.abs(step).max() <= _TOLERANCE * (1 + np.abs(point).max())))
 
 
@@ -88,7 +90,11 @@ def _solve_across_tasks(members: DataFrame, group: str) -> DataFrame:
     origin = F.array_repeat(F.lit(0.0), F.max(F.size("returns")))
     searches = materialize(
         members.groupBy(group).agg(
-            F.max("tasks").alias("tasks"), origin.alias("best"), F.lit(np.inf).alias("objective"), origin.alias("trial"), F.lit(False).alias("done")
+            F.max("tasks").alias("tasks"),
+            origin.alias("best"),
+            F.lit(np.inf).alias("objective"),
+            origin.alias("trial"),
+            F.lit(False).alias("done"),
         )
     )
 
@@ -96,7 +102,9 @@ def _solve_across_tasks(members: DataFrame, group: str) -> DataFrame:
         def run(rows: pa.Table, search: pa.Table) -> pa.Table:
             return work(rows, as_matrix(search["trial"])[0]) if rows.num_rows and search.num_rows else pa.table({})
 
-        trials = current.select(F.col(group).alias("owner"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("part"), "trial")
+        trials = current.select(
+            F.col(group).alias("owner"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("part"), "trial"
+        )
         schema = members.select(group, *(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).schema
         return blocks.groupBy(group, "block").cogroup(trials.groupBy("owner", "part")).applyInArrow(run, schema)
 
@@ -109,7 +117,9 @@ def _solve_across_tasks(members: DataFrame, group: str) -> DataFrame:
             return state
         row = state.to_pylist()[0]
         search = _Search(np.array(row["best"]), row["objective"], np.array(row["trial"]), row["done"])
-        return pa.Table.from_pylist([row | _advance(search, sums.sort_by("entry")["value"].to_numpy())._asdict()], state.schema)
+        return pa.Table.from_pylist(
+            [row | _advance(search, sums.sort_by("entry")["value"].to_numpy())._asdict()], state.schema
+        )
 
     def block_weights(rows: pa.Table, point: np.ndarray) -> pa.Table:
         returns = as_matrix(rows["returns"])
@@ -120,10 +130,14 @@ def _solve_across_tasks(members: DataFrame, group: str) -> DataFrame:
         if unfinished.isEmpty():
             weights = materialize(per_block(searches, block_weights, symbol="string", weight="double"))
             totals = weights.groupBy(group).agg(F.sum("weight").alias("total"))
-            return salted_join(weights, totals, [group], "symbol").select(group, "symbol", (F.col("weight") / F.col("total")).alias("weight"))
+            return salted_join(weights, totals, [group], "symbol").select(
+                group, "symbol", (F.col("weight") / F.col("total")).alias("weight")
+            )
         parts = per_block(unfinished, block_sums, entry="long", value="double")
         sums = parts.groupBy(F.col(group).alias("owner"), "entry").agg(F.sum("value").alias("value"))
-        searches = materialize(searches.groupBy(group).cogroup(sums.groupBy("owner")).applyInArrow(advance, searches.schema))
+        searches = materialize(
+            searches.groupBy(group).cogroup(sums.groupBy("owner")).applyInArrow(advance, searches.schema)
+        )
     raise ArithmeticError("Risk parity did not converge")
 
 
@@ -131,7 +145,8 @@ def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_
     """The positive ``weight`` of each aligned member that varies, summing to 1 in every group with enough dates."""
     eligible = aligned.where(F.size("dates") >= MIN_DATES)
     tasks = F.ceil(F.col("size") * F.size("dates") / task_values)
-    members = materialize(eligible.select(group, "symbol", "returns", tasks.alias("tasks"))).where(array_varies("returns"))
+    sized = materialize(eligible.select(group, "symbol", "returns", tasks.alias("tasks")))
+    members = sized.where(array_varies("returns"))
     weights = _solve_in_one_task(members.where(F.col("tasks") == 1), group)
     huge = members.where(F.col("tasks") > 1)
     return weights if huge.isEmpty() else weights.unionByName(_solve_across_tasks(huge, group))

@@ -45,11 +45,13 @@ def rounded_change(price: str, base: str, digits: int) -> str:
 
 def signal(price: str, total: str, count: str = "20") -> str:
     scaled = f"({price})::DECIMAL(30, 8) * {count}"
-    return f"CASE WHEN {scaled} > 1.05 * {total} THEN 'OVERBOUGHT' WHEN {scaled} < 0.95 * {total} THEN 'OVERSOLD' ELSE 'NEUTRAL' END"
+    return f"""CASE WHEN {scaled} > 1.05 * {total} THEN 'OVERBOUGHT'
+        WHEN {scaled} < 0.95 * {total} THEN 'OVERSOLD' ELSE 'NEUTRAL' END"""
 
 
 def pearson(a: str, b: str, over: str = "") -> str:
-    return f"CASE WHEN min({a}) {over} < max({a}) {over} AND min({b}) {over} < max({b}) {over} THEN corr({a}, {b}) {over} END"
+    both_vary = each(f"min(#) {over} < max(#) {over}", (a, b), " AND ")
+    return f"CASE WHEN {both_vary} THEN corr({a}, {b}) {over} END"
 
 
 def deviation(value: str) -> str:
@@ -114,7 +116,8 @@ def classified(table: str, key: str) -> str:
 def cleaned_from(source: str) -> str:
     """The table ``cleaned``, from a ``source`` with one row per symbol and date."""
     capped = ("close", "volume")
-    clip = "CASE WHEN # IS NOT NULL THEN least(greatest(#, #_q[1] - 3 * (#_q[2] - #_q[1])), #_q[2] + 3 * (#_q[2] - #_q[1])) END AS #"
+    reach = "3 * (#_q[2] - #_q[1])"
+    clip = f"CASE WHEN # IS NOT NULL THEN least(greatest(#, #_q[1] - {reach}), #_q[2] + {reach}) END AS #"
     return f"""
 filled AS (
     SELECT symbol, date, {each(f'last_value(# IGNORE NULLS) OVER {SO_FAR} AS #')}, coalesce(volume, 0)::DOUBLE AS volume
@@ -122,7 +125,8 @@ filled AS (
 quartiles AS (SELECT symbol, {each('quantile_cont(#, [0.25, 0.75]) AS #_q', capped)} FROM filled GROUP BY symbol),
 capped AS (SELECT symbol, date, open, high, low, {each(clip, capped)} FROM filled JOIN quartiles USING (symbol)),
 cleaned AS (
-    SELECT * REPLACE (least(open, close) AS open, greatest(high, close) AS high, least(low, close) AS low) FROM capped)"""
+    SELECT * REPLACE (least(open, close) AS open, greatest(high, close) AS high, least(low, close) AS low)
+    FROM capped)"""
 
 
 STORED = """

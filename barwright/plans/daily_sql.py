@@ -5,7 +5,8 @@ from barwright.plans.ingestion_sql import CHOSEN_PAYLOADS
 from barwright.plans.loading_sql import UPSERTED, accepted_from
 
 _LOADED = f"""{CHOSEN_PAYLOADS},
-extracted AS (SELECT * FROM payload_bars WHERE payload_id IN (SELECT payload_id FROM chosen WHERE missing_columns IS NULL)),
+extracted AS (SELECT * FROM payload_bars
+    WHERE payload_id IN (SELECT payload_id FROM chosen WHERE missing_columns IS NULL)),
 {cleaned_from('extracted')}, {ENRICHED}, {accepted_from('enriched')}, {UPSERTED}"""
 
 DAILY_PRICE_LOAD = f"""WITH {_LOADED}

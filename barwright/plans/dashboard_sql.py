@@ -42,6 +42,7 @@ FROM ({DASHBOARD_REFRESH})"""
 REFUSED_REQUESTS = f"""WITH {_SERVED}
 SELECT request_id,
     CASE WHEN coalesce(list_count(symbols), 0) = 0 THEN 'no symbols'
-         WHEN coalesce(start_date, requested_at::DATE - 180) > coalesce(end_date, requested_at::DATE) THEN 'start after end'
+         WHEN coalesce(start_date, requested_at::DATE - 180) > coalesce(end_date, requested_at::DATE)
+             THEN 'start after end'
          ELSE 'no data' END AS reason
 FROM dashboard_requests ANTI JOIN served USING (request_id)"""

@@ -9,7 +9,8 @@ MISSING_DATES = """WITH absent AS (
     FROM raw_bars GROUP BY symbol
     EXCEPT SELECT symbol, date FROM raw_bars)
 SELECT symbol, missing_date, (count(*) OVER (PARTITION BY symbol, run))::INTEGER AS gap_days
-FROM (SELECT *, missing_date - (row_number() OVER (PARTITION BY symbol ORDER BY missing_date))::INTEGER AS run FROM absent)"""
+FROM (SELECT *, missing_date - (row_number() OVER (PARTITION BY symbol ORDER BY missing_date))::INTEGER AS run
+    FROM absent)"""
 
 OUTLIER_BOUNDS = f"""WITH {FEED}, {cleaned_from('feed')},
 measures AS (
@@ -61,12 +62,14 @@ SELECT symbol, date, row_number() OVER (PARTITION BY symbol, date ORDER BY inges
     ingest_seq, fetched_at, old_close, close AS new_close, (fetched_at::DATE - date)::INTEGER AS days_late
 FROM deliveries WHERE close <> old_close"""
 
-_DIFFERS = "CASE WHEN coalesce(abs(TRY_CAST(f.#::VARCHAR AS DECIMAL(38, 20)) - s.#) > 0.00005, abs(f.# - s.#) > 1) THEN '#' END"
+_DIFFERS = """CASE
+    WHEN coalesce(abs(TRY_CAST(f.#::VARCHAR AS DECIMAL(38, 20)) - s.#) > 0.00005, abs(f.# - s.#) > 1) THEN '#' END"""
 
 STORE_RECONCILIATION = f"""WITH {FEED}, {STORED},
 paired AS (
     SELECT symbol, date, f.ingest_seq, f.close AS feed_close, s.close AS stored_close,
-        nullif(concat_ws(',', {each(_DIFFERS)}, CASE WHEN f.volume <> s.volume THEN 'volume' END), '') AS differing_columns
+        nullif(concat_ws(',', {each(_DIFFERS)}, CASE WHEN f.volume <> s.volume THEN 'volume' END), '')
+            AS differing_columns
     FROM feed f FULL JOIN stored s USING (symbol, date))
 SELECT symbol, date,
     CASE WHEN stored_close IS NULL THEN 'not_stored' WHEN ingest_seq IS NULL THEN 'not_in_feed'

@@ -29,7 +29,9 @@ def rolling_volatility(spark: SparkSession, data_dir: str, settings: Settings =
     data = MarketData(spark, data_dir, settings)
     of = Indicators(data.prices, STOCK)
     series = _per_bar(data, volatility=of.volatility(), atr=of.average_true_range())
-    return series.select("symbol", "date", "volatility", (F.col("volatility") * ANNUALIZE).alias("volatility_annualized"), "atr")
+    return series.select(
+        "symbol", "date", "volatility", (F.col("volatility") * ANNUALIZE).alias("volatility_annualized"), "atr"
+    )
 
 
 def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +44,9 @@ def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def ema_macd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exponential averages and MACD with its signal line and histogram, over each symbol's whole history."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(smoothing.with_macd(data.prices, STOCK), "date", "ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
+    return data.with_symbol(
+        smoothing.with_macd(data.prices, STOCK), "date", "ema_12", "ema_26", "macd", "macd_signal", "macd_histogram"
+    )
 
 
 def rsi_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +68,9 @@ def drawdown_series(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return data.with_symbol(with_drawdown(data.prices, STOCK), "date", "close", "running_peak", "drawdown")
 
 
-def last_n_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = CANDLESTICK_BARS) -> DataFrame:
+def last_n_bars(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = CANDLESTICK_BARS
+) -> DataFrame:
     """The last bars of every symbol, for candlestick charts."""
     data = MarketData(spark, data_dir, settings)
     return data.with_symbol(history.last_n_bars(data.prices, count, STOCK))
@@ -76,11 +82,20 @@ def chart_datasets(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     Writes them to ``charts_<day>``, beside the data for the return distribution, RSI and candlestick charts.
     Averages and RSI see the earlier history too; everything else starts afresh with the range.
     """
-    data, folder = MarketData(spark, data_dir, settings), f"{output_dir(spark, settings)}/charts_{settings.today:%Y%m%d}"
+    data = MarketData(spark, data_dir, settings)
+    folder = f"{output_dir(spark, settings)}/charts_{settings.today:%Y%m%d}"
     of = Indicators(data.prices, STOCK)
     whole_history = of.smas(20, 50) | {"rsi": of.rsi()}
-    within_range = {"relative_performance": of.relative_performance(), "realized_volatility": of.annualized_volatility(), "daily_return": of.daily_return}
-    charted = data.prices.withColumns(whole_history).where(F.col("date") >= settings.chart_start).withColumns(within_range)
+    within_range = {
+        "relative_performance": of.relative_performance(),
+        "realized_volatility": of.annualized_volatility(),
+        "daily_return": of.daily_return,
+    }
+    charted = (
+        data.prices.withColumns(whole_history)
+        .where(F.col("date") >= settings.chart_start)
+        .withColumns(within_range)
+    )
     is_base = (F.col("symbol") == settings.market_symbol).alias("is_base")
     shown = ("date", "close", "volume", "sma_20", "sma_50", "relative_performance", is_base, "realized_volatility")
     rows = materialize(data.with_symbol(charted, *shown, "daily_return", "rsi"))

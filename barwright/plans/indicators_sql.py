@@ -12,7 +12,8 @@ FROM bars"""
 ROLLING_VOLATILITY = f"""WITH {BARS}
 SELECT symbol, date, {strict('stddev_samp', 'r', 20)} AS volatility, volatility * sqrt(252) AS volatility_annualized,
     {strict('avg', 'true_range', 14)} AS atr
-FROM (SELECT *, CASE WHEN n > 1 THEN greatest(high - low, abs(high - prev), abs(low - prev)) END AS true_range FROM bars)"""
+FROM (SELECT *, CASE WHEN n > 1 THEN greatest(high - low, abs(high - prev), abs(low - prev)) END AS true_range
+    FROM bars)"""
 
 MOVING_AVERAGES = f"""WITH {INDICATED}
 SELECT symbol, date, close, sma_20, sma_50, {strict('avg', 'close', 200)} AS sma_200, market_position FROM indicated"""
@@ -42,7 +43,8 @@ SELECT symbol, date, open, high, low, close, volume, recency::INTEGER AS recency
 
 CHART_DATASETS = f"""WITH {INDICATED},
 charted AS (
-    SELECT * REPLACE ({change('close', f'lag(close) OVER ({SERIES})')} AS r) FROM indicated WHERE date >= DATE '2023-01-01')
+    SELECT * REPLACE ({change('close', f'lag(close) OVER ({SERIES})')} AS r) FROM indicated
+    WHERE date >= DATE '2023-01-01')
 SELECT symbol, date, close, volume, sma_20, sma_50,
     100 * close / nullif(first_value(close) OVER {SO_FAR}, 0) AS relative_performance, symbol = 'MKT.IDX' AS is_base,
     {strict('stddev_samp', 'r', 20)} * sqrt(252) AS realized_volatility

@@ -14,7 +14,9 @@ from barwright.sources.tables import MarketData
 def payload_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every landed daily payload as success, throttled or failed, with its row count or reason."""
     classified = payloads.classify_daily(MarketData(spark, data_dir, settings).table("daily_payloads"))
-    return classified.select("payload_id", "symbol", "status", "reason", payloads.series_length(F.col("content")).alias("row_count"))
+    return classified.select(
+        "payload_id", "symbol", "status", "reason", payloads.series_length(F.col("content")).alias("row_count")
+    )
 
 
 def ingest_daily_json(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,7 +36,10 @@ def ingest_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     data = MarketData(spark, data_dir, settings)
     latest = materialize(extraction.latest_quotes(data.table("quote_payloads"), data.table("watchlists")))
     succeeded = latest.where(F.col("status") == payloads.SUCCESS)
-    sinks.write_table(succeeded.select("symbol", "quote_id", "fetched_at", F.col("content").alias("quote")), f"{output_dir(spark, settings)}/quotes")
+    sinks.write_table(
+        succeeded.select("symbol", "quote_id", "fetched_at", F.col("content").alias("quote")),
+        f"{output_dir(spark, settings)}/quotes",
+    )
     return latest.select("symbol", "status", "fetched_at", "field_count", "price", "volume")
 
 

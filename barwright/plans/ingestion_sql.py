@@ -33,7 +33,8 @@ SELECT payload_id, symbol, status, reason, len(list_distinct(json_keys(content))
 INGEST_DAILY_JSON = f"WITH {PAYLOAD_BARS} SELECT * FROM payload_bars"
 
 INGEST_QUOTES = f"""WITH {QUOTES},
-latest AS (SELECT * FROM quotes QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, quote_id DESC) = 1)
+latest AS (SELECT * FROM quotes
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, quote_id DESC) = 1)
 SELECT symbol, coalesce(replace(status, 'throttled', 'failed'), 'missing') AS status, fetched_at,
     len(list_distinct(json_keys(content)))::INTEGER AS field_count, price, volume
 FROM (SELECT DISTINCT symbol FROM watchlists WHERE symbol IS NOT NULL) LEFT JOIN latest USING (symbol)"""

@@ -11,7 +11,8 @@ def accepted_from(source: str) -> str:
     return f"""
 accepted AS (
     SELECT * FROM (SELECT {_CONFORMED} FROM {source})
-    WHERE {VALID_SYMBOL} AND date IS NOT NULL AND {each('# IS NOT NULL', VALUES, ' AND ')} AND close BETWEEN low AND high)"""
+    WHERE {VALID_SYMBOL} AND date IS NOT NULL AND {each('# IS NOT NULL', VALUES, ' AND ')} AND close BETWEEN low
+        AND high)"""
 
 
 UPSERTED = f"""{STORED},
@@ -29,7 +30,8 @@ FROM stored WHERE close BETWEEN low AND high GROUP BY ALL"""
 UPSERT_PRICES = f"WITH {FEED}, {accepted_from('feed')}, {UPSERTED} SELECT * FROM upserted"
 
 INSERT_NEW_PRICES = f"""WITH {STORED}, {accepted_from('raw_bars')}
-SELECT symbol, count(*) FILTER (close IS NULL) AS inserted_rows, min(date) AS first_data_date, max(date) AS last_data_date
+SELECT symbol, count(*) FILTER (close IS NULL) AS inserted_rows, min(date) AS first_data_date,
+    max(date) AS last_data_date
 FROM (SELECT DISTINCT symbol, date FROM accepted) FULL JOIN stored USING (symbol, date)
 GROUP BY symbol HAVING inserted_rows > 0"""
 

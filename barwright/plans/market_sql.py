@@ -1,12 +1,27 @@
 """DuckDB statements of the reports across all symbols."""
 
-from barwright.plans.common_sql import INDICATED, KEPT, SECTORS, SERIES, STORED, change, each, rounded, rounded_change, signal, strict, ticks
+from barwright.plans.common_sql import (
+    INDICATED,
+    KEPT,
+    SECTORS,
+    SERIES,
+    STORED,
+    change,
+    each,
+    rounded,
+    rounded_change,
+    signal,
+    strict,
+    ticks,
+)
 from barwright.plans.periods_sql import MONTHS
 
-_ROUNDED_RETURNS = f"{KEPT}, gains AS (SELECT date, symbol, {rounded_change('close', 'prev', 4)} AS daily_return FROM kept)"
+_ROUNDED_RETURNS = f"""{KEPT},
+gains AS (SELECT date, symbol, {rounded_change('close', 'prev', 4)} AS daily_return FROM kept)"""
 
 LATEST_METRICS = f"""WITH {INDICATED}
-SELECT symbol, date, close, daily_return, rsi, volatility_annualized, CASE WHEN r > 0 THEN 'up' ELSE 'down' END AS direction
+SELECT symbol, date, close, daily_return, rsi, volatility_annualized, CASE WHEN r > 0 THEN 'up'
+    ELSE 'down' END AS direction
 FROM indicated WHERE recency = 1"""
 
 LATEST_PRICES = f"""WITH {INDICATED}
@@ -27,7 +42,8 @@ SELECT (row_number() OVER (ORDER BY date DESC, daily_return DESC, symbol))::INTE
 QUALIFY row_no <= 30"""
 
 TOP_VOLUME_PER_DAY = f"""WITH {STORED}
-SELECT date, (row_number() OVER (PARTITION BY date ORDER BY volume DESC, symbol))::INTEGER AS volume_rank, symbol, volume
+SELECT date, (row_number() OVER (PARTITION BY date ORDER BY volume DESC, symbol))::INTEGER AS volume_rank, symbol,
+    volume
 FROM stored WHERE date >= DATE '2026-01-26' QUALIFY volume_rank <= 3"""
 
 MARKET_SNAPSHOT = f"""WITH {KEPT},
@@ -42,7 +58,8 @@ FROM windowed WHERE date = (SELECT max(date) FROM daily_prices)"""
 
 MARKET_BREADTH = f"""WITH {INDICATED},
 days AS (
-    SELECT date, count(*) AS traded, count(*) FILTER (close > prev) AS advancers, count(*) FILTER (close < prev) AS decliners,
+    SELECT date, count(*) AS traded, count(*) FILTER (close > prev) AS advancers,
+        count(*) FILTER (close < prev) AS decliners,
         count(*) FILTER (market_position = 'OVERBOUGHT') AS overbought,
         count(*) FILTER (market_position = 'OVERSOLD') AS oversold,
         count(*) FILTER (high = top) AS at_high, count(*) FILTER (low = bottom) AS at_low

@@ -1,13 +1,25 @@
 """DuckDB statements of the period reports."""
 
-from barwright.plans.common_sql import KEPT, SERIES, SO_FAR, STORED, change, deviation, ema, last, rounded, rounded_change
+from barwright.plans.common_sql import (
+    KEPT,
+    SERIES,
+    SO_FAR,
+    STORED,
+    change,
+    deviation,
+    ema,
+    last,
+    rounded,
+    rounded_change,
+)
 
 _SINCE_START = f"{STORED}, period AS (SELECT * FROM stored WHERE date >= DATE '2025-01-01')"
 _REPORT_YEAR = f"{STORED}, period AS (SELECT * FROM stored WHERE year(date) = 2025)"
 
 MONTHS = f"""{STORED},
 months AS (
-    SELECT symbol, date_trunc('month', date)::DATE AS month, min(date) AS first_trading_day, max(date) AS last_trading_day,
+    SELECT symbol, date_trunc('month', date)::DATE AS month, min(date) AS first_trading_day,
+        max(date) AS last_trading_day,
         count(*) AS trading_days, arg_min(close, date) AS month_open, arg_max(close, date) AS month_close,
         max(high) AS month_high, min(low) AS month_low, sum(volume)::BIGINT AS total_volume,
         {change('month_close', 'month_open')} AS monthly_return
@@ -58,7 +70,8 @@ FROM (
 
 def _price_quantile(percent: int) -> str:
     place, part = f"(n - 1) * {percent} // 100 + 1", f"(n - 1) * {percent} % 100"
-    return f"round(closes[{place}] + coalesce(closes[{place} + 1] - closes[{place}], 0) * ({part})::INTEGER * 0.01, 2)::DOUBLE"
+    step = f"coalesce(closes[{place} + 1] - closes[{place}], 0)"
+    return f"round(closes[{place}] + {step} * ({part})::INTEGER * 0.01, 2)::DOUBLE"
 
 
 PRICE_PERCENTILES = f"""WITH {_SINCE_START}

@@ -15,16 +15,19 @@ metrics AS (
         avg(close) FILTER (recency <= 7) AS sma_7, avg(close) FILTER (recency <= 20) AS sma_20,
         list_reduce(list(close::DOUBLE ORDER BY date), lambda e, x: x * 2 / 11 + e * 9 / 11) AS ema_10,
         {signal('last_close', 'sum(close) FILTER (recency <= 20)')} AS market_position,
-        CASE WHEN count(f) < 20 THEN 0 ELSE 100 * sqrt(252) * stddev_samp(f) FILTER (return_recency <= 20) END AS volatility_20d,
+        CASE WHEN count(f) < 20 THEN 0
+            ELSE 100 * sqrt(252) * stddev_samp(f) FILTER (return_recency <= 20) END AS volatility_20d,
         min(date) AS start_date, max(date) AS end_date, count(*) AS total_days,
         {change('last_close', 'arg_min(close, date)')} AS total_return,
         CASE WHEN bool_or(year(date) = 2026)
-             THEN {change('last_close', 'arg_min(close, date) FILTER (year(date) = 2026)')} ELSE 0 END AS ytd_return_pct,
+             THEN {change('last_close', 'arg_min(close, date) FILTER (year(date) = 2026)')}
+                 ELSE 0 END AS ytd_return_pct,
         {finite('100 * (pow(1 + avg(f), 252) - 1)')} AS annualized_return,
         100 * sqrt(252) * {deviation('f')} AS annualized_volatility,
         sqrt(252) * (avg(f) - 0.02 / 252) / nullif({deviation('f')}, 0) AS sharpe_ratio,
         sqrt(252) * avg(f) / sqrt(avg(f * f) FILTER (f < 0)) AS sortino_ratio,
-        {finite('(pow(1 + total_return / 100, 252 / nullif(count(f), 0)) - 1) / nullif(abs(min(drawdown)) / 100, 0)')} AS calmar_ratio,
+        {finite('(pow(1 + total_return / 100, 252 / nullif(count(f), 0)) - 1) / nullif(abs(min(drawdown)) / 100, 0)')}
+            AS calmar_ratio,
         min(drawdown) AS max_drawdown,
         count(*) FILTER (r > 0) AS positive_days, count(*) FILTER (r < 0) AS negative_days,
         100 * positive_days / nullif(count(r), 0) AS win_rate,
@@ -57,7 +60,8 @@ FROM returns own JOIN returns market USING (date) WHERE market.symbol = 'MKT.IDX
 MAX_DRAWDOWN = f"""WITH {BARS},
 falls AS (SELECT *, {change('close', 'peak')} AS drawdown FROM (SELECT *, max(close) OVER {SO_FAR} AS peak FROM bars)),
 troughs AS (
-    SELECT * FROM falls WHERE drawdown IS NOT NULL QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown, date) = 1)
+    SELECT * FROM falls WHERE drawdown IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown, date) = 1)
 SELECT symbol, t.drawdown AS max_drawdown, t.date AS max_drawdown_date,
     min(f.date) FILTER (f.date > t.date AND f.close >= t.peak) AS recovery_date,
     (coalesce(recovery_date, max(f.date)) - t.date)::INTEGER AS drawdown_duration_days,
@@ -76,7 +80,8 @@ FROM (SELECT DISTINCT symbol FROM bars) LEFT JOIN paired USING (symbol) GROUP BY
 
 VALUE_AT_RISK = f"""WITH {_RETURNS},
 limits AS (
-    SELECT symbol, unnest([95, 99]) AS confidence_pct, count(*) AS observations, unnest(quantile_cont(r, [0.05, 0.01])) AS var
+    SELECT symbol, unnest([95, 99]) AS confidence_pct, count(*) AS observations,
+        unnest(quantile_cont(r, [0.05, 0.01])) AS var
     FROM returns GROUP BY symbol)
 SELECT limits.*, avg(r) FILTER (r <= var + 1e-12) AS cvar FROM limits JOIN returns USING (symbol) GROUP BY ALL"""
 
@@ -90,7 +95,8 @@ SELECT symbol, count(*) AS tested_days, count(*) FILTER (var - r > 1e-9) AS brea
 FROM tested GROUP BY symbol"""
 
 POOLED_RETURNS = f"""WITH {_RETURNS}, {SECTORS}
-SELECT sector, year(date) AS year, list(r ORDER BY r) AS returns FROM returns JOIN sectors USING (symbol) GROUP BY ALL"""
+SELECT sector, year(date) AS year, list(r ORDER BY r) AS returns FROM returns
+JOIN sectors USING (symbol) GROUP BY ALL"""
 
 RETURN_MOMENTS = f"""WITH {_RETURNS},
 spreads AS (SELECT symbol, count(*) AS n, avg(r) AS m, {deviation('r')} AS s FROM returns GROUP BY symbol)

@@ -8,7 +8,8 @@ members AS (SELECT DISTINCT watchlist_id, symbol FROM watchlists WHERE symbol IN
 
 _MATRIX = f"""{BARS}, {_MEMBERS},
 grid AS (
-    SELECT * FROM (SELECT DISTINCT watchlist_id, date FROM members JOIN bars USING (symbol)) JOIN members USING (watchlist_id)),
+    SELECT * FROM (SELECT DISTINCT watchlist_id, date FROM members JOIN bars USING (symbol))
+    JOIN members USING (watchlist_id)),
 matrix AS (
     SELECT watchlist_id, grid.date, grid.symbol, r AS daily_return, known.date AS return_date
     FROM grid ASOF LEFT JOIN (SELECT * FROM bars WHERE r IS NOT NULL) known
@@ -19,14 +20,16 @@ pair_days AS (
     FROM matrix a JOIN matrix b USING (watchlist_id, date)),
 correlations AS (
     SELECT watchlist_id, symbol_a, symbol_b, {pearson('x', 'y')} AS correlation
-    FROM (SELECT watchlist_id, a.symbol AS symbol_a, b.symbol AS symbol_b FROM members a JOIN members b USING (watchlist_id))
+    FROM (SELECT watchlist_id, a.symbol AS symbol_a, b.symbol AS symbol_b FROM members a
+        JOIN members b USING (watchlist_id))
     LEFT JOIN pair_days USING (watchlist_id, symbol_a, symbol_b)
     GROUP BY ALL),
 portfolio AS (
     SELECT *, 100 * product(1 + portfolio_return) OVER (PARTITION BY watchlist_id ORDER BY date) AS portfolio_index
     FROM (
         SELECT watchlist_id, date, avg(daily_return) / CASE
-            WHEN avg(avg(abs(daily_return))) OVER (PARTITION BY watchlist_id) > 0.1 THEN 100 ELSE 1 END AS portfolio_return
+            WHEN avg(avg(abs(daily_return))) OVER (PARTITION BY watchlist_id) > 0.1 THEN 100
+                ELSE 1 END AS portfolio_return
         FROM matrix GROUP BY watchlist_id, date))"""
 
 _REPORT = f"""{_MATRIX},
@@ -65,14 +68,16 @@ ANALYSIS_REPORT = f"WITH {_REPORT} SELECT * EXCLUDE (stocks_analyzed) FROM repor
 
 PORTFOLIO_SUMMARY = f"""WITH {_REPORT}
 SELECT watchlist_id,
-    unnest(['Stocks Analyzed', 'Data Range', 'Sharpe Ratio', 'Volatility (Annual)', 'Avg Symbol Correlation']) AS metric,
+    unnest(['Stocks Analyzed', 'Data Range', 'Sharpe Ratio', 'Volatility (Annual)', 'Avg Symbol Correlation'])
+        AS metric,
     unnest([stocks_analyzed::VARCHAR, start_date || ' to ' || end_date, {fixed_point('portfolio_sharpe')},
             {fixed_point('portfolio_volatility')} || '%', {fixed_point('avg_correlation', 3)}]) AS value
 FROM report"""
 
 MARKET_SUMMARY = f"""WITH {METRICS}, {_MEMBERS}
 SELECT watchlist_id, symbol, '$' || {fixed_point('last_close')} AS price, market_position AS signal,
-    {fixed_point('coalesce(ytd_return_pct, 0)')} || '%' AS ytd_return, {fixed_point('volatility_20d')} || '%' AS volatility
+    {fixed_point('coalesce(ytd_return_pct, 0)')} || '%' AS ytd_return,
+        {fixed_point('volatility_20d')} || '%' AS volatility
 FROM members JOIN metrics USING (symbol)"""
 
 CORRELATION_CLUSTERS = f"""WITH RECURSIVE {BARS}, {_MEMBERS},
@@ -86,5 +91,6 @@ reached AS (
     SELECT symbol, symbol AS target FROM members
     UNION
     SELECT symbol, other FROM reached JOIN links ON one = target)
-SELECT symbol, min(target) AS cluster_symbol, count(*) AS cluster_size, (SELECT count(*) FROM links WHERE one = symbol) AS links
+SELECT symbol, min(target) AS cluster_symbol, count(*) AS cluster_size,
+    (SELECT count(*) FROM links WHERE one = symbol) AS links
 FROM reached GROUP BY symbol"""

@@ -17,7 +17,11 @@ PROCESSED_SUFFIX = "_transformed.csv"
 def pending_files(files: DataFrame) -> DataFrame:
     """The distinct files that wait for a load, with the ``symbol`` in their name."""
     symbol = F.left("file_name", F.length("file_name") - len(PROCESSED_SUFFIX))
-    return files.where(F.col("file_name").endswith(PROCESSED_SUFFIX)).dropDuplicates(["file_id"]).withColumn("symbol", symbol)
+    return (
+        files.where(F.col("file_name").endswith(PROCESSED_SUFFIX))
+        .dropDuplicates(["file_id"])
+        .withColumn("symbol", symbol)
+    )
 
 
 def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:

@@ -56,5 +56,7 @@ def write_screened(rows: DataFrame, path: str) -> Screened:
     sorted_out = rows.withColumn("outcome", F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))
     write_parquet(sorted_out, path, "outcome")
     written = rows.sparkSession.read.schema(sorted_out.schema).parquet(path)
-    accepted, quarantined = (written.where(F.col("outcome") == outcome).drop("outcome") for outcome in (ACCEPTED, QUARANTINED))
+    accepted, quarantined = (
+        written.where(F.col("outcome") == outcome).drop("outcome") for outcome in (ACCEPTED, QUARANTINED)
+    )
     return Screened(accepted.drop("reason"), quarantined)

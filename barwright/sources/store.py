@@ -26,7 +26,11 @@ def within(rows: DataFrame, start: date | None, end: date | None, column: str =
 
 def load_action(version: int) -> Column:
     """What the load that made ``version`` did to a stored row: ``inserted``, ``updated`` or ``kept``."""
-    return F.when(F.col("inserted_in") == version, "inserted").when(F.col("written_in") == version, "updated").otherwise("kept")
+    return (
+        F.when(F.col("inserted_in") == version, "inserted")
+        .when(F.col("written_in") == version, "updated")
+        .otherwise("kept")
+    )
 
 
 class PriceStore:
@@ -72,7 +76,9 @@ class PriceStore:
             screened = constraints.screen_stored(prices, stocks, check_values)
             sound, unfit = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
             version = F.lit(change.version)
-            facts = sound.withColumns({"inserted_in": version, "written_in": version, "month": F.trunc("date", "month")})
+            facts = sound.withColumns(
+                {"inserted_in": version, "written_in": version, "month": F.trunc("date", "month")}
+            )
             run_together(
                 self.spark,
                 lambda: self._write_prices(change, facts),
@@ -104,7 +110,9 @@ class PriceStore:
         months = partition_values(bars, F.trunc("date", "month"))
         return self.tables.read("daily_prices", STORED_PRICES, "month", months)
 
-    def _load(self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]) -> int:
+    def _load(
+        self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]
+    ) -> int:
         if label and (applied := self.tables.version_of(label)) is not None:
             return applied
         with self.tables.change(label or "load") as change:
@@ -125,7 +133,9 @@ class PriceStore:
 
     @staticmethod
     def _write_prices(change: Change, prices: DataFrame) -> None:
-        change.write_partitions("daily_prices", prices.to(StructType.fromDDL(STORED_PRICES)), "month", maintenance.PRICE_KEY)
+        change.write_partitions(
+            "daily_prices", prices.to(StructType.fromDDL(STORED_PRICES)), "month", maintenance.PRICE_KEY
+        )
 
     @staticmethod
     def _write_stocks(change: Change, stocks: DataFrame) -> None:

@@ -45,7 +45,9 @@ class Change:
         write_parquet(rows, self.path(table))
         return self.read(table, rows.schema)
 
-    def write_partitions(self, table: str, rows: DataFrame, partition: str, order: Sequence[str], emptied: Collection[str] = ()) -> None:
+    def write_partitions(
+        self, table: str, rows: DataFrame, partition: str, order: Sequence[str], emptied: Collection[str] = ()
+    ) -> None:
         """Replace the partitions that occur in ``rows``, and those in ``emptied`` even if no row is left for them.
 
         Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -101,7 +103,9 @@ class VersionedTables:
     ) -> DataFrame:
         """The current rows of a table. Partitions whose value is not ``wanted`` are not even listed."""
         copies = self._copies(table, partition)
-        return self._scan(table, schema, [paths[-1] for value, paths in copies.items() if wanted is None or value in wanted])
+        return self._scan(
+            table, schema, [paths[-1] for value, paths in copies.items() if wanted is None or value in wanted]
+        )
 
     def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows of all versions, for a table to which each change adds its own."""

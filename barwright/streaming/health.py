@@ -10,7 +10,8 @@ from barwright.sources.tables import MarketData
 from barwright.sources.versioned import Change, VersionedTables
 from barwright.streaming.runner import consume
 
-HOURLY_COUNTS = "kind string, hour_start timestamp_ntz, payloads bigint, succeeded bigint, throttled bigint, failed bigint"
+HOURLY_COUNTS = """
+    kind string, hour_start timestamp_ntz, payloads bigint, succeeded bigint, throttled bigint, failed bigint"""
 
 _OUTCOMES = {"succeeded": payloads.SUCCESS, "throttled": payloads.THROTTLED, "failed": payloads.FAILED}
 
@@ -39,7 +40,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, settings: Settings =
 
     def apply(batch: DataFrame, change: Change) -> None:
         counts = tables.read("hourly_counts", HOURLY_COUNTS).unionByName(batch.drop("id"))
-        change.write("hourly_counts", counts.groupBy("kind", "hour_start").agg(*(F.sum(name).alias(name) for name in ("payloads", *_OUTCOMES))))
+        change.write(
+            "hourly_counts",
+            counts.groupBy("kind", "hour_start").agg(*(F.sum(name).alias(name) for name in ("payloads", *_OUTCOMES))),
+        )
 
     consume(daily.unionByName(quotes).dropDuplicates(["kind", "id"]), tables, apply)
     return tables.read("hourly_counts", HOURLY_COUNTS)

@@ -10,7 +10,8 @@ from barwright.sources.tables import MarketData
 from barwright.sources.versioned import Change, VersionedTables, partition_values
 from barwright.streaming.runner import consume
 
-DAILY_BARS = "symbol string, date date, ingest_seq bigint, open double, high double, low double, close double, volume bigint"
+DAILY_BARS = """
+    symbol string, date date, ingest_seq bigint, open double, high double, low double, close double, volume bigint"""
 MONTHLY_BARS = """
     symbol string, month date, trading_days bigint,
     month_open double, month_close double, month_high double, month_low double, total_volume bigint"""
@@ -28,7 +29,9 @@ def stream_monthly_bars(spark: SparkSession, data_dir: str, settings: Settings =
     def apply(batch: DataFrame, change: Change) -> None:
         months = partition_values(batch, month)
         known = tables.read("daily_bars", DAILY_BARS, "month", months)
-        days = materialize(cleaning.dedupe_bars(known.unionByName(batch.select(known.columns))).select(*known.columns, month))
+        days = materialize(
+            cleaning.dedupe_bars(known.unionByName(batch.select(known.columns))).select(*known.columns, month)
+        )
         bars = periods.monthly_bars(days.where(F.isnotnull("close")))
         run_together(
             spark,

@@ -1,10 +1,22 @@
 """DuckDB statements of what each stream's table holds once all input has been consumed."""
 
-from barwright.plans.common_sql import BARS, ENRICHED, FEED, INDICATED, PAYLOAD_BARS, PAYLOADS, QUOTES, cleaned_from, signal, strict
+from barwright.plans.common_sql import (
+    BARS,
+    ENRICHED,
+    FEED,
+    INDICATED,
+    PAYLOAD_BARS,
+    PAYLOADS,
+    QUOTES,
+    cleaned_from,
+    signal,
+    strict,
+)
 
 INCREMENTAL_REFRESH = f"""WITH {PAYLOAD_BARS}, {FEED},
 merged AS (
-    SELECT * FROM (SELECT * FROM payload_bars UNION ALL BY NAME SELECT * FROM feed SEMI JOIN payload_bars USING (symbol))
+    SELECT * FROM (SELECT * FROM payload_bars UNION ALL BY NAME SELECT * FROM feed SEMI
+        JOIN payload_bars USING (symbol))
     QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC NULLS LAST, payload_id DESC) = 1),
 {cleaned_from('merged')}, {ENRICHED}
 SELECT symbol, date, open, high, low, close, volume, daily_return, sma_20, sma_50, sma_200, ema_26, rsi FROM enriched"""
@@ -19,10 +31,12 @@ STREAM_LATEST_SIGNALS = f"""WITH {INDICATED}
 SELECT symbol, n AS total_days, date, close, sma_20, market_position, rsi FROM indicated WHERE recency = 1"""
 
 STREAM_QUOTE_SIGNALS = f"""WITH {QUOTES}, {BARS}
-SELECT quote_id, q.symbol, fetched_at, price, close AS prev_close, 100 * (price - close) / nullif(close, 0) AS change_pct,
+SELECT quote_id, q.symbol, fetched_at, price, close AS prev_close,
+    100 * (price - close) / nullif(close, 0) AS change_pct,
     {signal('price', 'total')} AS market_position
 FROM (SELECT * FROM quotes WHERE price > 0) q
-ASOF LEFT JOIN (SELECT *, {strict('sum', 'close', 20)} AS total FROM bars) b ON b.symbol = q.symbol AND b.date < q.fetched_at::DATE"""
+ASOF LEFT JOIN (SELECT *, {strict('sum', 'close', 20)} AS total FROM bars) b ON b.symbol = q.symbol
+    AND b.date < q.fetched_at::DATE"""
 
 STREAM_FETCH_HEALTH = f"""WITH {PAYLOADS}, {QUOTES}
 SELECT kind, date_trunc('hour', fetched_at) AS hour_start, count(*) AS payloads,

@@ -16,7 +16,9 @@ from barwright.sources.versioned import Change, VersionedTables, partition_value
 from barwright.streaming.runner import bucket_of, consume
 
 CARD_STATE = "stock_id bigint, total_days bigint, recent array<struct<date: date, close: decimal(12,4)>>"
-CARDS = "symbol string, total_days bigint, date date, close decimal(12,4), sma_20 double, market_position string, rsi double"
+CARDS = """
+    symbol string, total_days bigint, date date, close decimal(12,4),
+    sma_20 double, market_position string, rsi double"""
 QUOTE_SIGNALS = """
     quote_id bigint, symbol string, fetched_at timestamp_ntz, price double,
     prev_close decimal(12,4), change_pct double, market_position string"""
@@ -26,20 +28,30 @@ def merge_card_state(state: DataFrame, prices: DataFrame) -> DataFrame:
     """Add new bars to each stock's count and its ``recent`` closes, newest first. Their order does not matter."""
     arrivals = prices.select(STOCK, F.lit(1).alias("total_days"), F.array(F.struct("date", "close")).alias("recent"))
     newest = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, finance.SIGNAL_BARS)
-    return state.unionByName(arrivals).groupBy(STOCK).agg(F.sum("total_days").alias("total_days"), newest.alias("recent"))
+    return (
+        state.unionByName(arrivals)
+        .groupBy(STOCK)
+        .agg(F.sum("total_days").alias("total_days"), newest.alias("recent"))
+    )
 
 
 def with_card(state: DataFrame) -> DataFrame:
     """Add the last bar, its 20-bar average, signal and RSI, which all follow from the recent closes."""
     closes, total = F.col("_closes"), F.col("_total")
     # A stock's very first bar has no earlier close; its move is null, which counts as no movement.
-    moves = F.zip_with(F.slice(closes, 1, finance.RSI_BARS), F.slice(closes, 2, finance.RSI_BARS), lambda later, earlier: later - earlier)
+    moves = F.zip_with(
+        F.slice(closes, 1, finance.RSI_BARS),
+        F.slice(closes, 2, finance.RSI_BARS),
+        lambda later, earlier: later - earlier,
+    )
     rises, movement = array_sum(moves, finance.rise), array_sum(moves, lambda move: finance.rise(F.abs(move)))
     card = {
         "date": F.col("recent")[0]["date"],
         "close": F.col("recent")[0]["close"],
         "sma_20": TICKS.price(total, finance.SIGNAL_BARS),
-        "market_position": finance.market_position(F.col("recent")[0]["close"], total, finance.SIGNAL_BARS * TICKS.scale),
+        "market_position": finance.market_position(
+            F.col("recent")[0]["close"], total, finance.SIGNAL_BARS * TICKS.scale
+        ),
         "rsi": F.when(F.col("total_days") >= finance.RSI_BARS, finance.relative_strength(rises, movement)),
     }
     return (
@@ -76,7 +88,11 @@ def quote_signals(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     dated = quotes.withColumn("date", F.col("fetched_at").cast("date"))
     sums = bars.withColumn("total", Indicators(bars).close_sum(finance.SIGNAL_BARS))
     standings = sums.select("symbol", "date", F.struct("close", "total").alias("standing"))
-    earlier = Window.partitionBy("symbol").orderBy("date", F.isnotnull("standing")).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = (
+        Window.partitionBy("symbol")
+        .orderBy("date", F.isnotnull("standing"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     histories = (
         standings.unionByName(dated.select("symbol", "date").distinct(), allowMissingColumns=True)
         .withColumn("before", F.last("standing", ignorenulls=True).over(earlier))

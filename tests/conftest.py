@@ -11,7 +11,11 @@ from tests.odd_market import build
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # A zone with daylight saving time shows up any result that depends on the session's zone.
-    config = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false", "spark.sql.session.timeZone": "America/New_York"}
+    config = {
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
     return session

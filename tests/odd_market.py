@@ -15,8 +15,17 @@ FEED_DAYS = [day for back in range(1700, -1, -1) if (day := NOW.date() - timedel
 STORE_DAYS = FEED_DAYS[:-2]
 UNFIT_SYMBOLS = ["walk", " WALK\t", "A/B C", "ÖRE", "TOOLONGSYMBOL", "X1", "WALK\n", 'Q"U,O', ""]
 FAILURES = [
-    None, "", "{}", "[]", "null", "<html>down</html>", '{"Time Series (Daily)": {"2026-02-25": {"1. op', '{"Note": null}',
-    '{"Note": "slow \\u2013 down"}', '{"Error Message": "no such symbol", "Note": "too"}', '{"Information": "pay first"}',
+    None,
+    "",
+    "{}",
+    "[]",
+    "null",
+    "<html>down</html>",
+    '{"Time Series (Daily)": {"2026-02-25": {"1. op',
+    '{"Note": null}',
+    '{"Note": "slow \\u2013 down"}',
+    '{"Error Message": "no such symbol", "Note": "too"}',
+    '{"Information": "pay first"}',
     '{"Time Series (Daily)": [], "Global Quote": "{}"}', '{"Time Series (Daily)": {}, "Global Quote": {}} trailing',
 ]
 
@@ -31,7 +40,9 @@ def daily_body(bars: dict[date | str, list]) -> str:
 
 
 def quote_body(quoted: object, volume: object = 100) -> str:
-    return json.dumps({"Global Quote": {"05. price": str(quoted), "06. volume": str(volume), "08. previous price": "1"}})
+    return json.dumps(
+        {"Global Quote": {"05. price": str(quoted), "06. volume": str(volume), "08. previous price": "1"}}
+    )
 
 
 def _walk(rng: random.Random, start: float, count: int, digits: int = 2) -> list[float]:
@@ -82,13 +93,37 @@ def _store_tables(rng: random.Random, histories: dict[str, dict[date, float]]) -
         if symbol != "orphan":
             sector = ["Banking", " banking\t", None, "Energy", "", "all"][number % 6]
             cap = [Decimal("1000.50"), None, Decimal(0), Decimal(77), Decimal(-5)][number % 5]
-            stocks.append((stock_id, symbol, None if number % 4 else 'Æ, "B" & Co', "X", sector, None, cap, number % 2 == 0, None, None))
+            stocks.append(
+                (
+                    stock_id,
+                    symbol,
+                    None if number % 4 else 'Æ, "B" & Co',
+                    "X",
+                    sector,
+                    None,
+                    cap,
+                    number % 2 == 0,
+                    None,
+                    None,
+                )
+            )
         for day, close in closes.items():
             spread = rng.choice([0, 0.01, 0.5]) if rng.random() < 0.99 else -1
             bar = [price(value) for value in (close, close + spread, close - spread, close)]
             adjusted = price(close / 2) if rng.random() < 0.2 else None
             loaded = rng.choice([None, datetime(2026, 1, 2, 3, 4, 5, 6)])
-            prices.append((len(prices), stock_id, day, *bar, adjusted, rng.choice([0, 100, 100, 2**33, rng.randrange(9999)]), loaded, loaded))
+            prices.append(
+                (
+                    len(prices),
+                    stock_id,
+                    day,
+                    *bar,
+                    adjusted,
+                    rng.choice([0, 100, 100, 2**33, rng.randrange(9999)]),
+                    loaded,
+                    loaded,
+                )
+            )
     rng.shuffle(prices)
     return stocks, prices
 
@@ -105,12 +140,19 @@ def _raw_bars(rng: random.Random, feeds: dict[str, dict[date, float]]) -> list:
     for symbol, closes in feeds.items():
         for day, close in closes.items():
             for _ in range(rng.choice([1, 2, 9]) if symbol == "MKT.IDX" else rng.choice([0, 1, 1, 1, 1, 2])):
-                *prices, _ = _bar(rng, close + rng.choice([0, 0, 0, 1]), [None, nan, inf, -inf, 0.0, -1.0, 1e9, 1.00005, close * 10])
+                *prices, _ = _bar(
+                    rng, close + rng.choice([0, 0, 0, 1]), [None, nan, inf, -inf, 0.0, -1.0, 1e9, 1.00005, close * 10]
+                )
                 rows.append([symbol, day, *prices, rng.choice([None, -1, 100, 100, 200, 300, 2**40])])
     rows += [["NULLS", day, None, None, None, None, None] for day in FEED_DAYS[-30:]]
-    rows += [["LATESTART", day, None, 9.0, None, 8.0 + place % 3 if place > 5 else None, 1] for place, day in enumerate(FEED_DAYS[-40:])]
+    rows += [
+        ["LATESTART", day, None, 9.0, None, 8.0 + place % 3 if place > 5 else None, 1]
+        for place, day in enumerate(FEED_DAYS[-40:])
+    ]
     rows.sort(key=lambda row: row[1] + timedelta(days=rng.choice([0] * 9 + [30])))
-    numbered = [(place * 40_000 - 99, *row, NOW - timedelta(hours=rng.randrange(999))) for place, row in enumerate(rows)]
+    numbered = [
+        (place * 40_000 - 99, *row, NOW - timedelta(hours=rng.randrange(999))) for place, row in enumerate(rows)
+    ]
     return numbered + rng.sample(numbered, 200) + [numbered[-1]] * 50
 
 
@@ -128,7 +170,16 @@ def _daily_payloads(rng: random.Random, feeds: dict[str, dict[date, float]]) ->
         ("NOBARS", daily_body({})),
         ("NOTED", daily_body({"2026-02-24": [1, 3, 1, 2, 5]}).replace("Meta Data", "Information")),
     ]
-    rows = [(2**32 + place, symbol, rng.choice(["compact", "full"]), NOW - timedelta(hours=rng.choice([-1, 3, 24, 30])), body) for place, (symbol, body) in enumerate(bodies)]
+    rows = [
+        (
+            2**32 + place,
+            symbol,
+            rng.choice(["compact", "full"]),
+            NOW - timedelta(hours=rng.choice([-1, 3, 24, 30])),
+            body,
+        )
+        for place, (symbol, body) in enumerate(bodies)
+    ]
     return rows + rng.sample(rows, 8)
 
 
@@ -145,7 +196,11 @@ def _quote_payloads(rng: random.Random, feeds: dict[str, dict[date, float]]) ->
 
 
 def _processed_files(rng: random.Random, feeds: dict[str, dict[date, float]]) -> list:
-    headers = [["", *VALUE_COLUMNS, "symbol"], ["", "volume", "close", "date", "low", "high", "open"], ["date", *VALUE_COLUMNS[:4]]]
+    headers = [
+        ["", *VALUE_COLUMNS, "symbol"],
+        ["", "volume", "close", "date", "low", "high", "open"],
+        ["date", *VALUE_COLUMNS[:4]],
+    ]
     files = [("WALK_transformed.csv", content) for content in (None, "", ",open,high,low,close,volume\n")]
     for symbol, closes in [*feeds.items(), ("FRESH", feeds["FRESH"]), ("fresh ", feeds["FRESH"])]:
         header = rng.choices(headers, [6, 3, 1])[0]
@@ -153,16 +208,39 @@ def _processed_files(rng: random.Random, feeds: dict[str, dict[date, float]]) ->
         for day, close in list(closes.items())[-12:] * 2:
             fields = dict(zip(VALUE_COLUMNS, _bar(rng, close, ["", "NaN", "inf", "n/a", "1e+16", "0.5", "1.00005"])))
             written = rng.choice([str(day)] * 8 + [f"{day} 00:00:00", "2026-02-30"])
-            line = ",".join(str(fields.get(name, written if name == "date" or "date" not in header else "7")) for name in header)
+            line = ",".join(
+                str(fields.get(name, written if name == "date" or "date" not in header else "7")) for name in header
+            )
             lines.append(rng.choice([line] * 20 + ["", line.rsplit(",", 3)[0]]))
-        files.append((symbol + rng.choice(["_transformed.csv"] * 9 + ["_clean.csv"]), rng.choice(["\n", "\r\n"]).join(lines) + "\n"))
-    rows = [(file_id, name, NOW - timedelta(hours=rng.randrange(3)), content) for file_id, (name, content) in enumerate(files)]
+        files.append(
+            (
+                symbol + rng.choice(["_transformed.csv"] * 9 + ["_clean.csv"]),
+                rng.choice(["\n", "\r\n"]).join(lines) + "\n",
+            )
+        )
+    rows = [
+        (file_id, name, NOW - timedelta(hours=rng.randrange(3)), content)
+        for file_id, (name, content) in enumerate(files)
+    ]
     return rows + rng.sample(rows, 4)
 
 
 def _selections(rng: random.Random, symbols: list[str]) -> list[list]:
-    chosen = [["WALK"], ["WALK", "WALK.B"], ["WALK.B", "WALK.C", "FROZEN"], ["FROZEN", "STALE"], ["ONE", "WALK"], [None], ["EMPTY", "walk"]]
-    chosen += [["QUIET", "FROZEN"], ["LONG", "MKT.IDX", "THIN", "STALE"], ["TWO", "DEAR"], ["HOLED", "PENNY", "DEAR", "QUIET"]]
+    chosen = [
+        ["WALK"],
+        ["WALK", "WALK.B"],
+        ["WALK.B", "WALK.C", "FROZEN"],
+        ["FROZEN", "STALE"],
+        ["ONE", "WALK"],
+        [None],
+        ["EMPTY", "walk"],
+    ]
+    chosen += [
+        ["QUIET", "FROZEN"],
+        ["LONG", "MKT.IDX", "THIN", "STALE"],
+        ["TWO", "DEAR"],
+        ["HOLED", "PENNY", "DEAR", "QUIET"],
+    ]
     return chosen + [rng.choices([*symbols, None, "NOSUCH"], k=rng.randrange(2, 7)) for _ in range(25)]
 
 
@@ -171,7 +249,10 @@ def build(folder: Path, seed: int = 7) -> Path:
     histories = _histories(rng)
     stocks, prices = _store_tables(rng, histories)
     newcomers = {symbol: dict(zip(FEED_DAYS[-45:], _walk(rng, 25, 45))) for symbol in ["FRESH", *UNFIT_SYMBOLS]}
-    feeds = {symbol: closes | dict.fromkeys(FEED_DAYS[-2:], next(reversed(closes.values()), 1)) for symbol, closes in histories.items()}
+    feeds = {
+        symbol: closes | dict.fromkeys(FEED_DAYS[-2:], next(reversed(closes.values()), 1))
+        for symbol, closes in histories.items()
+    }
     feeds |= newcomers
     lists = _selections(rng, [*histories, "FRESH"])
     bounds = [None, None, date(1970, 1, 1), *STORE_DAYS[-90::29], date(2030, 1, 1)]

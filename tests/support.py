@@ -18,7 +18,8 @@ from barwright.schemas import TABLES
 
 FIRST_DAY = date(2025, 1, 1)
 STORED_BARS = """
-    symbol string, date date, open decimal(12,4), high decimal(12,4), low decimal(12,4), close decimal(12,4), volume bigint"""
+    symbol string, date date,
+    open decimal(12,4), high decimal(12,4), low decimal(12,4), close decimal(12,4), volume bigint"""
 
 
 def sample_dir(scale: str) -> str:
@@ -37,7 +38,9 @@ def price(value: float | str) -> Decimal:
 def arrow_table(rows: Iterable[Sequence | dict], schema: str) -> pa.Table:
     """Rows given as tuples or dicts; columns that a row leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
@@ -87,13 +90,18 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Floating-point values may differ by 1e-9, and are never NaN."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             both_null = left.is_null().to_numpy() & right.is_null().to_numpy()
-            equal = both_null | (np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9) & np.isfinite(left.to_numpy()))
+            equal = (
+                both_null
+                | (np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9) & np.isfinite(left.to_numpy()))
+            )
         else:
             equal = [True] if left.equals(right) else [a == b for a, b in zip(left.to_pylist(), right.to_pylist())]
         wrong = np.flatnonzero(np.logical_not(equal))

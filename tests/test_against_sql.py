@@ -30,6 +30,10 @@ def test_job_matches_its_statement(spark, odd_market, job):
 
 def test_only_approximate_and_learned_results_lack_a_statement():
     assert set(jobs()) - set(STATED) == {
-        "approx_feed_coverage", "approx_value_at_risk", "approx_closest_peer", "register_symbols", "risk_parity_weights",
+        "approx_feed_coverage",
+        "approx_value_at_risk",
+        "approx_closest_peer",
+        "register_symbols",
+        "risk_parity_weights",
         "principal_market_factor", "risk_profile_clusters", "volatility_forecast", "next_day_direction",
     }

@@ -14,7 +14,9 @@ from tests.support import arrow_table, assert_same, column, day, frame, run_sql,
 
 
 def raw(spark, *closes):
-    return frame(spark, [(n, "A", day(n), close, close, close, close, 1) for n, close in enumerate(closes)], TABLES["raw_bars"])
+    return frame(
+        spark, [(n, "A", day(n), close, close, close, close, 1) for n, close in enumerate(closes)], TABLES["raw_bars"]
+    )
 
 
 def test_the_last_delivery_wins_whole(spark):
@@ -41,7 +43,10 @@ def test_prices_are_made_consistent(spark, clamp_open, opening):
 
 @pytest.mark.parametrize("job", [feed.clean_bars, feed.enrich_bars])
 def test_a_feed_without_a_value_column_is_refused(spark, tmp_path, job):
-    pq.write_table(arrow_table([(1, "A", day(0))], TABLES["raw_bars"]).drop_columns(["low", "volume"]), tmp_path / "raw_bars.parquet")
+    pq.write_table(
+        arrow_table([(1, "A", day(0))], TABLES["raw_bars"]).drop_columns(["low", "volume"]),
+        tmp_path / "raw_bars.parquet",
+    )
     with pytest.raises(ValueError, match="low, volume"):
         job(spark, str(tmp_path))
 
@@ -63,7 +68,9 @@ def test_enriched_csv_reads_back_exactly(spark, odd_market, settings, output):
 
 def test_coverage_estimates_are_close(spark):
     estimates = sorted(feed.approx_feed_coverage(spark, sample_dir("sf0.1")).collect())
-    truths = sorted(tuple(row.values()) for row in run_sql(sample_dir("sf0.1"), feed_sql.EXACT_FEED_COVERAGE).to_pylist())
+    truths = sorted(
+        tuple(row.values()) for row in run_sql(sample_dir("sf0.1"), feed_sql.EXACT_FEED_COVERAGE).to_pylist()
+    )
     for estimate, truth in zip(estimates, truths, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03)

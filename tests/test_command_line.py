@@ -10,7 +10,19 @@ from tests.support import column
 
 
 def test_a_job_runs_with_the_given_settings(spark, odd_market, output, capsys):
-    main(["latest_prices", "--data", str(odd_market), "--as-of", "2026-02-24", "--symbols", "LAGGING,STALE,ONE", "--save", str(output)])
+    main(
+        [
+            "latest_prices",
+            "--data",
+            str(odd_market),
+            "--as-of",
+            "2026-02-24",
+            "--symbols",
+            "LAGGING,STALE,ONE",
+            "--save",
+            str(output),
+        ]
+    )
     assert "LAGGING" in capsys.readouterr().out
     assert column(spark.read.parquet(str(output)), "symbol", "symbol") == ["LAGGING", "ONE"]
 

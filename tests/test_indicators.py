@@ -21,7 +21,10 @@ def test_returns_compound(spark):
 
 def test_each_indicator_starts_when_its_window_is_full(spark):
     enriched = with_all_indicators(stored_bars(spark, A=[10 + n % 3 for n in range(30)])).toPandas().sort_values("date")
-    first_bars = {name: int(enriched[name].notna().argmax()) + 1 for name in ("ema_26", "rsi", "atr", "sma_20", "rolling_high", "volatility")}
+    first_bars = {
+        name: int(enriched[name].notna().argmax()) + 1
+        for name in ("ema_26", "rsi", "atr", "sma_20", "rolling_high", "volatility")
+    }
     assert first_bars == {"ema_26": 1, "rsi": 14, "atr": 15, "sma_20": 20, "rolling_high": 20, "volatility": 21}
 
 

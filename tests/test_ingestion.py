@@ -15,12 +15,24 @@ from tests.support import column, frame, land
 
 
 def landed(spark, *bodies):
-    return frame(spark, [(number, "A", "compact", NOW, body) for number, body in enumerate(bodies)], TABLES["daily_payloads"])
+    return frame(
+        spark, [(number, "A", "compact", NOW, body) for number, body in enumerate(bodies)], TABLES["daily_payloads"]
+    )
 
 
 def test_the_first_rule_that_applies_decides_the_status(spark):
     series = '"Time Series (Daily)": {}'
-    malformed = [None, " ", "[{}]", "{'Note': 'x'}", '{"a": NaN}', '{"a": 1,}', f"{{{series}}}]", f"{{{series}}},{{}}", f"{{{series}"]
+    malformed = [
+        None,
+        " ",
+        "[{}]",
+        "{'Note': 'x'}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        f"{{{series}}}]",
+        f"{{{series}}},{{}}",
+        f"{{{series}",
+    ]
     expected = dict.fromkeys(malformed, ("failed", "malformed")) | {
         f'{{{series}, "Note": "wait", "Error Message": "a\\n\\u00e9"}}': ("failed", "a\né"),
         f'{{{series}, "Note": null}}': ("throttled", None),
@@ -29,14 +41,17 @@ def test_the_first_rule_that_applies_decides_the_status(spark):
         '{"Time Series (Daily)": "{}", "Information": "why"}': ("failed", "why"),
         '{"note": "x", "Meta Data": {"Note": "x"}}': ("failed", "no series"),
     }
-    verdicts = sorted(payloads.classify_daily(landed(spark, *expected)).select("payload_id", "status", "reason").collect())
+    verdicts = sorted(
+        payloads.classify_daily(landed(spark, *expected)).select("payload_id", "status", "reason").collect()
+    )
     assert [verdict[1:] for verdict in verdicts] == list(expected.values())
 
 
 def test_an_odd_bar_spoils_only_itself(spark):
     body = """{"Time Series (Daily)": {
         "2026-01-05": {"4. close": "1"}, "2026-01-02": "halted", "2026-01-06": null,
-        "2026-01-05": {"9. close": 2.5, "close": "7", "x. y. open": "7", "1. low": "1", "2. low": null, "5. volume": 1e3}}}"""
+        "2026-01-05": {"9. close": 2.5, "close": "7", "x. y. open": "7",
+                       "1. low": "1", "2. low": null, "5. volume": 1e3}}}"""
     bars = payloads.all_bars(landed(spark, body)).select("date", *VALUE_COLUMNS)
     assert sorted(bars.collect()) == [
         (date(2026, 1, 2), None, None, None, None, None),
@@ -46,18 +61,34 @@ def test_an_odd_bar_spoils_only_itself(spark):
 
 
 def test_failures_and_unreadable_dates_are_quarantined(spark, tmp_path, settings, output):
-    bodies = [daily_body({"2026-02-25": [1] * 5, "2026-02-30": [1] * 5}), '{"Note": "wait"}', '{"Note": null}', "<html>", daily_body({})]
+    bodies = [
+        daily_body({"2026-02-25": [1] * 5, "2026-02-30": [1] * 5}),
+        '{"Note": "wait"}',
+        '{"Note": null}',
+        "<html>",
+        daily_body({}),
+    ]
     land(tmp_path, "daily_payloads", [(number, "A", "compact", NOW, body) for number, body in enumerate(bodies)] * 2)
     assert ingestion.ingest_daily_json(spark, tmp_path, settings).count() == 1
     quarantined = spark.read.parquet(f"{output}/daily_bars/outcome=quarantined")
-    assert column(quarantined, "reason", "payload_id") == ["unreadable date: 2026-02-30", "wait", "throttled", "malformed"]
+    assert column(quarantined, "reason", "payload_id") == [
+        "unreadable date: 2026-02-30",
+        "wait",
+        "throttled",
+        "malformed",
+    ]
 
 
 def test_quotes_are_written_whole_and_no_older_one_stands_in(spark, tmp_path, settings, output):
     earlier = NOW - timedelta(hours=1)
-    land(tmp_path, "quote_payloads", [(1, "A", NOW, quote_body("1.50")), (2, "B", NOW, "{}"), (3, "B", earlier, quote_body(2))])
+    land(
+        tmp_path,
+        "quote_payloads",
+        [(1, "A", NOW, quote_body("1.50")), (2, "B", NOW, "{}"), (3, "B", earlier, quote_body(2))],
+    )
     land(tmp_path, "watchlists", [(1, symbol) for symbol in ("A", "A", "B", "C", None)])
-    assert column(ingestion.ingest_quotes(spark, tmp_path, settings), "status", "symbol") == ["success", "failed", "missing"]
+    latest = ingestion.ingest_quotes(spark, tmp_path, settings)
+    assert column(latest, "status", "symbol") == ["success", "failed", "missing"]
     (written,) = spark.read.parquet(f"{output}/quotes").collect()
     assert json.loads(written.quote) == json.loads(quote_body("1.50"))["Global Quote"]
 

@@ -32,8 +32,20 @@ def without_broadcasts(spark):
 @pytest.mark.parametrize(
     "name",
     [
-        "period_returns", "rolling_volatility", "moving_averages", "ema_macd", "rsi_zones", "support_resistance", "last_n_bars",
-        "latest_metrics", "signal_episodes", "symbol_metrics", "max_drawdown", "value_at_risk", "return_histogram", "volume_trend",
+        "period_returns",
+        "rolling_volatility",
+        "moving_averages",
+        "ema_macd",
+        "rsi_zones",
+        "support_resistance",
+        "last_n_bars",
+        "latest_metrics",
+        "signal_episodes",
+        "symbol_metrics",
+        "max_drawdown",
+        "value_at_risk",
+        "return_histogram",
+        "volume_trend",
     ],
 )
 def test_prices_and_stocks_are_each_shuffled_once_without_python(spark, capsys, name):
@@ -55,7 +67,9 @@ def test_dates_and_columns_are_pushed_to_the_scan(spark, capsys):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, capsys):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(jobs()["top_volume_per_day"](spark, sample_dir("sf0.001")), capsys))
+    assert re.search(
+        "WindowGroupLimit .* Partial", plan_of(jobs()["top_volume_per_day"](spark, sample_dir("sf0.001")), capsys)
+    )
 
 
 def test_a_body_is_parsed_once_and_not_read_where_it_is_not_needed(spark, capsys):

@@ -35,7 +35,11 @@ def assert_equal_risk(weights: np.ndarray, returns: np.ndarray) -> None:
 
 @pytest.mark.parametrize(
     ("fill", "expected"),
-    [("ffill", [(day(1), 2, 5), (day(2), 3, 5)]), ("zero", [(day(1), 2, 5), (day(2), 3, 0)]), ("drop", [(day(1), 2, 5)])],
+    [
+        ("ffill", [(day(1), 2, 5), (day(2), 3, 5)]),
+        ("zero", [(day(1), 2, 5), (day(2), 3, 0)]),
+        ("drop", [(day(1), 2, 5)]),
+    ],
 )
 def test_gaps_are_filled_as_asked(spark, fill, expected):
     rows = [("A", day(0), 1), ("A", day(1), 2), ("A", day(2), 3), ("B", day(0), None), ("B", day(1), 5)]
@@ -52,7 +56,10 @@ def test_tiles_cover_each_pair_once(aligned, odd_market, correlate):
 
 
 def test_rolling_correlations_do_not_depend_on_the_tiling(aligned, odd_market):
-    assert_same(correlation.rolling_correlations(aligned, [LIST], block_size=1), run_sql(odd_market, watchlists_sql.ROLLING_CORRELATION))
+    assert_same(
+        correlation.rolling_correlations(aligned, [LIST], block_size=1),
+        run_sql(odd_market, watchlists_sql.ROLLING_CORRELATION),
+    )
 
 
 def test_mean_correlation_needs_no_pairs(spark):
@@ -82,7 +89,11 @@ def test_every_member_carries_the_same_risk(spark, odd_market, tables):
 def test_a_group_too_large_for_one_task_is_solved_across_many(spark):
     rng = np.random.default_rng(8)
     factor = rng.normal(size=30)
-    groups = {1: rng.normal(size=(400, 30)) + np.outer(rng.normal(size=400), factor), 2: rng.normal(size=(90, 30)) + factor, 3: np.array([factor, -factor])}
+    groups = {
+        1: rng.normal(size=(400, 30)) + np.outer(rng.normal(size=400), factor),
+        2: rng.normal(size=(90, 30)) + factor,
+        3: np.array([factor, -factor]),
+    }
     members = frame(spark, [row for group, returns in groups.items() for row in group_rows(group, returns)], ALIGNED)
     weights = risk_parity.risk_parity_weights(members, LIST, task_values=1_500).toPandas().sort_values("symbol")
     for group, returns in groups.items():
@@ -97,7 +108,16 @@ def test_components_follow_chains_of_any_length(spark):
         "tree": [(n, rng.randrange(n)) for n in range(1, 100)],
         "pair": [(0, 1)],
     }
-    edges = [(f"{shape}-{a}", f"{shape}-{b}") for shape, links in shapes.items() for link in links for a, b in (link, link[::-1])]
+    edges = [
+        (f"{shape}-{a}", f"{shape}-{b}")
+        for shape, links in shapes.items()
+        for link in links
+        for a, b in (link, link[::-1])
+    ]
     labeled = clusters.connected_components(frame(spark, edges, "node string, neighbor string"))
-    found = labeled.groupBy("component").agg(F.collect_set(F.substring_index("node", "-", 1)), F.count("*")).drop("component")
+    found = (
+        labeled.groupBy("component")
+        .agg(F.collect_set(F.substring_index("node", "-", 1)), F.count("*"))
+        .drop("component")
+    )
     assert sorted(found.collect()) == [(["chain"], 301), (["pair"], 2), (["star"], 300), (["tree"], 100)]

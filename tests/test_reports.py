@@ -7,7 +7,17 @@ from pyspark.errors import AnalysisException
 
 from barwright import Settings
 from barwright.operators import reports
-from barwright.plans import dashboard, dashboard_sql, indicators, indicators_sql, market, market_sql, risk_sql, watchlists, watchlists_sql
+from barwright.plans import (
+    dashboard,
+    dashboard_sql,
+    indicators,
+    indicators_sql,
+    market,
+    market_sql,
+    risk_sql,
+    watchlists,
+    watchlists_sql,
+)
 from barwright.sources.tables import MarketData
 from tests.support import assert_same, land, run_sql
 
@@ -20,7 +30,9 @@ def parse_strictly(line: str) -> dict:
 def written_reports(spark, odd_market, tmp_path_factory) -> dict[int, dict]:
     output = tmp_path_factory.mktemp("reports")
     watchlists.analysis_report(spark, odd_market, Settings(output_dir=str(output)))
-    lines = [line for file in output.glob("analysis_20260225_200000.json/part-*") for line in file.read_text().splitlines()]
+    lines = [
+        line for file in output.glob("analysis_20260225_200000.json/part-*") for line in file.read_text().splitlines()
+    ]
     assert len(lines) == run_sql(odd_market, "SELECT DISTINCT watchlist_id FROM watchlists").num_rows
     assert not any('"NaN"' in line or 'Infinity"' in line for line in lines)
     return {document["watchlist_id"]: document["report"] for document in map(parse_strictly, lines)}
@@ -32,9 +44,15 @@ def test_each_watchlist_has_its_nested_report(odd_market, written_reports):
     assert {key for key, report in written_reports.items() if report != {}} == {row["watchlist_id"] for row in figures}
     for row in figures:
         report, symbols = written_reports[row["watchlist_id"]], row["symbols"].split(",")
-        assert (report["generated_at"], report["risk_free_rate"], report["symbols_analyzed"]) == ("2026-02-25T20:00:00", 0.02, symbols)
-        assert report["data_range"] == {"start": str(row["start_date"]), "end": str(row["end_date"]), "trading_days": row["trading_days"]}
-        assert [report["portfolio_metrics"][name] for name in reports.PORTFOLIO_FIGURES] == pytest.approx([row[name] for name in reports.PORTFOLIO_FIGURES])
+        assert (report["generated_at"], report["risk_free_rate"]) == ("2026-02-25T20:00:00", 0.02)
+        assert report["symbols_analyzed"] == symbols
+        assert report["data_range"] == {
+            "start": str(row["start_date"]),
+            "end": str(row["end_date"]),
+            "trading_days": row["trading_days"],
+        }
+        for name in reports.PORTFOLIO_FIGURES:
+            assert report["portfolio_metrics"][name] == pytest.approx(row[name])
         assert list(report["symbol_metrics"]) == [symbol for symbol in symbols if symbol in profiles]
         for symbol, profile in report["symbol_metrics"].items():
             assert list(profile) == list(profiles[symbol])
@@ -46,7 +64,9 @@ def test_each_watchlist_has_its_nested_report(odd_market, written_reports):
 
 def test_the_pages_of_a_long_list_merge_into_its_report(spark, odd_market, written_reports):
     analysis = watchlists.WatchlistAnalysis(MarketData(spark, odd_market))
-    documents = reports.report_documents(analysis.watchlists, analysis.aligned, analysis.metrics(), analysis.figures, page_size=2)
+    documents = reports.report_documents(
+        analysis.watchlists, analysis.aligned, analysis.metrics(), analysis.figures, page_size=2
+    )
     pages = [parse_strictly(row.document) for row in documents.collect()]
     assert len(pages) > len(written_reports)
     for key, whole in written_reports.items():
@@ -55,16 +75,25 @@ def test_the_pages_of_a_long_list_merge_into_its_report(spark, odd_market, writt
             profiles |= part["symbol_metrics"]
             for symbol, row in part["correlation_matrix"].items():
                 matrix.setdefault(symbol, {}).update(row)
-        assert (matrix, sorted(profiles)) == (whole.get("correlation_matrix", {}), list(whole.get("symbol_metrics", {})))
+        assert (matrix, sorted(profiles)) == (
+            whole.get("correlation_matrix", {}),
+            list(whole.get("symbol_metrics", {})),
+        )
 
 
 def test_the_dashboard_writes_all_its_tables(spark, odd_market, settings, output):
     performance = dashboard.dashboard_refresh(spark, odd_market, settings)
     folder = f"{output}/dashboard_20260225_200000"
     cards = f"""
-        SELECT DISTINCT request_id, cards.* FROM dashboard_requests JOIN ({market_sql.LATEST_METRICS}) cards ON symbol IN symbols
+        SELECT DISTINCT request_id, cards.*
+        FROM dashboard_requests JOIN ({market_sql.LATEST_METRICS}) cards ON symbol IN symbols
         WHERE coalesce(start_date, requested_at::DATE - 180) <= coalesce(end_date, requested_at::DATE)"""
-    expected = {"prices": dashboard_sql.LOAD_PRICES, "correlations": dashboard_sql.CLOSE_CORRELATION, "refused_requests": dashboard_sql.REFUSED_REQUESTS, "cards": cards}
+    expected = {
+        "prices": dashboard_sql.LOAD_PRICES,
+        "correlations": dashboard_sql.CLOSE_CORRELATION,
+        "refused_requests": dashboard_sql.REFUSED_REQUESTS,
+        "cards": cards,
+    }
     for name, statement in expected.items():
         assert_same(spark.read.parquet(f"{folder}/{name}"), run_sql(odd_market, statement))
     assert_same(spark.read.csv(f"{folder}/performance_csv", performance.schema, header=True), performance)

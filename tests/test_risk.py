@@ -49,7 +49,9 @@ def test_profile_follows_the_settings(spark):
 
 
 def test_shortfall_counts_every_return_at_the_limit(spark):
-    tails = distribution.value_at_risk(returns(spark, A=[-4, -2, 0, 2, 4], B=[-6, -3, -3, *[1] * 18], C=[7]), confidences=(95,))
+    tails = distribution.value_at_risk(
+        returns(spark, A=[-4, -2, 0, 2, 4], B=[-6, -3, -3, *[1] * 18], C=[7]), confidences=(95,)
+    )
     assert column(tails, "var", "symbol") == pytest.approx([-3.6, -3, 7])
     assert column(tails, "cvar", "symbol") == pytest.approx([-4, -4, 7])
 
@@ -67,10 +69,15 @@ def test_a_return_on_an_edge_falls_into_the_upper_bin(spark):
 
 
 def test_pooled_quantiles_are_within_a_thousandth_in_rank(spark):
-    pools = {(row["sector"], row["year"]): row["returns"] for row in run_sql(sample_dir("sf0.1"), risk_sql.POOLED_RETURNS).to_pylist()}
+    pools = {
+        (row["sector"], row["year"]): row["returns"]
+        for row in run_sql(sample_dir("sf0.1"), risk_sql.POOLED_RETURNS).to_pylist()
+    }
     estimates = risk_jobs.approx_value_at_risk(spark, sample_dir("sf0.1")).collect()
-    assert {(row.sector, row.year): row.observations for row in estimates} == {key: len(values) for key, values in pools.items()}
+    sizes = {key: len(values) for key, values in pools.items()}
+    assert {(row.sector, row.year): row.observations for row in estimates} == sizes
     for sector, year, count, *quantiles in estimates:
         for share, estimate in zip((0.01, 0.05, 0.5), quantiles):
-            lowest, highest = max(math.floor((share - 0.001) * count), 1), min(math.ceil((share + 0.001) * count), count)
+            lowest = max(math.floor((share - 0.001) * count), 1)
+            highest = min(math.ceil((share + 0.001) * count), count)
             assert pools[sector, year][lowest - 1] <= estimate <= pools[sector, year][highest - 1]

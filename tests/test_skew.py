@@ -14,20 +14,28 @@ from tests.support import assert_same, frame
 def skewed(spark):
     rng = random.Random(3)
     values = [0.0, -0.0, 0.0, None, 1e300, -1e300, 1e-300]
-    rows = [(n, rng.choice(["hot", "hot", f"key{n % 300}"]), rng.choice([rng.choice(values), round(rng.gauss(0, 2), 3)])) for n in range(3_000)]
+    rows = [
+        (n, rng.choice(["hot", "hot", f"key{n % 300}"]), rng.choice([rng.choice(values), round(rng.gauss(0, 2), 3)]))
+        for n in range(3_000)
+    ]
     return frame(spark, rows, "id long, key string, value double")
 
 
 def test_ranks_equal_window_ranks(skewed):
     by_key = Window.partitionBy("key")
     plain = skewed.dropna().select(
-        "id", F.rank().over(by_key.orderBy(F.desc("value"))).alias("top_rank"), F.rank().over(by_key.orderBy("value")).alias("bottom_rank")
+        "id",
+        F.rank().over(by_key.orderBy(F.desc("value"))).alias("top_rank"),
+        F.rank().over(by_key.orderBy("value")).alias("bottom_rank"),
     )
     assert_same(ranking.with_ranks(skewed, "value", ["key"]).select(plain.columns), plain)
 
 
 def test_medians_equal_in_memory_medians(skewed):
-    assert_same(ranking.group_medians(skewed, "value", ["key"]), skewed.dropna().groupBy("key").agg(F.median("value").alias("median")))
+    assert_same(
+        ranking.group_medians(skewed, "value", ["key"]),
+        skewed.dropna().groupBy("key").agg(F.median("value").alias("median")),
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -8,7 +8,7 @@ import pytest
 
 from barwright.operators import maintenance
 from barwright.plans import loading, loading_sql, market_sql, periods, periods_sql
-from barwright.schemas import TABLES
+from barwright.schemas import TABLES, VALUE_COLUMNS
 from barwright.sources.store import PriceStore
 from barwright.sources.versioned import Change, VersionedTables
 from tests.odd_market import NOW
@@ -20,7 +20,10 @@ LOADED_AT = datetime(2026, 1, 1)
 
 @pytest.fixture
 def store(spark, tmp_path) -> PriceStore:
-    bar = dict.fromkeys(["open", "high", "low", "close", "adjusted_close"], price(10)) | {"stock_id": 5, "volume": 1, "created_at": LOADED_AT}
+    bar = (
+        dict.fromkeys(["open", "high", "low", "close", "adjusted_close"], price(10))
+        | {"stock_id": 5, "volume": 1, "created_at": LOADED_AT}
+    )
     stored = [bar | {"date": day, "rsi": price(50), "atr": price(1)} for day in (JANUARY, FEBRUARY)]
     unfit = [bar | {"date": MARCH, "stock_id": 6}, bar | {"date": MARCH, "close": price(11)}]
     prices = frame(spark, stored + unfit, TABLES["daily_prices"] + ", rsi decimal(12,4), atr decimal(12,4)")
@@ -31,27 +34,39 @@ def store(spark, tmp_path) -> PriceStore:
 
 def incoming(spark, *bars):
     rows = [(number, symbol, day, close, close, close, close, 2.5) for number, (symbol, day, close) in enumerate(bars)]
-    return frame(spark, rows, "source_id long, symbol string, date date, open double, high double, low double, close double, volume double, rsi double")
+    values = ", ".join(f"{name} double" for name in (*VALUE_COLUMNS, "rsi"))
+    return frame(spark, rows, f"source_id long, symbol string, date date, {values}")
 
 
 def test_unfit_rows_are_quarantined_with_their_rules(spark, store):
     store.upsert(incoming(spark, ("a", MARCH, 1), ("B", MARCH, 1e9), ("C", None, 1)), NOW)
     reasons = sorted(store.quarantine().select("version", "reason").collect())
-    assert reasons == [(1, "close_out_of_range"), (1, "unknown_stock"), (2, "bad_symbol"), (2, "missing_date"), (2, "missing_value")]
+    assert reasons == [
+        (1, "close_out_of_range"),
+        (1, "unknown_stock"),
+        (2, "bad_symbol"),
+        (2, "missing_date"),
+        (2, "missing_value"),
+    ]
     assert column(store.bars(), "close") == [10, 10]
 
 
 def test_an_upsert_wins_only_in_the_columns_it_has_and_rewrites_only_its_months(spark, store, tmp_path):
     before = store.prices()
     store.upsert(incoming(spark, ("A", FEBRUARY, 11), ("NEW", MARCH, 3)), NOW)
-    assert sorted(store.bars().select("date", "symbol", "close", "volume", "rsi", "atr", "adjusted_close", "created_at").collect()) == [
+    after = store.bars().select("date", "symbol", "close", "volume", "rsi", "atr", "adjusted_close", "created_at")
+    assert sorted(after.collect()) == [
         (JANUARY, "A", 10, 1, 50, 1, 10, LOADED_AT),
         (FEBRUARY, "A", 11, 3, None, 1, 10, LOADED_AT),
         (MARCH, "NEW", 3, 3, None, None, None, NOW),
     ]
-    known, new = sorted(store.stocks().select("stock_id", "company_name", "first_data_date", "last_data_date").collect())
+    known, new = sorted(
+        store.stocks().select("stock_id", "company_name", "first_data_date", "last_data_date").collect()
+    )
     assert (known, new[1:]) == ((5, "Known", JANUARY, FEBRUARY), ("NEW Inc.", MARCH, MARCH))
-    assert store.tables.superseded("daily_prices", "month") == [f"file:{tmp_path}/store/daily_prices/version=1/month=2026-02-01"]
+    assert store.tables.superseded("daily_prices", "month") == [
+        f"file:{tmp_path}/store/daily_prices/version=1/month=2026-02-01"
+    ]
     assert column(before, "close") == [10, 10]
 
 
@@ -94,7 +109,10 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 def test_new_ids_are_distinct_and_repeatable(spark):
     stocks = frame(spark, [(2**40, "AAAA")], TABLES["stocks"])
     symbols = frame(spark, [("".join(letters),) for letters in product("ABCDEFGH", repeat=4)] * 2, "symbol string")
-    first, second = (dict(maintenance.register_symbols(stocks, rows, NOW).select("symbol", "stock_id").collect()) for rows in (symbols, symbols.repartition(5)))
+    first, second = (
+        dict(maintenance.register_symbols(stocks, rows, NOW).select("symbol", "stock_id").collect())
+        for rows in (symbols, symbols.repartition(5))
+    )
     assert first == second
     assert len(set(first.values())) == 8**4 and first["AAAA"] == min(first.values()) == 2**40
 
@@ -119,23 +137,33 @@ def test_analytics_read_a_configured_store(spark, store, tmp_path, settings):
 
 def test_loading_the_same_files_again_inserts_nothing(spark, store, tmp_path, settings, output):
     header = ",open,high,low,close,volume,rsi\n"
-    files = [(1, " a\t_transformed.csv", NOW, f"{header}{FEBRUARY},1,1,1,1,1,\n{MARCH},2,2,2,2,2,66.66666"), (2, "B_transformed.csv", NOW, header)]
+    files = [
+        (1, " a\t_transformed.csv", NOW, f"{header}{FEBRUARY},1,1,1,1,1,\n{MARCH},2,2,2,2,2,66.66666"),
+        (2, "B_transformed.csv", NOW, header),
+    ]
     land(tmp_path, "processed_files", files)
     for version, file_ids, inserted in ((2, [None, None, 1], [1, 0]), (3, [None] * 3, [0, 0])):
-        assert column(loading.offline_csv_load(spark, tmp_path, replace(settings, store_dir=store.root)), "file_id") == file_ids
-        assert column(spark.read.parquet(f"{output}/inserted_per_file_{version}"), "inserted_rows", "file_id") == inserted
+        stored = loading.offline_csv_load(spark, tmp_path, replace(settings, store_dir=store.root))
+        assert column(stored, "file_id") == file_ids
+        per_file = spark.read.parquet(f"{output}/inserted_per_file_{version}")
+        assert column(per_file, "inserted_rows", "file_id") == inserted
     assert column(store.prices(), "rsi") == [50, 50, price("66.6667")]
 
 
 def test_registering_again_adds_nothing(spark, odd_market, settings):
     first = loading.register_symbols(spark, odd_market, settings)
-    without_new_ids = first.selectExpr("symbol", "status", "if(status = 'new', NULL, stock_id) AS stock_id", "company_name", "bar_dates")
+    without_new_ids = first.selectExpr(
+        "symbol", "status", "if(status = 'new', NULL, stock_id) AS stock_id", "company_name", "bar_dates"
+    )
     assert_same(without_new_ids, run_sql(odd_market, loading_sql.SYMBOL_REGISTER))
     assert_same(loading.register_symbols(spark, odd_market, settings), first.replace("new", "known", ["status"]))
 
 
 def test_refreshing_ranges_keeps_the_other_columns(spark, odd_market, settings, output):
-    assert_same(loading.refresh_date_ranges(spark, odd_market, settings), loading.refresh_date_ranges(spark, odd_market, settings))
+    assert_same(
+        loading.refresh_date_ranges(spark, odd_market, settings),
+        loading.refresh_date_ranges(spark, odd_market, settings),
+    )
     others = run_sql(odd_market, "SELECT * EXCLUDE (updated_at) FROM stocks")
     assert_same(PriceStore(spark, f"{output}/dimension").stocks().select(others.column_names), others)
 

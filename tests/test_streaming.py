@@ -40,7 +40,9 @@ def stop_at_commit(patch: pytest.MonkeyPatch, batch: int, committed: bool) -> No
 def test_shuffled_batches_and_stops_change_nothing(spark, odd_market, tmp_path, settings, monkeypatch, job):
     for name in {"stocks", "daily_prices", "raw_bars", *STREAMS[job]}:
         table = pq.read_table(odd_market / f"{name}.parquet")
-        for rows in np.array_split(np.random.default_rng(6).permutation(table.num_rows), 2 if name in STREAMS[job] else 1):
+        for rows in np.array_split(
+            np.random.default_rng(6).permutation(table.num_rows), 2 if name in STREAMS[job] else 1
+        ):
             land(tmp_path, name, table.take(rows))
     one_file_each = replace(settings, files_per_batch=1)
     for batch, committed in ((0, True), (1, False)):
@@ -70,4 +72,5 @@ def test_a_refresh_reaches_the_store_and_an_older_fetch_landing_late_loses(spark
     store = PriceStore(spark, f"{output}/store")
     assert column(store.bars(), "daily_return") == [None, 10, 10]
     assert store.stocks().select("symbol", "first_data_date", "last_data_date").collect() == [("A", day(0), day(2))]
-    assert spark.read.parquet(f"{output}/refresh/arrivals").where("outcome = 'quarantined'").select("reason").collect() == [("no series",)]
+    quarantined = spark.read.parquet(f"{output}/refresh/arrivals").where("outcome = 'quarantined'")
+    assert column(quarantined, "reason") == ["no series"]
