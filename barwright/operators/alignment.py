@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import hot_keys, salted_join
+from barwright.runtime import materialize, run_together
 
 
 def memberships(entries: DataFrame, group: str) -> DataFrame:
@@ -72,10 +73,15 @@ def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffi
     """
     if fill not in ("ffill", "zero", "drop"):
         raise ValueError(f"Unknown fill {fill!r}; expected ffill, zero or drop")
-    indexed, popular = _with_day_index(histories), hot_keys(members, ["symbol"])
+    indexed, popular, crowded = run_together(
+        members.sparkSession,
+        lambda: materialize(_with_day_index(histories)),
+        lambda: hot_keys(members, ["symbol"]),
+        lambda: hot_keys(members, [group]),
+    )
     calendars = _calendars(salted_join(members, indexed, ["symbol"], group, hot=popular), group, fill == "drop")
     # A calendar is much smaller than a history, so it is the one that members carry through the second shuffle.
-    dated = salted_join(members, calendars, [group], spread_by="symbol")
+    dated = salted_join(members, calendars, [group], "symbol", hot=crowded)
     placed = salted_join(dated, indexed, ["symbol"], group, hot=popular)
 
     def latest_place(day: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ _QUARANTINE = """
     close decimal(12,4), volume bigint, source_id bigint, reason string, version int, outcome string"""
 
 
+class Seed(NamedTuple):
+    """Existing tables that a new store starts from."""
+
+    stocks: DataFrame
+    prices: DataFrame
+
+
 def within(rows: DataFrame, start: date | None, end: date | None, column: str = "date") -> DataFrame:
     """The rows between inclusive bounds, either of which may be open."""
     rows = rows.where(F.col(column) >= start) if start else rows
@@ -33,64 +41,69 @@ def load_action(version: int) -> Column:
     )
 
 
+def _as_stored_stocks(stocks: DataFrame) -> DataFrame:
+    return stocks.to(StructType.fromDDL(STORED_STOCKS))
+
+
+def _as_seeded_prices(prices: DataFrame) -> DataFrame:
+    """Rows from before the store existed, which count as written by version 0."""
+    dated = prices.withColumns({"inserted_in": F.lit(0), "written_in": F.lit(0), "month": F.trunc("date", "month")})
+    return dated.to(StructType.fromDDL(STORED_PRICES))
+
+
 class PriceStore:
     """Stocks and prices under one root, keyed by ``symbol`` and by ``(stock_id, date)``.
 
     A load changes the dimension, the prices and the quarantine in one commit, and reads and rewrites only the
-    months that it has bars for. Repeating a load leaves the same bars; one that carries a ``label`` is not even
-    run again.
+    months that it has bars for. Repeating a load leaves the same bars; one with a ``label`` is not even run again.
+
+    If the store does not exist yet, its first load merges into the ``seed``, so those tables are written once and
+    not copied first. A load answers only for the bars that it brings: the seed's stocks keep their prices unchecked.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, seed: Seed | None = None):
         self.spark = spark
         self.root = root
         self.tables = VersionedTables(spark, root)
+        self._seed = seed
 
     def exists(self) -> bool:
         return bool(self.tables.committed())
 
     def stocks(self) -> DataFrame:
+        if self._seed and not self.exists():
+            return _as_stored_stocks(self._seed.stocks)
         return self.tables.read("stocks", STORED_STOCKS)
 
     def prices(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored prices within inclusive bounds. Only the months of that range are touched."""
-        prices = self.tables.read("daily_prices", STORED_PRICES, "month")
-        return within(within(prices, start and start.replace(day=1), end, "month"), start, end)
+        return within(within(self._prices(), start and start.replace(day=1), end, "month"), start, end)
 
     def bars(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """:meth:`prices` with the symbol of each row."""
-        return self.prices(start, end).join(self.stocks().select("stock_id", "symbol"), "stock_id")
+        return self._with_symbol(self.prices(start, end))
 
     def quarantine(self) -> DataFrame:
         """The rows that were refused, with their ``reason`` and the ``version`` that refused them."""
         return self.tables.read_appended("incoming", _QUARANTINE).where(F.col("outcome") == QUARANTINED).drop("outcome")
 
-    def create(self, stocks: DataFrame, prices: DataFrame, check_values: bool = True) -> None:
-        """Fill a new store from existing tables; a store that exists is left as it is.
-
-        Prices of unknown stocks are quarantined, and with ``check_values`` also those that break a value rule.
-        """
+    def create(self, stocks: DataFrame, prices: DataFrame) -> None:
+        """Fill a new store from existing tables, quarantining unfit prices. A store that exists is left as it is."""
         if self.exists():
             return
+        screened = constraints.screen_stored(prices, stocks)
+        sound, unfit = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
         with self.tables.change("create") as change:
-            screened = constraints.screen_stored(prices, stocks, check_values)
-            sound, unfit = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
-            version = F.lit(change.version)
-            facts = sound.withColumns(
-                {"inserted_in": version, "written_in": version, "month": F.trunc("date", "month")}
-            )
             run_together(
                 self.spark,
-                lambda: self._write_prices(change, facts),
-                lambda: self._write_stocks(change, maintenance.refresh_date_ranges(stocks, sound)),
+                lambda: self._write(change, maintenance.refresh_date_ranges(stocks, sound), _as_seeded_prices(sound)),
                 lambda: write_screened(unfit, change.path("incoming")),
             )
 
     def replace_stocks(self, stocks: DataFrame) -> DataFrame:
         """Commit a new dimension, and return it as read back."""
         with self.tables.change("stocks") as change:
-            self._write_stocks(change, stocks)
-        return self.stocks()
+            return change.write("stocks", _as_stored_stocks(stocks))
 
     def upsert(self, bars: DataFrame, as_of: datetime, label: str | None = None) -> int:
         """Load bars that are unique per symbol and date; they replace stored ones. Returns the load's version."""
@@ -100,16 +113,11 @@ class PriceStore:
         """Load only bars that are not stored yet, of several the first sound one. Returns the load's version."""
 
         def absent(sound: DataFrame) -> DataFrame:
-            stored = self._months_of(sound).join(self.stocks().select("stock_id", "symbol"), "stock_id")
+            stored = self._with_symbol(self._prices(touched_by=sound))
             return materialize(maintenance.absent_bars(stored, sound, first_by))
 
         return self._load(bars, as_of, label, choose=absent)
 
-    def _months_of(self, bars: DataFrame) -> DataFrame:
-        """The stored prices of the months that occur in ``bars``."""
-        months = partition_values(bars, F.trunc("date", "month"))
-        return self.tables.read("daily_prices", STORED_PRICES, "month", months)
-
     def _load(
         self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]
     ) -> int:
@@ -119,24 +127,28 @@ class PriceStore:
             chosen = choose(write_screened(constraints.screen(bars), change.path("incoming")).accepted)
             stored, stocks = run_together(
                 self.spark,
-                lambda: self._months_of(chosen),
+                lambda: self._prices(touched_by=chosen),
                 lambda: materialize(maintenance.register_symbols(self.stocks(), chosen, as_of)),
             )
             incoming = chosen.join(stocks.select("symbol", "stock_id"), "symbol")
             prices = maintenance.upsert_prices(stored, incoming, change.version, as_of)
-            run_together(
-                self.spark,
-                lambda: self._write_prices(change, prices),
-                lambda: self._write_stocks(change, maintenance.extend_date_ranges(stocks, incoming, as_of)),
-            )
+            ranged = stocks if self.exists() else maintenance.extend_date_ranges(stocks, stored)
+            self._write(change, maintenance.extend_date_ranges(ranged, incoming, as_of), prices)
         return change.version
 
-    @staticmethod
-    def _write_prices(change: Change, prices: DataFrame) -> None:
-        change.write_partitions(
-            "daily_prices", prices.to(StructType.fromDDL(STORED_PRICES)), "month", maintenance.PRICE_KEY
-        )
+    def _prices(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All prices, or those that a load of the bars ``touched_by`` has to write again."""
+        if self._seed and not self.exists():
+            return _as_seeded_prices(self._seed.prices.join(self._seed.stocks, "stock_id", "left_semi"))
+        months = None if touched_by is None else partition_values(touched_by, F.trunc("date", "month"))
+        return self.tables.read("daily_prices", STORED_PRICES, "month", months)
 
-    @staticmethod
-    def _write_stocks(change: Change, stocks: DataFrame) -> None:
-        change.write("stocks", stocks.to(StructType.fromDDL(STORED_STOCKS)))
+    def _with_symbol(self, prices: DataFrame) -> DataFrame:
+        return prices.join(self.stocks().select("stock_id", "symbol"), "stock_id")
+
+    def _write(self, change: Change, stocks: DataFrame, prices: DataFrame) -> None:
+        run_together(
+            self.spark,
+            lambda: change.write_partitions("daily_prices", prices, "month", maintenance.PRICE_KEY),
+            lambda: change.write("stocks", _as_stored_stocks(stocks)),
+        )

@@ -12,7 +12,7 @@ from barwright.schemas import TABLES, VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import landing
 from barwright.sources.filesystem import Folder
-from barwright.sources.store import PriceStore, within
+from barwright.sources.store import PriceStore, Seed, within
 
 # The key of a stored series. Jobs compute on it and attach the symbol last: the shuffled rows are narrower, and a
 # dimension too large to broadcast joins on the partitioning that the windows already made.
@@ -52,15 +52,11 @@ class MarketData:
         # The file source takes folders and patterns only; a one-name pattern matches a single file as well.
         return reader.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
-    def open_store(self, output_dir: str, check_values: bool = False) -> PriceStore:
-        """The store to load into. A new one starts as a copy of the ``stocks`` and ``daily_prices`` tables, if any.
-
-        A load answers only for the bars that it brings, so the copied values are checked on request only.
-        """
-        store = PriceStore(self.spark, self.settings.store_dir or f"{output_dir}/store")
-        if not store.exists() and Folder(self.spark, self.data_dir).glob("{stocks,daily_prices}.parquet"):
-            store.create(self.table("stocks"), self.table("daily_prices"), check_values)
-        return store
+    def open_store(self, output_dir: str) -> PriceStore:
+        """The store to load into. A new one starts from the ``stocks`` and ``daily_prices`` tables, if any."""
+        has_tables = Folder(self.spark, self.data_dir).glob("{stocks,daily_prices}.parquet")
+        seed = Seed(self.table("stocks"), self.table("daily_prices")) if has_tables else None
+        return PriceStore(self.spark, self.settings.store_dir or f"{output_dir}/store", seed)
 
     def update_stocks(self, output_dir: str, update: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
         """Write the updated dimension, and return it as it was before and as it is after.

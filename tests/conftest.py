@@ -1,3 +1,4 @@
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,20 @@ def odd_market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return build(tmp_path_factory.mktemp("odd_market"))
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> Path:
     return tmp_path / "output"

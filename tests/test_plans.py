@@ -20,15 +20,6 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"(?<!Broadcast)Exchange ", plan))
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """Plan as for a dimension too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "name",
     [
@@ -48,7 +39,8 @@ def without_broadcasts(spark):
         "volume_trend",
     ],
 )
-def test_prices_and_stocks_are_each_shuffled_once_without_python(spark, capsys, name):
+def test_prices_and_stocks_are_each_shuffled_once_without_python(spark, capsys, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(jobs()[name](spark, sample_dir("sf0.001")), capsys)
     assert shuffles(plan) == 2
     assert not re.search("Broadcast|SinglePartition|Python|Arrow|Pandas", plan)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barwright.operators import joins, ranking
+from barwright.operators import constraints, joins, quality, ranking
 from tests.support import assert_same, frame
 
 
@@ -53,3 +53,35 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     joined = joins.salted_join(many, few, ["key"], "id").withColumn("task", F.spark_partition_id())
     hot_rows_per_task = joined.groupBy("task").agg(F.count_if(F.col("key") == 0).alias("rows"))
     assert hot_rows_per_task.select(F.sum("rows"), F.max("rows") < 100_000).first() == (200_000, True)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda raw: ranking.with_ranks(raw, "close", ["date"]),
+        lambda raw: constraints.screen_feed(raw, raw.selectExpr("symbol || 'X' AS symbol", "1 AS stock_id").limit(9)),
+        quality.out_of_order_counts,
+    ],
+    ids=["ranks", "constraints", "disorder"],
+)
+def test_unsalted_lookups_are_shaped_so_that_spark_splits_their_hot_key(spark, configure, capsys, operator):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    raw = spark.range(90_000, numPartitions=8).selectExpr(
+        "id AS ingest_seq",
+        "if(id % 3 = 0, 'HOT', string(id % 5000)) AS symbol",
+        "date_from_unix_date(if(id = 0, 9, 1)) AS date",
+        *(f"double(if(id % 3 = 0, 0, id)) AS {name}" for name in ("open", "high", "low", "close")),
+        "id AS volume",
+    )
+    result = operator(raw)
+    result.collect()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -60,8 +60,6 @@ def test_a_correction_takes_back_a_high_and_can_empty_a_month(spark, tmp_path, s
 
 
 def test_a_refresh_reaches_the_store_and_an_older_fetch_landing_late_loses(spark, tmp_path, settings, output):
-    land(tmp_path, "stocks", [])
-    land(tmp_path, "daily_prices", [])
     land(tmp_path, "raw_bars", [(1, "A", day(0), 10, 10, 10, 10, 5, NOW), (2, "UNTOUCHED", day(0), 1, 1, 1, 1, 5, NOW)])
     land(tmp_path, "daily_payloads", [(1, "A", "compact", NOW, daily_body({day(1): [11, 11, 11, 11, 5]}))])
     refresh.incremental_refresh(spark, tmp_path, settings)
