@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--return-unit", choices=["auto", "percent", "fraction"], help="how risk metrics read daily returns")
     option("--gap-fill", choices=["ffill", "zero", "drop"], help="how a watchlist treats a member's missing day")
     option("--files-per-batch", type=int, help="most input files in one micro-batch of a stream")
+    option("--buckets", type=int, help="parts into which a new stream splits its per-symbol tables")
     option("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     return parser
 

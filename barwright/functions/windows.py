@@ -70,10 +70,9 @@ class Series:
         """
         if not strict:
             return F.sum(value).over(self.last(rows))
-        blocks, rest = divmod(rows - 1, _SUM_BLOCK)
-        block_sum = self.strict(F.sum, value, _SUM_BLOCK)
-        earlier = (self.lag(block_sum, rest + 1 + block * _SUM_BLOCK) for block in range(blocks))
-        return sum(earlier, self.strict(F.sum, value, rest + 1))
+        block_sum, rest = self.strict(F.sum, value, _SUM_BLOCK), rows % _SUM_BLOCK
+        blocks = sum(self.lag(block_sum, back) for back in range(rest, rows, _SUM_BLOCK))
+        return blocks + self.strict(F.sum, value, rest) if rest else blocks
 
     def deviation(self, value: Column, rows: int) -> Column:
         """The strict sample deviation of the last ``rows``. A long window pools the moments of its blocks."""

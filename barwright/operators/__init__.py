@@ -1,4 +1,5 @@
-"""DataFrame transformations. They read and write no tables, and compose with ``DataFrame.transform``.
+"""DataFrame transformations. They know no tables or paths, and compose with ``DataFrame.transform``.
 
-Operators over a daily series take its key column as ``by`` and expect one row per key and date.
+Operators over a daily series take its key column as ``by``, expect one row per key and date, and are lazy. Those
+that count hot keys, iterate, fit a model or use a result twice run Spark jobs when they are called.
 """

@@ -47,9 +47,9 @@ def requested_returns(selected: DataFrame, bars: DataFrame, by: str = "symbol")
 
     Both are computed once per symbol. A request then just drops the return whose base lies before its start.
     """
-    of = Indicators(bars, by)
+    indicator = Indicators(bars, by)
     described = bars.withColumns(
-        {"rsi": of.rsi(), "daily_return": of.daily_return, "_base_date": of.series.lag("date")}
+        {"rsi": indicator.rsi(), "daily_return": indicator.daily_return, "_base_date": indicator.series.lag("date")}
     )
     in_range = F.when(F.col("_base_date") >= F.col("start_date"), F.col("daily_return"))
     return requested_bars(selected, described).withColumn("daily_return", in_range).drop("_base_date")
@@ -60,7 +60,9 @@ def performance_table(returns: DataFrame) -> DataFrame:
 
     Unlike in the risk profile, the volatility is daily and the Sharpe ratio ignores the risk-free rate.
     """
-    close, mean, std = PriceUnits.of(returns).read("close"), F.avg("daily_return"), finance.deviation("daily_return")
+    close = PriceUnits.of(returns).read("close")
+    mean = F.avg("daily_return")
+    std = finance.deviation("daily_return")
     table = returns.groupBy(REQUEST, "symbol").agg(
         F.max_by("close", "date").alias("current_price"),
         percent_change(F.max_by(close, "date"), F.min_by(close, "date")).alias("total_return"),

@@ -54,5 +54,5 @@ def latest_metrics(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Each series' own last bar, with its return, RSI, annualized volatility and ``direction``."""
     tail = last_n_bars(bars, max(finance.VOLATILITY_BARS, finance.RSI_BARS) + 1, by)
     direction = F.when(F.col("daily_return") > 0, "up").otherwise("down")
-    latest = tail.withColumns(Indicators(tail, by).pulse()).where(F.col("recency") == 1)
+    latest = tail.withColumns(Indicators(tail, by).headline()).where(F.col("recency") == 1)
     return latest.drop("recency").withColumn("direction", direction)

@@ -101,7 +101,7 @@ class Indicators:
         )
         return F.when(self.series.position() >= window, finance.relative_strength(rises, sizes))
 
-    def pulse(self) -> dict[str, Column]:
+    def headline(self) -> dict[str, Column]:
         """The three figures that are shown beside a current price."""
         return {
             "daily_return": self.daily_return,
@@ -136,27 +136,27 @@ class Indicators:
 
 def with_daily_return(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Add ``daily_return``, the percent change from the previous close; null without one or on a zero base."""
-    of = Indicators(bars, by)
-    previous = bars.withColumn("_previous", of.previous_close)
-    return previous.withColumn("daily_return", percent_change(of.close, F.col("_previous"))).drop("_previous")
+    indicator = Indicators(bars, by)
+    previous = bars.withColumn("_previous", indicator.previous_close)
+    return previous.withColumn("daily_return", percent_change(indicator.close, F.col("_previous"))).drop("_previous")
 
 
 def with_drawdown(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Add ``running_peak``, the greatest close so far, and ``drawdown``, the percent change from it."""
-    of = Indicators(bars, by)
-    peaks = bars.withColumn("running_peak", F.max("close").over(of.series.so_far))
-    return peaks.withColumn("drawdown", percent_change(of.close, of.units.read("running_peak")))
+    indicator = Indicators(bars, by)
+    peaks = bars.withColumn("running_peak", F.max("close").over(indicator.series.so_far))
+    return peaks.withColumn("drawdown", percent_change(indicator.close, indicator.units.read("running_peak")))
 
 
 def with_all_indicators(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Add the 25 :data:`INDICATOR_COLUMNS`; none of them is ever NaN or infinite."""
-    of = Indicators(bars, by)
-    oscillators = {"volatility": of.volatility(), "atr": of.average_true_range(), "rsi": of.rsi()}
+    indicator = Indicators(bars, by)
+    oscillators = {"volatility": indicator.volatility(), "atr": indicator.average_true_range(), "rsi": indicator.rsi()}
     # The exponential averages sort again, so they come first, while the rows are narrow.
     enriched = (
         with_macd(bars, by)
-        .withColumns(of.returns() | oscillators | of.smas(20, 50, 200) | of.price_channel())
-        .withColumns(of.pivot_points() | {"volatility_annualized": F.col("volatility") * finance.ANNUALIZE})
+        .withColumns(indicator.returns() | oscillators | indicator.smas(20, 50, 200) | indicator.price_channel())
+        .withColumns(indicator.pivot_points() | {"volatility_annualized": F.col("volatility") * finance.ANNUALIZE})
     )
     return enriched.select(
         *bars.drop(*INDICATOR_COLUMNS).columns, *(finite(F.col(name)).alias(name) for name in INDICATOR_COLUMNS)

@@ -39,8 +39,10 @@ def market_breadth(bars: DataFrame, by: str = "symbol") -> DataFrame:
 
     The advance-decline line is a running sum over one row per calendar day.
     """
-    of = Indicators(bars, by)
-    described = bars.withColumns(of.price_channel() | {"move": of.move, "market_position": of.market_position()})
+    indicator = Indicators(bars, by)
+    described = bars.withColumns(
+        indicator.price_channel() | {"move": indicator.move, "market_position": indicator.market_position()}
+    )
     days = described.groupBy("date").agg(
         F.count("*").alias("traded"),
         F.count_if(F.col("move") > 0).alias("advancers"),
@@ -73,11 +75,11 @@ def sector_performance(months: DataFrame) -> DataFrame:
 
 def signal_episodes(bars: DataFrame, by: str = "symbol", horizons: tuple[int, ...] = (5, 20)) -> DataFrame:
     """Every unbroken run of overbought or oversold bars, and the returns some bars after its start."""
-    of = Indicators(bars, by)
-    series, close, signal = of.series, of.close, F.col("signal")
+    indicator = Indicators(bars, by)
+    series, close, signal = indicator.series, indicator.close, F.col("signal")
     outcomes = {f"return_{ahead}d_after": percent_change(series.lead(close, ahead), close) for ahead in horizons}
     return (
-        bars.withColumn("signal", of.market_position())
+        bars.withColumn("signal", indicator.market_position())
         .withColumns(outcomes | {"starts": signal != series.lag(signal), "is_last": series.lead("date").isNull()})
         .where(signal != "NEUTRAL")
         .withColumn("start_date", F.max(F.when(F.col("starts"), F.col("date"))).over(series.so_far))

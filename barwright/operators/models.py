@@ -72,8 +72,8 @@ def volatility_forecast(bars: DataFrame, by: str = "symbol") -> DataFrame:
     One least-squares fit on ``ln(1 + volatility)`` serves all series. With two regressors its normal equations are a
     single aggregate. The ``forecast`` is null if the fit is not unique.
     """
-    of, series = indicators.Indicators(bars, by), Series(by)
-    windows = {f"vol_{rows}": of.annualized_volatility(rows) for rows in (20, 60)}
+    indicator, series = indicators.Indicators(bars, by), Series(by)
+    windows = {f"vol_{rows}": indicator.annualized_volatility(rows) for rows in (20, 60)}
     history = materialize(
         bars.withColumns(windows)
         .select(
@@ -136,14 +136,14 @@ def next_day_direction(bars: DataFrame, scored_from: date, by: str = "symbol") -
     One logistic regression on the sign of the last move and the RSI serves all series. It learns only from bars
     whose outcome was known before ``scored_from``. The probability is null if there is no unique fit.
     """
-    of = indicators.Indicators(bars, by)
+    indicator = indicators.Indicators(bars, by)
     described = bars.select(
         by,
         "date",
-        of.rsi().alias("rsi"),
-        F.signum(of.move).alias("move"),
-        (of.series.lead(of.close) > of.close).alias("went_up"),
-        (of.series.lead("date") < scored_from).alias("is_past"),
+        indicator.rsi().alias("rsi"),
+        F.signum(indicator.move).alias("move"),
+        (indicator.series.lead(indicator.close) > indicator.close).alias("went_up"),
+        (indicator.series.lead("date") < scored_from).alias("is_past"),
     )
     examples = materialize(described.where(F.isnotnull("rsi")))
     probability = _rise_probability(examples.where("is_past"))

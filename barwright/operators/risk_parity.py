@@ -21,7 +21,7 @@ from barwright.runtime import materialize
 KEPT = 0.9
 MIN_DATES = 30
 
-# The most returns that one task holds, which is about 16 MB.
+# The returns that one task is meant to hold, about 16 MB.
 TASK_VALUES = 2_000_000
 
 _MAX_STEPS = 200
@@ -144,7 +144,8 @@ def _solve_across_tasks(members: DataFrame, group: str) -> DataFrame:
 def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_VALUES) -> DataFrame:
     """The positive ``weight`` of each aligned member that varies, summing to 1 in every group with enough dates."""
     eligible = aligned.where(F.size("dates") >= MIN_DATES)
-    tasks = F.ceil(F.col("size") * F.size("dates") / task_values)
+    # A block's sums are as large as the returns of one member per date, so smaller blocks would save nothing.
+    tasks = F.ceil(F.col("size") / F.greatest(task_values / F.size("dates"), F.size("dates")))
     sized = materialize(eligible.select(group, "symbol", "returns", tasks.alias("tasks")))
     members = sized.where(array_varies("returns"))
     weights = _solve_in_one_task(members.where(F.col("tasks") == 1), group)

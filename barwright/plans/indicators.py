@@ -27,8 +27,8 @@ def period_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def rolling_volatility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """20-bar volatility, plain and annualized, and the 14-bar average true range."""
     data = MarketData(spark, data_dir, settings)
-    of = Indicators(data.prices, STOCK)
-    series = _per_bar(data, volatility=of.volatility(), atr=of.average_true_range())
+    indicator = Indicators(data.prices, STOCK)
+    series = _per_bar(data, volatility=indicator.volatility(), atr=indicator.average_true_range())
     return series.select(
         "symbol", "date", "volatility", (F.col("volatility") * ANNUALIZE).alias("volatility_annualized"), "atr"
     )
@@ -37,8 +37,10 @@ def rolling_volatility(spark: SparkSession, data_dir: str, settings: Settings =
 def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Simple moving averages over 20, 50 and 200 bars, with the overbought or oversold signal."""
     data = MarketData(spark, data_dir, settings)
-    of = Indicators(data.prices, STOCK)
-    return _per_bar(data, close=F.col("close"), **of.smas(20, 50, 200), market_position=of.market_position())
+    indicator = Indicators(data.prices, STOCK)
+    return _per_bar(
+        data, close=F.col("close"), **indicator.smas(20, 50, 200), market_position=indicator.market_position()
+    )
 
 
 def ema_macd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,8 +60,8 @@ def rsi_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def support_resistance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20-bar price channel and the classic pivot levels."""
     data = MarketData(spark, data_dir, settings)
-    of = Indicators(data.prices, STOCK)
-    return _per_bar(data, **of.price_channel(), **of.pivot_points())
+    indicator = Indicators(data.prices, STOCK)
+    return _per_bar(data, **indicator.price_channel(), **indicator.pivot_points())
 
 
 def drawdown_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,12 +86,12 @@ def chart_datasets(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     data = MarketData(spark, data_dir, settings)
     folder = f"{output_dir(spark, settings)}/charts_{settings.today:%Y%m%d}"
-    of = Indicators(data.prices, STOCK)
-    whole_history = of.smas(20, 50) | {"rsi": of.rsi()}
+    indicator = Indicators(data.prices, STOCK)
+    whole_history = indicator.smas(20, 50) | {"rsi": indicator.rsi()}
     within_range = {
-        "relative_performance": of.relative_performance(),
-        "realized_volatility": of.annualized_volatility(),
-        "daily_return": of.daily_return,
+        "relative_performance": indicator.relative_performance(),
+        "realized_volatility": indicator.annualized_volatility(),
+        "daily_return": indicator.daily_return,
     }
     charted = (
         data.prices.withColumns(whole_history)

@@ -24,6 +24,7 @@ class Settings:
             ``stocks`` and ``daily_prices`` tables of the data folder and loads start a store in the output folder.
         output_dir: Where a job writes. Without it, each run takes a new folder under ``spark.checkpoint.dir``.
         files_per_batch: The most input files in one micro-batch of a stream; unset takes all that have landed.
+        buckets: The parts into which a new stream splits its per-symbol tables. Take thousands for a large market.
     """
 
     as_of: datetime = datetime(2026, 2, 25, 20, 0)
@@ -39,6 +40,7 @@ class Settings:
     store_dir: str | None = None
     output_dir: str | None = None
     files_per_batch: int | None = None
+    buckets: int = 16
 
     @property
     def today(self) -> date:

@@ -13,7 +13,7 @@ from barwright.settings import DEFAULTS, Settings
 from barwright.sources import payloads
 from barwright.sources.tables import STOCK, MarketData
 from barwright.sources.versioned import Change, VersionedTables, partition_values
-from barwright.streaming.runner import bucket_of, consume
+from barwright.streaming.runner import bucket_column, consume
 
 CARD_STATE = "stock_id bigint, total_days bigint, recent array<struct<date: date, close: decimal(12,4)>>"
 CARDS = """
@@ -69,11 +69,12 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings
     """
     data = MarketData(spark, data_dir, settings)
     tables = VersionedTables(spark, f"{output_dir(spark, settings)}/latest_signals")
+    bucket = bucket_column(tables, STOCK, settings.buckets)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        buckets = partition_values(batch, bucket_of(STOCK))
+        buckets = partition_values(batch, bucket)
         state = merge_card_state(tables.read("cards", CARD_STATE, "bucket", buckets), batch)
-        cards = with_card(state).join(data.symbols, STOCK, "left").withColumn("bucket", bucket_of(STOCK))
+        cards = with_card(state).join(data.symbols, STOCK, "left").withColumn("bucket", bucket)
         change.write_partitions("cards", cards, "bucket", [STOCK])
 
     consume(data.stream("daily_prices").select(STOCK, "date", "close"), tables, apply)

@@ -44,12 +44,13 @@ def test_shuffled_batches_and_stops_change_nothing(spark, odd_market, tmp_path,
             np.random.default_rng(6).permutation(table.num_rows), 2 if name in STREAMS[job] else 1
         ):
             land(tmp_path, name, table.take(rows))
-    one_file_each = replace(settings, files_per_batch=1)
+    one_file_each = replace(settings, files_per_batch=1, buckets=3)
     for batch, committed in ((0, True), (1, False)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             stop_at_commit(patch, batch, committed)
             job(spark, tmp_path, one_file_each)
-    assert_same(job(spark, tmp_path, one_file_each), run_sql(odd_market, getattr(results_sql, job.__name__.upper())))
+    resumed = job(spark, tmp_path, replace(one_file_each, buckets=5))
+    assert_same(resumed, run_sql(odd_market, getattr(results_sql, job.__name__.upper())))
 
 
 def test_a_correction_takes_back_a_high_and_can_empty_a_month(spark, tmp_path, settings):
