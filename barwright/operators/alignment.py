@@ -40,27 +40,33 @@ def _with_day_index(histories: DataFrame) -> DataFrame:
     return histories.withColumn("known", places).withColumns(index).drop("known")
 
 
+def _latest_place(day: Column) -> Column:
+    """Where in a history the latest return up to ``day`` is."""
+    return F.get("day_index", F.least(F.datediff(day, "first_return_date"), F.size("day_index") - 1))
+
+
+def _extents(held: DataFrame, group: str) -> DataFrame:
+    """Per group: its ``size``, and as ``start`` the day by which all members have had a return, if they ever do."""
+    start = F.when(F.count("first_return_date") == F.count("*"), F.max("first_return_date"))
+    return held.groupBy(group).agg(F.count("*").alias("size"), start.alias("start"))
+
+
 def _calendars(held: DataFrame, group: str, complete_only: bool) -> DataFrame:
-    """Per group: its ``size``, and as ``calendar`` the dates on which a member trades and all have had a return."""
+    """Per group: its ``size``, and as ``calendar`` its members' trading days since its start.
+
+    Only that end of each history is unpacked, so a long history costs a young group nothing. A group without a
+    start keeps one row, whose calendar is empty.
+    """
+    last_place, place = F.size("dates") - 1, F.col("place")
+    first_place = F.when(F.isnull("start"), last_place).otherwise(_latest_place(F.col("start")))
     days = (
-        held.select(group, "first_return_date", "returns", F.posexplode("dates").alias("place", "date"))
-        .groupBy(group, "date")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("first_bars"),
-            F.count_if(F.col("date") == F.col("first_return_date")).alias("first_returns"),
-            F.count(F.get("returns", F.col("place"))).alias("own_returns"),
-        )
+        held.withColumn("place", F.explode(F.sequence(first_place, last_place)))
+        .groupBy(group, "size", "start", F.get("dates", place).alias("date"))
+        .agg(F.count(F.get("returns", place)).alias("own_returns"))
     )
-    size = F.sum("first_bars")
-    start = F.when(F.sum("first_returns") == size, F.max(F.when(F.col("first_returns") > 0, F.col("date"))))
-    spans = days.groupBy(group).agg(
-        size.alias("size"), start.alias("start"), F.collect_list(F.struct("date", "own_returns")).alias("days")
-    )
-
-    def counts(day: Column) -> Column:
-        return day["own_returns"] == F.col("size") if complete_only else day["date"] >= F.col("start")
-
-    return spans.select(group, "size", F.sort_array(F.filter("days", counts)["date"]).alias("calendar"))
+    counts = F.col("own_returns") == F.col("size") if complete_only else F.col("date") >= F.col("start")
+    calendar = F.sort_array(F.collect_list(F.when(counts, F.col("date"))))
+    return days.groupBy(group, "size").agg(calendar.alias("calendar"))
 
 
 def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffill") -> DataFrame:
@@ -79,23 +85,21 @@ def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffi
         lambda: hot_keys(members, ["symbol"]),
         lambda: hot_keys(members, [group]),
     )
-    calendars = _calendars(salted_join(members, indexed, ["symbol"], group, hot=popular), group, fill == "drop")
-    # A calendar is much smaller than a history, so it is the one that members carry through the second shuffle.
-    dated = salted_join(members, calendars, [group], "symbol", hot=crowded)
-    placed = salted_join(dated, indexed, ["symbol"], group, hot=popular)
 
-    def latest_place(day: Column) -> Column:
-        return F.get("day_index", F.least(F.datediff(day, "first_return_date"), F.size("day_index") - 1))
+    def with_history(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, indexed, ["symbol"], spread_by=group, hot=popular)
+
+    def members_with(per_group: DataFrame) -> DataFrame:
+        # Histories come last, so that they are never shuffled once per member.
+        return with_history(salted_join(members, per_group, [group], spread_by="symbol", hot=crowded))
 
     def value(place: Column, order: Column) -> Column:
-        latest = F.get("returns", place)
-        return (
-            F.when(F.get("dates", place) == F.get("calendar", order), latest).otherwise(0.0)
-            if fill == "zero"
-            else latest
-        )
-
-    return placed.withColumn("places", F.transform("calendar", latest_place)).select(
+        latest, is_own = F.get("returns", place), F.get("dates", place) == F.get("calendar", order)
+        return F.when(is_own, latest).otherwise(0.0) if fill == "zero" else latest
+
+    extents = _extents(with_history(members), group)
+    placed = members_with(_calendars(members_with(extents), group, complete_only=fill == "drop"))
+    return placed.withColumn("places", F.transform("calendar", _latest_place)).select(
         group,
         "symbol",
         "size",

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.functions.vectors import as_matrix, standardize
+from barwright.functions.vectors import as_matrix, chunks, standardize
 
 BLOCK_SIZE = 64
 
 # How many pairs or windows a kernel handles at a time, which bounds its temporary arrays.
 _CHUNK = 128
 
+# A variance below this share of the mean square has lost too many digits to be taken from plain sums.
+_LEAST_SPREAD = 1e-3
+
 # A kernel gets a tile and its pairs as two arrays of row numbers. It yields pairs with their result columns.
 Pairs = Iterator[tuple[np.ndarray, np.ndarray, dict]]
 Kernel = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Pairs]
@@ -99,6 +102,35 @@ def rolling_correlations(
     )
 
 
+def _by_date(tile: pa.RecordBatch) -> np.ndarray:
+    """The members' returns on the union of their dates, NaN where there is none."""
+    days, column = np.unique(tile["dates"].flatten().cast(pa.int32()).to_numpy(), return_inverse=True)
+    row = pc.list_parent_indices(tile["dates"]).to_numpy()
+    matrix = np.full((tile.num_rows, len(days)), np.nan)
+    matrix[row, column] = tile["returns"].flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
+def _on_shared_dates(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of rows, the number of columns that both fill and their correlation over those.
+
+    Sums over the shared columns are products with the mask. They cancel badly where a row hardly varies on just
+    those columns, so such pairs are done again from centered values.
+    """
+    known = ~np.isnan(matrix)
+    values, mask = np.where(known, matrix, 0.0), known.astype(float)
+    counts, sums, squares = mask @ mask.T, values @ mask.T, values**2 @ mask.T
+    means = sums / np.maximum(counts, 1)
+    spreads = squares - sums * means
+    spreads[spreads <= squares * _LEAST_SPREAD] = np.nan
+    correlations = ((values @ values.T - sums * means.T) / np.sqrt(spreads * spreads.T))[a, b]
+    for pairs in chunks(np.flatnonzero(np.isnan(correlations) & (counts[a, b] > 1)), _CHUNK):
+        shared = known[a[pairs]] & known[b[pairs]]
+        left, right = standardize(matrix[a[pairs]], shared), standardize(matrix[b[pairs]], shared)
+        correlations[pairs] = (left * right).sum(axis=1)
+    return counts[a, b].astype(np.int64), _tidy(correlations, a, b)
+
+
 def shared_date_correlations(
     members: DataFrame, keys: Sequence[str], at_least: float | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -107,25 +139,10 @@ def shared_date_correlations(
     With ``at_least``, weaker and undefined pairs do not leave their tile.
     """
 
-    def kernel(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> Pairs:
-        days, column = np.unique(tile["dates"].flatten().cast(pa.int32()).to_numpy(), return_inverse=True)
-        matrix = np.full((tile.num_rows, len(days)), np.nan)
-        row = pc.list_parent_indices(tile["dates"]).to_numpy()
-        matrix[row, column] = tile["returns"].flatten().to_numpy(zero_copy_only=False)
-        known = ~np.isnan(matrix)
-        shared_days, products = np.empty(len(first), dtype=np.int64), np.empty(len(first))
-        for start in range(0, len(first), _CHUNK):
-            chunk = slice(start, start + _CHUNK)
-            a, b = first[chunk], second[chunk]
-            shared = known[a] & known[b]
-            shared_days[chunk] = shared.sum(axis=1)
-            products[chunk] = np.einsum("pi,pi->p", standardize(matrix[a], shared), standardize(matrix[b], shared))
-        products[shared_days < 2] = np.nan
-        kept = slice(None) if at_least is None else products >= at_least
-        yield first[kept], second[kept], {
-            "shared_days": shared_days[kept],
-            "correlation": _tidy(products, first, second)[kept],
-        }
+    def kernel(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Pairs:
+        shared_days, correlations = _on_shared_dates(_by_date(tile), a, b)
+        kept = slice(None) if at_least is None else correlations >= at_least
+        yield a[kept], b[kept], {"shared_days": shared_days[kept], "correlation": correlations[kept]}
 
     return _over_tiles(members, keys, kernel, "shared_days long, correlation double", block_size)
 

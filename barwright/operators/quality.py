@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.finance import varies
 from barwright.functions.numeric import TICKS, finite
 from barwright.functions.text import names_where, normalize_name
 from barwright.functions.windows import Series
 from barwright.operators.cleaning import dedupe_bars
 from barwright.operators.constraints import any_null, close_out_of_range, high_below_low
+from barwright.runtime import materialize
 from barwright.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 
 KEY = ["symbol", "date"]
@@ -76,16 +78,18 @@ def quality_report(raw: DataFrame) -> DataFrame:
 def bar_revisions(raw: DataFrame, slice_bits: int = 20) -> DataFrame:
     """Every delivery that changed a bar's close, numbered within its symbol and date.
 
-    One bar may be delivered any number of times, so its deliveries are compared within slices of
-    ``2 ** slice_bits`` sequence numbers. One summary per slice then hands the last close and the number of
-    revisions on to the next slice.
+    Most bars never change and are set aside first. One of the others may be delivered any number of times, so its
+    deliveries are compared within slices of ``2 ** slice_bits`` sequence numbers. One summary per slice then hands
+    the last close and the number of revisions on to the next slice.
     """
     slices = [*KEY, "slice"]
     in_slice = Window.partitionBy(slices).orderBy("ingest_seq")
     new, old = F.col("new_close"), F.col("old_close")
+    closes = raw.select(*KEY, "ingest_seq", "fetched_at", finite(F.col("close")).alias("new_close"))
+    revised = closes.groupBy(KEY).agg(varies(new).alias("is_revised")).where("is_revised").select(KEY)
     steps = (
-        raw.select(*KEY, "ingest_seq", "fetched_at", finite(F.col("close")).alias("new_close"))
-        .where(new.isNotNull())
+        closes.where(new.isNotNull())
+        .join(materialize(revised), KEY, "left_semi")
         .distinct()
         .withColumn("slice", F.shiftright("ingest_seq", slice_bits))
         .withColumn("old_close", F.lag(new).over(in_slice))

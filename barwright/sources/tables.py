@@ -33,6 +33,9 @@ class MarketData:
     def _is_landed(self, name: str) -> bool:
         return bool(self.settings.landing_dir) and name in landing.FILE_PATTERNS
 
+    def _has(self, name: str) -> bool:
+        return bool(Folder(self.spark, self.data_dir).glob(f"{name}.parquet"))
+
     def table(self, name: str) -> DataFrame:
         if self._is_landed(name):
             return landing.read_landed(self.spark.read, self.settings.landing_dir, name)
@@ -49,12 +52,14 @@ class MarketData:
             reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
         if self._is_landed(name):
             return landing.read_landed(reader, self.settings.landing_dir, name)
+        if not self._has(name):
+            raise FileNotFoundError(f"There is no table {name} in {self.data_dir}")
         # The file source takes folders and patterns only; a one-name pattern matches a single file as well.
         return reader.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def open_store(self, output_dir: str) -> PriceStore:
         """The store to load into. A new one starts from the ``stocks`` and ``daily_prices`` tables, if any."""
-        has_tables = Folder(self.spark, self.data_dir).glob("{stocks,daily_prices}.parquet")
+        has_tables = self._has("stocks") or self._has("daily_prices")
         seed = Seed(self.table("stocks"), self.table("daily_prices")) if has_tables else None
         return PriceStore(self.spark, self.settings.store_dir or f"{output_dir}/store", seed)
 

@@ -10,7 +10,7 @@ from barwright.operators import alignment, clusters, correlation, portfolio, ris
 from barwright.plans import watchlists, watchlists_sql
 from barwright.runtime import materialize
 from barwright.sources.tables import MarketData
-from tests.support import assert_same, day, frame, run_sql, sample_dir
+from tests.support import assert_same, column, day, frame, run_sql, sample_dir
 
 LIST = "watchlist_id"
 ALIGNED = f"{LIST} long, symbol string, size long, dates array<date>, returns array<double>"
@@ -62,6 +62,17 @@ def test_rolling_correlations_do_not_depend_on_the_tiling(aligned, odd_market):
     )
 
 
+def test_nearly_and_wholly_constant_stretches_are_told_apart(spark):
+    dates, wiggle = [day(n) for n in range(4)], np.array([1.0, -2.0, 4.0])
+    rows = [
+        (1, "BASE", 3, dates[:3], list(wiggle)),
+        (1, "NEARLY", 3, dates, [*(64 + wiggle * 2.0**-30), -9.0]),
+        (1, "WHOLLY", 3, dates, [0.1, 0.1, 0.1, 7.0]),
+    ]
+    pairs = correlation.shared_date_correlations(frame(spark, rows, ALIGNED), [LIST]).where("symbol_a = 'BASE'")
+    assert column(pairs, "correlation", "symbol_b") == pytest.approx([1, 1, None], abs=1e-12)
+
+
 def test_mean_correlation_needs_no_pairs(spark):
     rng = np.random.default_rng(5)
     returns = rng.normal(size=(300, 40)) + rng.normal(size=40)

@@ -73,3 +73,8 @@ def test_a_refresh_reaches_the_store_and_an_older_fetch_landing_late_loses(spark
     assert store.stocks().select("symbol", "first_data_date", "last_data_date").collect() == [("A", day(0), day(2))]
     quarantined = spark.read.parquet(f"{output}/refresh/arrivals").where("outcome = 'quarantined'")
     assert column(quarantined, "reason") == ["no series"]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path, settings):
+    with pytest.raises(FileNotFoundError, match="raw_bars"):
+        monthly.stream_monthly_bars(spark, tmp_path, settings)
