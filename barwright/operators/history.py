@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import finance
@@ -24,7 +24,7 @@ def last_n_bars(bars: DataFrame, count: int, by: str = "symbol") -> DataFrame:
     return top_per_group(bars, [by], [F.desc("date")], count, "recency")
 
 
-def with_warm_up(bars: DataFrame, start: date, rows: int, by: str = "symbol") -> DataFrame:
+def with_warm_up(bars: DataFrame, start: date | Column, rows: int, by: str = "symbol") -> DataFrame:
     """The bars from ``start`` on, and at most ``rows`` earlier ones per series for windows to fill up on."""
     reach = bars.withColumn("_reach", Series(by).lead("date", rows))
     return reach.where(F.isnull("_reach") | (F.col("_reach") >= start)).drop("_reach")

@@ -15,26 +15,16 @@ def value_positions(rows: DataFrame, value: str, groups: Sequence[str] = ()) ->
     A plain window would sort each group in one task. Here equal values are counted first, so a popular value is a
     single row; the distinct values are sorted within narrow bands; and only one total per band meets in one task.
     """
-    number = F.col(value)
-    counts = (
-        rows.where(number.isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count("*").alias("tied"))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_LOG_UNIT))
-    )
-    bands = Window.partitionBy(*groups).orderBy("_band")
-    offsets = (
-        counts.groupBy(*groups, "_band")
-        .agg(F.sum("tied").alias("_size"))
-        .select(
-            *groups,
-            "_band",
-            (F.sum("_size").over(bands) - F.col("_size")).alias("_offset"),
-            F.sum("_size")
-            .over(bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            .alias("_total"),
-        )
-    )
+    number, size = F.col(value), F.col("count")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_LOG_UNIT)
+    banded = rows.where(number.isNotNull()).withColumn("_band", band)
+    counts = banded.groupBy(*groups, "_band", value).agg(F.count("*").alias("tied"))
+
+    lower_bands = Window.partitionBy(*groups).orderBy("_band")
+    all_bands = lower_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"_offset": F.sum(size).over(lower_bands) - size, "_total": F.sum(size).over(all_bands)}
+    offsets = banded.groupBy(*groups, "_band").count().withColumns(totals)
+
     up_to_here = F.col("_offset") + F.sum("tied").over(Window.partitionBy(*groups, "_band").orderBy(value))
     return (
         counts.join(offsets, [*groups, "_band"])

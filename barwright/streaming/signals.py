@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barwright.functions import finance
 from barwright.functions.numeric import TICKS, finite, percent_change
 from barwright.functions.vectors import array_sum
+from barwright.operators.history import with_warm_up
 from barwright.operators.indicators import Indicators
 from barwright.operators.joins import salted_join
 from barwright.runtime import output_dir
@@ -81,14 +82,16 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings
     return tables.read("cards", CARDS, "bucket").where(F.isnotnull("symbol"))
 
 
-def quote_signals(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+def quote_signals(quotes: DataFrame, bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Compare each quote's ``price`` with its symbol's stored bars from before the day it was fetched.
 
-    The history is looked up once per symbol and day, by sorting those days in among the bars.
+    The history is looked up once per symbol and day, by sorting those days in among the recent bars.
     """
     dated = quotes.withColumn("date", F.col("fetched_at").cast("date"))
-    sums = bars.withColumn("total", Indicators(bars).close_sum(finance.SIGNAL_BARS))
-    standings = sums.select("symbol", "date", F.struct("close", "total").alias("standing"))
+    first_day = dated.select(F.min("date")).scalar()
+    sums = bars.withColumn("total", Indicators(bars, by).close_sum(finance.SIGNAL_BARS))
+    needed = with_warm_up(sums, first_day, 1, by)
+    standings = needed.select("symbol", "date", F.struct("close", "total").alias("standing"))
     earlier = (
         Window.partitionBy("symbol")
         .orderBy("date", F.isnotnull("standing"))
@@ -118,7 +121,7 @@ def stream_quote_signals(spark: SparkSession, data_dir: str, settings: Settings
 
     def apply(batch: DataFrame, change: Change) -> None:
         quotes = change.write("quotes", batch)
-        change.write("signals", quote_signals(quotes, data.prices_of(quotes)))
+        change.write("signals", quote_signals(quotes, data.prices_of(quotes), STOCK))
 
     consume(priced.dropDuplicates(["quote_id"]), tables, apply)
     return tables.read_appended("signals", QUOTE_SIGNALS)

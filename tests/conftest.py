@@ -14,6 +14,7 @@ def spark() -> SparkSession:
     # A zone with daylight saving time shows up any result that depends on the session's zone.
     config = {
         "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -1,12 +1,11 @@
 """Every job whose result SQL can state gives exactly that result, on the sample tables and on the odd market."""
 
 import importlib
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from barwright.catalog import jobs
-from barwright.runtime import run_together
 from tests.support import assert_same, run_sql, sample_dir
 
 
@@ -18,14 +17,29 @@ def statement_of(job) -> str | None:
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}
 
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_job_matches_its_statement(spark, odd_market, job):
-    def compare(folder: str) -> None:
-        expected = run_sql(folder, statement_of(job))
-        assert expected.num_rows > 0
-        assert_same(job(spark, folder), expected)
+def compare(spark, job, folder: str) -> None:
+    expected = run_sql(folder, statement_of(job))
+    assert expected.num_rows > 0
+    assert_same(job(spark, folder), expected)
 
-    run_together(spark, partial(compare, str(odd_market)), partial(compare, sample_dir("sf0.01")))
+
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_market, request):
+    """All selected comparisons, running side by side, since one small job leaves most cores idle."""
+    folders = {"sample": sample_dir("sf0.01"), "odd": str(odd_market)}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(compare, spark, STATED[case["name"]], folders[case["tables"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_only_approximate_and_learned_results_lack_a_statement():
