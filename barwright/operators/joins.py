@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 # Only the largest keys are salted, which bounds what is collected and broadcast. Each remaining key holds less
@@ -41,3 +41,9 @@ def salted_join(
     copied = few.join(counted, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # The copies of a key start out in one task, and would stay there if the other side were broadcast.
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def cogrouped(left: DataFrame, right: DataFrame, on: Sequence[str]) -> PandasCogroupedOps:
+    """Both sides grouped by ``on``. Fresh aliases tell them apart even when they stem from the same frame."""
+    first, second = (side.select(*(F.col(name).alias(name) for name in side.columns)) for side in (left, right))
+    return first.groupBy(*on).cogroup(second.groupBy(*on))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.vectors import as_matrix, chunks, fold, standardize
+from barwright.operators.joins import cogrouped
 from barwright.runtime import materialize
 
 CELL_SIZE = 2_048
@@ -30,15 +31,16 @@ def _unit(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return standardize(as_matrix(rows["returns"]))
 
 
-def _sample(panel: DataFrame, size: int, purpose: str) -> pa.Table:
-    return panel.orderBy(F.xxhash64("symbol", F.lit(purpose)), "symbol").limit(size).toArrow()
+def _sample(panel: DataFrame, total: int, size: int, seed: int) -> pa.Table:
+    """``size`` random rows of ``total``. Thinning them out first keeps the final sort small."""
+    plenty = panel.sample(min(1.0, (2 * size + 50) / total), seed)
+    return plenty.orderBy(F.xxhash64("symbol", F.lit(seed))).limit(size).toArrow()
 
 
 def _nearest(unit: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` nearest centers of each row, in no order."""
-    return np.vstack(
-        [np.argpartition(-chunk @ centers.T, count - 1, axis=1)[:, :count].copy() for chunk in chunks(unit)]
-    )
+    partitioned = (np.argpartition(-chunk @ centers.T, count - 1) for chunk in chunks(unit))
+    return np.vstack([order[:, :count].copy() for order in partitioned])
 
 
 def _nearest_cells(centers: np.ndarray, cells: np.ndarray, count: int) -> Column:
@@ -50,19 +52,16 @@ def _nearest_cells(centers: np.ndarray, cells: np.ndarray, count: int) -> Column
     return nearest("returns")
 
 
-def _learn_centers(panel: DataFrame, count: int) -> np.ndarray:
-    """A few updates of spherical k-means, from a sample of the symbols."""
-    centers = _unit(_sample(panel, count, "centers"))
-    for _ in range(_CENTER_UPDATES):
+def _recenter(panel: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """One update of spherical k-means. A center without symbols stays where it is."""
 
-        def cell_sums(batch: pa.RecordBatch, centers: np.ndarray = centers) -> np.ndarray:
-            unit, sums = _unit(batch), np.zeros_like(centers)
-            np.add.at(sums, _nearest(unit, centers, 1)[:, 0], unit)
-            return sums
+    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
+        unit, sums = _unit(batch), np.zeros_like(centers)
+        np.add.at(sums, _nearest(unit, centers, 1)[:, 0], unit)
+        return sums
 
-        moved = standardize(fold(panel, cell_sums).reshape(centers.shape))
-        centers = np.where(np.isnan(moved), centers, moved)
-    return centers
+    moved = standardize(fold(panel, cell_sums).reshape(centers.shape))
+    return np.where(np.isnan(moved), centers, moved)
 
 
 def _correlations(askers: np.ndarray, asker_ids: np.ndarray, members: np.ndarray, member_ids: np.ndarray) -> np.ndarray:
@@ -73,10 +72,9 @@ def _correlations(askers: np.ndarray, asker_ids: np.ndarray, members: np.ndarray
 
 
 def _cells_to_search(
-    members: DataFrame, centers: np.ndarray, cells: np.ndarray, tolerance: float, recall: float
+    members: DataFrame, audit: pa.Table, centers: np.ndarray, cells: np.ndarray, tolerance: float, recall: float
 ) -> int:
-    """How many of its nearest cells a symbol must search for ``recall`` of a sample to come within the tolerance."""
-    audit = _sample(members, AUDIT_SIZE, "audit")
+    """How many of its nearest cells a symbol must search for ``recall`` of ``audit`` to be within the tolerance."""
     unit, ids = _unit(audit), audit["id"].to_numpy()
     turn = np.zeros((len(unit), len(centers)), dtype=np.int16)
     turn[:, cells] = (-unit @ centers[cells].T).argsort(axis=1).argsort(axis=1) + 1
@@ -113,10 +111,21 @@ def _best_in_tiles(askers: DataFrame, members: DataFrame, tile: list[str]) -> Da
             found.append(peers.filter(np.isfinite(scores)))
         return pa.concat_tables(found)
 
-    def side(rows: DataFrame):
-        return rows.select(*(F.col(name).alias(name) for name in (*tile, "id", "symbol", "returns"))).groupBy(tile)
+    columns = [*tile, "id", "symbol", "returns"]
+    tiles = cogrouped(askers.select(columns), members.select(columns), tile)
+    return tiles.applyInArrow(search, "symbol string, peer string, correlation double")
+
+
+def _visit_cells(visits: DataFrame, members: DataFrame, shards: DataFrame, queue_size: int) -> DataFrame:
+    """Let every visitor of a cell meet each of its shards. The visitors of a popular cell form several queues."""
+    queues = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / queue_size).alias("queues")))
 
-    return side(askers).cogroup(side(members)).applyInArrow(search, "symbol string, peer string, correlation double")
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    askers = visits.join(shards, "cell").join(queues, "cell").withColumn("queue", F.pmod("id", "queues"))
+    offered = members.join(queues, "cell").withColumn("queue", each_of("queues"))
+    return _best_in_tiles(askers.withColumn("shard", each_of("shards")), offered, ["cell", "shard", "queue"])
 
 
 def closest_peers(
@@ -128,34 +137,28 @@ def closest_peers(
     searched exactly.
     """
     panel = materialize(panel.select(F.xxhash64("symbol").alias("id"), "symbol", "returns"))
-    cell_count = min(math.ceil(panel.count() / cell_size), MAX_CELLS)
-    if cell_count <= 1:
+    total = panel.count()
+    if total <= cell_size:
         together = panel.withColumn("cell", F.lit("all"))
         return _best_in_tiles(together, together, ["cell"])
 
-    centers = _learn_centers(panel, cell_count)
-    placed = materialize(panel.withColumn("cell", _nearest_cells(centers, np.arange(cell_count), 1)[0]))
+    centers = _unit(_sample(panel, total, min(math.ceil(total / cell_size), MAX_CELLS), seed=1))
+    for _ in range(_CENTER_UPDATES):
+        centers = _recenter(panel, centers)
+    placed = materialize(panel.withColumn("cell", _nearest_cells(centers, np.arange(len(centers)), 1)[0]))
     # A crowded cell is cut into shards, so that no task holds more than about two cells' worth of members.
-    sizes = F.broadcast(materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_size)).alias("shards"))))
-    members = placed.join(sizes, "cell").withColumn("shard", F.pmod("id", "shards"))
+    per_cell = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_size)).alias("shards"))
+    shards = F.broadcast(materialize(per_cell))
+    members = placed.join(shards, "cell").withColumn("shard", F.pmod("id", "shards"))
 
     # No correlation exceeds 1, so a close enough match in a symbol's own shard settles it. Crowds of near copies
     # end here, and are never compared with each other in full.
     near = materialize(_best_in_tiles(members, members, ["cell", "shard"]))
     unsettled = panel.join(near.where(F.col("correlation") >= 1 - tolerance), "symbol", "left_anti")
 
-    occupied = np.sort(sizes.toArrow()["cell"].to_numpy())
-    width = _cells_to_search(placed, centers, occupied, tolerance, recall)
+    occupied = np.sort(shards.toArrow()["cell"].to_numpy())
+    width = _cells_to_search(placed, _sample(panel, total, AUDIT_SIZE, seed=2), centers, occupied, tolerance, recall)
     routed = materialize(unsettled.withColumn("cells", _nearest_cells(centers, occupied, width)))
-    visits = routed.withColumn("cell", F.explode("cells"))
-    queues = F.broadcast(
-        visits.groupBy("cell").agg(F.ceil(F.count("*") / (_ASKERS_PER_MEMBER * cell_size)).alias("queues"))
-    )
-    askers = visits.join(sizes, "cell").join(queues, "cell").withColumn("queue", F.pmod("id", "queues"))
-    far = _best_in_tiles(
-        askers.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))),
-        members.join(queues, "cell").withColumn("queue", F.explode(F.sequence(F.lit(0), F.col("queues") - 1))),
-        ["cell", "shard", "queue"],
-    )
+    far = _visit_cells(routed.withColumn("cell", F.explode("cells")), members, shards, _ASKERS_PER_MEMBER * cell_size)
     best = near.unionByName(far).groupBy("symbol").agg(F.max(F.struct("correlation", "peer")).alias("best"))
     return best.select("symbol", "best.peer", "best.correlation")

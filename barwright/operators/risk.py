@@ -1,5 +1,7 @@
 """Risk and return metrics, one row per series."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,35 +33,37 @@ ALL_METRICS = (*TECHNICAL_METRICS, *RETURN_METRICS, *RATIO_METRICS, "max_drawdow
 MIN_PAIRED_DAYS = 30
 
 
-def symbol_metrics(bars: DataFrame, by: str = "symbol", settings: Settings = DEFAULTS) -> DataFrame:
+def symbol_metrics(
+    bars: DataFrame, by: str = "symbol", settings: Settings = DEFAULTS, periods_per_year: int = finance.TRADING_DAYS
+) -> DataFrame:
     """The profile (:data:`ALL_METRICS`) of every series with enough history. Undefined metrics are null.
 
     It takes one shuffle, two window passes and one aggregate. Metrics that are not selected afterwards are not
-    computed.
+    computed. The annualized return compounds the mean return, whereas the Calmar ratio takes the growth of the price.
     """
     units = PriceUnits.of(bars)
     totals = _profile_totals(_with_profile_inputs(bars, by, units, settings.return_unit), by, units, settings)
+
+    def fraction(name: str) -> Column:
+        return F.col(name) / F.col("divisor")
+
     first, last, year_start = (units.read(name) for name in ("first_close", "last_close", "year_start_close"))
-    mean, std, downside, recent_std = (
-        F.col(name) / F.col("divisor") for name in ("mean", "std", "downside", "recent_std")
-    )
-    returns = F.col("valid_returns")
-    yearly_growth = F.pow(F.try_divide(last, first), F.try_divide(F.lit(finance.TRADING_DAYS), returns)) - 1
-    yearly_percent = 100 * finance.ANNUALIZE
+    mean, returns, recent_sum = fraction("mean"), F.col("valid_returns"), F.col("sum_20")
+    yearly_growth = F.pow(F.try_divide(last, first), F.try_divide(F.lit(periods_per_year), returns)) - 1
+    yearly_percent = 100 * math.sqrt(periods_per_year)
+    recent_std = F.when(returns >= finance.VOLATILITY_BARS, fraction("recent_std")).otherwise(0.0)
     derived = {
         "sma_7": units.price(F.col("sum_7"), 7),
-        "sma_20": units.price(F.col("sum_20"), finance.SIGNAL_BARS),
+        "sma_20": units.price(recent_sum, finance.SIGNAL_BARS),
         "ema_10": units.price(last + F.col("ema_gap")),
-        "market_position": finance.market_position(
-            F.col("last_close"), F.col("sum_20"), finance.SIGNAL_BARS * units.scale
-        ),
-        "volatility_20d": F.when(returns >= finance.VOLATILITY_BARS, recent_std * yearly_percent).otherwise(0.0),
+        "market_position": finance.market_position(F.col("last_close"), recent_sum, finance.SIGNAL_BARS * units.scale),
+        "volatility_20d": recent_std * yearly_percent,
         "total_return": percent_change(last, first),
         "ytd_return_pct": F.when(year_start.isNull(), 0.0).otherwise(percent_change(last, year_start)),
-        "annualized_return": finite((F.pow(mean + 1, finance.TRADING_DAYS) - 1) * 100),
-        "annualized_volatility": std * yearly_percent,
-        "sharpe_ratio": finance.sharpe_ratio(mean, std, settings.risk_free_rate),
-        "sortino_ratio": finance.sharpe_ratio(mean, downside, settings.target_return),
+        "annualized_return": finite((F.pow(mean + 1, periods_per_year) - 1) * 100),
+        "annualized_volatility": fraction("std") * yearly_percent,
+        "sharpe_ratio": finance.sharpe_ratio(mean, fraction("std"), settings.risk_free_rate, periods_per_year),
+        "sortino_ratio": finance.sharpe_ratio(mean, fraction("downside"), settings.target_return, periods_per_year),
         "calmar_ratio": finite(F.try_divide(yearly_growth, F.abs("max_drawdown") / 100)),
         "win_rate": F.try_divide(F.col("positive_days") * 100, returns),
     }

@@ -10,11 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwright.functions.vectors import array_varies, as_matrix, standardize
-from barwright.operators.joins import salted_join
+from barwright.operators.joins import cogrouped, salted_join
 from barwright.runtime import materialize
 
 # The share of each covariance that is kept. Shrinking makes the matrix definite, and so the solution unique.
@@ -26,6 +27,7 @@ TASK_VALUES = 2_000_000
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-9
+_WEIGHTS = "symbol string, weight double"
 
 
 class _Search(NamedTuple):
@@ -58,96 +60,94 @@ def _advance(search: _Search, sums: np.ndarray) -> _Search:
     objective = sums[0] + KEPT * (point @ point) / 2
     if objective > search.objective + _TOLERANCE * (1 + abs(objective)):
         return search._replace(trial=(search.best + point) / 2)
-    step = np.linalg.solve(
-        np.eye(length) + KEPT * sums[1 + length :].reshape(length, length), sums[1 : 1 + length] - point
-    )
+    portfolio, curvature = sums[1 : 1 + length], sums[1 + length :].reshape(length, length)
+    step = np.linalg.solve(np.eye(length) + KEPT * curvature, portfolio - point)
     return _Search(point, objective, point + step, bool(np.abs(step).max() <= _TOLERANCE * (1 + np.abs(point).max())))
 
 
-def _weight_table(members: pa.Table, group: str, weights: np.ndarray) -> pa.Table:
-    return members.select([group, "symbol"]).append_column("weight", pa.array(weights))
-
-
-def _solve_in_one_task(members: DataFrame, group: str) -> DataFrame:
-    def solve(rows: pa.Table) -> pa.Table:
-        returns = as_matrix(rows["returns"])
-        # A rotation that keeps all dot products, and needs no more dimensions than there are members.
-        unit = np.linalg.qr(standardize(returns).T, mode="r").T
-        search = _Search(np.zeros(unit.shape[1]), np.inf, np.zeros(unit.shape[1]), False)
-        for _ in range(_MAX_STEPS):
-            search = _advance(search, _sums(unit, search.trial))
-            if search.done:
-                weights = _exposures(unit, search.trial) / returns.std(axis=1)
-                return _weight_table(rows, group, weights / weights.sum())
-        raise ArithmeticError(f"Risk parity did not converge for {group} {rows[group][0]}")
-
-    schema = members.select(group, "symbol", F.lit(0.0).alias("weight")).schema
-    return members.select(group, "symbol", "returns").groupBy(group).applyInArrow(solve, schema)
-
-
-def _solve_across_tasks(members: DataFrame, group: str) -> DataFrame:
-    blocks = members.select(group, F.pmod(F.xxhash64("symbol"), "tasks").alias("block"), "symbol", "returns")
-    origin = F.array_repeat(F.lit(0.0), F.max(F.size("returns")))
-    searches = materialize(
-        members.groupBy(group).agg(
-            F.max("tasks").alias("tasks"),
-            origin.alias("best"),
-            F.lit(np.inf).alias("objective"),
-            origin.alias("trial"),
-            F.lit(False).alias("done"),
-        )
-    )
-
-    def per_block(current: DataFrame, work, **columns: str) -> DataFrame:
-        def run(rows: pa.Table, search: pa.Table) -> pa.Table:
-            return work(rows, as_matrix(search["trial"])[0]) if rows.num_rows and search.num_rows else pa.table({})
-
-        trials = current.select(
-            F.col(group).alias("owner"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("part"), "trial"
-        )
-        schema = members.select(group, *(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).schema
-        return blocks.groupBy(group, "block").cogroup(trials.groupBy("owner", "part")).applyInArrow(run, schema)
-
-    def block_sums(rows: pa.Table, point: np.ndarray) -> pa.Table:
-        sums = _sums(standardize(as_matrix(rows["returns"])), point)
-        return pa.table({group: pa.repeat(rows[group][0], len(sums)), "entry": np.arange(len(sums)), "value": sums})
-
-    def advance(state: pa.Table, sums: pa.Table) -> pa.Table:
-        if not sums.num_rows:
-            return state
-        row = state.to_pylist()[0]
-        search = _Search(np.array(row["best"]), row["objective"], np.array(row["trial"]), row["done"])
-        return pa.Table.from_pylist(
-            [row | _advance(search, sums.sort_by("entry")["value"].to_numpy())._asdict()], state.schema
-        )
-
-    def block_weights(rows: pa.Table, point: np.ndarray) -> pa.Table:
-        returns = as_matrix(rows["returns"])
-        return _weight_table(rows, group, _exposures(standardize(returns), point) / returns.std(axis=1))
+def _with_weights(members: pa.Table, weights: np.ndarray) -> pa.Table:
+    return members.select(["owner", "symbol"]).append_column("weight", pa.array(weights))
 
+
+def _solve_whole_group(members: pa.Table) -> pa.Table:
+    returns = as_matrix(members["returns"])
+    # A rotation that keeps all dot products, and needs no more dimensions than there are members.
+    unit = np.linalg.qr(standardize(returns).T, mode="r").T
+    search = _Search(np.zeros(unit.shape[1]), np.inf, np.zeros(unit.shape[1]), False)
+    for _ in range(_MAX_STEPS):
+        search = _advance(search, _sums(unit, search.trial))
+        if search.done:
+            weights = _exposures(unit, search.trial) / returns.std(axis=1)
+            return _with_weights(members, weights / weights.sum())
+    raise ArithmeticError(f"Risk parity did not converge for {members['owner'][0]}")
+
+
+def _sum_block(members: pa.Table, search: pa.Table) -> pa.Table:
+    """:func:`_sums` of one block at its group's trial point, one row per entry."""
+    if not (members.num_rows and search.num_rows):
+        return pa.table({})
+    sums = _sums(standardize(as_matrix(members["returns"])), as_matrix(search["trial"])[0])
+    return pa.table({"owner": pa.repeat(members["owner"][0], len(sums)), "entry": np.arange(len(sums)), "value": sums})
+
+
+def _weigh_block(members: pa.Table, search: pa.Table) -> pa.Table:
+    """The weights of one block at its group's final point, not yet scaled to sum to 1."""
+    if not members.num_rows:
+        return pa.table({})
+    returns = as_matrix(members["returns"])
+    return _with_weights(members, _exposures(standardize(returns), as_matrix(search["trial"])[0]) / returns.std(axis=1))
+
+
+def _advance_group(state: pa.Table, sums: pa.Table) -> pa.Table:
+    if not sums.num_rows:
+        return state
+    (row,) = state.to_pylist()
+    search = _Search(np.array(row["best"]), row["objective"], np.array(row["trial"]), row["done"])
+    advanced = _advance(search, sums.sort_by("entry")["value"].to_numpy())
+    return pa.Table.from_pylist([row | advanced._asdict()], state.schema)
+
+
+def _owned(members: DataFrame, columns: str) -> StructType:
+    return StructType([members.schema["owner"], *StructType.fromDDL(columns)])
+
+
+def _solve_across_tasks(members: DataFrame) -> DataFrame:
+    """Search all huge groups at once: each pass sums over their blocks and then advances one row per group."""
+    blocks = members.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+
+    def blocks_with(searches: DataFrame) -> PandasCogroupedOps:
+        copies = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return cogrouped(blocks, copies, ["owner", "block"])
+
+    origin = F.array_repeat(F.lit(0.0), "days")
+    start = {"best": origin, "objective": F.lit(np.inf), "trial": origin, "done": F.lit(False)}
+    groups = members.select("owner", "blocks", F.size("returns").alias("days")).distinct()
+    searches = materialize(groups.withColumns(start))
     for _ in range(_MAX_STEPS):
         unfinished = searches.where(~F.col("done"))
         if unfinished.isEmpty():
-            weights = materialize(per_block(searches, block_weights, symbol="string", weight="double"))
-            totals = weights.groupBy(group).agg(F.sum("weight").alias("total"))
-            return salted_join(weights, totals, [group], "symbol").select(
-                group, "symbol", (F.col("weight") / F.col("total")).alias("weight")
-            )
-        parts = per_block(unfinished, block_sums, entry="long", value="double")
-        sums = parts.groupBy(F.col(group).alias("owner"), "entry").agg(F.sum("value").alias("value"))
-        searches = materialize(
-            searches.groupBy(group).cogroup(sums.groupBy("owner")).applyInArrow(advance, searches.schema)
-        )
-    raise ArithmeticError("Risk parity did not converge")
+            break
+        parts = blocks_with(unfinished).applyInArrow(_sum_block, _owned(members, "entry long, value double"))
+        sums = parts.groupBy("owner", "entry").agg(F.sum("value").alias("value"))
+        searches = materialize(cogrouped(searches, sums, ["owner"]).applyInArrow(_advance_group, searches.schema))
+    else:
+        raise ArithmeticError("Risk parity did not converge")
+
+    weights = materialize(blocks_with(searches).applyInArrow(_weigh_block, _owned(members, _WEIGHTS)))
+    totals = weights.groupBy("owner").agg(F.sum("weight").alias("total"))
+    with_totals = salted_join(weights, totals, ["owner"], spread_by="symbol")
+    return with_totals.select("owner", "symbol", (F.col("weight") / F.col("total")).alias("weight"))
 
 
 def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_VALUES) -> DataFrame:
     """The positive ``weight`` of each aligned member that varies, summing to 1 in every group with enough dates."""
-    eligible = aligned.where(F.size("dates") >= MIN_DATES)
+    days = F.size("dates")
     # A block's sums are as large as the returns of one member per date, so smaller blocks would save nothing.
-    tasks = F.ceil(F.col("size") / F.greatest(task_values / F.size("dates"), F.size("dates")))
-    sized = materialize(eligible.select(group, "symbol", "returns", tasks.alias("tasks")))
-    members = sized.where(array_varies("returns"))
-    weights = _solve_in_one_task(members.where(F.col("tasks") == 1), group)
-    huge = members.where(F.col("tasks") > 1)
-    return weights if huge.isEmpty() else weights.unionByName(_solve_across_tasks(huge, group))
+    blocks = F.ceil(F.col("size") / F.greatest(task_values / days, days)).alias("blocks")
+    eligible = aligned.where(days >= MIN_DATES).select(F.col(group).alias("owner"), "symbol", "returns", blocks)
+    members = materialize(eligible).where(array_varies("returns"))
+    ordinary, huge = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
+    weights = ordinary.groupBy("owner").applyInArrow(_solve_whole_group, _owned(members, _WEIGHTS))
+    if not huge.isEmpty():
+        weights = weights.unionByName(_solve_across_tasks(huge))
+    return weights.withColumnRenamed("owner", group)

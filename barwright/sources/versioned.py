@@ -103,9 +103,8 @@ class VersionedTables:
     ) -> DataFrame:
         """The current rows of a table. Partitions whose value is not ``wanted`` are not even listed."""
         copies = self._copies(table, partition)
-        return self._scan(
-            table, schema, [paths[-1] for value, paths in copies.items() if wanted is None or value in wanted]
-        )
+        newest = [paths[-1] for value, paths in copies.items() if wanted is None or value in wanted]
+        return self._scan(table, schema, newest)
 
     def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows of all versions, for a table to which each change adds its own."""

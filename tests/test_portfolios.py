@@ -97,7 +97,8 @@ def test_every_member_carries_the_same_risk(spark, odd_market, tables):
     assert len(weights) == expected_rows > 0
 
 
-def test_a_group_too_large_for_one_task_is_solved_across_many(spark):
+def test_a_group_too_large_for_one_task_is_solved_across_many(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = np.random.default_rng(8)
     factor = rng.normal(size=30)
     groups = {

@@ -46,6 +46,8 @@ def test_profile_follows_the_settings(spark):
     assert profile.sortino_ratio == pytest.approx(252**0.5 * (daily.mean() - 0.001 / 252) / np.sqrt(np.mean(daily**2)))
     guessed = risk.symbol_metrics(stored_bars(spark, A=closes)).first()
     assert guessed.annualized_volatility == pytest.approx(100 * profile.annualized_volatility)
+    weekly = risk.symbol_metrics(stored_bars(spark, A=closes), settings=settings, periods_per_year=52).first()
+    assert weekly.sharpe_ratio == pytest.approx(52**0.5 * (daily.mean() - 0.05 / 52) / daily.std(ddof=1))
 
 
 def test_shortfall_counts_every_return_at_the_limit(spark):
