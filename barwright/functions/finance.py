@@ -76,6 +76,8 @@ def deviation(value: Column | str) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def sharpe_ratio(mean: Column, std: Column, risk_free_rate: float = 0.0, periods_per_year: int = TRADING_DAYS) -> Column:
+def sharpe_ratio(
+    mean: Column, std: Column, risk_free_rate: float = 0.0, periods_per_year: int = TRADING_DAYS
+) -> Column:
     """Annualized excess return per unit of risk, from the mean and deviation per period; null without risk."""
     return F.try_divide((mean - risk_free_rate / periods_per_year) * math.sqrt(periods_per_year), std)
