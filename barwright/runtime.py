@@ -77,6 +77,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def restart_from(frame: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but through a written table, for the passes of a loop.
+
+    A checkpoint keeps the optimizer's size estimate. Every join multiplies that, so after a dozen passes it has
+    millions of digits and planning stalls. A table has its real size.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_dir(spark)}/pass-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that the tail of one job does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -115,7 +115,7 @@ def test_a_group_too_large_for_one_task_is_solved_across_many(spark, configure):
 def test_components_follow_chains_of_any_length(spark):
     rng = random.Random(2)
     shapes = {
-        "chain": [(n, n + 1) for n in range(300)],
+        "chain": [(n, n + 1) for n in range(30_000)],
         "star": [(0, n) for n in range(1, 300)],
         "tree": [(n, rng.randrange(n)) for n in range(1, 100)],
         "pair": [(0, 1)],
@@ -132,4 +132,4 @@ def test_components_follow_chains_of_any_length(spark):
         .agg(F.collect_set(F.substring_index("node", "-", 1)), F.count("*"))
         .drop("component")
     )
-    assert sorted(found.collect()) == [(["chain"], 301), (["pair"], 2), (["star"], 300), (["tree"], 100)]
+    assert sorted(found.collect()) == [(["chain"], 30_001), (["pair"], 2), (["star"], 300), (["tree"], 100)]
