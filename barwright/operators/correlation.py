@@ -8,6 +8,7 @@ Each input row is one member: the ``keys`` of its group, ``symbol``, the group's
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,37 +32,45 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray, dict]]
 Kernel = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Pairs]
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches into one per ``tile``. Most tiles are tiny, and a grouped UDF pays for each of them."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1
+        return (batch[start:stop] for start, stop in pairwise([0, *starts, batch.num_rows]) if start < stop)
+
+    for _, parts in groupby(chain.from_iterable(map(pieces, batches)), key=lambda piece: piece["tile"][0]):
+        yield pa.concat_batches(list(parts))
+
+
+def _pairs_of(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that a tile answers for: all of them if it is one block, else only those across its two."""
+    block, is_one_block = tile["block"].to_numpy(), tile["low"][0] == tile["high"][0]
+    return np.nonzero(np.triu((block[:, None] != block) | is_one_block))
+
+
 def _over_tiles(members: DataFrame, keys: Sequence[str], kernel: Kernel, columns: str, block_size: int) -> DataFrame:
     """Offer ``kernel`` every pair of a group exactly once, with ``symbol_a`` not after ``symbol_b``."""
-    keys = list(keys)
-    blocks = F.ceil(F.col("size") / block_size)
-    copies = members.select(
-        *keys, "symbol", "dates", "returns",
-        F.pmod(F.xxhash64("symbol"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    blocks, tile_key = F.ceil(F.col("size") / block_size), [*keys, "low", "high"]
+    tiled = (
+        members.withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*tile_key, F.xxhash64(*tile_key).alias("tile"), "block", "symbol", "dates", "returns")
+        .repartition(*tile_key)
+        .sortWithinPartitions(*tile_key, "symbol")
     )
-    tiles = copies.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(list(batches)).sort_by("symbol")
-        first, second = np.triu_indices(tile.num_rows)
-        if tile["low"][0] != tile["high"][0]:
-            block = tile["block"].to_numpy()
-            across = block[first] != block[second]
-            first, second = first[across], second[across]
-        for a, b, results in kernel(tile, first, second):
-            labels = (
-                {key: tile[key].take(a) for key in keys}
-                | {"symbol_a": tile["symbol"].take(a), "symbol_b": tile["symbol"].take(b)}
-            )
-            yield pa.record_batch(
-                labels | {name: pa.array(values, from_pandas=True) for name, values in results.items()}
-            )
-
-    schema = StructType(
-        members.select(keys).schema.fields + StructType.fromDDL(f"symbol_a string, symbol_b string, {columns}").fields
-    )
-    return tiles.groupBy(*keys, "low", "high").applyInArrow(run, schema)
+        for tile in _whole_tiles(batches):
+            for a, b, results in kernel(tile, *_pairs_of(tile)):
+                owners = {key: tile[key].take(a) for key in keys}
+                symbols = {"symbol_a": tile["symbol"].take(a), "symbol_b": tile["symbol"].take(b)}
+                values = {name: pa.array(result, from_pandas=True) for name, result in results.items()}
+                yield pa.record_batch(owners | symbols | values)
+
+    pair_columns = StructType.fromDDL(f"symbol_a string, symbol_b string, {columns}")
+    return tiled.mapInArrow(run, StructType([*members.select(*keys).schema, *pair_columns]))
 
 
 def _tidy(correlations: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

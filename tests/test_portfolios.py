@@ -50,7 +50,8 @@ def test_gaps_are_filled_as_asked(spark, fill, expected):
 
 
 @pytest.mark.parametrize("correlate", [correlation.aligned_correlations, correlation.shared_date_correlations])
-def test_tiles_cover_each_pair_once(aligned, odd_market, correlate):
+def test_tiles_cover_each_pair_once(aligned, odd_market, configure, correlate):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     matrix = correlation.both_orders(correlate(aligned, [LIST], block_size=2)).drop("shared_days")
     assert_same(matrix, run_sql(odd_market, watchlists_sql.CORRELATION_MATRIX))
 
