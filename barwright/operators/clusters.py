@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.correlation import both_orders, shared_date_correlations
 from barwright.operators.joins import hot_keys, salted_join
-from barwright.runtime import materialize, restart_from
+from barwright.runtime import materialize, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = [
             F.struct(F.xxhash64(name, seed).alias("draw"), F.col(name).alias("target")) for name in ("node", "neighbor")
         ]
-        merge = restart_from(edges.groupBy("node").agg(F.min(F.least(*choices))["target"].alias("component")))
+        merge = scratch_table(edges.groupBy("node").agg(F.min(F.least(*choices))["target"].alias("component")))
         merges.append(merge)
         moved = edges.join(merge, "node").join(merge.toDF("neighbor", "next_door"), "neighbor")
         between = moved.where(F.col("component") != F.col("next_door")).select("component", "next_door")
-        edges = restart_from(between.toDF("node", "neighbor").distinct())
+        edges = scratch_table(between.toDF("node", "neighbor").distinct())
 
     components = merges.pop() if merges else edges.select("node", F.col("node").alias("component"))
     for merge in reversed(merges):

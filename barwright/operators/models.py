@@ -16,7 +16,7 @@ from barwright.functions import finance
 from barwright.functions.numeric import finite
 from barwright.functions.windows import Series
 from barwright.operators import indicators
-from barwright.runtime import materialize
+from barwright.runtime import materialize, scratch_table
 
 PROFILE_FEATURES = ("volatility", "max_drawdown", "win_rate")
 
@@ -74,7 +74,7 @@ def volatility_forecast(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """
     indicator, series = indicators.Indicators(bars, by), Series(by)
     windows = {f"vol_{rows}": indicator.annualized_volatility(rows) for rows in (20, 60)}
-    history = materialize(
+    history = scratch_table(
         bars.withColumns(windows)
         .select(
             by,
@@ -145,7 +145,7 @@ def next_day_direction(bars: DataFrame, scored_from: date, by: str = "symbol") -
         (indicator.series.lead(indicator.close) > indicator.close).alias("went_up"),
         (indicator.series.lead("date") < scored_from).alias("is_past"),
     )
-    examples = materialize(described.where(F.isnotnull("rsi")))
+    examples = scratch_table(described.where(F.isnotnull("rsi")))
     probability = _rise_probability(examples.where("is_past"))
     return examples.where(F.col("date") >= scored_from).select(
         by, "date", "went_up", probability.alias("probability_up")

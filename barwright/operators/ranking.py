@@ -50,7 +50,7 @@ def with_ranks(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataF
         (F.col("above") + 1).cast("int").alias("top_rank"),
         (F.col("below") + 1).cast("int").alias("bottom_rank"),
     )
-    return rows.join(ranks, [*groups, value])
+    return rows.join(ranks.hint("merge"), [*groups, value])
 
 
 def group_medians(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:

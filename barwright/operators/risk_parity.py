@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from barwright.functions.vectors import array_varies, as_matrix, standardize
 from barwright.operators.joins import cogrouped, salted_join
-from barwright.runtime import materialize, restart_from
+from barwright.runtime import materialize, scratch_table
 
 # The share of each covariance that is kept. Shrinking makes the matrix definite, and so the solution unique.
 KEPT = 0.9
@@ -122,14 +122,14 @@ def _solve_across_tasks(members: DataFrame) -> DataFrame:
     origin = F.array_repeat(F.lit(0.0), "days")
     start = {"best": origin, "objective": F.lit(np.inf), "trial": origin, "done": F.lit(False)}
     groups = members.select("owner", "blocks", F.size("returns").alias("days")).distinct()
-    searches = restart_from(groups.withColumns(start))
+    searches = scratch_table(groups.withColumns(start))
     for _ in range(_MAX_STEPS):
         unfinished = searches.where(~F.col("done"))
         if unfinished.isEmpty():
             break
         parts = blocks_with(unfinished).applyInArrow(_sum_block, _owned(members, "entry long, value double"))
         sums = parts.groupBy("owner", "entry").agg(F.sum("value").alias("value"))
-        searches = restart_from(cogrouped(searches, sums, ["owner"]).applyInArrow(_advance_group, searches.schema))
+        searches = scratch_table(cogrouped(searches, sums, ["owner"]).applyInArrow(_advance_group, searches.schema))
     else:
         raise ArithmeticError("Risk parity did not converge")
 

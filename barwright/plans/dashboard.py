@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.operators import dashboard, history
 from barwright.operators.dashboard import REQUEST
 from barwright.operators.joins import salted_join
-from barwright.runtime import materialize, output_dir
+from barwright.runtime import output_dir, scratch_table
 from barwright.schemas import VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import sinks
@@ -51,7 +51,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
     data, folder = MarketData(spark, data_dir, settings), f"{output_dir(spark, settings)}/dashboard_{settings.stamp}"
     selected, bars = _selected_prices(data)
     rows = dashboard.requested_returns(selected, bars, STOCK)
-    rows = materialize(rows.select(*_PRICE_ROW, "size", "daily_return", "rsi"))
+    rows = scratch_table(rows.select(*_PRICE_ROW, "size", "daily_return", "rsi"))
     cards = history.latest_metrics(bars, STOCK).select("symbol", *history.CARD_COLUMNS)
     tables = {
         "prices": rows.select(*_PRICE_ROW),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barwright.functions.finance import ANNUALIZE, rsi_zone
 from barwright.operators import distribution, history, smoothing
 from barwright.operators.indicators import Indicators, with_drawdown
-from barwright.runtime import materialize, output_dir
+from barwright.runtime import output_dir, scratch_table
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import sinks
 from barwright.sources.tables import STOCK, MarketData
@@ -100,7 +100,7 @@ def chart_datasets(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
     is_base = (F.col("symbol") == settings.market_symbol).alias("is_base")
     shown = ("date", "close", "volume", "sma_20", "sma_50", "relative_performance", is_base, "realized_volatility")
-    rows = materialize(data.with_symbol(charted, *shown, "daily_return", "rsi"))
+    rows = scratch_table(data.with_symbol(charted, *shown, "daily_return", "rsi"))
     returns = history.valid_returns(rows)
     datasets = {
         "series": rows.drop("daily_return", "rsi"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators import cleaning
-from barwright.runtime import materialize, output_dir
+from barwright.runtime import materialize, output_dir, scratch_table
 from barwright.schemas import VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import csv_files, extraction, payloads, sinks
@@ -67,7 +67,7 @@ def enrich_with_status(spark: SparkSession, data_dir: str, settings: Settings =
     Writes ``enriched_bars``. A failure is a row of the report, so it stops no other symbol.
     """
     data = MarketData(spark, data_dir, settings)
-    extracted = materialize(extraction.extract_latest_bars(data.table("daily_payloads")))
+    extracted = scratch_table(extraction.extract_latest_bars(data.table("daily_payloads")))
     status = extraction.extraction_status(extracted)
     enriched = cleaning.enrich(cleaning.clean_series(extraction.usable_bars(extracted, status)), settings.as_of)
     sinks.write_table(enriched, f"{output_dir(spark, settings)}/enriched_bars")

@@ -77,14 +77,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def restart_from(frame: DataFrame) -> DataFrame:
-    """As :func:`materialize`, but through a written table, for the passes of a loop.
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as a Parquet table, for large results and for the passes of a loop.
 
-    A checkpoint keeps the optimizer's size estimate. Every join multiplies that, so after a dozen passes it has
-    millions of digits and planning stalls. A table has its real size.
+    A table is compact, and each reader takes only its own columns. It also has its real size, whereas a checkpoint
+    keeps the optimizer's estimate, which every join of a loop multiplies until planning stalls.
     """
     spark = frame.sparkSession
-    path = f"{shared_dir(spark)}/pass-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators import cleaning, periods
-from barwright.runtime import materialize, output_dir, run_together
+from barwright.runtime import output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources.tables import MarketData
 from barwright.sources.versioned import Change, VersionedTables, partition_values
@@ -29,15 +29,10 @@ def stream_monthly_bars(spark: SparkSession, data_dir: str, settings: Settings =
     def apply(batch: DataFrame, change: Change) -> None:
         months = partition_values(batch, month)
         known = tables.read("daily_bars", DAILY_BARS, "month", months)
-        days = materialize(
-            cleaning.dedupe_bars(known.unionByName(batch.select(known.columns))).select(*known.columns, month)
-        )
-        bars = periods.monthly_bars(days.where(F.isnotnull("close")))
-        run_together(
-            spark,
-            lambda: change.write_partitions("daily_bars", days, "month", ["symbol", "date"]),
-            lambda: change.write_partitions("monthly_bars", bars, "month", ["symbol"], emptied=months),
-        )
+        days = cleaning.dedupe_bars(known.unionByName(batch.select(known.columns)))
+        change.write_partitions("daily_bars", days.select(*known.columns, month), "month", ["symbol", "date"])
+        closed = change.read("daily_bars", DAILY_BARS).where(F.isnotnull("close"))
+        change.write_partitions("monthly_bars", periods.monthly_bars(closed), "month", ["symbol"], emptied=months)
 
     consume(MarketData(spark, data_dir, settings).stream("raw_bars"), tables, apply)
     return tables.read("monthly_bars", MONTHLY_BARS, "month")
