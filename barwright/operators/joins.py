@@ -13,13 +13,18 @@ MAX_SALTS = 4_096
 ROWS_PER_SALT = 2_000
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> pa.Table:
-    """Count ``rows`` and return the keys with too many for one task, with the ``_salts`` to split each into."""
+def largest_keys(counts: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> pa.Table:
+    """The keys whose ``count`` of rows is too large for one task, with the ``_salts`` to split each into."""
     size = F.col("count")
-    largest = rows.groupBy(*on).count().where(size > rows_per_salt).orderBy(size.desc()).limit(MAX_HOT_KEYS)
+    largest = counts.where(size > rows_per_salt).orderBy(size.desc()).limit(MAX_HOT_KEYS)
     return largest.select(*on, F.least(F.ceil(size / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")).toArrow()
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> pa.Table:
+    """Count ``rows`` and return their :func:`largest_keys`."""
+    return largest_keys(rows.groupBy(*on).count(), on, rows_per_salt)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner", hot: pa.Table | None = None
 ) -> DataFrame:
