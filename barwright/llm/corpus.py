@@ -39,13 +39,15 @@ def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> Dat
     )
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // chunk_bytes
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]):
         yield batch.slice(start, end - start)
 
 
-def map_texts(docs: DataFrame, prepare: Callable[[], TextWork], schema: str, *carried: Column) -> DataFrame:
+def map_texts(
+    docs: DataFrame, prepare: Callable[[], TextWork], schema: str, *carried: Column, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """``doc_id`` and the ``carried`` columns, followed by those of ``schema``, with no shuffle.
 
     Each task calls ``prepare`` once and gives its texts, a chunk at a time, to the function that comes back. Bytes
@@ -58,7 +60,7 @@ def map_texts(docs: DataFrame, prepare: Callable[[], TextWork], schema: str, *ca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
-            for chunk in _chunks(batch):
+            for chunk in _chunks(batch, chunk_bytes):
                 if found := list(work(chunk["text"].to_pylist())):
                     positions, *columns = zip(*found)
                     result = chunk.drop_columns("text").take(pa.array(positions))
@@ -67,22 +69,3 @@ def map_texts(docs: DataFrame, prepare: Callable[[], TextWork], schema: str, *ca
                     yield result
 
     return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
-
-
-class WordMemo(dict):
-    """The values of a function of words. It forgets all when full and never keeps a long word, so it stays small."""
-
-    CAPACITY = 500_000
-    LONGEST_WORD = 64
-
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: str) -> object:
-        value = self._compute(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.CAPACITY:
-                self.clear()
-            self[word] = value
-        return value

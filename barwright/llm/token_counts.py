@@ -1,20 +1,18 @@
 """Token counts by byte-pair merging, without ever producing the tokens."""
 
-import re
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.corpus import TextWork, WordMemo, map_texts
+from barwright.llm.corpus import TextWork, map_texts
+from barwright.llm.words import CHUNK_BYTES, WordMapper
 
-# SentencePiece writes a space as this mark. No piece has one after another character, so no merge joins two words.
-_SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
 _NO_PAIR = -1
 
 
@@ -60,12 +58,22 @@ def merge_ranks(model: sentencepiece.SentencePieceProcessor) -> dict[str, int]:
     ids = range(model.get_piece_size())
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in reserved)}
-    if not any(map(model.is_byte, ids)) or any(_SPACE in piece.lstrip(_SPACE) for piece in scores):
-        raise ValueError("Counting needs a model with byte fallback whose pieces stay within words")
+    if not any(map(model.is_byte, ids)) or not set("".join(scores)) <= scores.keys():
+        raise ValueError("Counting needs a model with byte fallback in which each character of a piece is a piece")
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     return {piece: rank_of[score] for piece, score in scores.items()}
 
 
+def safe_cuts(pieces: Iterable[str]) -> np.ndarray:
+    """Which two bytes no merge can ever join: the second starts a character, and no piece has them side by side."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    for piece in pieces:
+        encoded = list(piece.encode())
+        may_cut[encoded[:-1], encoded[1:]] = False
+    return may_cut
+
+
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` under a SentencePiece BPE model, in one pass with no shuffle.
 
@@ -74,18 +82,22 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """
     model = Path(model_path).read_bytes()
     ranks = merge_ranks(sentencepiece.SentencePieceProcessor(model_proto=model))
-    vocabulary = docs.sparkSession.sparkContext.broadcast((model, ranks))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((model, ranks, safe_cuts(ranks)))
 
     def prepare() -> TextWork:
-        proto, piece_ranks = vocabulary.value
+        proto, piece_ranks, may_cut = vocabulary.value
         normalize = sentencepiece.SentencePieceProcessor(model_proto=proto).normalize
-        tokens_of = WordMemo(partial(word_tokens, ranks=piece_ranks)).__getitem__
+        by_word = WordMapper(may_cut, pa.int64())
+
+        def merge(words: list[str]) -> Iterator[tuple]:
+            return ((word, word_tokens(word, piece_ranks)) for word in words)
 
         def count(chunk: list[str]) -> Iterator[tuple]:
-            for position, text in enumerate(chunk):
-                yield position, sum(map(tokens_of, _WORD.findall(normalize(text))))
+            counts = by_word(list(map(normalize, chunk)), merge)
+            so_far = np.append(0, np.cumsum(counts.values.to_numpy()))
+            return enumerate(np.diff(so_far[counts.offsets.to_numpy()]).tolist())
 
         return count
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return map_texts(docs, prepare, "n_tokens long", n_bytes.alias("n_bytes"))
+    return map_texts(docs, prepare, "n_tokens long", n_bytes.alias("n_bytes"), chunk_bytes=CHUNK_BYTES)

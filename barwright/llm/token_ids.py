@@ -1,79 +1,90 @@
 """Documents as token ids, in pieces that fit a training sequence."""
 
 import json
-import re
+import os
+import string
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 
 from barwright.llm.corpus import TextWork, map_texts
+from barwright.llm.words import CHUNK_BYTES, WordMapper
 
 ID_TYPE = np.dtype("<u4")
 
-# The characters that Unicode calls white space. A byte-level token never runs from another character into one.
-_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_BLANK}]*+[^{_BLANK}]+|[{_BLANK}]+")
+_LAST_WHITE_SPACE = 0x3000
+_WORDS_PER_CALL = 100
 
-_REMEMBERED_CHARS = 6_000_000
-_WORDS_PER_CALL = 200
+
+def _safe_cuts(definition: dict) -> np.ndarray | None:
+    """Where the usual byte-level splitter always ends a token, whatever else is around; None for other tokenizers.
+
+    That is before a space or line break that follows no white space, and between a letter and a period or comma.
+    """
+    may_cut = np.zeros((256, 256), bool)
+    may_cut[:, list(b" \n")] = True
+    may_cut[[chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]] = False
+    may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+
+    splitter = definition["pre_tokenizer"] or {}
+    usual = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+    plain_extras = all(
+        token["content"].isascii()
+        and not set(token["content"]) & set(" \n.,")
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        for token in definition["added_tokens"]
+    )
+    return may_cut if usual and plain_extras and not definition["normalizer"] else None
 
 
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, with no special token added, as little-endian 32-bit integers.
 
-    A plain byte-level tokenizer treats each word alike wherever it stands, so only words that are not yet remembered
-    go through it. Any other tokenizer gets the whole texts.
+    A byte-level tokenizer treats a word alike wherever it stands, so only new words go through it. Any other
+    tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core; the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._is_plain_byte_level(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
+        may_cut = _safe_cuts(json.loads(definition))
+        self._by_word = None if may_cut is None else WordMapper(may_cut, pa.large_binary())
         # A byte-level token is spelled with one character per byte.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    @staticmethod
-    def _is_plain_byte_level(definition: dict) -> bool:
-        splitter = definition["pre_tokenizer"] or {}
-        settings = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")]
-        plain_extras = all(
-            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
-        return settings == ["ByteLevel", True, False] and not definition["normalizer"] and plain_extras
-
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def _learn(self, words: set[str]) -> None:
-        # Words from the middle of a text can be strung together again, which saves most calls.
-        inner = {word for word in words if word[0] in " \n" and not word[-1].isspace()}
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        # Words that start with a space and end without one can be strung together, which saves most calls.
+        inner = []
+        for word in words:
+            if word[0] in " \n" and not word[-1].isspace():
+                inner.append(word)
+            else:
+                yield word, self._ids(word).tobytes()
         for group in batched(inner, _WORDS_PER_CALL):
             ids = self._ids("".join(group))
             word_ends = np.cumsum([len(word.encode()) for word in group])
             cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * ID_TYPE.itemsize
             packed = ids.tobytes()
-            self._known.update(zip(group, (packed[start:end] for start, end in pairwise([0, *cuts.tolist()]))))
-        self._known.update((word, self._ids(word).tobytes()) for word in words - inner)
-        self._known_chars += sum(map(len, words))
+            yield from zip(group, [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self._by_word:
+        if self._by_word is None:
             return [self._ids(text).tobytes() for text in texts]
-        if self._known_chars > _REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        split = [_WORD.findall(text) for text in texts]
-        self._learn(set(chain.from_iterable(split)).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        return pc.binary_join(self._by_word(texts, self._encode_words), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -99,4 +110,4 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
         return cut
 
-    return map_texts(docs, prepare, "start long, length long, ids binary, doc_tokens long")
+    return map_texts(docs, prepare, "start long, length long, ids binary, doc_tokens long", chunk_bytes=CHUNK_BYTES)

@@ -8,6 +8,7 @@ and is rescaled to be 0 when none has a weight, so that length alone never makes
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import repeat
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.corpus import TextWork, WordMemo, map_texts, texts
+from barwright.llm.corpus import TextWork, map_texts, texts
 from barwright.runtime import scratch_table
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？\n]*[.!?。！？]*")
@@ -33,6 +34,7 @@ _BASE_LOGIT = -4.0
 # A feature gets a weight only if so many toxic documents have it, and at so many times its rate in the others.
 _MIN_SUPPORT = 2
 _MIN_LIFT = 3.0
+_REMEMBERED_WORDS = 300_000
 _STEPS = 300
 _STEP_SIZE = 0.15
 
@@ -178,7 +180,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     def prepare() -> TextWork:
         learned = ToxicityModel(*shared.value)
-        weight_of = WordMemo(learned.word_weight).__getitem__
+        weight_of = lru_cache(_REMEMBERED_WORDS)(learned.word_weight)
 
         def score(chunk: list[str]) -> Iterator[tuple]:
             for position, text in enumerate(chunk):
