@@ -29,15 +29,20 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 _WORD_END = "$"
 
 # The log-odds from which a sentence's words have to lift it.
-_BASE_LOGIT = -4.0
+_BASE_LOGIT = -2.0
 
 # A feature gets a weight only if so many toxic documents have it, and at so many times its rate in the others.
 _MIN_SUPPORT = 2
 _MIN_LIFT = 3.0
-_REMEMBERED_WORDS = 300_000
+
+# The squared penalty shares the blame among all telling words of a document; the linear one drops useless words.
+_RIDGE = 2.0
+_LASSO = 0.1
 _STEPS = 300
 _STEP_SIZE = 0.15
 
+_REMEMBERED_WORDS = 300_000
+
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _BASE_LOGIT + evidence) - np.logaddexp(0, _BASE_LOGIT)
@@ -127,8 +132,8 @@ def _bags(documents: pa.Array, toxic: np.ndarray) -> _Bags:
     return _Bags(features, (word, np.concatenate(numbers)), occurrences, document_of[kept_sentences])
 
 
-def _fit(bags: _Bags, toxic: np.ndarray, clean_weight: float, penalty: float) -> ToxicityModel:
-    """Minimize the log loss of the documents plus ``penalty`` times the weights, by Adam with bounds."""
+def _fit(bags: _Bags, toxic: np.ndarray, clean_weight: float) -> ToxicityModel:
+    """Minimize the log loss of the documents plus the penalties, by Adam with bounds."""
     (word, feature), (sentence, occurring) = bags.word_features, bags.sentence_words
     # The last parameter is the logarithm of the leak, which is kept well below what would flag a document.
     parameters = np.append(np.full(len(bags.features), 0.5), np.log(0.01))
@@ -140,7 +145,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, clean_weight: float, penalty: float) ->
         by_document = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
         by_sentence = by_document[bags.document_of] / (1 + np.exp(-_BASE_LOGIT - evidence))
         by_feature = np.bincount(feature, np.bincount(occurring, by_sentence[sentence])[word])
-        gradient = np.append(by_feature + penalty, leak * by_document.sum())
+        gradient = np.append(by_feature + _LASSO + _RIDGE * parameters[:-1], leak * by_document.sum())
         mean += (gradient - mean) * 0.1
         square += (gradient**2 - square) * 0.01
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -151,7 +156,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, clean_weight: float, penalty: float) ->
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_chars: int = 20_000_000, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_chars: int = 20_000_000
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and the ``toxic`` flag that ``labels`` has for some of them.
 
@@ -165,7 +170,7 @@ def train_toxicity(
     if not toxic.any():
         return ToxicityModel({}, 0.0)
     clean_weight = sizes.get(False, 0) / max((~toxic).sum(), 1) / (sizes[True] / toxic.sum())
-    return _fit(_bags(sample["sentences"].combine_chunks(), toxic), toxic, clean_weight, penalty)
+    return _fit(_bags(sample["sentences"].combine_chunks(), toxic), toxic, clean_weight)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
