@@ -10,10 +10,10 @@ import numpy as np
 
 AGAINST, ABSTAIN, FOR = range(3)
 
-# What is believed of a labeler before any data, as counts of its votes on a false and on a true span.
-_PRIOR_VOTES = np.array([[1.0, 1.0, 0.05], [0.05, 1.0, 1.0]])
-# The majority's share in every working label. Without it, a kind with one active labeler has no single solution.
-_ANCHOR = 0.2
+# One imagined false span and one true one. A labeler votes on them as often as it does on all, and is mostly right.
+_PRIOR_TILT = np.array([[1.8, 1.0, 0.2], [0.2, 1.0, 1.8]])
+# A lone vote has nothing to agree or disagree with, so it keeps this share of its span's working label.
+_ANCHOR = 0.3
 _RIDGE = 1.0
 _ITERATIONS = 40
 
@@ -45,9 +45,11 @@ def fit_label_model(votes: np.ndarray, features: np.ndarray, counts: np.ndarray)
     cast = np.eye(3)[votes]
     in_favour, against = cast[:, :, FOR].sum(axis=1), cast[:, :, AGAINST].sum(axis=1)
     truth = majority = (in_favour > against).astype(float)
+    anchor = _ANCHOR * (in_favour + against <= 1)
+    prior = _PRIOR_TILT * (np.average(cast, axis=0, weights=counts)[:, None] + 1e-9)
     weights = np.zeros(features.shape[1])
     for _ in range(_ITERATIONS):
-        tallies = np.einsum("rt,rlv->ltv", counts[:, None] * np.column_stack([1 - truth, truth]), cast) + _PRIOR_VOTES
+        tallies = np.einsum("rt,rlv->ltv", counts[:, None] * np.column_stack([1 - truth, truth]), cast) + prior
         predicted = _sigmoid(features @ weights)
         slope = features.T @ (counts * (truth - predicted)) - _RIDGE * weights
         curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + _RIDGE * np.eye(len(weights))
@@ -55,5 +57,5 @@ def fit_label_model(votes: np.ndarray, features: np.ndarray, counts: np.ndarray)
         weights = weights + step / max(1.0, np.abs(features @ step).max() / 2)
         model = LabelModel(tallies / tallies.sum(axis=2, keepdims=True), weights)
         posterior = _sigmoid(features @ weights + np.einsum("rlv,lv->r", cast, model.evidence))
-        truth = _ANCHOR * majority + (1 - _ANCHOR) * posterior
+        truth = anchor * majority + (1 - anchor) * posterior
     return model
