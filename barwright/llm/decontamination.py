@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm import qgrams
@@ -92,6 +92,16 @@ def _search_block(docs: DataFrame, block: DataFrame, tolerance: Tolerance) -> Da
     return found
 
 
+def _merged_across_blocks(matches: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = matches.withColumn("apart", F.col("start") > reached).withColumn("span", F.count_if("apart").over(in_order))
+    spans = numbered.groupBy("doc_id", "item_id", "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max("similarity").alias("similarity")
+    )
+    return spans.drop("span")
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_passages: int = 100_000
 ) -> DataFrame:
@@ -99,16 +109,17 @@ def benchmark_matches(
 
     The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` (code points, end exclusive) and the ``similarity``
     of the span's best passage. Passages are indexed in blocks of about ``block_passages``, which bounds what is
-    collected and broadcast for a benchmark of any size. Each block takes one pass over the texts and no shuffle.
+    collected and broadcast for a benchmark of any size. Each block takes one pass; only matches are shuffled.
 
     Null, empty and too short items match nothing, and neither do null or empty texts. A passage that several items
-    share counts for the smallest ``item_id``; an item without an id matches under null. A repeated row repeats its
-    spans.
+    share counts for the smallest ``item_id``; an item without an id matches under null. A repeated row gives its
+    spans once.
     """
     passages = scratch_table(benchmark_passages(benchmark, tolerance))
     blocks = max(math.ceil(passages.count() / block_passages), 1)
     block = F.pmod(F.xxhash64("passage"), F.lit(blocks))
-    return reduce(DataFrame.union, (_search_block(docs, passages.where(block == n), tolerance) for n in range(blocks)))
+    found = (_search_block(docs, passages.where(block == number), tolerance) for number in range(blocks))
+    return _merged_across_blocks(reduce(DataFrame.union, found))
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
