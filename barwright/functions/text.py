@@ -20,6 +20,13 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
+def parse_decimal(text: Column, digits: int) -> Column:
+    """As :func:`parse_number`, but rounded from the digits as written, half away from zero, to ``digits`` decimals."""
+    size = F.abs(parse_number(text))
+    # An extreme exponent would make the exact cast compute a power of ten with that many digits.
+    return F.when(size < 1e-30, "0").when(size < 1e30, text).try_cast(f"decimal(38,{digits})")
+
+
 def parse_whole_number(text: Column) -> Column:
     """A whole number that fits 64 bits, also when written as ``12.0``; otherwise null."""
     number = parse_number(text)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.functions.text import parse_date, parse_number
+from barwright.functions.numeric import PRICE_TYPE
+from barwright.functions.text import is_valid_symbol, parse_date, parse_decimal, parse_number
 from barwright.schemas import VALUE_COLUMNS
 from barwright.sources.sinks import CSV_OPTIONS
 
@@ -24,11 +25,12 @@ def pending_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, for_store: bool = False) -> DataFrame:
     """One row per non-empty line of each file's unquoted ``content``, with ``line_no``, ``date`` and ``columns``.
 
     Spark's CSV reader applies one layout to all files. Here each file's own header decides, and the first column
-    is the date unless one is called so. Whatever is absent or unreadable is null.
+    is the date unless one is called so. Whatever is absent or unreadable is null. Values are floating-point, or
+    ``for_store`` decimals with the store's precision, rounded just once.
     """
     names = ["date", *columns]
     lines = F.split("content", r"\r?\n")
@@ -38,6 +40,10 @@ def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> Data
         place = F.col("_places")[names.index(name)]
         return F.get("_fields", F.greatest(place, F.lit(0)) if name == "date" else place)
 
+    def value(name: str) -> Column:
+        digits = 0 if name == "volume" else PRICE_TYPE.scale
+        return (parse_decimal(field(name), digits) if for_store else parse_number(field(name))).alias(name)
+
     return (
         files.withColumn("_header", F.split(F.get(F.split("content", r"\r?\n", 2), 0), ","))
         .withColumn("_places", places)
@@ -48,7 +54,7 @@ def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> Data
             *files.drop("content").columns,
             (F.col("_index") + 1).alias("line_no"),
             parse_date(field("date"), allow_time=True).alias("date"),
-            *(parse_number(field(name)).alias(name) for name in columns),
+            *map(value, columns),
         )
     )
 
@@ -60,10 +66,13 @@ def _date_first(columns: Sequence[str]) -> list[str]:
 def write_symbol_csv(bars: DataFrame, path: str, clustered: bool = False) -> None:
     """Write bars as CSV with a header, date first, in one folder per symbol.
 
-    Folder names carry the symbol URL-encoded, which suits any file system; the files carry it as it is. Bars that
-    are already ``clustered`` by symbol, as enriched ones are, are not shuffled again.
+    A symbol that the store would refuse may not fit a folder name either, so its folder is named by its SHA-256; the
+    files carry every symbol as it is. Bars that are already ``clustered`` by symbol, as enriched ones are, are not
+    shuffled again.
     """
-    keyed = bars.select(*_date_first(bars.columns), F.url_encode("symbol").alias("ticker"))
+    symbol = F.col("symbol")
+    ticker = F.when(is_valid_symbol(symbol), symbol).otherwise(F.sha2(symbol, 256))
+    keyed = bars.select(*_date_first(bars.columns), ticker.alias("ticker"))
     arranged = (keyed if clustered else keyed.repartition("ticker")).sortWithinPartitions("ticker", "date")
     arranged.write.partitionBy("ticker").options(**CSV_OPTIONS).csv(path)
 

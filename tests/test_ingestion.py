@@ -32,6 +32,7 @@ def test_the_first_rule_that_applies_decides_the_status(spark):
         f"{{{series}}}]",
         f"{{{series}}},{{}}",
         f"{{{series}",
+        f"{{{series}}},null]",
     ]
     expected = dict.fromkeys(malformed, ("failed", "malformed")) | {
         f'{{{series}, "Note": "wait", "Error Message": "a\\n\\u00e9"}}': ("failed", "a\né"),
@@ -39,6 +40,10 @@ def test_the_first_rule_that_applies_decides_the_status(spark):
         f' {{"Information": "late", {series}}}\n': ("success", None),
         '{"Time Series \\u0028Daily)": {}}': ("success", None),
         '{"Time Series (Daily)": "{}", "Information": "why"}': ("failed", "why"),
+        '{"Time Series \\u0028Daily)": "\\u007b}"}': ("failed", "no series"),
+        f'{{"Meta Data": {{{series}}}, "Time Series (Daily)": "{{}}"}}': ("failed", "no series"),
+        f'{{"Meta Data": {{"Time Series (Daily)": "x"}}, {series}}}': ("success", None),
+        f'{{"Meta Data": {{"Time Series (Daily)": "{{"}}, {series}}}': ("success", None),
         '{"note": "x", "Meta Data": {"Note": "x"}}': ("failed", "no series"),
     }
     verdicts = sorted(
