@@ -1,8 +1,10 @@
 """The most correlated other symbol, found without comparing everything with everything.
 
-Symbols are sorted into cells around learned centers, and each searches the cells nearest to it. How many cells that
-takes depends on the data, so it is measured: a sample is searched exhaustively, and the search is made wide enough
-to get nearly all of that sample within the tolerance.
+The ``n`` symbols are sorted into ``sqrt(n)`` cells around learned centers, and each searches the cells nearest to it.
+How many cells that takes depends on the data, so it is measured: a sample is searched exhaustively, and the search is
+made wide enough to get nearly all of that sample within the tolerance.
+
+Only that sample and the centers are collected and sent to all tasks; the centers of a billion symbols take 15 MB.
 """
 
 import math
@@ -16,14 +18,11 @@ from barwright.functions.vectors import as_matrix, chunks, fold, standardize
 from barwright.operators.joins import cogrouped
 from barwright.runtime import materialize
 
-CELL_SIZE = 2_048
-
-# These bound everything that is collected or sent to all tasks.
-MAX_CELLS = 8_192
+SHARD_SIZE = 4_096
 AUDIT_SIZE = 1_000
 
 _CENTER_UPDATES = 2
-_ASKERS_PER_MEMBER = 8
+_ASKERS_PER_MEMBER = 4
 _CHUNK = 512
 
 
@@ -76,20 +75,20 @@ def _cells_to_search(
 ) -> int:
     """How many of its nearest cells a symbol must search for ``recall`` of ``audit`` to be within the tolerance."""
     unit, ids = _unit(audit), audit["id"].to_numpy()
-    turn = np.zeros((len(unit), len(centers)), dtype=np.int16)
-    turn[:, cells] = (-unit @ centers[cells].T).argsort(axis=1).argsort(axis=1) + 1
 
     def correlations(batch: pa.RecordBatch) -> np.ndarray:
         return _correlations(unit, ids, _unit(batch), batch["id"].to_numpy())
 
     good_enough = fold(members, lambda batch: correlations(batch).max(axis=1), "max") - tolerance
 
-    def first_good_turn(batch: pa.RecordBatch) -> np.ndarray:
-        return turn[:, batch["cell"].to_numpy()].min(
-            axis=1, where=correlations(batch) >= good_enough[:, None], initial=len(cells)
-        )
+    def nearest_good_center(batch: pa.RecordBatch) -> np.ndarray:
+        nearness = unit @ centers[batch["cell"].to_numpy()].T
+        return nearness.max(axis=1, where=correlations(batch) >= good_enough[:, None], initial=-np.inf)
 
-    needed = int(np.quantile(fold(members, first_good_turn, "min"), recall, method="higher"))
+    # Centers that are as near as that one, up to rounding, may be visited before it.
+    reach = fold(members, nearest_good_center, "max") - 1e-12
+    turns = [np.count_nonzero(centers[cells] @ asker >= least) for asker, least in zip(unit, reach)]
+    needed = int(np.quantile(turns, recall, method="higher"))
     # Two occupied cells are sure to hold another symbol.
     return min(max(needed, 2), len(cells))
 
@@ -129,25 +128,23 @@ def _visit_cells(visits: DataFrame, members: DataFrame, shards: DataFrame, queue
 
 
 def closest_peers(
-    panel: DataFrame, tolerance: float = 0.03, recall: float = 0.96, cell_size: int = CELL_SIZE
+    panel: DataFrame, tolerance: float = 0.03, recall: float = 0.96, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """For every symbol a ``peer`` and their exact ``correlation``; no rows if there is only one symbol.
 
-    About ``recall`` of the symbols get a peer within ``tolerance`` of their best. A panel that fits one cell is
-    searched exactly.
+    About ``recall`` of the symbols get a peer within ``tolerance`` of their best.
     """
     panel = materialize(panel.select(F.xxhash64("symbol").alias("id"), "symbol", "returns"))
     total = panel.count()
-    if total <= cell_size:
-        together = panel.withColumn("cell", F.lit("all"))
-        return _best_in_tiles(together, together, ["cell"])
+    if total < 2:
+        return panel.select("symbol", F.col("symbol").alias("peer"), F.lit(1.0).alias("correlation")).limit(0)
 
-    centers = _unit(_sample(panel, total, min(math.ceil(total / cell_size), MAX_CELLS), seed=1))
+    centers = _unit(_sample(panel, total, math.isqrt(total), seed=1))
     for _ in range(_CENTER_UPDATES):
         centers = _recenter(panel, centers)
     placed = materialize(panel.withColumn("cell", _nearest_cells(centers, np.arange(len(centers)), 1)[0]))
-    # A crowded cell is cut into shards, so that no task holds more than about two cells' worth of members.
-    per_cell = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_size)).alias("shards"))
+    # A crowded cell is cut into shards, which bounds the members that a task holds.
+    per_cell = placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     shards = F.broadcast(materialize(per_cell))
     members = placed.join(shards, "cell").withColumn("shard", F.pmod("id", "shards"))
 
@@ -159,6 +156,6 @@ def closest_peers(
     occupied = np.sort(shards.toArrow()["cell"].to_numpy())
     width = _cells_to_search(placed, _sample(panel, total, AUDIT_SIZE, seed=2), centers, occupied, tolerance, recall)
     routed = materialize(unsettled.withColumn("cells", _nearest_cells(centers, occupied, width)))
-    far = _visit_cells(routed.withColumn("cell", F.explode("cells")), members, shards, _ASKERS_PER_MEMBER * cell_size)
+    far = _visit_cells(routed.withColumn("cell", F.explode("cells")), members, shards, _ASKERS_PER_MEMBER * shard_size)
     best = near.unionByName(far).groupBy("symbol").agg(F.max(F.struct("correlation", "peer")).alias("best"))
     return best.select("symbol", "best.peer", "best.correlation")
