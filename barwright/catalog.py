@@ -15,13 +15,14 @@ from barwright.plans import (
     market,
     models,
     periods,
+    research,
     risk,
     watchlists,
 )
 from barwright.streaming import health, monthly, refresh, signals
 
 _MODULES = (
-    ingestion, feed, loading, daily, indicators, periods, market, risk, watchlists, dashboard, models,
+    ingestion, feed, loading, daily, indicators, periods, market, risk, watchlists, dashboard, research, models,
     refresh, monthly, signals, health,
 )
 

@@ -23,6 +23,8 @@ STORED_BARS = """
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -66,15 +68,27 @@ def land(folder: Path, table: str, rows: Iterable[Sequence | dict] | pa.Table) -
     pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
+def land_market(folder: Path, **closes: Sequence[float | None]) -> None:
+    """The tables of the stocks that :func:`stored_bars` describes. The n-th stock trades ``100 * n`` shares a day."""
+    land(folder, "stocks", list(enumerate(closes, 1)))
+    bars = [
+        (stock, day(number), *[price(close)] * 4, None, 100 * stock)
+        for stock, series in enumerate(closes.values(), 1)
+        for number, close in enumerate(series)
+        if close is not None
+    ]
+    land(folder, "daily_prices", [(price_id, *bar) for price_id, bar in enumerate(bars, 1)])
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """One column's values, by date unless another order is given."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: [row[key] for key in order or ["date"]])]
 
 
-def run_sql(folder: str | Path, statement: str) -> pa.Table:
+def run_sql(folder: str | Path, statement: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run a DuckDB statement over the tables that ``folder`` holds."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

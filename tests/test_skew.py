@@ -61,8 +61,9 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
         lambda raw: ranking.with_ranks(raw, "close", ["date"]),
         lambda raw: constraints.screen_feed(raw, raw.selectExpr("symbol || 'X' AS symbol", "1 AS stock_id").limit(9)),
         quality.out_of_order_counts,
+        lambda raw: quality.bar_revisions(raw.withColumn("close", F.col("volume").cast("double"))),
     ],
-    ids=["ranks", "constraints", "disorder"],
+    ids=["ranks", "constraints", "disorder", "revisions"],
 )
 def test_unsalted_lookups_are_shaped_so_that_spark_splits_their_hot_key(spark, configure, capsys, operator):
     configure(
@@ -81,6 +82,7 @@ def test_unsalted_lookups_are_shaped_so_that_spark_splits_their_hot_key(spark, c
         "date_from_unix_date(if(id = 0, 9, 1)) AS date",
         *(f"double(if(id % 3 = 0, 0, id)) AS {name}" for name in ("open", "high", "low", "close")),
         "id AS volume",
+        "timestamp_ntz '2026-01-01 00:00:00' AS fetched_at",
     )
     result = operator(raw)
     result.collect()
