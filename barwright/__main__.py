@@ -32,6 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     option("--report-start", type=date.fromisoformat, help="first day of the period reports")
     option("--chart-start", type=date.fromisoformat, help="first day of the chart data")
+    option("--analysis-start", type=date.fromisoformat, help="first day that the risk and watchlist jobs analyze")
+    option("--analysis-end", type=date.fromisoformat, help="last day that they analyze")
     option("--symbols", type=lambda text: tuple(text.split(",")), help="analyze only these comma-separated stocks")
     option("--market-symbol", help="the index that stocks are measured against")
     option("--risk-free-rate", type=float, help="annual rate, as a fraction")
@@ -39,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--return-unit", choices=["auto", "percent", "fraction"], help="how risk metrics read daily returns")
     option("--gap-fill", choices=["ffill", "zero", "drop"], help="how a watchlist treats a member's missing day")
     option("--files-per-batch", type=int, help="most input files in one micro-batch of a stream")
-    option("--buckets", type=int, help="parts into which a new stream splits its per-symbol tables")
+    option("--buckets", type=int, help="groups of stocks into which a new store or stream splits its tables")
     option("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     return parser
 

@@ -79,25 +79,23 @@ def align(members: DataFrame, histories: DataFrame, group: str, fill: str = "ffi
     """
     if fill not in ("ffill", "zero", "drop"):
         raise ValueError(f"Unknown fill {fill!r}; expected ffill, zero or drop")
-    indexed, popular, crowded = run_together(
-        members.sparkSession,
-        lambda: materialize(_with_day_index(histories)),
-        lambda: hot_keys(members, ["symbol"]),
-        lambda: hot_keys(members, [group]),
-    )
+    spark = members.sparkSession
+    indexed, listed = run_together(spark, lambda: materialize(_with_day_index(histories)), lambda: materialize(members))
+    popular, crowded = run_together(spark, lambda: hot_keys(listed, ["symbol"]), lambda: hot_keys(listed, [group]))
 
-    def with_history(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, indexed, ["symbol"], spread_by=group, hot=popular)
+    def with_history(rows: DataFrame, *columns: str) -> DataFrame:
+        known = indexed.select(*columns) if columns else indexed
+        return salted_join(rows, known, ["symbol"], spread_by=group, hot=popular)
 
     def members_with(per_group: DataFrame) -> DataFrame:
         # Histories come last, so that they are never shuffled once per member.
-        return with_history(salted_join(members, per_group, [group], spread_by="symbol", hot=crowded))
+        return with_history(salted_join(listed, per_group, [group], spread_by="symbol", hot=crowded))
 
     def value(place: Column, order: Column) -> Column:
         latest, is_own = F.get("returns", place), F.get("dates", place) == F.get("calendar", order)
         return F.when(is_own, latest).otherwise(0.0) if fill == "zero" else latest
 
-    extents = _extents(with_history(members), group)
+    extents = _extents(with_history(listed, "symbol", "first_return_date"), group)
     placed = members_with(_calendars(members_with(extents), group, complete_only=fill == "drop"))
     return placed.withColumn("places", F.transform("calendar", _latest_place)).select(
         group,

@@ -1,6 +1,6 @@
 """The tables behind a dashboard, for any number of requests at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import finance
@@ -36,10 +36,23 @@ def selections(requests: DataFrame) -> DataFrame:
     return usable.withColumn("symbol", F.explode("symbols")).drop("symbols")
 
 
+def _in_range(day: Column) -> Column:
+    return day.between(F.col("start_date"), F.col("end_date"))
+
+
 def requested_bars(selected: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each selection, the bars of its symbol within its inclusive range. Popular symbols are salted."""
-    joined = salted_join(selected, bars, ["symbol"], spread_by=REQUEST)
-    return joined.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+    """For each selection, the bars of its symbol within its inclusive range. Popular symbols are salted.
+
+    ``selected`` has a row for each ``month`` of a range, so a selection never meets the rest of a history.
+    """
+    monthly = bars.withColumn("month", F.trunc("date", "month"))
+    return salted_join(selected, monthly, ["symbol", "month"], spread_by=REQUEST).where(_in_range(F.col("date")))
+
+
+def served_selections(selected: DataFrame, bars: DataFrame) -> DataFrame:
+    """The rows of ``selected`` that :func:`requested_bars` finds a bar for. Each meets one row, its month's dates."""
+    days = bars.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.collect_list("date").alias("days"))
+    return salted_join(selected, days, ["symbol", "month"], spread_by=REQUEST).where(F.exists("days", _in_range))
 
 
 def requested_returns(selected: DataFrame, bars: DataFrame, by: str = "symbol") -> DataFrame:

@@ -12,6 +12,7 @@ from barwright.operators.indicators import Indicators, with_daily_return
 from barwright.operators.ranking import top_per_group
 
 CARD_COLUMNS = ("date", "close", "daily_return", "rsi", "volatility_annualized", "direction")
+CARD_BARS = max(finance.VOLATILITY_BARS, finance.RSI_BARS) + 1
 
 
 def latest_dates(bars: DataFrame, count: int = 1) -> list[date]:
@@ -30,6 +31,11 @@ def with_warm_up(bars: DataFrame, start: date | Column, rows: int, by: str = "sy
     return reach.where(F.isnull("_reach") | (F.col("_reach") >= start)).drop("_reach")
 
 
+def with_previous_close(bars: DataFrame, by: str = "symbol") -> DataFrame:
+    """Add ``previous_close``, so that a bar keeps its daily return when the bars before it are cut away."""
+    return bars.withColumn("previous_close", Series(by).lag("close"))
+
+
 def returns_since(bars: DataFrame, start: date, by: str = "symbol", keep: Sequence[str] = ()) -> DataFrame:
     """The bars from ``start`` on that have a ``daily_return``, with their close and the columns in ``keep``.
 
@@ -52,7 +58,7 @@ def valid_returns(returns: DataFrame) -> DataFrame:
 
 def latest_metrics(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Each series' own last bar, with its return, RSI, annualized volatility and ``direction``."""
-    tail = last_n_bars(bars, max(finance.VOLATILITY_BARS, finance.RSI_BARS) + 1, by)
+    tail = last_n_bars(bars, CARD_BARS, by)
     direction = F.when(F.col("daily_return") > 0, "up").otherwise("down")
     latest = tail.withColumns(Indicators(tail, by).headline()).where(F.col("recency") == 1)
     return latest.drop("recency").withColumn("direction", direction)

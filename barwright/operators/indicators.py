@@ -23,17 +23,15 @@ class Indicators:
 
     Windows count bars, not calendar days, and end with the current bar. Any number of indicators in one ``select``
     take one shuffle, one sort and two window passes. Returns are in percent unless stated, and whatever is
-    undefined is null.
+    undefined is null. Bars that were cut from a longer history may bring their ``previous_close`` along.
     """
 
     def __init__(self, bars: DataFrame, by: str = "symbol"):
         self.series = Series(by)
         self.units = PriceUnits.of(bars)
         self.close = self.units.read("close")
-
-    @cached_property
-    def previous_close(self) -> Column:
-        return self.series.lag(self.close)
+        brought = "previous_close" in bars.columns
+        self.previous_close = self.units.read("previous_close") if brought else self.series.lag(self.close)
 
     @cached_property
     def move(self) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.text import is_valid_symbol, timestamp
@@ -42,6 +42,22 @@ def register_symbols(stocks: DataFrame, symbols: DataFrame, as_of: datetime) ->
     return stocks.unionByName(additions, allowMissingColumns=True)
 
 
+def reserve_price_ids(bars: DataFrame, largest_id: int) -> DataFrame:
+    """Set an id aside for each day from a ``symbol``'s ``first_date`` to its ``last_date``, which gets ``last_id``.
+
+    Only the symbols are numbered, never the bars. The ids lie above ``largest_id`` and depend on nothing else.
+    """
+    spans = bars.groupBy("symbol").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    laned = spans.withColumn("lane", F.pmod(F.xxhash64("symbol"), F.lit(ID_LANES)))
+    days_so_far = F.sum(F.datediff("last_date", "first_date") + 1).over(Window.partitionBy("lane").orderBy("symbol"))
+    return laned.withColumn("last_id", days_so_far * ID_LANES - F.col("lane") + largest_id).drop("lane")
+
+
+def reserved_price_id() -> Column:
+    """A bar's id, given its symbol's row of :func:`reserve_price_ids`."""
+    return F.col("last_id") - F.datediff("last_date", "date").cast("long") * ID_LANES
+
+
 def extend_date_ranges(stocks: DataFrame, written: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Widen the first and last data date of each stock with ``written`` prices; ``as_of`` marks it as updated.
 
@@ -72,10 +88,19 @@ def absent_bars(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str])
     return first.join(stored, key, "left_anti")
 
 
+def changed_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that are not stored yet, or differ in a column that both sides have."""
+    key = ["symbol", "date"]
+    content = F.struct(*(name for name in incoming.columns if name in stored.columns))
+    paired = incoming.join(stored.select(*key, content.alias("_stored")), key, "left")
+    return paired.where(~content.eqNullSafe(F.col("_stored"))).drop("_stored")
+
+
 def upsert_prices(stored: DataFrame, incoming: DataFrame, version: int, as_of: datetime) -> DataFrame:
     """``stored`` after an insert or update of each incoming row, which must be unique per key.
 
-    An incoming row wins in every stored column that it has, even with a null. The other columns stay.
+    An incoming row wins in every stored column that it has, even with a null. The other columns stay, and so does
+    a ``price_id``.
     """
     offered = [name for name in incoming.columns if name in stored.columns and name not in PRICE_KEY]
     arrivals = incoming.select(*PRICE_KEY, F.struct(*offered).alias("_new"))
@@ -87,4 +112,6 @@ def upsert_prices(stored: DataFrame, incoming: DataFrame, version: int, as_of: d
     on_insert = {"created_at": timestamp(as_of), "inserted_in": F.lit(version), "month": F.trunc("date", "month")}
     changes = {name: F.when(is_written, value).otherwise(F.col(name)) for name, value in on_write.items()}
     changes |= {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in on_insert.items()}
+    if "price_id" in offered:
+        changes["price_id"] = F.coalesce("price_id", "_new.price_id")
     return stored.join(arrivals, PRICE_KEY, "full").withColumns(changes).select(stored.columns)

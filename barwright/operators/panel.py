@@ -18,9 +18,14 @@ from barwright.runtime import materialize
 PANEL_DAYS = 60
 
 
-def market_panel(bars: DataFrame, by: str = "symbol", days: int = PANEL_DAYS) -> DataFrame:
-    """The ``dates`` and ``returns`` of each series that has a return on all ``days`` latest dates, not all equal."""
-    start = min(latest_dates(bars, days), default=date.max)
+def market_panel(
+    bars: DataFrame, by: str = "symbol", days: int = PANEL_DAYS, calendar: DataFrame | None = None
+) -> DataFrame:
+    """The ``dates`` and ``returns`` of each series that has a return on all ``days`` latest dates, not all equal.
+
+    The dates are those of ``calendar``, or else of the bars themselves.
+    """
+    start = min(latest_dates(bars if calendar is None else calendar, days), default=date.max)
     packed = pack_returns(returns_since(bars, start, by), [by])
     return packed.where((F.size("returns") == days) & array_varies("returns"))
 

@@ -75,9 +75,14 @@ def _with_profile_inputs(bars: DataFrame, by: str, units: PriceUnits, return_uni
     series, close, daily = Series(by), units.read("close"), F.col("daily_return")
     return (
         bars.withColumns(
-            {"previous": series.lag(close), "peak": F.max(close).over(series.so_far), "recency": series.recency()}
+            {
+                "previous": series.lag(close),
+                "peak": F.max(close).over(series.so_far),
+                "recency": series.recency(),
+                "base": indicators.Indicators(bars, by).previous_close,
+            }
         )
-        .withColumn("daily_return", percent_change(close, F.col("previous")))
+        .withColumn("daily_return", percent_change(close, F.col("base")))
         .withColumns(
             {
                 "later_returns": F.count(daily).over(series.whole) - F.count(daily).over(series.so_far),

@@ -1,45 +1,96 @@
-"""Serving all dashboard requests in one pass over the store."""
+"""Serving all dashboard requests at once, from only those stretches of the store that they ask for."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwright.operators import dashboard, history
+from barwright.functions import finance
+from barwright.operators import alignment, dashboard, history, report_json, reports, risk
 from barwright.operators.dashboard import REQUEST
+from barwright.operators.indicators import Indicators, with_daily_return
 from barwright.operators.joins import salted_join
-from barwright.runtime import output_dir, scratch_table
+from barwright.runtime import materialize, output_dir, run_together, scratch_table
 from barwright.schemas import VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import sinks
+from barwright.sources.store import months_in_range
 from barwright.sources.tables import STOCK, MarketData
 
 _PRICE_ROW = (REQUEST, "symbol", "date", *VALUE_COLUMNS)
 
 
-def _selected_prices(data: MarketData) -> tuple[DataFrame, DataFrame]:
-    selected = dashboard.selections(data.table("dashboard_requests"))
-    return selected, data.prices_of(selected)
+class RequestedData:
+    """What the requests select, and the bars that it takes to serve them."""
+
+    def __init__(self, data: MarketData):
+        self.data = data
+        self.requests = data.table("dashboard_requests")
+        self.selected = dashboard.selections(self.requests)
+        self.stocks = data.symbols_in(self.selected)
+        bounds = self.selected.select(F.min("start_date"), F.max("end_date")).first()
+        self.start, self.end = (day or data.settings.today for day in bounds)
+
+    @cached_property
+    def by_month(self) -> DataFrame:
+        """Each selection once for every stored ``month`` of its range."""
+        months = self.data.months_between(self.start, self.end)
+        return self.selected.withColumn("month", F.explode(months_in_range(months)))
+
+    def bars(self, warm_up: int = 0) -> DataFrame:
+        """The bars that any request can want, with their symbol, and at least ``warm_up`` before the first."""
+        if warm_up:
+            prices = self.data.prices_since(self.start, warm_up, self.stocks, self.end)
+        else:
+            prices = self.data.prices_covering(self.selected.join(self.data.symbols, "symbol"), self.start, self.end)
+        return prices.join(self.stocks, STOCK)
+
+    def returns(self, warm_up: int = 0) -> DataFrame:
+        return dashboard.requested_returns(self.by_month, self.bars(warm_up), STOCK)
+
+    def cards(self) -> DataFrame:
+        recent = self.data.prices_since(self.data.settings.today, history.CARD_BARS, self.stocks)
+        cards = self.data.with_symbol(history.latest_metrics(recent, STOCK), *history.CARD_COLUMNS)
+        return salted_join(self.selected, cards, ["symbol"], spread_by=REQUEST).select(REQUEST, *cards.columns)
+
+
+def _requested(spark: SparkSession, data_dir: str, settings: Settings) -> RequestedData:
+    return RequestedData(MarketData(spark, data_dir, settings))
 
 
 def load_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request's slice of the store: its symbols within its inclusive date bounds."""
-    return dashboard.requested_bars(*_selected_prices(MarketData(spark, data_dir, settings))).select(*_PRICE_ROW)
+    wanted = _requested(spark, data_dir, settings)
+    return dashboard.requested_bars(wanted.by_month, wanted.bars()).select(*_PRICE_ROW)
+
+
+def request_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every request's chart data: its bars with their 20- and 50-bar averages, RSI and daily return.
+
+    The indicators see the history before the range too, and are computed once for all requests.
+    """
+    wanted = _requested(spark, data_dir, settings)
+    bars = wanted.bars(warm_up=50)
+    indicator = Indicators(bars, STOCK)
+    lines = indicator.smas(20, 50) | {"rsi": indicator.rsi(), "daily_return": indicator.daily_return}
+    return dashboard.requested_bars(wanted.by_month, bars.withColumns(lines)).select(*_PRICE_ROW, *lines)
 
 
 def close_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request's heat map: correlations of returns within its range, on the dates each pair shares."""
-    selected, bars = _selected_prices(MarketData(spark, data_dir, settings))
-    return dashboard.close_correlation(dashboard.requested_returns(selected, bars, STOCK))
+    return dashboard.close_correlation(_requested(spark, data_dir, settings).returns())
 
 
 def performance_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request's performance table as the text that is shown."""
-    selected, bars = _selected_prices(MarketData(spark, data_dir, settings))
-    return dashboard.performance_text(dashboard.performance_table(dashboard.requested_returns(selected, bars, STOCK)))
+    returns = _requested(spark, data_dir, settings).returns(finance.RSI_BARS)
+    return dashboard.performance_text(dashboard.performance_table(returns))
 
 
 def refused_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The requests that cannot be served: no symbols, a start after the end, or no data."""
-    requests = MarketData(spark, data_dir, settings).table("dashboard_requests")
-    return dashboard.refused_requests(requests, load_prices(spark, data_dir, settings))
+    wanted = _requested(spark, data_dir, settings)
+    return dashboard.refused_requests(wanted.requests, dashboard.served_selections(wanted.by_month, wanted.bars()))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,18 +99,48 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
     Writes ``dashboard_<time>``: price rows, cards, correlations, refused requests and the performance table, the
     last also as CSV.
     """
-    data, folder = MarketData(spark, data_dir, settings), f"{output_dir(spark, settings)}/dashboard_{settings.stamp}"
-    selected, bars = _selected_prices(data)
-    rows = dashboard.requested_returns(selected, bars, STOCK)
-    rows = scratch_table(rows.select(*_PRICE_ROW, "size", "daily_return", "rsi"))
-    cards = history.latest_metrics(bars, STOCK).select("symbol", *history.CARD_COLUMNS)
+    wanted, folder = _requested(spark, data_dir, settings), f"{output_dir(spark, settings)}/dashboard_{settings.stamp}"
+    rows = scratch_table(wanted.returns(finance.RSI_BARS).select(*_PRICE_ROW, "size", "daily_return", "rsi"))
     tables = {
         "prices": rows.select(*_PRICE_ROW),
-        "cards": salted_join(selected, cards, ["symbol"], spread_by=REQUEST).select(REQUEST, *cards.columns),
+        "cards": wanted.cards(),
         "correlations": dashboard.close_correlation(rows),
-        "refused_requests": dashboard.refused_requests(data.table("dashboard_requests"), rows),
+        "refused_requests": dashboard.refused_requests(wanted.requests, rows),
         "performance": dashboard.performance_table(rows),
     }
     performance = sinks.write_tables(tables, folder)["performance"]
     sinks.write_csv(performance, f"{folder}/performance_csv")
     return performance
+
+
+def range_analysis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Within each request's dates: every symbol's risk and return profile, and their equal-weight portfolio.
+
+    A symbol with too few bars in the range has only their number. Writes ``range_analysis_<time>.json``, one nested
+    report per line, which adds the correlations.
+    """
+    wanted = _requested(spark, data_dir, settings)
+    bars = dashboard.requested_bars(wanted.by_month, history.with_previous_close(wanted.bars(warm_up=1), STOCK))
+    # Each request has its own cut of a symbol's history, so the two together name a series.
+    series = F.struct(REQUEST, "symbol").alias("series")
+    bars = scratch_table(bars.select(series, "date", "close", "previous_close", "volume"))
+    lengths = bars.groupBy("series").agg(F.count("*").alias("bars"))
+
+    def align() -> DataFrame:
+        histories = alignment.pack_returns(with_daily_return(bars, "series"), ["series"])
+        members = lengths.select(f"series.{REQUEST}", F.col("series").alias("symbol"))
+        placed = alignment.align(members, histories.withColumnRenamed("series", "symbol"), REQUEST, settings.gap_fill)
+        return materialize(placed.withColumn("symbol", F.col("symbol.symbol")).drop("return_dates"))
+
+    def measure() -> DataFrame:
+        measured = lengths.join(risk.symbol_metrics(bars, "series", settings), "series", "left")
+        return materialize(measured.withColumn("total_days", F.col("bars")).select("series.*", *risk.ALL_METRICS))
+
+    aligned, metrics = run_together(spark, align, measure)
+    figures = materialize(reports.report_figures(aligned, settings, REQUEST))
+    profile = F.when(F.col("total_days") >= finance.MIN_HISTORY_BARS, F.struct("symbol", *risk.ALL_METRICS))
+    profiles = metrics.select(REQUEST, "symbol", profile.alias("profile"))
+    fragments = report_json.report_fragments(wanted.requests, aligned, profiles, figures, REQUEST, settings)
+    report_json.write_reports(fragments, REQUEST, f"{output_dir(spark, settings)}/range_analysis_{settings.stamp}.json")
+    portfolios = figures.select(REQUEST, "trading_days", *reports.PORTFOLIO_FIGURES)
+    return salted_join(metrics, portfolios, [REQUEST], spread_by="symbol")

@@ -1,18 +1,41 @@
 """DuckDB statements of the dashboard's tables."""
 
-from barwright.plans.common_sql import INDICATED, change, deviation, fixed_point, pearson
+from barwright.plans.common_sql import INDICATED, SERIES, STORED, change, deviation, fixed_point, pearson
+from barwright.plans.risk_sql import METRICS_OF_BARS
+from barwright.plans.watchlists_sql import REPORT_OF_MEMBERS
 
-_SERVED = f"""{INDICATED},
+_SELECTED = """
 selected AS (
     SELECT DISTINCT request_id, unnest(symbols) AS symbol, coalesce(start_date, requested_at::DATE - 180) AS first_day,
         coalesce(end_date, requested_at::DATE) AS last_day
-    FROM dashboard_requests),
+    FROM dashboard_requests)"""
+
+_SERVED = f"""{INDICATED}, {_SELECTED},
 served AS (
     SELECT * REPLACE ({change('close', 'lag(close) OVER (PARTITION BY request_id, symbol ORDER BY date)')} AS r)
     FROM selected JOIN indicated USING (symbol) WHERE date BETWEEN first_day AND last_day)"""
 
 LOAD_PRICES = f"WITH {_SERVED} SELECT request_id, symbol, date, open, high, low, close, volume FROM served"
 
+REQUEST_INDICATORS = f"""WITH {_SERVED}
+SELECT request_id, symbol, date, open, high, low, close, volume, sma_20, sma_50, rsi, daily_return FROM served"""
+
+# A request's cut of a history counts as a symbol of its own, and the request as a watchlist.
+RANGE_ANALYSIS = f"""WITH {STORED}, {_SELECTED},
+bars AS (
+    SELECT *, row_number() OVER ({SERIES}) AS n, row_number() OVER ({SERIES} DESC) AS recency
+    FROM (
+        SELECT request_id, s.symbol AS name, request_id || ' ' || s.symbol AS symbol, date, close, volume, r
+        FROM selected s
+        JOIN (SELECT *, {change('close', f'lag(close) OVER ({SERIES})')} AS r FROM stored) USING (symbol)
+        WHERE date BETWEEN first_day AND last_day)),
+members AS (SELECT request_id AS watchlist_id, symbol FROM bars GROUP BY ALL),
+{METRICS_OF_BARS}, {REPORT_OF_MEMBERS}
+SELECT request_id, m.* REPLACE (name AS symbol, length AS total_days),
+    trading_days, avg_correlation, portfolio_volatility, portfolio_sharpe, portfolio_max_drawdown
+FROM (SELECT request_id, name, symbol, count(*) AS length FROM bars GROUP BY ALL) cut
+LEFT JOIN metrics m ON m.symbol = cut.symbol JOIN report ON watchlist_id = request_id"""
+
 CLOSE_CORRELATION = f"""WITH {_SERVED},
 members AS (SELECT DISTINCT request_id, symbol FROM served),
 pair_days AS (

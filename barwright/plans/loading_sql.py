@@ -29,7 +29,7 @@ FROM stored WHERE close BETWEEN low AND high GROUP BY ALL"""
 
 UPSERT_PRICES = f"WITH {FEED}, {accepted_from('feed')}, {UPSERTED} SELECT * FROM upserted"
 
-INSERT_NEW_PRICES = f"""WITH {STORED}, {accepted_from('raw_bars')}
+INSERT_NEW_PRICES = f"""WITH {STORED}, {FEED}, {accepted_from('feed')}
 SELECT symbol, count(*) FILTER (close IS NULL) AS inserted_rows, min(date) AS first_data_date,
     max(date) AS last_data_date
 FROM (SELECT DISTINCT symbol, date FROM accepted) FULL JOIN stored USING (symbol, date)

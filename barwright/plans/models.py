@@ -13,10 +13,14 @@ from barwright.sources.tables import STOCK, MarketData
 WHOLE_MARKET = "all"
 
 
+def _panel(data: MarketData) -> DataFrame:
+    return panel.market_panel(data.prices, STOCK, calendar=data.whole_market.prices)
+
+
 def market_wide_portfolio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Diversification of the market and of each sector: mean correlation and equal-weight risk over 60 days."""
     data = MarketData(spark, data_dir, settings)
-    members = panel.market_panel(data.prices, STOCK).join(data.sectors, STOCK)
+    members = _panel(data).join(data.sectors, STOCK)
     grouped = members.withColumn("sector", F.explode(F.array("sector", F.lit(WHOLE_MARKET))))
     metrics = portfolio.portfolio_metrics(grouped, "sector", "percent", settings.risk_free_rate)
     return metrics.select("sector", "members", "avg_correlation", "portfolio_volatility", "portfolio_sharpe")
@@ -25,13 +29,13 @@ def market_wide_portfolio(spark: SparkSession, data_dir: str, settings: Settings
 def principal_market_factor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The strongest common factor in the last 60 days' returns, and every symbol's loading on it."""
     data = MarketData(spark, data_dir, settings)
-    return panel.principal_factor(data.with_symbol(panel.market_panel(data.prices, STOCK)))
+    return panel.principal_factor(data.with_symbol(_panel(data)))
 
 
 def approx_closest_peer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every symbol, approximately the most correlated other symbol over the last 60 days."""
     data = MarketData(spark, data_dir, settings)
-    return peers.closest_peers(data.with_symbol(panel.market_panel(data.prices, STOCK)))
+    return peers.closest_peers(data.with_symbol(_panel(data)))
 
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Risk, return and distribution of every stored symbol."""
+"""Risk, return and distribution of every stored symbol, within the bounds of the analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +9,19 @@ from barwright.sources.tables import STOCK, MarketData
 
 
 def _returns(data: MarketData) -> DataFrame:
-    return history.valid_returns(indicators.with_daily_return(data.prices, STOCK))
+    return history.valid_returns(indicators.with_daily_return(data.analyzed_prices, STOCK))
 
 
 def _market_returns(data: MarketData) -> DataFrame:
-    index = data.stocks.where(F.col("symbol") == data.settings.market_symbol).select(F.max(STOCK)).scalar()
-    return indicators.with_daily_return(data.prices.where(F.col(STOCK) == index), STOCK)
+    market = data.whole_market
+    index = market.stocks.where(F.col("symbol") == data.settings.market_symbol).select(F.max(STOCK)).scalar()
+    return indicators.with_daily_return(market.analyzed_prices.where(F.col(STOCK) == index), STOCK)
 
 
 def history_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every stock, whether it has enough history for metrics, and the unit assumed for its returns."""
     data = MarketData(spark, data_dir, settings)
-    gate = risk.history_gate(data.symbols, data.prices, STOCK)
+    gate = risk.history_gate(data.symbols, data.analyzed_prices, STOCK)
     return gate.select("symbol", "total_days", "valid_returns", "status", "mean_abs_return", "assumed_unit")
 
 
@@ -34,7 +35,7 @@ def normalize_returns(spark: SparkSession, data_dir: str, settings: Settings = D
 def symbol_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The full risk and return profile of every symbol with enough history."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(risk.symbol_metrics(data.prices, STOCK, settings))
+    return data.with_symbol(risk.symbol_metrics(data.analyzed_prices, STOCK, settings))
 
 
 def technical_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +61,7 @@ def win_loss_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def max_drawdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's deepest fall from a peak, its date, the recovery and the current drawdown."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(risk.max_drawdown(data.prices, STOCK))
+    return data.with_symbol(risk.max_drawdown(data.analyzed_prices, STOCK))
 
 
 def align_with_market(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +74,7 @@ def align_with_market(spark: SparkSession, data_dir: str, settings: Settings = D
 def beta_alpha(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's beta and annualized Jensen's alpha against the market index."""
     data = MarketData(spark, data_dir, settings)
-    returns = indicators.with_daily_return(data.prices, STOCK)
+    returns = indicators.with_daily_return(data.analyzed_prices, STOCK)
     return data.with_symbol(risk.beta_alpha(returns, _market_returns(data), STOCK, settings.risk_free_rate))
 
 

@@ -5,7 +5,7 @@ from barwright.plans.common_sql import BARS, SECTORS, SERIES, SO_FAR, change, de
 
 _RETURNS = f"{BARS}, returns AS (SELECT symbol, date, r FROM bars WHERE r IS NOT NULL)"
 
-METRICS = f"""{BARS},
+METRICS_OF_BARS = f"""
 scaled AS (
     SELECT *, r / CASE WHEN avg(abs(r)) OVER (PARTITION BY symbol) > 0.1 THEN 100 ELSE 1 END AS f,
         count(r) OVER ({SERIES} DESC) AS return_recency, {change('close', f'max(close) OVER {SO_FAR}')} AS drawdown
@@ -37,6 +37,8 @@ metrics AS (
         min(r) AS worst_day, first(date ORDER BY r, date) FILTER (r IS NOT NULL) AS worst_day_date
     FROM scaled GROUP BY symbol HAVING count(*) >= 30)"""
 
+METRICS = f"{BARS}, {METRICS_OF_BARS}"
+
 SYMBOL_METRICS = f"WITH {METRICS} SELECT * FROM metrics"
 TECHNICAL_SNAPSHOT = f"WITH {METRICS} SELECT symbol, {each('#', TECHNICAL_METRICS)} FROM metrics"
 RETURN_SUMMARY = f"WITH {METRICS} SELECT symbol, {each('#', RETURN_METRICS)} FROM metrics"

@@ -6,7 +6,7 @@ from barwright.plans.risk_sql import METRICS
 _MEMBERS = """
 members AS (SELECT DISTINCT watchlist_id, symbol FROM watchlists WHERE symbol IN (SELECT symbol FROM bars))"""
 
-_MATRIX = f"""{BARS}, {_MEMBERS},
+_MATRIX_OF_MEMBERS = f"""
 grid AS (
     SELECT * FROM (SELECT DISTINCT watchlist_id, date FROM members JOIN bars USING (symbol))
     JOIN members USING (watchlist_id)),
@@ -32,7 +32,7 @@ portfolio AS (
                 ELSE 1 END AS portfolio_return
         FROM matrix GROUP BY watchlist_id, date))"""
 
-_REPORT = f"""{_MATRIX},
+REPORT_OF_MEMBERS = f"""{_MATRIX_OF_MEMBERS},
 coverage AS (
     SELECT watchlist_id, string_agg(DISTINCT symbol, ',' ORDER BY symbol) AS symbols, min(date) AS start_date,
         max(date) AS end_date, count(*) FILTER (n = 30) AS stocks_analyzed
@@ -52,6 +52,9 @@ report AS (
         sqrt(252) * (mean - 0.02 / 252) / nullif(std, 0) AS portfolio_sharpe, portfolio_max_drawdown
     FROM coverage LEFT JOIN mean_correlations USING (watchlist_id) LEFT JOIN risks USING (watchlist_id))"""
 
+_MATRIX = f"{BARS}, {_MEMBERS}, {_MATRIX_OF_MEMBERS}"
+_REPORT = f"{BARS}, {_MEMBERS}, {REPORT_OF_MEMBERS}"
+
 RETURNS_MATRIX = f"WITH {_MATRIX} SELECT * FROM matrix"
 
 CORRELATION_MATRIX = f"WITH {_MATRIX} SELECT * FROM correlations"

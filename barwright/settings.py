@@ -12,24 +12,30 @@ class Settings:
         as_of: The time of the run. It decides "today", the current year and the names of written reports.
         report_start: First day of the period reports. Its year is the report year.
         chart_start: First day of the chart data.
+        analysis_start, analysis_end: Inclusive bounds on the bars that the risk and watchlist jobs analyze. The first
+            bar keeps its return from the close before it.
         market_symbol: The index that stocks are measured against.
         risk_free_rate: Annual rate, as a fraction.
         target_return: The return that the Sortino ratio measures shortfalls against, as a fraction.
         return_unit: How risk metrics read daily returns: ``percent``, ``fraction`` or ``auto``.
         gap_fill: What a watchlist member contributes on a day without a return: its latest one (``ffill``) or
             ``zero``. With ``drop`` the whole list skips that day.
-        symbols: Restricts the analytics to these stocks; empty means all of them.
+        symbols: Restricts the analytics to these stocks; empty means all of them. The index and the latest date
+            still come from the whole market, whereas ranks and market totals cover the chosen stocks.
         landing_dir: A folder of landed JSON and CSV files, read in place of the payload and file tables.
         store_dir: A price store that loads write to and analytics read from. Without it, analytics read the
             ``stocks`` and ``daily_prices`` tables of the data folder and loads start a store in the output folder.
         output_dir: Where a job writes. Without it, each run takes a new folder under ``spark.checkpoint.dir``.
         files_per_batch: The most input files in one micro-batch of a stream; unset takes all that have landed.
-        buckets: The parts into which a new stream splits its per-symbol tables. Take thousands for a large market.
+        buckets: The groups of stocks into which a new store splits each month, and a new stream its per-symbol
+            tables. Unset, their number grows with that of the stocks.
     """
 
     as_of: datetime = datetime(2026, 2, 25, 20, 0)
     report_start: date = date(2025, 1, 1)
     chart_start: date = date(2023, 1, 1)
+    analysis_start: date | None = None
+    analysis_end: date | None = None
     market_symbol: str = "MKT.IDX"
     risk_free_rate: float = 0.02
     target_return: float = 0.0
@@ -40,7 +46,7 @@ class Settings:
     store_dir: str | None = None
     output_dir: str | None = None
     files_per_batch: int | None = None
-    buckets: int = 16
+    buckets: int | None = None
 
     @property
     def today(self) -> date:

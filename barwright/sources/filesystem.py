@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,22 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._new_path(self.path(relative)), False).close()
 
+    def exists(self, relative: str) -> bool:
+        return self._files.exists(self._new_path(self.path(relative)))
+
+    def publish(self, relative: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        target = self._new_path(self.path(relative))
+        draft = self._new_path(target.getParent(), f".{target.getName()}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, target):
+            raise OSError(f"Could not create {self.path(relative)}")
+
+    def read_text(self, relative: str) -> str:
+        with closing(self._files.open(self._new_path(self.path(relative)))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def make_folder(self, relative: str) -> None:
         self._files.mkdirs(self._new_path(self.path(relative)))
 

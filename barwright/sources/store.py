@@ -1,6 +1,8 @@
-"""The price store: a stock dimension, and daily prices split by calendar month."""
+"""The price store: a stock dimension, and daily prices split by calendar month and by a hash of the stock."""
 
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -11,8 +13,8 @@ from pyspark.sql.types import StructType
 from barwright.operators import constraints, maintenance
 from barwright.runtime import materialize, run_together
 from barwright.schemas import STORED_PRICES, STORED_STOCKS
-from barwright.sources.sinks import QUARANTINED, write_screened
-from barwright.sources.versioned import Change, VersionedTables, partition_values
+from barwright.sources.sinks import ACCEPTED, QUARANTINED, write_screened
+from barwright.sources.versioned import Change, VersionedTables, parts_of
 
 _QUARANTINE = """
     symbol string, stock_id bigint, date date, open decimal(12,4), high decimal(12,4), low decimal(12,4),
@@ -41,6 +43,29 @@ def load_action(version: int) -> Column:
     )
 
 
+def suggested_buckets(stocks: int) -> int:
+    """More buckets make a small load cheaper and a full read dearer, so their number grows slowly: 250 for 10 ** 9."""
+    return max(math.ceil(math.cbrt(stocks) / 4), 1)
+
+
+def months_in_range(months: Iterable[date]) -> Column:
+    """Those of ``months`` that overlap a row's ``start_date`` to ``end_date``."""
+    listed = F.from_json(F.lit(json.dumps([month.isoformat() for month in months])), "array<date>")
+    return F.filter(listed, lambda month: month.between(F.trunc("start_date", "month"), F.col("end_date")))
+
+
+def _month_of(part: str) -> date:
+    return date.fromisoformat(part.partition("/")[0].removeprefix("month="))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("stock_id"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _largest_id(prices: DataFrame) -> int:
+    return prices.select(F.max("price_id")).first()[0] or 0
+
+
 def _as_stored_stocks(stocks: DataFrame) -> DataFrame:
     return stocks.to(StructType.fromDDL(STORED_STOCKS))
 
@@ -55,48 +80,81 @@ class PriceStore:
     """Stocks and prices under one root, keyed by ``symbol`` and by ``(stock_id, date)``.
 
     A load changes the dimension, the prices and the quarantine in one commit, and reads and rewrites only the
-    months that it has bars for. Repeating a load leaves the same bars; one with a ``label`` is not even run again.
+    parts that it has bars for: one of the ``buckets`` of stocks in one month. A store keeps the number of buckets that
+    it started with. Repeating a load leaves the same bars and ids; one with a ``label`` is not even run again.
 
     If the store does not exist yet, its first load merges into the ``seed``, so those tables are written once and
     not copied first. A load answers only for the bars that it brings: the seed's stocks keep their prices unchecked.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Seed | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: Seed | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.tables = VersionedTables(spark, root)
         self._seed = seed
+        self._buckets = buckets
 
     def exists(self) -> bool:
-        return bool(self.tables.committed())
+        return self.tables.latest() > 0
 
     def stocks(self) -> DataFrame:
         if self._seed and not self.exists():
             return _as_stored_stocks(self._seed.stocks)
         return self.tables.read("stocks", STORED_STOCKS)
 
+    def months(self) -> list[date]:
+        """The first day of each month that holds prices, in order."""
+        return sorted(set(map(_month_of, self.tables.parts("daily_prices"))))
+
     def prices(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored prices within inclusive bounds. Only the months of that range are touched."""
-        return within(within(self._prices(), start and start.replace(day=1), end, "month"), start, end)
+        first, last = (start or date.min).replace(day=1), end or date.max
+        return within(self._read(lambda part, _: first <= _month_of(part) <= last), start, end)
+
+    def prices_covering(self, ranges: DataFrame) -> DataFrame:
+        """All prices of the parts that some (``stock_id``, ``start_date``, ``end_date``) of ``ranges`` reaches."""
+        return self._parts_with(ranges.withColumn("month", F.explode(months_in_range(self.months()))))
+
+    def written_between(self, after: int, version: int) -> DataFrame:
+        """The prices, as of ``version``, that were written by a version later than ``after``."""
+        return self._read(lambda _, written: written > after, version).where(F.col("written_in") > after)
 
     def bars(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """:meth:`prices` with the symbol of each row."""
         return self._with_symbol(self.prices(start, end))
 
-    def quarantine(self) -> DataFrame:
-        """The rows that were refused, with their ``reason`` and the ``version`` that refused them."""
-        return self.tables.read_appended("incoming", _QUARANTINE).where(F.col("outcome") == QUARANTINED).drop("outcome")
-
-    def create(self, stocks: DataFrame, prices: DataFrame) -> None:
-        """Fill a new store from existing tables, quarantining unfit prices. A store that exists is left as it is."""
+    def quarantine(self, version: int | None = None) -> DataFrame:
+        """The rows that one load or any refused, with their ``reason`` and the ``version`` that refused them."""
+        incoming = self.tables.read_appended("incoming", _QUARANTINE, version)
+        return incoming.where(F.col("outcome") == QUARANTINED).drop("outcome")
+
+    def accepted(self, columns: str) -> DataFrame:
+        """The sound bars of every load so far, with its ``version`` and the declared ``columns`` where it had them."""
+        incoming = self.tables.read_appended("incoming", f"{columns}, version int, outcome string")
+        return incoming.where(F.col("outcome") == ACCEPTED).drop("outcome")
+
+    def create(
+        self,
+        stocks: DataFrame,
+        prices: DataFrame,
+        check_values: bool = True,
+        complete: Callable[[DataFrame], DataFrame] = lambda sound: sound,
+    ) -> None:
+        """Fill a new store from existing tables, quarantining unfit prices. A store that exists is left as it is.
+
+        ``complete`` may fill further stored columns of the sound prices.
+        """
         if self.exists():
             return
-        screened = constraints.screen_stored(prices, stocks)
+        screened = constraints.screen_stored(prices, stocks, check_values)
         sound, unfit = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
+        ranged = maintenance.refresh_date_ranges(stocks, sound)
         with self.tables.change("create") as change:
-            run_together(
+            self._fix_buckets(change, stocks)
+            change.notes["largest_price_id"], *_ = run_together(
                 self.spark,
-                lambda: self._write(change, maintenance.refresh_date_ranges(stocks, sound), _as_seeded_prices(sound)),
+                lambda: _largest_id(prices),
+                lambda: self._write(change, ranged, _as_seeded_prices(complete(sound))),
                 lambda: write_screened(unfit, change.path("incoming")),
             )
 
@@ -109,11 +167,20 @@ class PriceStore:
         """Load bars that are unique per symbol and date; they replace stored ones. Returns the load's version."""
         return self._load(bars, as_of, label, choose=lambda sound: sound)
 
+    def upsert_changes(self, bars: DataFrame, as_of: datetime) -> int:
+        """As :meth:`upsert`, but a bar that is stored just so is not written, nor a part in which nothing differs."""
+
+        def changed(sound: DataFrame) -> DataFrame:
+            stored = self._with_symbol(self._touched_by(sound, self.stocks()))
+            return materialize(maintenance.changed_bars(stored, sound))
+
+        return self._load(bars, as_of, None, changed) if self.exists() else self.upsert(bars, as_of)
+
     def insert_absent(self, bars: DataFrame, as_of: datetime, first_by: list[str], label: str | None = None) -> int:
         """Load only bars that are not stored yet, of several the first sound one. Returns the load's version."""
 
         def absent(sound: DataFrame) -> DataFrame:
-            stored = self._with_symbol(self._prices(touched_by=sound))
+            stored = self._with_symbol(self._touched_by(sound, self.stocks()))
             return materialize(maintenance.absent_bars(stored, sound, first_by))
 
         return self._load(bars, as_of, label, choose=absent)
@@ -125,30 +192,56 @@ class PriceStore:
             return applied
         with self.tables.change(label or "load") as change:
             chosen = choose(write_screened(constraints.screen(bars), change.path("incoming")).accepted)
-            stored, stocks = run_together(
+            stocks, ids = run_together(
                 self.spark,
-                lambda: self._prices(touched_by=chosen),
                 lambda: materialize(maintenance.register_symbols(self.stocks(), chosen, as_of)),
+                lambda: self._reserve_ids(change, chosen),
             )
-            incoming = chosen.join(stocks.select("symbol", "stock_id"), "symbol")
+            self._fix_buckets(change, stocks)
+            stored = self._touched_by(chosen, stocks)
+            keys = stocks.select("symbol", "stock_id").join(ids, "symbol")
+            incoming = chosen.join(keys, "symbol").withColumn("price_id", maintenance.reserved_price_id())
             prices = maintenance.upsert_prices(stored, incoming, change.version, as_of)
             ranged = stocks if self.exists() else maintenance.extend_date_ranges(stocks, stored)
-            self._write(change, maintenance.extend_date_ranges(ranged, incoming, as_of), prices)
+            ends = keys.withColumn("date", F.explode(F.array("first_date", "last_date")))
+            self._write(change, maintenance.extend_date_ranges(ranged, ends, as_of), prices)
         return change.version
 
-    def _prices(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """All prices, or those that a load of the bars ``touched_by`` has to write again."""
+    def _reserve_ids(self, change: Change, bars: DataFrame) -> DataFrame:
+        largest = change.notes.get("largest_price_id")
+        if largest is None:
+            largest = _largest_id(self._seed.prices) if self._seed else 0
+        reserved = materialize(maintenance.reserve_price_ids(bars, largest))
+        change.notes["largest_price_id"] = reserved.select(F.nvl(F.max("last_id"), F.lit(largest))).first()[0]
+        return reserved
+
+    def _read(self, is_wanted: Callable[[str, int], bool], version: int | None = None) -> DataFrame:
         if self._seed and not self.exists():
             return _as_seeded_prices(self._seed.prices.join(self._seed.stocks, "stock_id", "left_semi"))
-        months = None if touched_by is None else partition_values(touched_by, F.trunc("date", "month"))
-        return self.tables.read("daily_prices", STORED_PRICES, "month", months)
+        return self.tables.read_where("daily_prices", STORED_PRICES, is_wanted, version)
+
+    def _parts_with(self, rows: DataFrame) -> DataFrame:
+        parts = parts_of(rows, "month", _bucket(self.tables.notes().get("buckets", 1)))
+        return self._read(lambda part, _: part in parts)
+
+    def _touched_by(self, bars: DataFrame, stocks: DataFrame) -> DataFrame:
+        """All prices of the parts that the ``bars`` of these ``stocks`` belong in."""
+        if not self.exists():
+            return self.prices()
+        months = bars.select("symbol", F.trunc("date", "month").alias("month")).distinct()
+        return self._parts_with(months.join(stocks.select("symbol", "stock_id"), "symbol"))
 
     def _with_symbol(self, prices: DataFrame) -> DataFrame:
         return prices.join(self.stocks().select("stock_id", "symbol"), "stock_id")
 
+    def _fix_buckets(self, change: Change, stocks: DataFrame) -> None:
+        if "buckets" not in change.notes:
+            change.notes["buckets"] = self._buckets or suggested_buckets(stocks.count())
+
     def _write(self, change: Change, stocks: DataFrame, prices: DataFrame) -> None:
+        parted = prices.select("*", _bucket(change.notes["buckets"]))
         run_together(
             self.spark,
-            lambda: change.write_partitions("daily_prices", prices, "month", maintenance.PRICE_KEY),
+            lambda: change.write_partitions("daily_prices", parted, ["month", "bucket"], maintenance.PRICE_KEY),
             lambda: change.write("stocks", _as_stored_stocks(stocks)),
         )

@@ -1,23 +1,29 @@
 """The input tables of one run."""
 
 from collections.abc import Callable
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.text import sector_name
+from barwright.operators.history import last_n_bars, with_previous_close
+from barwright.runtime import materialize
 from barwright.schemas import TABLES, VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import landing
 from barwright.sources.filesystem import Folder
-from barwright.sources.store import PriceStore, Seed, within
+from barwright.sources.store import PriceStore, Seed, suggested_buckets, within
 
 # The key of a stored series. Jobs compute on it and attach the symbol last: the shuffled rows are narrower, and a
 # dimension too large to broadcast joins on the partitioning that the windows already made.
 STOCK = "stock_id"
 
+# A stream's batches touch few symbols, so it splits its tables more finely than a store that is loaded in bulk.
+MIN_STREAM_BUCKETS = 16
+
 
 class MarketData:
     """Reads ``<data_dir>/<table>.parquet``, a file or a folder, against the declared schemas.
@@ -57,11 +63,19 @@ class MarketData:
         # The file source takes folders and patterns only; a one-name pattern matches a single file as well.
         return reader.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
-    def open_store(self, output_dir: str) -> PriceStore:
+    def open_store(self, output_dir: str, buckets: int | None = None) -> PriceStore:
         """The store to load into. A new one starts from the ``stocks`` and ``daily_prices`` tables, if any."""
         has_tables = self._has("stocks") or self._has("daily_prices")
         seed = Seed(self.table("stocks"), self.table("daily_prices")) if has_tables else None
-        return PriceStore(self.spark, self.settings.store_dir or f"{output_dir}/store", seed)
+        root = self.settings.store_dir or f"{output_dir}/store"
+        return PriceStore(self.spark, root, seed, buckets or self.settings.buckets)
+
+    @cached_property
+    def stream_buckets(self) -> int:
+        """The number of buckets for the tables of a new stream."""
+        if self.settings.buckets:
+            return self.settings.buckets
+        return max(suggested_buckets(self.table("stocks").count() if self._has("stocks") else 0), MIN_STREAM_BUCKETS)
 
     def update_stocks(self, output_dir: str, update: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
         """Write the updated dimension, and return it as it was before and as it is after.
@@ -69,12 +83,13 @@ class MarketData:
         It is that of the configured store. Without one it is kept on its own in ``dimension``, starting from the
         ``stocks`` table.
         """
-        store = self._store or PriceStore(self.spark, f"{output_dir}/dimension")
+        store = self.store or PriceStore(self.spark, f"{output_dir}/dimension")
         before = store.stocks() if store.exists() else self.table("stocks")
         return before, store.replace_stocks(update(before))
 
     @cached_property
-    def _store(self) -> PriceStore | None:
+    def store(self) -> PriceStore | None:
+        """The store that analytics read in place of the ``stocks`` and ``daily_prices`` tables, if any."""
         if not self.settings.store_dir:
             return None
         store = PriceStore(self.spark, self.settings.store_dir)
@@ -82,10 +97,19 @@ class MarketData:
             raise FileNotFoundError(f"There is no price store at {self.settings.store_dir}")
         return store
 
+    @cached_property
+    def whole_market(self) -> "MarketData":
+        """The same data without the choice of symbols."""
+        unnarrowed = replace(self.settings, symbols=())
+        return MarketData(self.spark, self.data_dir, unnarrowed) if self.settings.symbols else self
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the chosen symbols."""
+        return rows.where(F.col("symbol").isin(*self.settings.symbols)) if self.settings.symbols else rows
+
     @cached_property
     def stocks(self) -> DataFrame:
-        stocks = self._store.stocks() if self._store else self.table("stocks")
-        return stocks.where(F.col("symbol").isin(*self.settings.symbols)) if self.settings.symbols else stocks
+        return self.chosen(self.store.stocks() if self.store else self.table("stocks"))
 
     @property
     def symbols(self) -> DataFrame:
@@ -95,11 +119,63 @@ class MarketData:
     def sectors(self) -> DataFrame:
         return self.stocks.select(STOCK, sector_name(F.col("sector")).alias("sector"), "market_cap")
 
+    def _as_bars(self, prices: DataFrame) -> DataFrame:
+        bars = prices.select(STOCK, "date", *VALUE_COLUMNS)
+        return bars.join(self.stocks, STOCK, "left_semi") if self.settings.symbols else bars
+
     def prices_between(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored bars within inclusive bounds, keyed by :data:`STOCK` and ``date``."""
-        prices = self._store.prices(start, end) if self._store else within(self.table("daily_prices"), start, end)
-        prices = prices.select(STOCK, "date", *VALUE_COLUMNS)
-        return prices.join(self.stocks, STOCK, "left_semi") if self.settings.symbols else prices
+        if self.store:
+            return self._as_bars(self.store.prices(start, end))
+        return self._as_bars(within(self.table("daily_prices"), start, end))
+
+    def prices_covering(self, ranges: DataFrame, start: date | None, end: date) -> DataFrame:
+        """As :meth:`prices_between`, but a store skips the parts that no row of ``ranges`` reaches.
+
+        Those have a :data:`STOCK`, a ``start_date`` and an ``end_date``.
+        """
+        if self.store:
+            return self._as_bars(within(self.store.prices_covering(ranges), start, end))
+        return self.prices_between(start, end)
+
+    def months_between(self, start: date, end: date) -> list[date]:
+        """The first days of the months in which there may be bars within these bounds."""
+        if self.store:
+            return [month for month in self.store.months() if start.replace(day=1) <= month <= end]
+        months = self.prices_between(start, end).select(F.trunc("date", "month")).distinct()
+        return sorted(month for (month,) in months.collect())
+
+    def latest_date(self) -> date:
+        """The date of the whole market's newest bar; today if there is none."""
+        newest_month = max(self.store.months(), default=None) if self.store else None
+        return self.whole_market.prices_between(newest_month).select(F.max("date")).first()[0] or self.settings.today
+
+    def prices_since(
+        self, start: date, warm_up: int, stocks: DataFrame | None = None, end: date | None = None
+    ) -> DataFrame:
+        """The bars from ``start`` on, and at least ``warm_up`` earlier ones, however old, for windows to fill up on.
+
+        That holds for the given ``stocks``, or else for all with a bar from ``start`` on. A stock that trades most
+        days fills up within a few weeks. Only for the others is the past read, cut to their last bars before the
+        shuffle; a store opens just the parts in which they can have any.
+        """
+        look_back = timedelta(days=2 * warm_up + 7)
+        cut = max(start, date.min + 2 * look_back) - look_back
+        near = self.prices_between(cut, end)
+        if stocks is None:
+            stocks = near.where(F.col("date") >= start)
+        else:
+            near = near.join(stocks.select(STOCK), STOCK, "left_semi")
+        filled = near.where(F.col("date") < start).groupBy(STOCK).count().where(F.col("count") >= warm_up)
+        short = stocks.select(STOCK).distinct().join(filled, STOCK, "left_anti")
+
+        before = min(cut - timedelta(days=1), end or date.max)
+        if self.store:
+            bounds = {"start_date": F.col("first_data_date"), "end_date": F.least("last_data_date", F.lit(before))}
+            ranges = self.stocks.where(F.col("first_data_date") <= before).withColumns(bounds)
+            short = materialize(short.join(ranges.select(STOCK, *bounds), STOCK))
+        older = last_n_bars(self.prices_covering(short, None, before), warm_up, STOCK)
+        return near.unionByName(older.join(short, STOCK).select(near.columns))
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -110,9 +186,17 @@ class MarketData:
         """:attr:`prices` without rows of unknown stocks, for jobs in which stocks affect each other."""
         return self.prices.join(self.stocks, STOCK, "left_semi")
 
-    def prices_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored bars of the symbols in ``wanted``, with their symbol."""
-        return self.prices.join(self.symbols.join(wanted.select("symbol").distinct(), "symbol", "left_semi"), STOCK)
+    @cached_property
+    def analyzed_prices(self) -> DataFrame:
+        """The bars within the bounds of the analysis. If it has a start, they know their ``previous_close``."""
+        start, end = self.settings.analysis_start, self.settings.analysis_end
+        if not start:
+            return self.prices_between(None, end)
+        return within(with_previous_close(self.prices_since(start, 1, end=end), STOCK), start, end)
+
+    def symbols_in(self, wanted: DataFrame) -> DataFrame:
+        """The :data:`STOCK` and ``symbol`` of each stock whose symbol occurs in ``wanted``."""
+        return self.symbols.join(wanted.select("symbol").distinct(), "symbol", "left_semi")
 
     def with_symbol(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """``symbol`` in place of :data:`STOCK`, followed by ``columns`` or else all others. Orphans drop out."""

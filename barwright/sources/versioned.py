@@ -1,15 +1,17 @@
 """Parquet tables that change all together or not at all.
 
 Overwriting partitions in place loses them if the job stops halfway. Here a change writes what it touches into new
-folders, ``<table>/version=<n>/[<partition>=<value>]``, and then leaves a marker. Readers take the newest marked
-copy of each partition. So a stopped change is invisible, a finished one can be recognized by its label, and
+folders, ``<table>/version=<n>/[<part>]``, and then leaves a marker that says which version holds each part. Readers
+take the newest marker. So a stopped change is invisible, a finished one can be recognized by its label, and
 DataFrames made earlier keep their snapshot. There is one writer at a time.
 """
 
-from collections.abc import Collection, Container, Iterator, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +21,22 @@ from barwright.sources.filesystem import Folder
 from barwright.sources.sinks import write_parquet
 
 
-def partition_values(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions, such as months or hash buckets, that ``rows`` fall into, as folder names spell them."""
-    values = rows.select(partition.alias("value")).distinct()
-    return {row.value for row in values.select(F.col("value").cast("string")).collect()}
+def parts_of(rows: DataFrame, *partitions: Column | str) -> set[str]:
+    """The parts, such as ``month=2026-01-01/bucket=3``, that ``rows`` fall into."""
+    values = rows.select(*partitions).distinct()
+    folders = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in values.columns)
+    return {part for (part,) in values.select(F.concat_ws("/", *folders)).collect()}
 
 
 @dataclass(frozen=True)
 class Change:
-    """A change in progress. What it writes stays invisible until it is committed."""
+    """A change in progress. What it writes, and what it puts in ``notes``, stays invisible until it is committed."""
 
     spark: SparkSession
     folder: Folder
     version: int
+    parts: dict[str, dict[str, int]]
+    notes: dict
 
     def path(self, table: str) -> str:
         return self.folder.path(f"{table}/version={self.version}")
@@ -43,19 +48,21 @@ class Change:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a whole table, and return it as read back."""
         write_parquet(rows, self.path(table))
+        self.parts[table] = {"": self.version}
         return self.read(table, rows.schema)
 
     def write_partitions(
-        self, table: str, rows: DataFrame, partition: str, order: Sequence[str], emptied: Collection[str] = ()
+        self, table: str, rows: DataFrame, by: Sequence[str], order: Sequence[str], emptied: Collection[str] = ()
     ) -> None:
-        """Replace the partitions that occur in ``rows``, and those in ``emptied`` even if no row is left for them.
+        """Replace the parts that occur in ``rows``, and those in ``emptied`` even if no row is left for them.
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks.
+        Rebalancing gives a small part one file and splits a large one over many tasks.
         """
-        arranged = rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
-        write_parquet(arranged, self.path(table), partition)
-        for value in emptied:
-            self.folder.make_folder(f"{table}/version={self.version}/{partition}={value}")
+        write_parquet(rows.hint("rebalance", *by).sortWithinPartitions(*by, *order), self.path(table), *by)
+        prefix = f"{table}/version={self.version}/"
+        written = self.folder.glob(prefix + "/".join(f"{name}=*" for name in by))
+        kept = {part: version for part, version in self.parts.get(table, {}).items() if part not in emptied}
+        self.parts[table] = kept | {path.removeprefix(prefix): self.version for path in written}
 
 
 class VersionedTables:
@@ -65,71 +72,101 @@ class VersionedTables:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def _markers(self, state: str) -> dict[int, str]:
-        names = (path.rpartition("/")[2].partition("-") for path in self.folder.glob(f"_{state}/*"))
-        return {int(version): unquote(label) for version, _, label in names}
+    def _is(self, state: str, version: int) -> bool:
+        return self.folder.exists(f"{state}/{version:08d}")
 
-    def committed(self) -> dict[int, str]:
-        """The label of each committed version."""
-        return self._markers("committed")
+    def _last_opened(self) -> int:
+        """Versions are opened without gaps, so the last is found by bisection and the history is never listed."""
+        beyond = 1
+        while self._is("opened", beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._is("opened", version))
+
+    def latest(self) -> int:
+        """The newest committed version; 0 if there is none."""
+        return next((version for version in range(self._last_opened(), 0, -1) if self._is("committed", version)), 0)
+
+    def _marker(self, version: int | None) -> dict:
+        version = self.latest() if version is None else version
+        return json.loads(self.folder.read_text(f"committed/{version:08d}")) if version else {"parts": {}, "notes": {}}
+
+    def parts(self, table: str, version: int | None = None) -> dict[str, int]:
+        """The version that holds each part of ``table``, now or as of ``version``. A plain table is the part ``""``."""
+        return self._marker(version)["parts"].get(table, {})
+
+    def notes(self, version: int | None = None) -> dict:
+        """The few values that each change hands on to the next, now or as of ``version``."""
+        return self._marker(version)["notes"]
+
+    def _attempts(self, label: str) -> list[int]:
+        return [int(path.rpartition("/")[2]) for path in self.folder.glob(f"labels/{quote(label, safe='')}/*")]
 
     def version_of(self, label: str) -> int | None:
         """The version that was committed under ``label``, if any."""
-        return max((version for version, name in self.committed().items() if name == label), default=None)
+        return max((version for version in self._attempts(label) if self._is("committed", version)), default=None)
+
+    def _history(self) -> list[int]:
+        return sorted(int(path.rpartition("/")[2]) for path in self.folder.glob("committed/*"))
+
+    def committed(self) -> dict[int, str]:
+        """The label of each committed version. This reads the whole history and is meant for audits."""
+        return {version: self._marker(version)["label"] for version in self._history()}
+
+    def commits(self) -> DataFrame:
+        """A stream with the ``version`` of each change as it is committed."""
+        return self.spark.readStream.schema("version int").json(self.folder.path("committed"))
 
     @contextmanager
     def change(self, label: str) -> Iterator[Change]:
         """Open the next version, and commit it if the block ends without an error."""
-        seen = self.committed()
-        version = max(self._markers("opened"), default=0) + 1
-        marker = f"{version:08d}-{quote(label, safe='')}"
-        self.folder.touch(f"_opened/{marker}")
-        yield Change(self.spark, self.folder, version)
-        if self.committed() != seen:
+        base, version = self.latest(), self._last_opened() + 1
+        self.folder.touch(f"opened/{version:08d}")
+        self.folder.touch(f"labels/{quote(label, safe='')}/{version:08d}")
+        marker = self._marker(base) | {"version": version, "label": label}
+        yield Change(self.spark, self.folder, version, marker["parts"], marker["notes"])
+        if self.latest() != base:
             raise RuntimeError(f"Another writer changed {self.folder.root} during {label}; nothing was committed")
-        self.folder.touch(f"_committed/{marker}")
-
-    def _copies(self, table: str, partition: str | None) -> dict[str, list[str]]:
-        """The committed folders of each partition value, oldest first. A plain table has the one value ``""``."""
-        committed, copies = self.committed(), {}
-        paths = self.folder.glob(f"{table}/version=*" + (f"/{partition}=*" if partition else ""))
-        for version, path in sorted((int(path.split("/")[1].removeprefix("version=")), path) for path in paths):
-            if version in committed:
-                copies.setdefault(path.rpartition("=")[2] if partition else "", []).append(path)
-        return copies
-
-    def read(
-        self, table: str, schema: StructType | str, partition: str | None = None, wanted: Container[str] | None = None
+        self.folder.publish(f"committed/{version:08d}", json.dumps(marker))
+
+    def read(self, table: str, schema: StructType | str, wanted: Collection[str] | None = None) -> DataFrame:
+        """The current rows of a table. Parts that are not ``wanted`` are not even listed."""
+        return self.read_where(table, schema, lambda part, _: wanted is None or part in wanted)
+
+    def read_where(
+        self, table: str, schema: StructType | str, is_wanted: Callable[[str, int], bool], version: int | None = None
     ) -> DataFrame:
-        """The current rows of a table. Partitions whose value is not ``wanted`` are not even listed."""
-        copies = self._copies(table, partition)
-        newest = [paths[-1] for value, paths in copies.items() if wanted is None or value in wanted]
-        return self._scan(table, schema, newest)
+        """The parts that ``is_wanted`` accepts, given each with the version that wrote it, now or as of ``version``."""
+        return self._scan(table, schema, (held for held in self.parts(table, version).items() if is_wanted(*held)))
 
-    def read_appended(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows of all versions, for a table to which each change adds its own."""
-        return self._scan(table, schema, self._copies(table, None).get("", []))
+    def read_appended(self, table: str, schema: StructType | str, version: int | None = None) -> DataFrame:
+        """The rows of one ``version`` or of all, for a table to which each change adds its own."""
+        if version is not None:
+            return self._scan(table, schema, [("", version)])
+        written = {int(path.rpartition("=")[2]) for path in self.folder.glob(f"{table}/version=*")}
+        return self._scan(table, schema, (("", version) for version in self._history() if version in written))
 
     def read_labeled(self, table: str, label: str) -> DataFrame:
         """What the committed change ``label`` wrote for ``table``."""
         version = self.version_of(label)
         if version is None:
             raise LookupError(f"{self.folder.root} has no change labeled {label}")
-        return self.spark.read.parquet(Change(self.spark, self.folder, version).path(table))
+        return self.spark.read.parquet(self.folder.path(f"{table}/version={version}"))
 
-    def _scan(self, table: str, schema: StructType | str, paths: list[str]) -> DataFrame:
+    def _scan(self, table: str, schema: StructType | str, parts: Iterable[tuple[str, int]]) -> DataFrame:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        paths = [self.folder.path(f"{table}/version={version}/{part}") for part, version in parts]
         if not paths:
             return self.spark.range(0).to(schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
-        return reader.parquet(*map(self.folder.path, paths)).select(schema.names)
+        return reader.parquet(*paths).select(schema.names)
 
-    def superseded(self, table: str, partition: str | None = None) -> list[str]:
+    def superseded(self, table: str) -> list[str]:
         """The folders that newer copies have replaced. A retention policy may delete them once no reader is left."""
-        return [self.folder.path(path) for paths in self._copies(table, partition).values() for path in paths[:-1]]
+        ever = {held for version in self._history() for held in self.parts(table, version).items()}
+        replaced = sorted(ever - self.parts(table).items())
+        return [self.folder.path(f"{table}/version={version}/{part}") for part, version in replaced]
 
     def discard(self, table: str, label: str) -> None:
         """Delete the intermediate files that the changes labeled ``label`` wrote for ``table``, and nothing else."""
-        for version, name in self._markers("opened").items():
-            if name == label:
-                self.folder.remove(f"{table}/version={version}")
+        for version in self._attempts(label):
+            self.folder.remove(f"{table}/version={version}")

@@ -7,7 +7,7 @@ from barwright.operators import cleaning, periods
 from barwright.runtime import output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources.tables import MarketData
-from barwright.sources.versioned import Change, VersionedTables, partition_values
+from barwright.sources.versioned import Change, VersionedTables, parts_of
 from barwright.streaming.runner import consume
 
 DAILY_BARS = """
@@ -27,12 +27,12 @@ def stream_monthly_bars(spark: SparkSession, data_dir: str, settings: Settings =
     month = F.trunc("date", "month").alias("month")
 
     def apply(batch: DataFrame, change: Change) -> None:
-        months = partition_values(batch, month)
-        known = tables.read("daily_bars", DAILY_BARS, "month", months)
+        months = parts_of(batch, month)
+        known = tables.read("daily_bars", DAILY_BARS, months)
         days = cleaning.dedupe_bars(known.unionByName(batch.select(known.columns)))
-        change.write_partitions("daily_bars", days.select(*known.columns, month), "month", ["symbol", "date"])
+        change.write_partitions("daily_bars", days.select(*known.columns, month), ["month"], ["symbol", "date"])
         closed = change.read("daily_bars", DAILY_BARS).where(F.isnotnull("close"))
-        change.write_partitions("monthly_bars", periods.monthly_bars(closed), "month", ["symbol"], emptied=months)
+        change.write_partitions("monthly_bars", periods.monthly_bars(closed), ["month"], ["symbol"], emptied=months)
 
     consume(MarketData(spark, data_dir, settings).stream("raw_bars"), tables, apply)
-    return tables.read("monthly_bars", MONTHLY_BARS, "month")
+    return tables.read("monthly_bars", MONTHLY_BARS)

@@ -1,6 +1,6 @@
 """Live signals: each symbol's card as prices are stored, and a verdict on each quote as it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import finance
@@ -9,11 +9,11 @@ from barwright.functions.vectors import array_sum
 from barwright.operators.history import with_warm_up
 from barwright.operators.indicators import Indicators
 from barwright.operators.joins import salted_join
-from barwright.runtime import output_dir
+from barwright.runtime import materialize, output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import payloads
 from barwright.sources.tables import STOCK, MarketData
-from barwright.sources.versioned import Change, VersionedTables, partition_values
+from barwright.sources.versioned import Change, VersionedTables, parts_of
 from barwright.streaming.runner import bucket_column, consume
 
 CARD_STATE = "stock_id bigint, total_days bigint, recent array<struct<date: date, close: decimal(12,4)>>"
@@ -26,13 +26,22 @@ QUOTE_SIGNALS = """
 
 
 def merge_card_state(state: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add new bars to each stock's count and its ``recent`` closes, newest first. Their order does not matter."""
-    arrivals = prices.select(STOCK, F.lit(1).alias("total_days"), F.array(F.struct("date", "close")).alias("recent"))
-    newest = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, finance.SIGNAL_BARS)
-    return (
-        state.unionByName(arrivals)
-        .groupBy(STOCK)
-        .agg(F.sum("total_days").alias("total_days"), newest.alias("recent"))
+    """Bring each stock's count and its ``recent`` closes, newest first, up to date. The order does not matter.
+
+    A bar replaces the close of its date, and counts as a further day if it ``is_new``.
+    """
+
+    def newest(closes: Column) -> Column:
+        return F.slice(F.sort_array(closes, asc=False), 1, finance.SIGNAL_BARS)
+
+    arrivals = prices.groupBy(STOCK).agg(
+        F.count_if("is_new").alias("new_days"), newest(F.collect_list(F.struct("date", "close"))).alias("arrived")
+    )
+    standing = F.filter("recent", lambda bar: ~F.array_contains("arrived.date", bar["date"]))
+    return state.join(arrivals, STOCK, "full").select(
+        STOCK,
+        (F.zeroifnull("total_days") + F.zeroifnull("new_days")).alias("total_days"),
+        F.coalesce(newest(F.concat("arrived", standing)), "arrived", "recent").alias("recent"),
     )
 
 
@@ -66,20 +75,29 @@ def with_card(state: DataFrame) -> DataFrame:
 def stream_latest_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each symbol's live card: last close, 20-bar average, signal and RSI.
 
-    The ``cards`` table carries the 20 closes that a card rests on, so no batch rereads the history.
+    The ``cards`` table carries the 20 closes that a card rests on, so no batch rereads the history. With a store, the
+    stream is that of its committed loads, and a batch reads only the parts that they wrote.
     """
     data = MarketData(spark, data_dir, settings)
     tables = VersionedTables(spark, f"{output_dir(spark, settings)}/latest_signals")
-    bucket = bucket_column(tables, STOCK, settings.buckets)
+    bucket = bucket_column(tables, STOCK, data.stream_buckets)
 
-    def apply(batch: DataFrame, change: Change) -> None:
-        buckets = partition_values(batch, bucket)
-        state = merge_card_state(tables.read("cards", CARD_STATE, "bucket", buckets), batch)
-        cards = with_card(state).join(data.symbols, STOCK, "left").withColumn("bucket", bucket)
-        change.write_partitions("cards", cards, "bucket", [STOCK])
+    def apply(bars: DataFrame, change: Change) -> None:
+        state = merge_card_state(tables.read("cards", CARD_STATE, parts_of(bars, bucket)), bars)
+        cards = with_card(state).join(data.whole_market.symbols, STOCK, "left").withColumn("bucket", bucket)
+        change.write_partitions("cards", cards, ["bucket"], [STOCK])
+
+    def follow(commits: DataFrame, change: Change) -> None:
+        seen = change.notes.get("store_version", -1)
+        newest = change.notes["store_version"] = max(commits.select(F.max("version")).first()[0] or seen, seen)
+        if newest > seen:
+            apply(data.store.written_between(seen, newest).withColumn("is_new", F.col("inserted_in") > seen), change)
 
-    consume(data.stream("daily_prices").select(STOCK, "date", "close"), tables, apply)
-    return tables.read("cards", CARDS, "bucket").where(F.isnotnull("symbol"))
+    if data.store:
+        consume(data.store.tables.commits(), tables, follow)
+    else:
+        consume(data.stream("daily_prices").select(STOCK, "date", "close", F.lit(True).alias("is_new")), tables, apply)
+    return data.chosen(tables.read("cards", CARDS).where(F.isnotnull("symbol")))
 
 
 def quote_signals(quotes: DataFrame, bars: DataFrame, by: str = "symbol") -> DataFrame:
@@ -121,7 +139,10 @@ def stream_quote_signals(spark: SparkSession, data_dir: str, settings: Settings
 
     def apply(batch: DataFrame, change: Change) -> None:
         quotes = change.write("quotes", batch)
-        change.write("signals", quote_signals(quotes, data.prices_of(quotes), STOCK))
+        first_day = quotes.select(F.min("fetched_at").cast("date")).first()[0] or settings.today
+        quoted = materialize(data.symbols_in(quotes))
+        bars = data.prices_since(first_day, finance.SIGNAL_BARS, quoted).join(quoted, STOCK)
+        change.write("signals", quote_signals(quotes, bars, STOCK))
 
     consume(priced.dropDuplicates(["quote_id"]), tables, apply)
     return tables.read_appended("signals", QUOTE_SIGNALS)

@@ -42,11 +42,13 @@ def test_job_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-def test_only_approximate_and_learned_results_lack_a_statement():
+def test_only_approximate_learned_and_numbered_results_lack_a_statement():
     assert set(jobs()) - set(STATED) == {
         "approx_feed_coverage",
         "approx_value_at_risk",
         "approx_closest_peer",
+        "backfill_indicators",
+        "price_lineage",
         "register_symbols",
         "risk_parity_weights",
         "principal_market_factor", "risk_profile_clusters", "volatility_forecast", "next_day_direction",

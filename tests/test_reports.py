@@ -1,12 +1,15 @@
 """What the reporting jobs write beside the table that they return."""
 
 import json
+from itertools import product
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
 from barwright import Settings
-from barwright.operators import reports
+from barwright.operators import report_json, reports
 from barwright.plans import (
     dashboard,
     dashboard_sql,
@@ -19,23 +22,28 @@ from barwright.plans import (
     watchlists_sql,
 )
 from barwright.sources.tables import MarketData
-from tests.support import assert_same, land, run_sql
+from tests.support import assert_same, land, land_market, run_sql
 
 
 def parse_strictly(line: str) -> dict:
     return json.loads(line, parse_constant=lambda constant: pytest.fail(f"{constant} in a report"))
 
 
+def read_reports(folder: Path, key: str) -> dict[int, dict]:
+    text = "".join(file.read_text() for file in sorted(folder.glob("part-*")))
+    assert '"NaN"' not in text and 'Infinity"' not in text
+    documents = [parse_strictly(line) for line in text.strip().splitlines()]
+    assert len(documents) == len({document[key] for document in documents})
+    return {document[key]: document["report"] for document in documents}
+
+
 @pytest.fixture(scope="module")
 def written_reports(spark, odd_market, tmp_path_factory) -> dict[int, dict]:
     output = tmp_path_factory.mktemp("reports")
     watchlists.analysis_report(spark, odd_market, Settings(output_dir=str(output)))
-    lines = [
-        line for file in output.glob("analysis_20260225_200000.json/part-*") for line in file.read_text().splitlines()
-    ]
-    assert len(lines) == run_sql(odd_market, "SELECT DISTINCT watchlist_id FROM watchlists").num_rows
-    assert not any('"NaN"' in line or 'Infinity"' in line for line in lines)
-    return {document["watchlist_id"]: document["report"] for document in map(parse_strictly, lines)}
+    found = read_reports(output / "analysis_20260225_200000.json", "watchlist_id")
+    assert len(found) == run_sql(odd_market, "SELECT DISTINCT watchlist_id FROM watchlists").num_rows
+    return found
 
 
 def test_each_watchlist_has_its_nested_report(odd_market, written_reports):
@@ -62,23 +70,37 @@ def test_each_watchlist_has_its_nested_report(odd_market, written_reports):
         assert written == (row["correlation"] and round(row["correlation"], 4))
 
 
-def test_the_pages_of_a_long_list_merge_into_its_report(spark, odd_market, written_reports):
-    analysis = watchlists.WatchlistAnalysis(MarketData(spark, odd_market))
-    documents = reports.report_documents(
-        analysis.watchlists, analysis.aligned, analysis.metrics(), analysis.figures, page_size=2
-    )
-    pages = [parse_strictly(row.document) for row in documents.collect()]
-    assert len(pages) > len(written_reports)
-    for key, whole in written_reports.items():
-        matrix, profiles = {}, {}
-        for part in (page["report"] for page in pages if page["watchlist_id"] == key and page["report"]):
-            profiles |= part["symbol_metrics"]
-            for symbol, row in part["correlation_matrix"].items():
-                matrix.setdefault(symbol, {}).update(row)
-        assert (matrix, sorted(profiles)) == (
-            whole.get("correlation_matrix", {}),
-            list(whole.get("symbol_metrics", {})),
-        )
+def test_a_list_of_any_length_reads_back_as_one_complete_report(
+    spark, tmp_path, settings, output, configure, monkeypatch
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(report_json, "_MEMBERS_OF_ONE_TASK", 1_000)
+    symbols = ["".join(letters) for letters in product("ABCDEFGHIJK", repeat=3)][:1_200]
+    closes = np.random.default_rng(5).integers(90, 110, size=(len(symbols), 30))
+    land_market(tmp_path, **dict(zip(symbols, closes.tolist())))
+    land(tmp_path, "watchlists", [(size, symbol) for size in (3, 1_200) for symbol in symbols[:size]])
+    watchlists.analysis_report(spark, tmp_path, settings)
+
+    folder, truth = output / "analysis_20260225_200000.json", np.corrcoef(closes[:, 1:] / closes[:, :-1])
+    found = read_reports(folder, "watchlist_id")
+    assert list(found) == [3, 1_200] and len(list(folder.glob("part-*"))) > 2
+    for size, report in found.items():
+        members, matrix = symbols[:size], report["correlation_matrix"]
+        assert report["symbols_analyzed"] == report["portfolio_metrics"]["symbols"] == members
+        assert list(report["symbol_metrics"]) == list(matrix) == members
+        np.testing.assert_allclose([[matrix[a][b] for b in members] for a in members], truth[:size, :size], atol=5.1e-5)
+
+
+def test_each_request_has_the_report_of_its_range(spark, odd_market, settings, output):
+    rows = dashboard.range_analysis(spark, odd_market, settings).collect()
+    found = read_reports(output / "range_analysis_20260225_200000.json", "request_id")
+    assert len(found) == run_sql(odd_market, "FROM dashboard_requests").num_rows
+    assert sum(len(report.get("symbols_analyzed", [])) for report in found.values()) == len(rows)
+    for row in rows:
+        report = found[row.request_id]
+        assert report["portfolio_metrics"]["portfolio_sharpe"] == row.portfolio_sharpe
+        assert sorted(report["correlation_matrix"][row.symbol]) == report["symbols_analyzed"]
+        assert (row.symbol in report["symbol_metrics"]) == (row.total_days >= 30)
 
 
 def test_the_dashboard_writes_all_its_tables(spark, odd_market, settings, output):

@@ -4,11 +4,12 @@ from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
 
+import numpy as np
 import pytest
 
 from barwright.operators import maintenance
-from barwright.plans import loading, loading_sql, market_sql, periods, periods_sql
-from barwright.schemas import TABLES, VALUE_COLUMNS
+from barwright.plans import indicators_sql, loading, loading_sql, market_sql, periods, periods_sql
+from barwright.schemas import STORED_INDICATORS, TABLES, VALUE_COLUMNS
 from barwright.sources.store import PriceStore
 from barwright.sources.versioned import Change, VersionedTables
 from tests.odd_market import NOW
@@ -64,8 +65,8 @@ def test_an_upsert_wins_only_in_the_columns_it_has_and_rewrites_only_its_months(
         store.stocks().select("stock_id", "company_name", "first_data_date", "last_data_date").collect()
     )
     assert (known, new[1:]) == ((5, "Known", JANUARY, FEBRUARY), ("NEW Inc.", MARCH, MARCH))
-    assert store.tables.superseded("daily_prices", "month") == [
-        f"file:{tmp_path}/store/daily_prices/version=1/month=2026-02-01"
+    assert store.tables.superseded("daily_prices") == [
+        f"file:{tmp_path}/store/daily_prices/version=1/month=2026-02-01/bucket=0"
     ]
     assert column(before, "close") == [10, 10]
 
@@ -94,8 +95,8 @@ def test_a_stop_in_mid_write_changes_nothing_and_a_label_applies_once(spark, sto
 
 
 def test_a_date_range_never_opens_other_months(store, tmp_path):
-    for file in tmp_path.glob("store/daily_prices/*/month=2026-01-01/*.parquet"):
-        file.write_text("deliberately damaged for this test")
+    (file,) = tmp_path.glob("store/daily_prices/*/month=2026-01-01/*/*.parquet")
+    file.write_text("deliberately damaged for this test")
     assert column(store.prices(start=date(2026, 2, 3), end=FEBRUARY), "date") == [FEBRUARY]
 
 
@@ -174,3 +175,37 @@ def test_every_checked_row_is_either_sound_or_quarantined(spark, odd_market, set
     everything = run_sql(odd_market, "SELECT DISTINCT ingest_seq FROM raw_bars")["ingest_seq"].to_pylist()
     assert sorted([*broken, *column(sound, "ingest_seq")]) == sorted(everything)
     assert dict(sound.dtypes)["close"] == "decimal(12,4)"
+
+
+def test_a_backfill_of_bars_takes_only_their_last_delivery(spark, tmp_path, settings, output):
+    replaced, spoiled = [(1, JANUARY, 5), (2, JANUARY, 6)], [(3, MARCH, 7), (4, MARCH, None)]
+    land(tmp_path, "raw_bars", [(seq, "A", day, *[close] * 4, 1, NOW) for seq, day, close in replaced + spoiled])
+    loading.insert_new_prices(spark, tmp_path, settings)
+    assert column(PriceStore(spark, f"{output}/store").prices(), "close") == [6]
+
+
+def test_csv_values_are_rounded_as_written(spark, tmp_path):
+    line = f"{MARCH},1e-999999999,9,0e999999999, 1.00004999999999999999 ,9007199254740993"
+    land(tmp_path, "processed_files", [(1, "A_transformed.csv", NOW, f",open,high,low,close,volume\n{line}")])
+    assert loading.offline_csv_load(spark, tmp_path).select(*VALUE_COLUMNS).collect() == [(0, 9, 0, 1, 2**53 + 1)]
+
+
+def test_backfilled_indicators_are_stored_and_served(spark, odd_market, settings, output):
+    def assert_rounded(stored, statement: str) -> None:
+        exact = run_sql(odd_market, statement).to_pandas().set_index(["symbol", "date"]).sort_index()
+        stored = stored.set_index(["symbol", "date"]).sort_index()
+        assert len(exact) and list(stored.index) == list(exact.index)
+        for name in set(exact.columns) & set(STORED_INDICATORS):
+            fitting = exact[name].where(exact[name].abs() < 1e8)
+            np.testing.assert_allclose(stored[name].astype(float), fitting, rtol=0, atol=0.5e-4 + 1e-7, err_msg=name)
+
+    first = loading.backfill_indicators(spark, odd_market, settings).toArrow()
+    assert_same(loading.backfill_indicators(spark, odd_market, settings), first)
+    for name in "PERIOD_RETURNS ROLLING_VOLATILITY MOVING_AVERAGES EMA_MACD RSI_ZONES SUPPORT_RESISTANCE".split():
+        assert_rounded(first.to_pandas(), getattr(indicators_sql, name))
+    original = run_sql(odd_market, "FROM daily_prices SEMI JOIN stocks USING (stock_id)")
+    assert_same(spark.table("daily_prices").select(original.column_names), original)
+    assert dict(spark.table("latest_prices").dtypes)["rsi"] == "decimal(12,4)"
+    assert_rounded(spark.table("latest_prices").toPandas(), market_sql.LATEST_PRICES)
+    export = spark.read.csv(f"{output}/exports/recent_export", header=True, inferSchema=True)
+    assert_rounded(export.toPandas(), market_sql.RECENT_EXPORT)

@@ -1,5 +1,6 @@
 """Streams end in the same table whatever the batches, their order and the stops between them."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -7,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barwright.plans import loading
 from barwright.sources.filesystem import Folder
 from barwright.sources.store import PriceStore
 from barwright.streaming import health, monthly, refresh, results_sql, signals
 from tests.odd_market import NOW, daily_body
-from tests.support import assert_same, column, day, land, run_sql
+from tests.support import assert_same, column, day, land, land_market, run_sql, stored_bars
 
 STREAMS = {
     refresh.incremental_refresh: ["daily_payloads"],
@@ -24,16 +26,16 @@ STREAMS = {
 
 def stop_at_commit(patch: pytest.MonkeyPatch, batch: int, committed: bool) -> None:
     """Fail the given batch just before or just after its change is committed."""
-    touch = Folder.touch
+    publish = Folder.publish
 
-    def touch_or_stop(folder: Folder, relative: str) -> None:
-        is_target = relative.startswith("_committed") and relative.endswith(f"batch_{batch}")
+    def publish_or_stop(folder: Folder, relative: str, text: str) -> None:
+        is_target = json.loads(text)["label"] == f"batch_{batch}"
         if committed or not is_target:
-            touch(folder, relative)
+            publish(folder, relative, text)
         if is_target:
             raise ConnectionError("stopped")
 
-    patch.setattr(Folder, "touch", touch_or_stop)
+    patch.setattr(Folder, "publish", publish_or_stop)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -75,6 +77,35 @@ def test_a_refresh_reaches_the_store_and_an_older_fetch_landing_late_loses(spark
     assert column(quarantined, "reason") == ["no series"]
 
 
+def test_a_refresh_of_one_bar_rewrites_one_bucket_of_one_month(spark, tmp_path, settings, output):
+    symbols, closes = [first + second for first in "ABCD" for second in "ABCDEFGH"], [10, 11] * 33
+    land_market(tmp_path, **dict.fromkeys(symbols, closes))
+    land(tmp_path, "raw_bars", [(number, "AA", day(number), *[close] * 4, 5, NOW) for number, close in enumerate(closes)])
+    for number, close in ((66, 10), (67, 11)):
+        land(tmp_path, "daily_payloads", [(number, "AA", "compact", NOW, daily_body({day(number): [close] * 4 + [5]}))])
+        refresh.incremental_refresh(spark, tmp_path, settings)
+
+    (part,) = output.glob("store/daily_prices/version=2/month=*/bucket=*")
+    assert part.parent.name == "month=2025-03-01"
+    assert 9 <= spark.read.parquet(str(part)).count() <= 9 + 7 * len(symbols) // 4
+    assert PriceStore(spark, f"{output}/store").prices().count() == len(symbols) * len(closes) + 2
+
+
+def test_cards_follow_a_store_through_an_update(spark, tmp_path, settings):
+    def cards() -> list:
+        rows = signals.stream_latest_signals(spark, tmp_path, stored)
+        return sorted(rows.select("symbol", "total_days", "date", "close", "sma_20").collect())
+
+    stored = replace(settings, store_dir=str(tmp_path / "store"))
+    land_market(tmp_path, A=[10] * 20, B=[5])
+    loading.build_price_store(spark, tmp_path, stored)
+    assert cards() == [("A", 20, day(19), 10, 10), ("B", 1, day(0), 5, None)]
+    store = PriceStore(spark, stored.store_dir)
+    store.upsert(stored_bars(spark, A=[None] * 19 + [30, 99], C=[1]), NOW)
+    store.upsert(stored_bars(spark, A=[None] * 20 + [50]), NOW)
+    assert cards() == [("A", 21, day(20), 50, 13), ("B", 1, day(0), 5, None), ("C", 1, day(0), 1, None)]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path, settings):
     with pytest.raises(FileNotFoundError, match="raw_bars"):
         monthly.stream_monthly_bars(spark, tmp_path, settings)
