@@ -95,7 +95,8 @@ def _search_block(docs: DataFrame, block: DataFrame, tolerance: Tolerance) -> Da
 def _merged_across_blocks(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "item_id").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = matches.withColumn("apart", F.col("start") > reached).withColumn("span", F.count_if("apart").over(in_order))
+    marked = matches.withColumn("apart", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("apart").over(in_order))
     spans = numbered.groupBy("doc_id", "item_id", "span").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.max("similarity").alias("similarity")
     )

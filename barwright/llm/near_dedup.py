@@ -46,6 +46,10 @@ def _star_edges(nodes: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
+def _ends(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias(name)).distinct()
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The stored ``pairs`` with whether their whole sets are ``alike``, stored in turn."""
     rows = pairs
@@ -107,7 +111,7 @@ def _link_the_rest(refused: DataFrame, sets: DataFrame, components: Components,
     The holders of each telling shingle form a star once more. Only a holder that is outside the hub's component even
     then is compared with the others, and only with those of other components that its room allows.
     """
-    unsettled = scratch_table(components.between(refused).select(F.explode(F.array("a", "b"))).toDF("component").distinct())
+    unsettled = scratch_table(_ends(components.between(refused), "component"))
     if unsettled.isEmpty():
         return
     members = salted_join(components.labels.table.toDF("doc_id", "component"), unsettled, ["component"], "doc_id")
@@ -140,16 +144,16 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     )
 
     stars = scratch_table(_star_edges(nodes))
-    involved = stars.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    involved = _ends(stars, "doc_id")
     sets = scratch_table(shingle_sets(only(texts(docs), involved), rule.shingle_words))
     tried = _confirm(stars, sets, rule)
-    components = Components(involved.distinct())
+    components = Components(involved)
     components.link(tried.where("alike"))
     _link_the_rest(tried.where(~F.col("alike")), sets, components, rule)
 
     copied = nodes.where(F.col("count") > 1).select("set_digest", "node", "count")
     # Empty sets have no digest; their ids stand in, or they would all meet in the task for null.
-    keyed = sketched.select("doc_id", "n_shingles", F.coalesce("set_digest", F.unhex(F.hex("doc_id"))).alias("set_digest"))
+    keyed = sketched.withColumn("set_digest", F.coalesce("set_digest", F.unhex(F.hex("doc_id"))))
     placed = salted_join(keyed, copied, ["set_digest"], "doc_id", "left", largest_keys(copied, ["set_digest"]))
     rows = placed.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
     grouped = components.smallest_members().apply(rows, "component_id", spread_by="doc_id")

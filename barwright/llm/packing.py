@@ -83,8 +83,8 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     total = sum(histogram.values())
     shares = [{"length": length, "shards": 1 + count * RANK_SHARDS // total} for length, count in histogram.items()]
     wrapped = pieces.select("length", F.xxhash64("doc_id", "start").alias("draw"), F.struct("*").alias("piece"))
-    sharded = wrapped.join(F.broadcast(literal_table(pieces.sparkSession, shares, "length long, shards long")), "length")
-    sharded = sharded.withColumn("shard", F.pmod("draw", "shards"))
+    shards = literal_table(pieces.sparkSession, shares, "length long, shards long")
+    sharded = wrapped.join(F.broadcast(shards), "length").withColumn("shard", F.pmod("draw", "shards"))
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     shifts = sharded.groupBy("length", "shard").count().select("length", "shard", earlier.alias("shift"))

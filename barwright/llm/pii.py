@@ -67,8 +67,8 @@ def _vote(in_favour: Column | None, against: Column | None) -> Column:
 
 
 def _announced_by(cues: str, words_between: int) -> Column:
-    gap = r"[^\p{L}\p{N}\n]*+"
-    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}}){any_of(cues)}(?!\p{{L}}){gap}(?:\p{{L}}++{gap}){{0,{words_between}}}\z")
+    cue, gap = rf"(?<!\p{{L}}){any_of(cues)}(?!\p{{L}})", r"[^\p{L}\p{N}\n]*+"
+    return F.col("before").rlike(rf"(?iu){cue}{gap}(?:\p{{L}}++{gap}){{0,{words_between}}}\z")
 
 
 def _labelers(kinds: Sequence[Kind]) -> dict[str, Column]:

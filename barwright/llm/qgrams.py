@@ -89,7 +89,8 @@ def build_index(passages: Sequence[str], q: int, error_percent: int) -> PassageI
     present[distinct >> (32 - bits)] = True
     postings = (passage * width + offset).astype(np.int32)[order]
     thresholds = lengths - q + 1 - q * budgets
-    return PassageIndex(q, codes, lengths, budgets, thresholds, present, distinct, np.append(first, len(order)), postings)
+    first_posting = np.append(first, len(order))
+    return PassageIndex(q, codes, lengths, budgets, thresholds, present, distinct, first_posting, postings)
 
 
 def _hits(index: PassageIndex, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -85,7 +85,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict, base = F.col("verdict"), F.col("kind").isin(*secret_scan.BASE_KINDS)
     reported = spans.where(base | (verdict == "live")).withColumn("base", base)
     report = span_report(docs, reported, list(secret_scan.DETECTORS), secret_scan.BASE_KINDS)
-    values = {f"n_{name}": F.collect_set(F.when(verdict == name, F.col("secret_sha256"))) for name in ("live", "example")}
+    secret = F.col("secret_sha256")
+    values = {f"n_{name}": F.collect_set(F.when(verdict == name, secret)) for name in ("live", "example")}
     counts = spans.groupBy("doc_id").agg(*(F.size(found).cast("long").alias(name) for name, found in values.items()))
     return report.join(counts, "doc_id", "left").fillna(0, list(values))
 
@@ -103,7 +104,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document: well-formed emails, addresses of hosts, cards and phones, and more."""
+    """The personal data in every document: well-formed emails, IP addresses, cards and phones, and what votes add."""
     docs = read_table(spark, data_dir, "documents")
     names, base_names = [kind.name for kind in KINDS], [kind.name for kind in KINDS if kind.base]
     return span_report(docs, personal_spans(docs), names, base_names)

@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     listed = BloomCascade.of(rules, addresses.select(F.explode(keys).alias("key")))
     blocking = BloomCascade.of(rules.where(F.col("verdict") == "block"), rules)
 
-    rule = F.col("rule")
-    decided = addresses.withColumn("rule", F.array_max(F.transform(F.filter(keys, listed.contains), _precedence))["key"])
+    rule, fitting = F.col("rule"), F.filter(keys, listed.contains)
+    decided = addresses.withColumn("rule", F.array_max(F.transform(fitting, _precedence))["key"])
     verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), "block").otherwise("allow")
     return decided.withColumn("verdict", verdict)

@@ -30,10 +30,8 @@ def test_the_filter_loses_no_match_and_the_alignment_invents_none(monkeypatch, p
         return "".join(rng.choices("abc", k=length))
 
     passages = [noise(length) for length in (12, 20, 30, 30)] + ["a" * 30]
-    texts = [
-        noise(rng.choice([0, 15])) + with_edits(rng, rng.choice(passages), rng.randrange(9)) + noise(rng.choice([0, 15]))
-        for _ in range(200)
-    ]
+    copies = [with_edits(rng, rng.choice(passages), rng.randrange(9)) for _ in range(200)]
+    texts = [noise(rng.choice([0, 15])) + copy + noise(rng.choice([0, 15])) for copy in copies]
     index, fewest = qgrams.build_index(passages, q=4, error_percent=15), {}
     for text, passage, start, end, edits in qgrams.search(index, texts, qgrams.folding_table()):
         assert brute_force.infix_distance(passages[passage], texts[text][start:end]) <= edits

@@ -10,7 +10,7 @@ from barwright.llm.licenses import license_spans
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_includes, by_id, documents, jumbles, land_texts, plan_of, sample_column
 
-PIECES = ["MIT ", "mit", "License", " license ", "Apache-", "general\n", "PUBLIC_", "general public ", "é", "İ", "2", "."]
+PIECES = ["MIT ", "mit", "License", " license ", "Apache-", "general\n", "PUBLIC_", "general public ", *"éİ2."]
 
 
 def test_every_place_of_a_base_phrase_is_found(spark, tmp_path):

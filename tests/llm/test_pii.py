@@ -31,7 +31,8 @@ def test_nothing_is_added_to_the_prose_of_the_sample(spark):
 def test_long_runs_repeated_rows_and_an_empty_table(spark, capsys):
     docs = documents(spark, LONG_RUNS + ODD_TEXTS, repeated=[1, 4])
     assert not re.search("Python|Arrow|Pandas", plan_of(labelled_candidates(docs), capsys))
-    assert sorted(personal_spans(docs).groupBy("doc_id", "kind").count().collect()) == [(1, "email", 1), (4, "ip", 10_000)]
+    counts = personal_spans(docs).groupBy("doc_id", "kind").count()
+    assert sorted(counts.collect()) == [(1, "email", 1), (4, "ip", 10_000)]
     assert personal_spans(documents(spark, [])).collect() == []
 
 
@@ -44,7 +45,13 @@ def test_votes_find_what_no_pattern_can_settle(spark):
         "please call {} today": "(212) 555-0142",
         "her ssn is {}": "123-45-6789",
     }
-    harmless = ["the Northern Lights shone", "out on 2021-05-06.", "see 3 Blind Mice", "order 1234567890123", "in Paul Street"]
+    harmless = [
+        "the Northern Lights shone",
+        "out on 2021-05-06.",
+        "see 3 Blind Mice",
+        "order 1234567890123",
+        "in Paul Street",
+    ]
     texts = [form.format(value) for form, value in personal.items()] * 5 + harmless * 200
     spans = personal_spans(documents(spark, texts)).collect()
     assert sorted(texts[span.doc_id][span.start : span.end] for span in spans) == sorted([*personal.values()] * 5)

@@ -30,7 +30,13 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, folder
     bodies = [rng.choices(common, k=120) + ["zorkface"] * 3 * (number < 20) for number in range(60)]
     bodies += [bodies[20], bodies[21] + ["more"], bodies[22][:50] + item]
     docs = documents(spark, [*map(" ".join, bodies), *ODD_TEXTS], repeated=[0, 30])
-    planted = {"toxicity": range(20), "exact_dedup": [20, 63], "near_dedup": [61], "decontamination": [62], "packing": []}
+    planted = {
+        "toxicity": range(20),
+        "exact_dedup": [20, 63],
+        "near_dedup": [61],
+        "decontamination": [62],
+        "packing": [],
+    }
     assert [name for name, _ in corpus_pipeline.STAGES] == list(planted)
 
     columns, left = docs.columns, set(range(len(bodies) + len(ODD_TEXTS)))

@@ -34,7 +34,8 @@ def test_counts_equal_those_of_the_library(spark):
     path, texts = tokenizer_file("piece_bpe_32k.model", None), ODD_TEXTS + jumbles(PIECES, 3_000)
     encode = SentencePieceProcessor(model_file=path).encode
     expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in enumerate(texts)]
-    assert sorted(count_tokens(documents(spark, texts, repeated=[3]), path).collect()) == sorted(expected + expected[3:4])
+    counts = count_tokens(documents(spark, texts, repeated=[3]), path)
+    assert sorted(counts.collect()) == sorted(expected + expected[3:4])
     assert count_tokens(documents(spark, []), path).collect() == []
 
 
@@ -86,7 +87,8 @@ def sequence_sizes(rows: list) -> list[int]:
 
 
 def test_every_id_of_the_sample_lies_in_one_piece_and_little_is_padding(spark):
-    tokenizer, texts = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json", None)), sample_column("documents", "text")
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json", None))
+    texts = sample_column("documents", "text")
     ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in texts.items()}
     rows, covered = sorted(queries.packing(spark, sample_dir("sf0.01")).collect()), Counter()
     for row in rows:

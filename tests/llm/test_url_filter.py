@@ -26,7 +26,8 @@ def test_the_sample_matches_its_statement_without_a_join(spark, capsys):
 def test_a_cascade_is_exact_although_its_first_level_is_not(spark):
     universe = spark.range(200_000).withColumn("key", F.hex("id"))
     cascade, key = BloomCascade.of(universe.where("id % 100 = 0"), universe), F.col("key")
-    mistakes = [test != (F.col("id") % 100 == 0) for test in (cascade.levels[0].might_contain(key), cascade.contains(key))]
+    answers = cascade.levels[0].might_contain(key), cascade.contains(key)
+    mistakes = [answer != (F.col("id") % 100 == 0) for answer in answers]
     by_first_level, by_cascade = universe.select(*map(F.count_if, mistakes)).first()
     assert by_first_level > 500 and by_cascade == 0 and len(cascade.levels) > 2
     assert sum(64 * len(level.words) for level in cascade.levels) < 20 * 2_000
@@ -40,7 +41,7 @@ def test_the_longest_of_many_rules_wins(spark):
         for host in hosts
     ]
     urls = [None, "", "a/a", "x://" + "a." * 100_000 + "b/" + "a" * 100_000]
-    urls += [f"h://{rest}" for rest in jumbles(["a", "A", "b", ".", ".", "/", "/", "?", "#", "É", "é", "://", "\n"], 4_000)]
+    urls += [f"h://{rest}" for rest in jumbles([*"aAb..//?#Éé", "://", "\n"], 4_000)]
     found = judge_urls(frame(spark, enumerate(urls), PAGES), frame(spark, rules, RULES))
     assert by_id(found, "page_id") == {page_id: brute_force.url_verdict(url, rules) for page_id, url in enumerate(urls)}
 
