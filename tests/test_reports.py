@@ -21,7 +21,6 @@ from barwright.plans import (
     watchlists,
     watchlists_sql,
 )
-from barwright.sources.tables import MarketData
 from tests.support import assert_same, land, land_market, run_sql
 
 

@@ -80,7 +80,7 @@ def test_a_refresh_reaches_the_store_and_an_older_fetch_landing_late_loses(spark
 def test_a_refresh_of_one_bar_rewrites_one_bucket_of_one_month(spark, tmp_path, settings, output):
     symbols, closes = [first + second for first in "ABCD" for second in "ABCDEFGH"], [10, 11] * 33
     land_market(tmp_path, **dict.fromkeys(symbols, closes))
-    land(tmp_path, "raw_bars", [(number, "AA", day(number), *[close] * 4, 5, NOW) for number, close in enumerate(closes)])
+    land(tmp_path, "raw_bars", [(seq, "AA", day(seq), *[close] * 4, 5, NOW) for seq, close in enumerate(closes)])
     for number, close in ((66, 10), (67, 11)):
         land(tmp_path, "daily_payloads", [(number, "AA", "compact", NOW, daily_body({day(number): [close] * 4 + [5]}))])
         refresh.incremental_refresh(spark, tmp_path, settings)
