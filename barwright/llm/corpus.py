@@ -20,11 +20,14 @@ CHUNK_BYTES = 1 << 19
 TextWork = Callable[[list[str]], Iterable[tuple]]
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def texts(docs: DataFrame, *carried: Column) -> DataFrame:
     """``doc_id``, the ``carried`` columns and a ``text`` that is never null."""
     named = docs.where(F.col("doc_id").isNotNull())
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return named.select(F.col("doc_id").cast("long"), *carried, text.alias("text"))
+    return named.select(F.col("doc_id").cast("long"), *carried, _text().alias("text"))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -69,3 +72,15 @@ def map_texts(
                     yield result
 
     return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
+
+
+def filter_texts(docs: DataFrame, prepare: Callable[[], Callable[[str], bool]]) -> DataFrame:
+    """The documents, with all their columns, whose text passes the test that ``prepare`` makes in each task."""
+
+    @F.arrow_udf("boolean")
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        test = prepare()
+        for batch in batches:
+            yield pa.array([test(text.as_py()) for text in batch], pa.bool_())
+
+    return docs.where(F.col("doc_id").isNotNull()).where(passes(F.make_valid_utf8(_text())))

@@ -16,6 +16,7 @@ from barwright.llm.pii_kinds import KINDS
 from barwright.llm.spans import span_report
 from barwright.llm.stages import read_table
 from barwright.llm.token_counts import count_tokens
+from barwright.llm.toxicity import score_toxicity
 from barwright.llm.url_filter import judge_urls
 
 CONTEXT_TOKENS = 4096
@@ -64,8 +65,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, and the sentences to blame as ``start:end``, worst first."""
+    docs = read_table(spark, data_dir, "documents")
     offending = F.transform("offending", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
-    return stages.toxicity_scores(spark, read_table(spark, data_dir, "documents"), data_dir).select(
+    return score_toxicity(docs, stages.toxicity_model(spark, docs, data_dir)).select(
         "doc_id",
         stages.held_out().alias("held_out"),
         "score",

@@ -1,7 +1,7 @@
 """The steps from a raw corpus to training sequences. Each takes the documents that the step before it kept.
 
 The filters return the rows that they keep unchanged, with all their columns. They leave out a row without a
-``doc_id``, and judge a null text as an empty one. Rows that share a ``doc_id`` stay or go together, except that exact
+``doc_id``, and judge a null text as an empty one. The repeats of a row stay or go together, except that exact
 deduplication keeps one of them. An empty table stays empty.
 """
 
@@ -16,7 +16,7 @@ from barwright.llm.lookups import without
 from barwright.llm.near_dedup import near_duplicates
 from barwright.llm.packing import pack
 from barwright.llm.token_ids import token_pieces
-from barwright.llm.toxicity import score_toxicity, train_toxicity
+from barwright.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
 from barwright.runtime import output_dir
 from barwright.settings import DEFAULTS
 
@@ -38,9 +38,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Train on the ``labels`` that are not held out, and score all of ``docs``."""
-    return score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out())))
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs``, trained on those of their ``labels`` that are not held out."""
+    return train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
 
 
 def digest_index(spark: SparkSession, index_dir: str | None) -> DigestIndex:
@@ -54,7 +54,7 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
-    return without(docs, toxicity_scores(spark, docs, data_dir).where("toxic"))
+    return drop_toxic(docs, toxicity_model(spark, docs, data_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str, index_dir: str | None = None) -> DataFrame:

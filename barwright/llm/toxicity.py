@@ -5,8 +5,9 @@ of the *hazard* ``-log(1 - p)`` that is a plain sum. A sentence's probability is
 and is rescaled to be 0 when none has a weight, so that length alone never makes a document toxic.
 """
 
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import repeat
@@ -15,10 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.corpus import TextWork, map_texts, texts
+from barwright.llm.corpus import TextWork, filter_texts, map_texts, texts
 from barwright.runtime import scratch_table
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？\n]*[.!?。！？]*")
@@ -173,6 +174,40 @@ def train_toxicity(
     return _fit(_bags(sample["sentences"].combine_chunks(), toxic), toxic, clean_weight)
 
 
+class _Verdict(NamedTuple):
+    score: float
+    toxic: bool
+    offending: list[tuple[int, int, float]]
+
+
+def _judges(spark: SparkSession, model: ToxicityModel, threshold: float) -> Callable[[], Callable[[str], _Verdict]]:
+    """Send the model to the executors, and return what makes a task its judge of texts."""
+    shared = spark.sparkContext.broadcast((dict(model.weights), model.leak))
+    limit = -math.log1p(-threshold)
+
+    def new_judge() -> Callable[[str], _Verdict]:
+        learned = ToxicityModel(*shared.value)
+        weight_of = lru_cache(_REMEMBERED_WORDS)(learned.word_weight)
+
+        def judge(text: str) -> _Verdict:
+            telling = [
+                (float(_hazard(evidence)), *match.span())
+                for match in _SENTENCE.finditer(text)
+                if (evidence := sum(map(weight_of, _WORD.findall(match[0].lower()))))
+            ]
+            total = rest = learned.leak + sum(hazard for hazard, _, _ in telling)
+            offending = []
+            for hazard, start, end in sorted(telling, key=lambda sentence: -sentence[0]):
+                if rest >= limit:
+                    offending.append((start, end, -math.expm1(-hazard)))
+                    rest -= hazard
+            return _Verdict(-math.expm1(-total), total >= limit, offending)
+
+        return judge
+
+    return new_judge
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, its ``score``, whether that reaches ``threshold`` (``toxic``), and the ``offending`` sentences.
 
@@ -180,29 +215,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     points, end exclusive) and their own ``score``. A null or empty text gets the score of the leak. A repeated row is
     scored again. It takes one pass and no shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((dict(model.weights), model.leak))
-    limit = -np.log1p(-threshold)
+    new_judge = _judges(docs.sparkSession, model, threshold)
 
     def prepare() -> TextWork:
-        learned = ToxicityModel(*shared.value)
-        weight_of = lru_cache(_REMEMBERED_WORDS)(learned.word_weight)
-
-        def score(chunk: list[str]) -> Iterator[tuple]:
-            for position, text in enumerate(chunk):
-                telling = [
-                    (float(_hazard(evidence)), *match.span())
-                    for match in _SENTENCE.finditer(text)
-                    if (evidence := sum(map(weight_of, _WORD.findall(match[0].lower()))))
-                ]
-                total = rest = learned.leak + sum(hazard for hazard, _, _ in telling)
-                offending = []
-                for hazard, start, end in sorted(telling, key=lambda sentence: -sentence[0]):
-                    if rest >= limit:
-                        offending.append((start, end, -np.expm1(-hazard)))
-                        rest -= hazard
-                yield position, abs(np.expm1(-total)), bool(total >= limit), offending
-
-        return score
+        judge = new_judge()
+        return lambda chunk: ((position, *judge(text)) for position, text in enumerate(chunk))
 
     schema = "score double, toxic boolean, offending array<struct<start: long, end: long, score: double>>"
     return map_texts(docs, prepare, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that :func:`score_toxicity` lets pass, with all their columns, in one pass with no shuffle."""
+    new_judge = _judges(docs.sparkSession, model, threshold)
+
+    def prepare() -> Callable[[str], bool]:
+        judge = new_judge()
+        return lambda text: not judge(text).toxic
+
+    return filter_texts(docs, prepare)
