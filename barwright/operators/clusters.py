@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.correlation import both_orders, shared_date_correlations
 from barwright.operators.joins import hot_keys, salted_join
-from barwright.runtime import materialize, scratch_table
+from barwright.runtime import materialize, scratch_result, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def correlation_clusters(
         both_orders(links).select(F.col("symbol_a").alias("node"), F.col("symbol_b").alias("neighbor")).distinct()
     )
 
-    linked = connected_components(edges).join(edges.groupBy("node").agg(F.count("*").alias("links")), "node")
+    components = scratch_result(lambda: connected_components(edges))
+    linked = components.join(edges.groupBy("node").agg(F.count("*").alias("links")), "node")
     labeled = materialize(
         histories.select("symbol")
         .join(linked.withColumnRenamed("node", "symbol"), "symbol", "left")

@@ -5,12 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.settings import Settings
+from barwright.sources.filesystem import Folder
 
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
@@ -45,6 +47,9 @@ LOCAL_CONFIG = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# The names of the scratch tables that the innermost running scratch_result has made.
+_made: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results on any other session."""
@@ -84,9 +89,25 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     keeps the optimizer's estimate, which every join of a loop multiplies until planning stalls.
     """
     spark = frame.sparkSession
-    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    name = f"table-{uuid.uuid4().hex}"
+    frame.write.parquet(f"{shared_dir(spark)}/{name}")
+    _made.get([]).append(name)
+    return spark.read.schema(frame.schema).parquet(f"{shared_dir(spark)}/{name}")
+
+
+def scratch_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as a scratch table. The scratch tables that it made on the way are deleted."""
+    made = []
+    outer = _made.set(made)
+    try:
+        frame = compute()
+    finally:
+        _made.reset(outer)
+    result = scratch_table(frame)
+    folder = Folder(frame.sparkSession, shared_dir(frame.sparkSession))
+    for name in made:
+        folder.remove(name)
+    return result
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

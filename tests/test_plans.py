@@ -1,11 +1,14 @@
 """The shape of the physical plans, which decides how the jobs scale."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from barwright.catalog import jobs
 from barwright.operators import cleaning
+from barwright.runtime import scratch_result, scratch_table, shared_dir
 from barwright.settings import DEFAULTS
 from barwright.sources.tables import MarketData
 from tests.support import sample_dir
@@ -67,3 +70,12 @@ def test_leaders_are_picked_before_the_shuffle(spark, capsys):
 def test_a_body_is_parsed_once_and_not_read_where_it_is_not_needed(spark, capsys):
     assert plan_of(jobs()["combine_symbols"](spark, sample_dir("sf0.001")), capsys).count("concat([, body") == 1
     assert "body" not in plan_of(jobs()["fresh_payloads"](spark, sample_dir("sf0.001")), capsys)
+
+
+def test_a_result_outlives_the_scratch_tables_that_led_to_it(spark):
+    earlier = scratch_table(spark.range(3))
+    shared = Path(urlparse(shared_dir(spark)).path)
+    before = set(shared.glob("table-*"))
+    result = scratch_result(lambda: scratch_result(lambda: scratch_table(earlier)).union(earlier))
+    assert len(set(shared.glob("table-*")) - before) == 1
+    assert (result.count(), earlier.count()) == (6, 3)
