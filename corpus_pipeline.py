@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.llm import stages
-from barwright.runtime import scratch_table
+from barwright.runtime import scratch_result
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -18,8 +18,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs part of one stage.
+    Once it is written, the stage's intermediate tables and the result before it are deleted.
     """
-    docs = stages.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return stages.read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return scratch_result(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

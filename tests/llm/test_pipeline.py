@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from barwright.llm.__main__ import QUERIES, main
 from barwright.runtime import scratch_table
 from tests.llm.support import ODD_TEXTS, documents, land_texts, words
 from tests.support import frame
@@ -51,3 +52,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, folder
 def test_an_empty_corpus_passes_through(spark, folder):
     packed = corpus_pipeline.run(spark, land_texts(spark, folder, []))
     assert packed.collect() == [] and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["license_scan", "--data", land_texts(spark, tmp_path, ["MIT License"]), "--save", str(tmp_path / "saved")])
+    assert spark.read.parquet(str(tmp_path / "saved")).first().labels == "mit" and len(QUERIES) == 10
