@@ -1,5 +1,6 @@
 """Models that learn from all symbols at once: risk profiles, volatility persistence and next-day direction."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
@@ -18,6 +19,8 @@ from barwright.functions.windows import Series
 from barwright.operators import indicators
 from barwright.runtime import materialize, scratch_table
 
+logger = logging.getLogger(__name__)
+
 PROFILE_FEATURES = ("volatility", "max_drawdown", "win_rate")
 
 _KMEANS_STARTS = 8
@@ -63,6 +66,8 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int = 5) -
         tried.append((shortcomings(model), seed, model))
         if tried[-1][0] <= (0, _GOOD_RESIDUAL_SHARE):
             break
+    else:
+        logger.warning("The best clustering leaves %d clusters empty and %.2f of the variance", *min(tried)[0])
     return min(tried)[-1].transform(points).drop("features")
 
 

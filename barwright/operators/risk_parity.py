@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from barwright.functions.vectors import array_varies, as_matrix, standardize
 from barwright.operators.joins import cogrouped, salted_join
-from barwright.runtime import materialize, scratch_table
+from barwright.runtime import materialize, scratch_result, scratch_table
 
 # The share of each covariance that is kept. Shrinking makes the matrix definite, and so the solution unique.
 KEPT = 0.9
@@ -66,7 +66,7 @@ def _advance(search: _Search, sums: np.ndarray) -> _Search:
 
 
 def _with_weights(members: pa.Table, weights: np.ndarray) -> pa.Table:
-    return members.select(["owner", "symbol"]).append_column("weight", pa.array(weights))
+    return members.select(["owner", "symbol"]).append_column("weight", pa.array(weights, from_pandas=True))
 
 
 def _solve_whole_group(members: pa.Table) -> pa.Table:
@@ -79,7 +79,7 @@ def _solve_whole_group(members: pa.Table) -> pa.Table:
         if search.done:
             weights = _exposures(unit, search.trial) / returns.std(axis=1)
             return _with_weights(members, weights / weights.sum())
-    raise ArithmeticError(f"Risk parity did not converge for {members['owner'][0]}")
+    return _with_weights(members, np.full(len(returns), np.nan))
 
 
 def _sum_block(members: pa.Table, search: pa.Table) -> pa.Table:
@@ -95,6 +95,8 @@ def _weigh_block(members: pa.Table, search: pa.Table) -> pa.Table:
     if not members.num_rows:
         return pa.table({})
     returns = as_matrix(members["returns"])
+    if not search["done"][0].as_py():
+        return _with_weights(members, np.full(len(returns), np.nan))
     return _with_weights(members, _exposures(standardize(returns), as_matrix(search["trial"])[0]) / returns.std(axis=1))
 
 
@@ -130,8 +132,6 @@ def _solve_across_tasks(members: DataFrame) -> DataFrame:
         parts = blocks_with(unfinished).applyInArrow(_sum_block, _owned(members, "entry long, value double"))
         sums = parts.groupBy("owner", "entry").agg(F.sum("value").alias("value"))
         searches = scratch_table(cogrouped(searches, sums, ["owner"]).applyInArrow(_advance_group, searches.schema))
-    else:
-        raise ArithmeticError("Risk parity did not converge")
 
     weights = materialize(blocks_with(searches).applyInArrow(_weigh_block, _owned(members, _WEIGHTS)))
     totals = weights.groupBy("owner").agg(F.sum("weight").alias("total"))
@@ -140,7 +140,10 @@ def _solve_across_tasks(members: DataFrame) -> DataFrame:
 
 
 def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_VALUES) -> DataFrame:
-    """The positive ``weight`` of each aligned member that varies, summing to 1 in every group with enough dates."""
+    """The positive ``weight`` of each aligned member that varies, summing to 1 in every group with enough dates.
+
+    Should the search of a group not converge, its weights are null, and no other group is affected.
+    """
     days = F.size("dates")
     # A block's sums are as large as the returns of one member per date, so smaller blocks would save nothing.
     blocks = F.ceil(F.col("size") / F.greatest(task_values / days, days)).alias("blocks")
@@ -149,5 +152,5 @@ def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_
     ordinary, huge = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
     weights = ordinary.groupBy("owner").applyInArrow(_solve_whole_group, _owned(members, _WEIGHTS))
     if not huge.isEmpty():
-        weights = weights.unionByName(_solve_across_tasks(huge))
+        weights = weights.unionByName(scratch_result(lambda: _solve_across_tasks(huge)))
     return weights.withColumnRenamed("owner", group)

@@ -113,6 +113,16 @@ def test_a_group_too_large_for_one_task_is_solved_across_many(spark, configure):
         assert_equal_risk(weights[weights[LIST] == group]["weight"].to_numpy(), returns)
 
 
+@pytest.mark.parametrize("task_values", [1_500, 10**6])
+def test_a_group_that_does_not_converge_stops_no_other(spark, monkeypatch, task_values):
+    monkeypatch.setattr(risk_parity, "_MAX_STEPS", 1)
+    # Two members that cancel out are solved at the point where every search starts.
+    returns = np.random.default_rng(9).normal(size=(90, 30))
+    members = frame(spark, group_rows(1, returns) + group_rows(2, np.array([returns[0], -returns[0]])), ALIGNED)
+    weights = risk_parity.risk_parity_weights(members, LIST, task_values)
+    assert column(weights, "weight", LIST) == [None] * 90 + [pytest.approx(0.5)] * 2
+
+
 def test_components_follow_chains_of_any_length(spark):
     rng = random.Random(2)
     shapes = {
