@@ -87,10 +87,13 @@ def bar_revisions(raw: DataFrame, slice_bits: int = 20) -> DataFrame:
     new, old = F.col("new_close"), F.col("old_close")
     closes = raw.select(*KEY, "ingest_seq", "fetched_at", finite(F.col("close")).alias("new_close"))
     revised = closes.groupBy(KEY).agg(varies(new).alias("is_revised")).where("is_revised").select(KEY)
+    # Rows are made distinct as structs. Otherwise the join's partitioning would be kept, and with it each bar whole.
     steps = (
         closes.where(new.isNotNull())
         .join(materialize(revised), KEY, "left_semi")
+        .select(F.struct("*").alias("delivery"))
         .distinct()
+        .select("delivery.*")
         .withColumn("slice", F.shiftright("ingest_seq", slice_bits))
         .withColumn("old_close", F.lag(new).over(in_slice))
         .where(~new.eqNullSafe(old))
