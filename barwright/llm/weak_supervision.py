@@ -12,7 +12,7 @@ AGAINST, ABSTAIN, FOR = range(3)
 
 # One imagined false span and one true one. A labeler votes on them as often as it does on all, and is mostly right.
 _PRIOR_TILT = np.array([[1.8, 1.0, 0.2], [0.2, 1.0, 1.8]])
-# A lone vote has nothing to agree or disagree with, so it keeps this share of its span's working label.
+# It takes three votes to tell who is wrong. With fewer, the majority keeps this share of a span's working label.
 _ANCHOR = 0.3
 _RIDGE = 1.0
 _ITERATIONS = 40
@@ -27,8 +27,9 @@ class LabelModel(NamedTuple):
 
     @property
     def evidence(self) -> np.ndarray:
-        """Indexed by labeler and vote."""
-        return np.log(self.reliabilities[:, 1] / self.reliabilities[:, 0])
+        """Indexed by labeler and vote. A vote may be worthless, but never counts for its opposite."""
+        ratios = np.log(self.reliabilities[:, 1] / self.reliabilities[:, 0])
+        return np.clip(ratios, [-np.inf, -np.inf, 0], [0, np.inf, np.inf])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -45,7 +46,7 @@ def fit_label_model(votes: np.ndarray, features: np.ndarray, counts: np.ndarray)
     cast = np.eye(3)[votes]
     in_favour, against = cast[:, :, FOR].sum(axis=1), cast[:, :, AGAINST].sum(axis=1)
     truth = majority = (in_favour > against).astype(float)
-    anchor = _ANCHOR * (in_favour + against <= 1)
+    anchor = _ANCHOR * (in_favour + against < 3)
     prior = _PRIOR_TILT * (np.average(cast, axis=0, weights=counts)[:, None] + 1e-9)
     weights = np.zeros(features.shape[1])
     for _ in range(_ITERATIONS):

@@ -72,3 +72,17 @@ def test_reliabilities_are_learned_without_labels_and_beat_the_majority():
     predicted = model.weights[feature.astype(int)] + model.evidence[np.arange(4), votes].sum(axis=1) > 0
     majority = (votes == FOR).sum(axis=1) > (votes == AGAINST).sum(axis=1)
     assert np.mean(predicted == truth) > np.mean(majority == truth) + 0.08
+
+
+@pytest.mark.parametrize(
+    ("votes", "counts", "expected"),
+    [
+        ([(ABSTAIN, AGAINST), (ABSTAIN, ABSTAIN)], [25, 450], [False, False]),
+        ([(ABSTAIN, FOR), (ABSTAIN, ABSTAIN)], [3, 10_000], [True, False]),
+        ([(AGAINST, FOR), (FOR, FOR), (AGAINST, ABSTAIN)], [50, 180, 110], [False, True, False]),
+    ],
+    ids=["rare objection", "rare support", "two labelers disagree"],
+)
+def test_few_votes_are_not_turned_around(votes, counts, expected):
+    model = fit_label_model(np.array(votes), np.eye(len(votes)), np.array(counts))
+    assert list(model.weights + model.evidence[np.arange(2), votes].sum(axis=1) > 0) == expected
