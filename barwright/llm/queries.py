@@ -17,7 +17,7 @@ from barwright.llm.spans import span_report
 from barwright.llm.stages import read_table
 from barwright.llm.token_counts import count_tokens
 from barwright.llm.toxicity import score_toxicity
-from barwright.llm.url_filter import judge_urls
+from barwright.llm.url_filter import apply_url_rules
 
 CONTEXT_TOKENS = 4096
 
@@ -96,7 +96,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the longest of the :data:`URL_RULES` that fits; an unlisted page is."""
     rules = literal_table(spark, URL_RULES, "verdict string, host string, path string")
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return apply_url_rules(read_table(spark, data_dir, "pages"), rules)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

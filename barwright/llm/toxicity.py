@@ -80,8 +80,8 @@ def _split(chunk: list[str]) -> Iterator[tuple]:
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> tuple[pa.Table, dict[bool, int]]:
     """The split texts of a sample that gives each class half of the bounds, and the size of each class."""
     toxic, draw = F.col("toxic"), F.xxhash64("doc_id")
-    judged = labels.where(toxic.isNotNull()).groupBy("doc_id").agg(F.bool_or(toxic.cast("boolean")).alias("toxic"))
-    known = scratch_table(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    labelled = labels.where(toxic.isNotNull()).groupBy("doc_id").agg(F.bool_or(toxic.cast("boolean")).alias("toxic"))
+    known = scratch_table(labelled.join(docs.select("doc_id"), "doc_id", "left_semi"))
     halves = [known.where(toxic == value).orderBy(draw).limit(max_documents // 2) for value in (True, False)]
     drawn = texts(docs).join(F.broadcast(scratch_table(halves[0].union(halves[1]))), "doc_id")
     split = scratch_table(map_texts(drawn, lambda: _split, "chars long, sentences array<array<string>>", toxic))
@@ -180,16 +180,16 @@ class _Verdict(NamedTuple):
     offending: list[tuple[int, int, float]]
 
 
-def _judges(spark: SparkSession, model: ToxicityModel, threshold: float) -> Callable[[], Callable[[str], _Verdict]]:
-    """Send the model to the executors, and return what makes a task its judge of texts."""
+def _scorers(spark: SparkSession, model: ToxicityModel, threshold: float) -> Callable[[], Callable[[str], _Verdict]]:
+    """Send the model to the executors, and return what makes a task its scorer of texts."""
     shared = spark.sparkContext.broadcast((dict(model.weights), model.leak))
     limit = -math.log1p(-threshold)
 
-    def new_judge() -> Callable[[str], _Verdict]:
+    def new_scorer() -> Callable[[str], _Verdict]:
         learned = ToxicityModel(*shared.value)
         weight_of = lru_cache(_REMEMBERED_WORDS)(learned.word_weight)
 
-        def judge(text: str) -> _Verdict:
+        def score(text: str) -> _Verdict:
             telling = [
                 (float(_hazard(evidence)), *match.span())
                 for match in _SENTENCE.finditer(text)
@@ -203,9 +203,9 @@ def _judges(spark: SparkSession, model: ToxicityModel, threshold: float) -> Call
                     rest -= hazard
             return _Verdict(-math.expm1(-total), total >= limit, offending)
 
-        return judge
+        return score
 
-    return new_judge
+    return new_scorer
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -215,11 +215,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     points, end exclusive) and their own ``score``. A null or empty text gets the score of the leak. A repeated row is
     scored again. It takes one pass and no shuffle.
     """
-    new_judge = _judges(docs.sparkSession, model, threshold)
+    new_scorer = _scorers(docs.sparkSession, model, threshold)
 
     def prepare() -> TextWork:
-        judge = new_judge()
-        return lambda chunk: ((position, *judge(text)) for position, text in enumerate(chunk))
+        score = new_scorer()
+        return lambda chunk: ((position, *score(text)) for position, text in enumerate(chunk))
 
     schema = "score double, toxic boolean, offending array<struct<start: long, end: long, score: double>>"
     return map_texts(docs, prepare, schema)
@@ -227,10 +227,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that :func:`score_toxicity` lets pass, with all their columns, in one pass with no shuffle."""
-    new_judge = _judges(docs.sparkSession, model, threshold)
+    new_scorer = _scorers(docs.sparkSession, model, threshold)
 
     def prepare() -> Callable[[str], bool]:
-        judge = new_judge()
-        return lambda text: not judge(text).toxic
+        score = new_scorer()
+        return lambda text: not score(text).toxic
 
     return filter_texts(docs, prepare)

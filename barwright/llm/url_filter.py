@@ -48,7 +48,7 @@ def _precedence(key: Column) -> Column:
     return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict`` for the ``url`` of every page.
 
     ``rules`` has ``host``, ``path`` and a ``verdict`` of ``allow`` or ``block``. A rule fits its host and all

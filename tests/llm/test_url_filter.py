@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm import queries, queries_sql
 from barwright.llm.bloom import BloomCascade
-from barwright.llm.url_filter import judge_urls
+from barwright.llm.url_filter import apply_url_rules
 from tests.llm import brute_force
 from tests.llm.support import by_id, jumbles, plan_of
 from tests.support import assert_same, frame, run_sql, sample_dir
@@ -42,7 +42,7 @@ def test_the_longest_of_many_rules_wins(spark):
     ]
     urls = [None, "", "a/a", "x://" + "a." * 100_000 + "b/" + "a" * 100_000]
     urls += [f"h://{rest}" for rest in jumbles([*"aAb..//?#Éé", "://", "\n"], 4_000)]
-    found = judge_urls(frame(spark, enumerate(urls), PAGES), frame(spark, rules, RULES))
+    found = apply_url_rules(frame(spark, enumerate(urls), PAGES), frame(spark, rules, RULES))
     assert by_id(found, "page_id") == {page_id: brute_force.url_verdict(url, rules) for page_id, url in enumerate(urls)}
 
 
@@ -50,6 +50,6 @@ def test_odd_rules_repeated_pages_and_empty_tables(spark):
     pages = frame(spark, [(None, "h://x.org/a")] * 2, PAGES)
     odd = [(None, "/", "block"), ("x.org", "a", "block"), ("x.org", "/a", None), ("ORG", None, "allow")]
     rules = frame(spark, odd, RULES)
-    assert judge_urls(pages, rules, default="block").collect() == [(None, "x.org", "/a", "org", "allow")] * 2
-    assert judge_urls(pages, rules.limit(0), default="block").collect() == [(None, "x.org", "/a", None, "block")] * 2
-    assert judge_urls(pages.limit(0), rules).collect() == []
+    assert apply_url_rules(pages, rules, default="block").collect() == [(None, "x.org", "/a", "org", "allow")] * 2
+    assert apply_url_rules(pages, rules.limit(0), "block").collect() == [(None, "x.org", "/a", None, "block")] * 2
+    assert apply_url_rules(pages.limit(0), rules).collect() == []
