@@ -42,10 +42,10 @@ class Components:
             self.labels = IdMap(moves.apply(self.labels.table.toDF("id", "label"), "label", spread_by="id"))
             edges = scratch_table(_relabel(edges, moves))
 
-    def smallest_members(self) -> IdMap:
-        """Maps each id to the smallest of its component."""
+    def smallest_members(self) -> DataFrame:
+        """Each id with the smallest of its component."""
         members = self.labels.table.toDF("id", "label")
-        return IdMap(IdMap(members.groupBy("label").agg(F.min("id"))).apply(members, "label", spread_by="id"))
+        return IdMap(members.groupBy("label").agg(F.min("id"))).apply(members, "label", spread_by="id")
 
 
 def _relabel(pairs: DataFrame, labels: IdMap) -> DataFrame:

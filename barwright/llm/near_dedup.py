@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from barwright.llm.components import Components
 from barwright.llm.corpus import texts
-from barwright.llm.lookups import only
+from barwright.llm.lookups import IdMap, only
 from barwright.llm.minhash import shingle_sets, sketches
 from barwright.operators.joins import hot_keys, largest_keys, salted_join
-from barwright.runtime import scratch_table
+from barwright.runtime import scratch_result, scratch_table
 
 
 @dataclass(frozen=True)
@@ -130,6 +130,18 @@ def _link_the_rest(refused: DataFrame, sets: DataFrame, components: Components,
         components.link(_confirm(_possible_pairs(met, "other", rule), sets, rule).where("alike"))
 
 
+def _linked_nodes(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each node that shares a bucket, with the smallest node of its component."""
+    stars = scratch_table(_star_edges(nodes))
+    involved = _ends(stars, "doc_id")
+    sets = scratch_table(shingle_sets(only(texts(docs), involved), rule.shingle_words))
+    tried = _confirm(stars, sets, rule)
+    components = Components(involved)
+    components.link(tried.where("alike"))
+    _link_the_rest(tried.where(~F.col("alike")), sets, components, rule)
+    return components.smallest_members()
+
+
 def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept`` (it is its own).
 
@@ -142,19 +154,12 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     nodes = scratch_table(
         by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("count"), F.first("buckets").alias("buckets"))
     )
-
-    stars = scratch_table(_star_edges(nodes))
-    involved = _ends(stars, "doc_id")
-    sets = scratch_table(shingle_sets(only(texts(docs), involved), rule.shingle_words))
-    tried = _confirm(stars, sets, rule)
-    components = Components(involved)
-    components.link(tried.where("alike"))
-    _link_the_rest(tried.where(~F.col("alike")), sets, components, rule)
+    groups = IdMap(scratch_result(lambda: _linked_nodes(docs, nodes, rule)))
 
     copied = nodes.where(F.col("count") > 1).select("set_digest", "node", "count")
     # Empty sets have no digest; their ids stand in, or they would all meet in the task for null.
     keyed = sketched.withColumn("set_digest", F.coalesce("set_digest", F.unhex(F.hex("doc_id"))))
     placed = salted_join(keyed, copied, ["set_digest"], "doc_id", "left", largest_keys(copied, ["set_digest"]))
     rows = placed.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
-    grouped = components.smallest_members().apply(rows, "component_id", spread_by="doc_id")
+    grouped = groups.apply(rows, "component_id", spread_by="doc_id")
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))

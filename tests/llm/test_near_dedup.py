@@ -83,4 +83,4 @@ def test_a_long_chain_becomes_one_component_without_any_broadcast(spark, monkeyp
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
     components = Components(spark.range(62))
     components.link(frame(spark, [(number, number + 1) for number in range(1, 60)], "a long, b long"))
-    assert dict(components.smallest_members().table.collect()) == {0: 0, 61: 61} | dict.fromkeys(range(1, 61), 1)
+    assert dict(components.smallest_members().collect()) == {0: 0, 61: 61} | dict.fromkeys(range(1, 61), 1)
