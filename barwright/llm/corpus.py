@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 # A Python task holds about this much text as objects at a time, or one longer document.
 CHUNK_BYTES = 1 << 19
 
+# Spark's own limit on an Arrow batch suits narrow rows. A task keeps several copies of a batch, all outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 # Turns some texts into any number of rows, each led by the position of its text in the list.
 TextWork = Callable[[list[str]], Iterable[tuple]]
 
@@ -42,6 +45,11 @@ def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> Dat
     )
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // chunk_bytes
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]):
@@ -54,8 +62,9 @@ def map_texts(
     """``doc_id`` and the ``carried`` columns, followed by those of ``schema``, with no shuffle.
 
     Each task calls ``prepare`` once and gives its texts, a chunk at a time, to the function that comes back. Bytes
-    that are not UTF-8 arrive as U+FFFD.
+    that are not UTF-8 arrive as U+FFFD. A session without a limit of its own on the bytes of a batch is given one.
     """
+    _limit_batches(docs.sparkSession)
     rows = texts(docs, *carried).withColumn("text", F.make_valid_utf8("text"))
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
@@ -70,12 +79,14 @@ def map_texts(
                     for field, values in zip(fields, columns, strict=True):
                         result = result.append_column(field, pa.array(values, field.type))
                     yield result
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
 
 
 def filter_texts(docs: DataFrame, prepare: Callable[[], Callable[[str], bool]]) -> DataFrame:
     """The documents, with all their columns, whose text passes the test that ``prepare`` makes in each task."""
+    _limit_batches(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

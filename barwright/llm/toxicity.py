@@ -171,7 +171,11 @@ def train_toxicity(
     if not toxic.any():
         return ToxicityModel({}, 0.0)
     clean_weight = sizes.get(False, 0) / max((~toxic).sum(), 1) / (sizes[True] / toxic.sum())
-    return _fit(_bags(sample["sentences"].combine_chunks(), toxic), toxic, clean_weight)
+    bags = _bags(sample["sentences"].combine_chunks(), toxic)
+    # Arrow would keep the sample's memory for as long as the application runs.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return _fit(bags, toxic, clean_weight)
 
 
 class _Verdict(NamedTuple):
