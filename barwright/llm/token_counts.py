@@ -87,10 +87,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     def prepare() -> TextWork:
         proto, piece_ranks, may_cut = vocabulary.value
         normalize = sentencepiece.SentencePieceProcessor(model_proto=proto).normalize
-        by_word = WordMapper(may_cut, pa.int64())
+        by_word = WordMapper(lambda pairs: may_cut.ravel()[pairs], pa.int64())
 
-        def merge(words: list[str]) -> Iterator[tuple]:
-            return ((word, word_tokens(word, piece_ranks)) for word in words)
+        def merge(words: pa.Array) -> pa.Array:
+            return pa.array([word_tokens(word, piece_ranks) for word in words.to_pylist()], pa.int64())
 
         def count(chunk: list[str]) -> Iterator[tuple]:
             counts = by_word(list(map(normalize, chunk)), merge)

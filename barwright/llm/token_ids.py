@@ -4,7 +4,7 @@ import json
 import os
 import string
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,24 +14,40 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from barwright.llm.corpus import TextWork, map_texts
-from barwright.llm.words import CHUNK_BYTES, WordMapper
+from barwright.llm.words import CHUNK_BYTES, CutRule, WordMapper, byte_pairs
 
 ID_TYPE = np.dtype("<u4")
 
 _LAST_WHITE_SPACE = 0x3000
 _WORDS_PER_CALL = 100
+_NO_BYTES = pa.scalar(b"", pa.large_binary())
 
 
-def _safe_cuts(definition: dict) -> np.ndarray | None:
-    """Where the usual byte-level splitter always ends a token, whatever else is around; None for other tokenizers.
+def _byte_level_cuts() -> CutRule:
+    """Where the usual byte-level splitter always ends a token, whatever else is around.
 
     That is before a space or line break that follows no white space, and between a letter and a period or comma.
     """
-    may_cut = np.zeros((256, 256), bool)
+    may_cut, ends_wide_space = np.zeros((2, 256, 256), bool)
     may_cut[:, list(b" \n")] = True
-    may_cut[[chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]] = False
     may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+    for *leading, last in (chr(code).encode() for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()):
+        if leading:
+            ends_wide_space[leading[-1], last] = True
+        else:
+            may_cut[last] = False
 
+    def rule(pairs: np.ndarray) -> np.ndarray:
+        cuts = may_cut.ravel()[pairs]
+        before = np.flatnonzero(cuts[1:])
+        cuts[1:][before[ends_wide_space.ravel()[pairs[before]]]] = False
+        return cuts
+
+    return rule
+
+
+def _splits_as_usual(definition: dict) -> bool:
+    """Whether :func:`_byte_level_cuts` holds for a tokenizer."""
     splitter = definition["pre_tokenizer"] or {}
     usual = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
     plain_extras = all(
@@ -40,7 +56,7 @@ def _safe_cuts(definition: dict) -> np.ndarray | None:
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
-    return may_cut if usual and plain_extras and not definition["normalizer"] else None
+    return usual and plain_extras and not definition["normalizer"]
 
 
 class Encoder:
@@ -56,8 +72,8 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        may_cut = _safe_cuts(json.loads(definition))
-        self._by_word = None if may_cut is None else WordMapper(may_cut, pa.large_binary())
+        self._may_cut = _byte_level_cuts() if _splits_as_usual(json.loads(definition)) else None
+        self._by_word = WordMapper(self._may_cut, pa.large_binary()) if self._may_cut else None
         # A byte-level token is spelled with one character per byte.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -66,25 +82,21 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        # Words that start with a space and end without one can be strung together, which saves most calls.
-        inner = []
-        for word in words:
-            if word[0] in " \n" and not word[-1].isspace():
-                inner.append(word)
-            else:
-                yield word, self._ids(word).tobytes()
-        for group in batched(inner, _WORDS_PER_CALL):
-            ids = self._ids("".join(group))
-            word_ends = np.cumsum([len(word.encode()) for word in group])
-            cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * ID_TYPE.itemsize
-            packed = ids.tobytes()
-            yield from zip(group, [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words with a safe cut between them go through the tokenizer in one string."""
+        strung = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words.view(_NO_BYTES.type)), _NO_BYTES)
+        data, bounds = strung[0].as_py(), np.append(0, np.cumsum(pc.binary_length(words)))
+        new_call = ~self._may_cut(byte_pairs(data))[bounds[1:-1] - 1]
+        new_call[_WORDS_PER_CALL::_WORDS_PER_CALL] = True
+        calls = pairwise([0, *bounds[1:-1][new_call].tolist(), len(data)])
+        ids = np.concatenate([self._ids(data[start:end].decode()) for start, end in calls])
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right") * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self._by_word is None:
             return [self._ids(text).tobytes() for text in texts]
-        return pc.binary_join(self._by_word(texts, self._encode_words), pa.scalar(b"", pa.large_binary())).to_pylist()
+        return pc.binary_join(self._by_word(texts, self._encode_words), _NO_BYTES).to_pylist()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:

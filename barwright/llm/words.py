@@ -1,49 +1,80 @@
 """Doing a tokenizer's work once per distinct word, where a word is what lies between places that no token crosses."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Texts are best split this many bytes at a time: the more, the fewer words reach Python.
+# Texts are best split this many bytes at a time: the more, the fewer words have to be looked up.
 CHUNK_BYTES = 1 << 22
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
+# A task remembers this many bytes of words. Each counts for its own bytes and those of its bookkeeping.
+_REMEMBERED_BYTES = 1 << 24
+_BYTES_PER_ENTRY = 16
 
+# Given the byte_pairs of some UTF-8, says for each pair whether a word may end between its two bytes.
+CutRule = Callable[[np.ndarray], np.ndarray]
 
-def _split(texts: list[str], may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+
+def byte_pairs(data: bytes) -> np.ndarray:
+    """Each byte together with the next, as ``256 * first + second``."""
+    codes = np.frombuffer(data, np.uint8)
+    return codes[:-1].astype(np.uint16) << 8 | codes[1:]
+
+
+def _split(texts: list[str], may_cut: CutRule) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of ``texts``, and the number of each text's first word followed by their total."""
     encoded = [text.encode() for text in texts]
     bounds = np.cumsum([0, *map(len, encoded)])
-    data = np.frombuffer(b"".join(encoded), np.uint8)
+    data = b"".join(encoded)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[1:-1] = may_cut(byte_pairs(data))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
+    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 class WordMapper:
-    """Maps each text to the list of its words' values, and remembers a bounded number of them.
+    """Maps each text to the list of its words' values, and remembers those of the most useful words.
 
-    ``may_cut[a, b]`` says whether a word may end between the UTF-8 bytes ``a`` and ``b``.
+    Words and values stay in Arrow arrays, so a known word never becomes a Python object.
     """
 
-    def __init__(self, may_cut: np.ndarray, kind: pa.DataType):
-        self._may_cut, self._kind = may_cut, kind
-        self._known: dict[str, object] = {}
+    def __init__(self, may_cut: CutRule, kind: pa.DataType):
+        self._may_cut = may_cut
+        self._words, self._values = pa.array([], pa.large_string()), pa.array([], kind)
+        # The number of calls that met each word.
+        self._uses = np.zeros(0, np.int32)
 
-    def __call__(self, texts: list[str], compute: Callable[[list[str]], Iterable[tuple]]) -> pa.LargeListArray:
-        """``compute`` is given the new words and yields each with its value."""
+    def __call__(self, texts: list[str], compute: Callable[[pa.Array], pa.Array]) -> pa.LargeListArray:
+        """``compute`` is given the new words and returns their values."""
         words, bounds = _split(texts, self._may_cut)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        new = dict(compute([word for word, value in zip(distinct, values) if value is None]))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._known.update(item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
-        complete = pa.array(list(map(new.get, distinct, values)), self._kind)
-        return pa.LargeListArray.from_arrays(bounds, complete.take(coded.indices))
+        places = self._places(words.dictionary)
+        if len(unknown := np.flatnonzero(places < 0)):
+            new = words.dictionary.take(unknown)
+            places[unknown] = len(self._words) + np.arange(len(new))
+            self._values = pa.concat_arrays([self._values, compute(new)])
+            self._words = pa.concat_arrays([self._words, new])
+            self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        values = self._values.take(places)
+        self._make_room()
+        return pa.LargeListArray.from_arrays(bounds, values.take(words.indices))
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered, or -1. These words are the smaller side, so they make the hash table."""
+        met = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        return places
+
+    def _make_room(self) -> None:
+        """Once over the bound, keep the half with most uses per byte. Their uses are halved, so that old ones fade."""
+        sizes = pc.binary_length(self._words).to_numpy() + _BYTES_PER_ENTRY
+        if sizes.sum() > _REMEMBERED_BYTES:
+            best_first = np.argsort(-self._uses / sizes)
+            kept = np.sort(best_first[np.cumsum(sizes[best_first]) <= _REMEMBERED_BYTES // 2])
+            self._words, self._values, self._uses = self._words.take(kept), self._values.take(kept), self._uses[kept]
+            self._uses //= 2

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -49,7 +51,7 @@ def test_the_sample_is_counted_whole(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_library_whatever_is_remembered(name, monkeypatch):
-    monkeypatch.setattr(words, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(words, "_REMEMBERED_BYTES", 12_000)
     definition, texts = Path(tokenizer_file(name, None)).read_text(), ["", *jumbles(PIECES, 6_000)]
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for start in range(0, len(texts), 200):
@@ -57,6 +59,21 @@ def test_ids_equal_those_of_the_library_whatever_is_remembered(name, monkeypatch
             assert np.frombuffer(ids, ID_TYPE).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_frequent_word_is_computed_once_while_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(words, "_REMEMBERED_BYTES", 1_000)
+    by_word, computed = words.WordMapper(lambda pairs: pairs % 256 == ord(" "), pa.int64()), Counter()
+
+    def lengths(new: pa.Array) -> pa.Array:
+        computed.update(new.to_pylist())
+        return pc.binary_length(new)
+
+    for number in [*range(100, 400)] * 2:
+        assert by_word([f" frequent {number}", ""], lengths).to_pylist() == [[9, 4], []]
+    assert by_word([" " + "x" * 5_000 + " frequent"], lengths).to_pylist() == [[5_001, 9]]
+    assert by_word([""], lengths).to_pylist() == [[]] and by_word([" frequent"], lengths).to_pylist() == [[9]]
+    assert computed[" frequent"] == 1 and computed.total() > 550
+
+
 def test_the_longest_go_first_into_the_emptiest_packs():
     patterns = packing.plan_patterns({7: 2, 6: 1, 3: 2, 2: 11}, capacity=10)
     assert {pattern.lengths: pattern.sequences for pattern in patterns} == {
