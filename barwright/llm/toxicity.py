@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -106,15 +106,21 @@ def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         yield owners, pc.utf8_slice_codeunits(words.take(owners), 0, length)
 
 
-def _bags(documents: pa.Array, toxic: np.ndarray) -> _Bags:
-    sentences = documents.flatten()
-    document_of = pc.list_parent_indices(documents).to_numpy()
-    sentence_of = pc.list_parent_indices(sentences).to_numpy()
-    tokens = sentences.flatten().dictionary_encode()
-    word_of, vocabulary = tokens.indices.to_numpy(), len(tokens.dictionary)
+def _starts(lists: pa.ChunkedArray) -> np.ndarray:
+    """The number of each list's first element, followed by their total."""
+    return np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
 
-    holder, held = np.divmod(np.unique_counts(document_of[sentence_of] * vocabulary + word_of).values, vocabulary)
-    in_toxic, in_clean = (np.bincount(held[toxic[holder] == value], minlength=vocabulary) for value in (True, False))
+
+def _bags(documents: pa.ChunkedArray, toxic: np.ndarray) -> _Bags:
+    sentences = pc.list_flatten(documents)
+    first_sentence, first_word = _starts(documents), _starts(sentences)
+    tokens = pc.list_flatten(sentences).dictionary_encode().combine_chunks()
+    word_of = tokens.indices.to_numpy()
+
+    # An index that is repeated adds only once, so these count documents and not occurrences.
+    in_toxic, in_clean = np.zeros((2, len(tokens.dictionary)), np.int64)
+    for is_toxic, (start, end) in zip(toxic, pairwise(first_word[first_sentence])):
+        (in_toxic if is_toxic else in_clean)[word_of[start:end]] += 1
     odds = in_toxic.sum() / max(in_clean.sum(), 1)
     features, words, numbers = [], [], []
     for owners, names in _features(tokens.dictionary):
@@ -127,10 +133,11 @@ def _bags(documents: pa.Array, toxic: np.ndarray) -> _Bags:
         features += coded.dictionary.filter(pa.array(telling)).to_pylist()
 
     kept_words, word = np.unique_inverse(np.concatenate(words))
-    kept = np.isin(word_of, kept_words)
-    kept_sentences, sentence = np.unique_inverse(sentence_of[kept])
+    kept = np.flatnonzero(np.isin(np.arange(len(tokens.dictionary)), kept_words)[word_of])
+    kept_sentences, sentence = np.unique_inverse(np.searchsorted(first_word, kept, "right") - 1)
     occurrences = sentence, np.searchsorted(kept_words, word_of[kept])
-    return _Bags(features, (word, np.concatenate(numbers)), occurrences, document_of[kept_sentences])
+    document_of = np.searchsorted(first_sentence, kept_sentences, "right") - 1
+    return _Bags(features, (word, np.concatenate(numbers)), occurrences, document_of)
 
 
 def _fit(bags: _Bags, toxic: np.ndarray, clean_weight: float) -> ToxicityModel:
@@ -171,8 +178,9 @@ def train_toxicity(
     if not toxic.any():
         return ToxicityModel({}, 0.0)
     clean_weight = sizes.get(False, 0) / max((~toxic).sum(), 1) / (sizes[True] / toxic.sum())
-    bags = _bags(sample["sentences"].combine_chunks(), toxic)
-    # Arrow would keep the sample's memory for as long as the application runs.
+    # Arrow would keep the memory of the sample, and of its unsorted copy, for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    bags = _bags(sample["sentences"], toxic)
     del sample
     pa.default_memory_pool().release_unused()
     return _fit(bags, toxic, clean_weight)
