@@ -100,17 +100,23 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
     last also as CSV.
     """
     wanted, folder = _requested(spark, data_dir, settings), f"{output_dir(spark, settings)}/dashboard_{settings.stamp}"
-    rows = scratch_table(wanted.returns(finance.RSI_BARS).select(*_PRICE_ROW, "size", "daily_return", "rsi"))
-    tables = {
-        "prices": rows.select(*_PRICE_ROW),
-        "cards": wanted.cards(),
-        "correlations": dashboard.close_correlation(rows),
-        "refused_requests": dashboard.refused_requests(wanted.requests, rows),
-        "performance": dashboard.performance_table(rows),
-    }
-    performance = sinks.write_tables(tables, folder)["performance"]
-    sinks.write_csv(performance, f"{folder}/performance_csv")
-    return performance
+
+    def write_performance(rows: DataFrame) -> DataFrame:
+        performance = sinks.write_table(dashboard.performance_table(rows), f"{folder}/performance")
+        sinks.write_csv(performance, f"{folder}/performance_csv")
+        return performance
+
+    def write_ranges() -> DataFrame:
+        rows = scratch_table(wanted.returns(finance.RSI_BARS).select(*_PRICE_ROW, "size", "daily_return", "rsi"))
+        tables = {
+            "prices": rows.select(*_PRICE_ROW),
+            "correlations": dashboard.close_correlation(rows),
+            "refused_requests": dashboard.refused_requests(wanted.requests, rows),
+        }
+        return run_together(spark, lambda: write_performance(rows), lambda: sinks.write_tables(tables, folder))[0]
+
+    # The cards show the latest bars whatever the range, so they wait for nothing else.
+    return run_together(spark, write_ranges, lambda: sinks.write_parquet(wanted.cards(), f"{folder}/cards"))[0]
 
 
 def range_analysis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
