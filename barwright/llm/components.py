@@ -1,6 +1,6 @@
 """Connected components that grow as links are found."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +26,20 @@ class Components:
 
         In each pass a label gives way to the first among itself and its neighbours. The order starts as that of the
         ids, which finishes a star in one or two passes, and is then drawn anew again and again, which shrinks a chain
-        by a constant share each time.
+        by a constant share each time. The passes are then composed from the last, which is the smallest, so the
+        labels of all ids are rewritten only once.
         """
-        edges = scratch_table(self.between(pairs))
-        for step in count():
-            if edges.isEmpty():
-                return
-            draw = step // _PASSES_PER_ORDER
+        edges, passes = scratch_table(self.between(pairs)), []
+        while not edges.isEmpty():
+            draw = len(passes) // _PASSES_PER_ORDER
             ends = [
                 F.struct((F.xxhash64(F.lit(draw), end) if draw else F.lit(0)).alias("order"), F.col(end).alias("label"))
                 for end in "ab"
             ]
             offers = edges.select(F.explode(F.array("a", "b")).alias("id"), F.least(*ends).alias("offer"))
-            moves = IdMap(offers.groupBy("id").agg(F.min("offer")["label"]))
-            self.labels = IdMap(moves.apply(self.labels.table.toDF("id", "label"), "label", spread_by="id"))
-            edges = scratch_table(_relabel(edges, moves))
+            passes.append(IdMap(offers.groupBy("id").agg(F.min("offer")["label"])))
+            edges = scratch_table(_relabel(edges, passes[-1]))
+        self.labels = reduce(IdMap.after, [*reversed(passes), self.labels])
 
     def smallest_members(self) -> DataFrame:
         """Each id with the smallest of its component."""

@@ -13,9 +13,9 @@ BROADCAST_ROWS = 500_000
 class IdMap:
     """A stored table of two columns that maps each id in the first to the id in the second."""
 
-    def __init__(self, pairs: DataFrame):
+    def __init__(self, pairs: DataFrame, size: int | None = None):
         self.table = scratch_table(pairs.toDF("old_id", "new_id"))
-        self.size = self.table.count()
+        self.size = self.table.count() if size is None else size
 
     def apply(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
         """``rows`` with the ids of ``column`` mapped; unknown ones stay. A hot id is salted by ``spread_by``."""
@@ -26,6 +26,10 @@ class IdMap:
             joined = salted_join(rows, table, [column], spread_by, "left")
         return joined.withColumn(column, F.coalesce("new_id", column)).select(rows.columns)
 
+    def after(self, earlier: "IdMap") -> "IdMap":
+        """The ids of ``earlier``, mapped by it and then by this map."""
+        return IdMap(self.apply(earlier.table.toDF("id", "target"), "target", spread_by="id"), earlier.size)
+
 
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = scratch_table(listed.select("doc_id").distinct())

@@ -84,3 +84,16 @@ def test_a_long_chain_becomes_one_component_without_any_broadcast(spark, monkeyp
     components = Components(spark.range(62))
     components.link(frame(spark, [(number, number + 1) for number in range(1, 60)], "a long, b long"))
     assert dict(components.smallest_members().collect()) == {0: 0, 61: 61} | dict.fromkeys(range(1, 61), 1)
+
+
+def test_the_labels_of_all_ids_are_rewritten_once_however_many_passes_it_takes(spark, monkeypatch):
+    components, sizes, store = Components(spark.range(1_000)), [], lookups.scratch_table
+
+    def measured(rows):
+        sizes.append((table := store(rows)).count())
+        return table
+
+    monkeypatch.setattr(lookups, "scratch_table", measured)
+    components.link(frame(spark, [(1, 2), (2, 3), (3, 4)], "a long, b long"))
+    assert len(sizes) > 3 and sizes.count(1_000) == 1 and components.labels.size == 1_000
+    assert {old: new for old, new in components.labels.table.collect() if old != new} == {2: 1, 3: 1, 4: 1}
