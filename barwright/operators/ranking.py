@@ -1,13 +1,20 @@
 """Exact ranks, medians and top rows of groups that may be as large as the whole market."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.runtime import scratch_table
+
 # Values are ranked within bands about 0.4% wide. All finite doubles together fall into under 400,000 bands.
 _BANDS_PER_LOG_UNIT = 256
 
+# Spark's increasing ids count a partition's rows in their lowest 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def value_positions(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct non-null value: the rows that are ``tied`` on it, ``below`` it and ``above`` it.
@@ -71,3 +78,17 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of the whole table, numbered in ``row_no``. ``order`` should leave no ties."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """All rows, numbered from 1 in ``number``. ``order`` should leave no ties.
+
+    A window without a key would sort them in one task. Here ranges of rows are sorted side by side and stored, and
+    each row's place is shifted by the sizes of the ranges before its own: one number per shuffle partition.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    placed = scratch_table(rows.orderBy(*order).withColumns(places))
+    sizes = dict(placed.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    first = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<long>"), F.col("_range"))
+    return placed.withColumn(number, first + F.col("_place")).drop(*places)
