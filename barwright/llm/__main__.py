@@ -15,7 +15,7 @@ QUERIES = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    listing = "\n".join(f"  {name:17}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
+    listing = "\n".join(f"  {name:23}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     parser = argparse.ArgumentParser(
         prog="barwright.llm", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )

@@ -22,6 +22,13 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 <
 # Turns some texts into any number of rows, each led by the position of its text in the list.
 TextWork = Callable[[list[str]], Iterable[tuple]]
 
+# Turns all (doc_id, UTF-8 text) of a task into any number of tables, each given as its columns.
+TaskWork = Callable[[Iterator[tuple[int, bytes]]], Iterable[Sequence]]
+
+# For bytes.translate: A to Z become small, and all other ASCII but letters and digits becomes a space. The bytes of
+# any other character are 128 or more, and stay.
+WORD_TABLE = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -84,6 +91,24 @@ def map_texts(
     return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
 
 
+def map_tasks(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str) -> DataFrame:
+    """Give each task's rows to ``work``, in order, which yields tables of ``schema`` as sequences of columns."""
+    _limit_batches(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_utf8(docs: DataFrame, work: TaskWork, schema: str) -> DataFrame:
+    """:func:`map_tasks` over the ``doc_id`` and the text of documents, as valid UTF-8."""
+    return map_tasks(texts(docs).withColumn("text", F.make_valid_utf8("text").cast("binary")), work, schema)
+
+
 def filter_texts(docs: DataFrame, prepare: Callable[[], Callable[[str], bool]]) -> DataFrame:
     """The documents, with all their columns, whose text passes the test that ``prepare`` makes in each task."""
     _limit_batches(docs.sparkSession)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.corpus import texts
 from barwright.operators.joins import salted_join
 from barwright.runtime import scratch_table
 
@@ -45,3 +46,12 @@ def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
 def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``listed``, with all their columns."""
     return _filter_by_id(docs, listed, "left_semi")
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, once per id; of different texts under one id, the greatest."""
+    rows = texts(docs)
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return rows
+    return without(rows, repeated).union(only(rows, repeated).groupBy("doc_id").agg(F.max("text")))

@@ -7,8 +7,12 @@ from barwright.llm import secret_scan, stages
 from barwright.llm.corpus import literal_table, texts
 from barwright.llm.decontamination import benchmark_matches, contamination_report
 from barwright.llm.exact_dedup import exact_duplicates
+from barwright.llm.importance import resample
+from barwright.llm.lexical_index import build_index
+from barwright.llm.lexical_search import pair_lists, query_blocks, search
 from barwright.llm.license_templates import BASE_PHRASES, TEMPLATES
 from barwright.llm.licenses import license_spans, word_count
+from barwright.llm.line_dedup import LineRuns, drop_common_lines
 from barwright.llm.near_dedup import Resemblance, near_duplicates
 from barwright.llm.packing import pack
 from barwright.llm.pii import personal_spans
@@ -18,8 +22,11 @@ from barwright.llm.stages import read_table
 from barwright.llm.token_counts import count_tokens
 from barwright.llm.toxicity import score_toxicity
 from barwright.llm.url_filter import apply_url_rules
+from barwright.runtime import output_dir
+from barwright.settings import DEFAULTS
 
 CONTEXT_TOKENS = 4096
+RESULTS_PER_ITEM = 50
 
 URL_RULES = (
     {"verdict": "allow", "host": "com", "path": "/"},
@@ -122,3 +129,22 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked by a similarity of 0.8 on four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=4))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25. The items also say which term pairs to prepare."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    blocks = query_blocks(index, read_table(spark, data_dir, "benchmark"))
+    return search(index, pair_lists(index, blocks), blocks, RESULTS_PER_ITEM)
+
+
+def line_dedup(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents have, as counts and a digest."""
+    runs = LineRuns(spark, runs_dir or output_dir(spark, DEFAULTS), min_docs=10)
+    cleaned = drop_common_lines(read_table(spark, data_dir, "documents"), runs, label=str(data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and its rank if it is in the quarter that is drawn by that."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

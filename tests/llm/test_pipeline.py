@@ -56,4 +56,4 @@ def test_an_empty_corpus_passes_through(spark, folder):
 
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     main(["license_scan", "--data", land_texts(spark, tmp_path, ["MIT License"]), "--save", str(tmp_path / "saved")])
-    assert spark.read.parquet(str(tmp_path / "saved")).first().labels == "mit" and len(QUERIES) == 10
+    assert spark.read.parquet(str(tmp_path / "saved")).first().labels == "mit" and len(QUERIES) == 13
