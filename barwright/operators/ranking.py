@@ -80,13 +80,18 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def place_in_partition() -> Column:
+    """Counts the rows of each task from 0. It must be selected for every row, not under a condition."""
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION
+
+
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """All rows, numbered from 1 in ``number``. ``order`` should leave no ties.
 
     A window without a key would sort them in one task. Here ranges of rows are sorted side by side and stored, and
     each row's place is shifted by the sizes of the ranges before its own: one number per shuffle partition.
     """
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    places = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
     placed = scratch_table(rows.orderBy(*order).withColumns(places))
     sizes = dict(placed.groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)

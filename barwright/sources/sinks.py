@@ -1,11 +1,13 @@
 """Plain outputs. None of them overwrites: writing to a folder that exists is an error."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.ranking import place_in_partition
 from barwright.runtime import run_together
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -51,6 +53,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
+def write_json_lines(fragments: DataFrame, document: str, order: Sequence[str], opens: Column, path: str) -> None:
+    """Stream each ``document``'s fragments of ``text``, in their ``order``, into one line of one file.
+
+    ``opens`` marks a document's first fragment, and fragments must end where JSON allows a space. No document is ever
+    held in memory: the task that owns it only copies its sorted fragments, which may spill. A file is committed whole
+    or not at all, and is valid JSON Lines by itself.
+    """
+    arranged = fragments.repartition(document).sortWithinPartitions(document, *order)
+    placed = arranged.withColumn("_place", place_in_partition())
+    text = F.concat_ws("", F.when(opens & (F.col("_place") > 0), "\n"), "text")
+    placed.select(text).write.option("maxRecordsPerFile", 0).text(path, lineSep=" ")
+
+
 def write_screened(rows: DataFrame, path: str) -> Screened:
     """Write rows with a ``reason`` to ``outcome=quarantined`` and the others to ``outcome=accepted``, in one pass."""
     sorted_out = rows.withColumn("outcome", F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED))

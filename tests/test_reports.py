@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from barwright import Settings
-from barwright.operators import report_json, reports
+from barwright.operators import reports
 from barwright.plans import (
     dashboard,
     dashboard_sql,
@@ -29,9 +29,9 @@ def parse_strictly(line: str) -> dict:
 
 
 def read_reports(folder: Path, key: str) -> dict[int, dict]:
-    text = "".join(file.read_text() for file in sorted(folder.glob("part-*")))
-    assert '"NaN"' not in text and 'Infinity"' not in text
-    documents = [parse_strictly(line) for line in text.strip().splitlines()]
+    lines = [line for file in folder.glob("part-*") for line in file.read_text().splitlines()]
+    assert not any('"NaN"' in line or 'Infinity"' in line for line in lines)
+    documents = list(map(parse_strictly, lines))
     assert len(documents) == len({document[key] for document in documents})
     return {document[key]: document["report"] for document in documents}
 
@@ -69,20 +69,20 @@ def test_each_watchlist_has_its_nested_report(odd_market, written_reports):
         assert written == (row["correlation"] and round(row["correlation"], 4))
 
 
-def test_a_list_of_any_length_reads_back_as_one_complete_report(
-    spark, tmp_path, settings, output, configure, monkeypatch
-):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(report_json, "_MEMBERS_OF_ONE_TASK", 1_000)
-    symbols = ["".join(letters) for letters in product("ABCDEFGHIJK", repeat=3)][:1_200]
+def test_a_list_of_any_length_reads_back_as_one_complete_report(spark, tmp_path, settings, output, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "1000"})
+    symbols = ["".join(letters) for letters in product("ABCDEFGHIJKLM", repeat=3)][:2_001]
     closes = np.random.default_rng(5).integers(90, 110, size=(len(symbols), 30))
     land_market(tmp_path, **dict(zip(symbols, closes.tolist())))
-    land(tmp_path, "watchlists", [(size, symbol) for size in (3, 1_200) for symbol in symbols[:size]])
+    land(tmp_path, "watchlists", [(size, symbol) for size in (3, 2_001) for symbol in symbols[:size]])
     watchlists.analysis_report(spark, tmp_path, settings)
 
     folder, truth = output / "analysis_20260225_200000.json", np.corrcoef(closes[:, 1:] / closes[:, :-1])
+    schema = "watchlist_id long, report struct<symbols_analyzed: array<string>>"
+    read = spark.read.json(str(folder), schema, mode="FAILFAST")
+    assert dict(read.selectExpr("watchlist_id", "size(report.symbols_analyzed)").collect()) == {3: 3, 2_001: 2_001}
     found = read_reports(folder, "watchlist_id")
-    assert list(found) == [3, 1_200] and len(list(folder.glob("part-*"))) > 2
+    assert sorted(found) == [3, 2_001]
     for size, report in found.items():
         members, matrix = symbols[:size], report["correlation_matrix"]
         assert report["symbols_analyzed"] == report["portfolio_metrics"]["symbols"] == members
