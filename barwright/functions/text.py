@@ -1,6 +1,8 @@
 """Reading values from text, and writing them as text."""
 
-from datetime import datetime
+import json
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +47,16 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def date_list(days: Iterable[date]) -> Column:
+    """A literal array of dates, which stays one expression however many they are."""
+    return F.from_json(F.lit(json.dumps([day.isoformat() for day in days])), "array<date>")
+
+
+def hour_start(moment: Column) -> Column:
+    """The start of the clock hour. ``date_trunc`` would pass through the session's zone and its changes of clocks."""
+    return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
+
+
 def normalize_name(text: Column) -> Column:
     """Upper case without surrounding white space. Unlike ``trim``, this also strips tabs."""
     return F.upper(F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""))

@@ -1,6 +1,7 @@
 """The rules that a bar must meet to enter the price store."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -11,6 +12,9 @@ from barwright.functions.numeric import to_price, to_volume
 from barwright.functions.text import is_valid_symbol, names_where
 from barwright.schemas import PRICE_COLUMNS, STORED_INDICATORS, VALUE_COLUMNS
 
+# What a bar is dated whose real date was lost.
+EPOCH = date(1970, 1, 1)
+
 
 def any_null(names: Iterable[str]) -> Column:
     return reduce(or_, (F.isnull(name) for name in names))
@@ -39,6 +43,22 @@ def row_rules() -> dict[str, Column]:
     return {"bad_symbol": ~is_valid_symbol(F.col("symbol"))} | value_rules()
 
 
+def fault_rules() -> dict[str, Column]:
+    """What can be wrong with a bar that meets every constraint, by name."""
+    impossible = reduce(or_, (F.col(name) <= 0 for name in PRICE_COLUMNS))
+    return {"epoch_date": F.col("date") == EPOCH, "bad_price": impossible}
+
+
+def is_faulty() -> Column:
+    """Whether any of the :func:`fault_rules` holds, in a form that Parquet's statistics can rule out."""
+    return reduce(or_, fault_rules().values())
+
+
+def fault() -> Column:
+    """The first of the :func:`fault_rules` that holds; null if none does."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in fault_rules().items()))
+
+
 def conform(bars: DataFrame) -> DataFrame:
     """Round whichever stored columns ``bars`` has to their stored types; what does not fit becomes null."""
     prices = [name for name in (*PRICE_COLUMNS, *STORED_INDICATORS) if name in bars.columns]

@@ -56,9 +56,13 @@ def valid_returns(returns: DataFrame) -> DataFrame:
     return returns.where(F.abs("daily_return") < float("inf"))
 
 
+def direction() -> Column:
+    """The arrow on a card: ``up`` after a gain, and otherwise ``down``."""
+    return F.when(F.col("daily_return") > 0, "up").otherwise("down")
+
+
 def latest_metrics(bars: DataFrame, by: str = "symbol") -> DataFrame:
     """Each series' own last bar, with its return, RSI, annualized volatility and ``direction``."""
     tail = last_n_bars(bars, CARD_BARS, by)
-    direction = F.when(F.col("daily_return") > 0, "up").otherwise("down")
     latest = tail.withColumns(Indicators(tail, by).headline()).where(F.col("recency") == 1)
-    return latest.drop("recency").withColumn("direction", direction)
+    return latest.drop("recency").withColumn("direction", direction())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions import finance
 from barwright.functions.numeric import PriceUnits, finite, percent_change
 from barwright.functions.windows import Series
-from barwright.operators.smoothing import with_macd
+from barwright.operators.smoothing import RESUME, resumed, with_macd
 
 INDICATOR_COLUMNS = (
     "daily_return", "log_return", "cumulative_return", "return_5d", "return_20d", "return_252d",
@@ -17,6 +17,9 @@ INDICATOR_COLUMNS = (
     "rsi", "rolling_high", "rolling_low", "pivot", "r1", "s1", "r2", "s2",
 )
 
+# The longest window of an indicator that the store keeps.
+_WARM_UP_BARS = 200
+
 
 class Indicators:
     """The indicators of a table of bars, as columns to select from it.
@@ -27,6 +30,7 @@ class Indicators:
     """
 
     def __init__(self, bars: DataFrame, by: str = "symbol"):
+        self.bars = bars
         self.series = Series(by)
         self.units = PriceUnits.of(bars)
         self.close = self.units.read("close")
@@ -48,10 +52,14 @@ class Indicators:
     def log_return(self) -> Column:
         return F.log(F.try_divide(self.close, self.previous_close)) * 100
 
+    def growth(self) -> Column:
+        """The factor by which the daily returns so far have multiplied a holding; null before the first."""
+        factor = resumed(self.bars, self.daily_return / 100 + 1, F.col(RESUME)["growth"], neutral=1.0)
+        return F.product(factor).over(self.series.so_far)
+
     def cumulative_return(self) -> Column:
         """The daily returns so far, compounded, as a fraction; null on a bar that has none itself."""
-        growth = F.product(self.daily_return / 100 + 1).over(self.series.so_far)
-        return F.when(self.daily_return.isNotNull(), growth - 1)
+        return F.when(self.daily_return.isNotNull(), self.growth() - 1)
 
     def returns(self) -> dict[str, Column]:
         """The daily, log and cumulative return, and those over a week, a month and a year of bars."""
@@ -159,3 +167,24 @@ def with_all_indicators(bars: DataFrame, by: str = "symbol") -> DataFrame:
     return enriched.select(
         *bars.drop(*INDICATOR_COLUMNS).columns, *(finite(F.col(name)).alias(name) for name in INDICATOR_COLUMNS)
     )
+
+
+def with_state(smoothed: DataFrame, by: str = "symbol") -> DataFrame:
+    """Complete bars that have their exponential averages to states from which a later computation can resume.
+
+    This adds ``growth``, and ``warm_up_from``, the date from which that computation has to read. Bars up to a
+    :data:`RESUME` that they bring have served as warm-up themselves, and are dropped.
+    """
+    indicator = Indicators(smoothed, by)
+    series = indicator.series
+    warm_up_from = F.coalesce(series.lag("date", _WARM_UP_BARS - 1), F.first("date").over(series.so_far))
+    states = smoothed.withColumns({"growth": indicator.growth(), "warm_up_from": warm_up_from})
+    if RESUME not in smoothed.columns:
+        return states
+    return states.where(F.isnull(RESUME) | (F.col("date") > F.col(RESUME)["date"])).drop(RESUME)
+
+
+def month_ends(bars: DataFrame, by: str = "symbol") -> DataFrame:
+    """The last row of each series in every calendar month."""
+    is_last = ~F.trunc("date", "month").eqNullSafe(F.trunc(Series(by).lead("date"), "month"))
+    return bars.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")

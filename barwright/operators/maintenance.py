@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.text import is_valid_symbol, timestamp
+from barwright.operators.history import last_n_bars
 from barwright.operators.ranking import top_per_group
+from barwright.schemas import VALUE_COLUMNS
+from barwright.sources.bucketed import Buckets
 
 PRICE_KEY = ["stock_id", "date"]
 
+# Enough for a month of days and the 50 bars that their indicators warm up on.
+LAST_BARS = 90
+
 # New ids are handed out in this many interleaved lanes, so no single task numbers all new symbols.
 ID_LANES = 1_024
 
@@ -42,7 +48,7 @@ def register_symbols(stocks: DataFrame, symbols: DataFrame, as_of: datetime) ->
     return stocks.unionByName(additions, allowMissingColumns=True)
 
 
-def reserve_price_ids(bars: DataFrame, largest_id: int) -> DataFrame:
+def reserve_price_ids(bars: DataFrame, largest_id: Column) -> DataFrame:
     """Set an id aside for each day from a ``symbol``'s ``first_date`` to its ``last_date``, which gets ``last_id``.
 
     Only the symbols are numbered, never the bars. The ids lie above ``largest_id`` and depend on nothing else.
@@ -50,7 +56,8 @@ def reserve_price_ids(bars: DataFrame, largest_id: int) -> DataFrame:
     spans = bars.groupBy("symbol").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     laned = spans.withColumn("lane", F.pmod(F.xxhash64("symbol"), F.lit(ID_LANES)))
     days_so_far = F.sum(F.datediff("last_date", "first_date") + 1).over(Window.partitionBy("lane").orderBy("symbol"))
-    return laned.withColumn("last_id", days_so_far * ID_LANES - F.col("lane") + largest_id).drop("lane")
+    numbered = laned.withColumn("last_id", days_so_far * ID_LANES - F.col("lane"))
+    return numbered.withColumn("last_id", F.col("last_id") + largest_id).drop("lane")
 
 
 def reserved_price_id() -> Column:
@@ -58,19 +65,29 @@ def reserved_price_id() -> Column:
     return F.col("last_id") - F.datediff("last_date", "date").cast("long") * ID_LANES
 
 
-def extend_date_ranges(stocks: DataFrame, written: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Widen the first and last data date of each stock with ``written`` prices; ``as_of`` marks it as updated.
-
-    Prices are never deleted, so the old range and the new rows suffice, and the stored history is not read.
-    """
-    spans = written.groupBy("stock_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+def _widened_range(as_of: datetime | None) -> dict[str, Column]:
     changes = {
-        "first_data_date": F.least("first_data_date", "_first"),
-        "last_data_date": F.greatest("last_data_date", "_last"),
+        "first_data_date": F.least("first_data_date", "first_date"),
+        "last_data_date": F.greatest("last_data_date", "last_date"),
     }
     if as_of:
-        changes["updated_at"] = F.when(F.isnull("_last"), F.col("updated_at")).otherwise(timestamp(as_of))
-    return stocks.join(spans, "stock_id", "left").withColumns(changes).select(stocks.columns)
+        changes["updated_at"] = F.when(F.isnull("last_date"), F.col("updated_at")).otherwise(timestamp(as_of))
+    return changes
+
+
+def with_loaded_span(stocks: DataFrame, as_of: datetime) -> DataFrame:
+    """The stocks once their bars from ``first_date`` to ``last_date`` are loaded; those without any stay as they are.
+
+    A load deletes nothing, so the old range and the new bars suffice, and the stored history is not read.
+    """
+    return stocks.withColumns(_widened_range(as_of) | {"stale_from": F.least("stale_from", "first_date")})
+
+
+def extend_date_ranges(stocks: DataFrame, written: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Widen the first and last data date of each stock with ``written`` prices; ``as_of`` marks it as updated."""
+    spans = written.groupBy("stock_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    stocks = stocks.drop("first_date", "last_date")
+    return stocks.join(spans, "stock_id", "left").withColumns(_widened_range(as_of)).select(stocks.columns)
 
 
 def refresh_date_ranges(stocks: DataFrame, prices: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -81,6 +98,18 @@ def refresh_date_ranges(stocks: DataFrame, prices: DataFrame, as_of: datetime |
     )
 
 
+def all_stale(stocks: DataFrame) -> DataFrame:
+    """The stocks of a new store, none of whose indicators is known to be current."""
+    return stocks.withColumn("stale_from", F.col("first_data_date"))
+
+
+def mark_stale(stocks: DataFrame, changed: DataFrame) -> DataFrame:
+    """Move each stock's ``stale_from`` back to the earliest date among its ``changed`` bars."""
+    earliest = changed.groupBy("stock_id").agg(F.min("date").alias("_earliest"))
+    marked = stocks.join(earliest, "stock_id", "left").withColumn("stale_from", F.least("stale_from", "_earliest"))
+    return marked.select(stocks.columns)
+
+
 def absent_bars(stored: DataFrame, incoming: DataFrame, first_by: Sequence[str]) -> DataFrame:
     """For each symbol and date that is not stored yet, the first incoming row in the order of ``first_by``."""
     key = ["symbol", "date"]
@@ -96,22 +125,48 @@ def changed_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return paired.where(~content.eqNullSafe(F.col("_stored"))).drop("_stored")
 
 
-def upsert_prices(stored: DataFrame, incoming: DataFrame, version: int, as_of: datetime) -> DataFrame:
+def overlay(stored: DataFrame, incoming: DataFrame, buckets: Buckets, lasting: Sequence[str] = ()) -> DataFrame:
     """``stored`` after an insert or update of each incoming row, which must be unique per key.
 
-    An incoming row wins in every stored column that it has, even with a null. The other columns stay, and so does
-    a ``price_id``.
+    An incoming row wins in every stored column that it has, even with a null. The other columns stay, and so do the
+    ``lasting`` ones of a row that was there. Only the incoming rows are shuffled if ``stored`` lies in the ``buckets``.
     """
-    offered = [name for name in incoming.columns if name in stored.columns and name not in PRICE_KEY]
-    arrivals = incoming.select(*PRICE_KEY, F.struct(*offered).alias("_new"))
-    is_written, is_new = F.isnotnull("_new"), F.isnull("inserted_in")
-    on_write = (
-        {name: F.col("_new")[name] for name in offered}
-        | {"updated_at": timestamp(as_of), "written_in": F.lit(version)}
-    )
-    on_insert = {"created_at": timestamp(as_of), "inserted_in": F.lit(version), "month": F.trunc("date", "month")}
-    changes = {name: F.when(is_written, value).otherwise(F.col(name)) for name, value in on_write.items()}
-    changes |= {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in on_insert.items()}
-    if "price_id" in offered:
-        changes["price_id"] = F.coalesce("price_id", "_new.price_id")
-    return stored.join(arrivals, PRICE_KEY, "full").withColumns(changes).select(stored.columns)
+    values = stored.drop(*PRICE_KEY).columns
+    offered = [name for name in values if name in incoming.columns]
+    old = buckets.arrange(stored).select(*PRICE_KEY, F.struct(*values).alias("_old"))
+    new = buckets.arrange(incoming).select(*PRICE_KEY, F.struct(*offered).alias("_new"))
+    paired = buckets.merge([old, new], *(F.max(side).alias(side) for side in ("_old", "_new")))
+
+    def winner(name: str) -> str:
+        first, second = ("_old", "_new") if name in lasting else ("_new", "_old")
+        return f"if({first} IS NULL, {second}.`{name}`, {first}.`{name}`)" if name in offered else f"_old.`{name}`"
+
+    return paired.selectExpr(*(name if name in PRICE_KEY else f"{winner(name)} AS `{name}`" for name in stored.columns))
+
+
+def upsert_prices(stored: DataFrame, incoming: DataFrame, buckets: Buckets, version: int, as_of: datetime) -> DataFrame:
+    """:func:`overlay` a load, stamping the rows that it writes. A stored row keeps its ``price_id``."""
+    on_write = {"updated_at": timestamp(as_of), "written_in": F.lit(version), "month": F.trunc("date", "month")}
+    on_insert = {"created_at": timestamp(as_of), "inserted_in": F.lit(version)}
+    return overlay(stored, incoming.withColumns(on_write | on_insert), buckets, lasting=["price_id", *on_insert])
+
+
+def repaired_prices(stored: DataFrame, faulty: DataFrame, version: int, as_of: datetime) -> DataFrame:
+    """``stored`` without the ``faulty`` rows, except that those with a ``replacement`` stay and take its values."""
+    verdicts = faulty.select(*PRICE_KEY, "replacement", F.lit(True).alias("_faulty"))
+    is_replaced = F.isnotnull("replacement")
+    values = {name: F.col("replacement")[name] for name in faulty.schema["replacement"].dataType.names}
+    values |= {"updated_at": timestamp(as_of), "written_in": F.lit(version)}
+    remaining = stored.join(verdicts, PRICE_KEY, "left").where(F.isnull("_faulty") | is_replaced)
+    changes = {name: F.when(is_replaced, value).otherwise(F.col(name)) for name, value in values.items()}
+    return remaining.withColumns(changes).select(stored.columns)
+
+
+def last_bars(prices: DataFrame) -> DataFrame:
+    """The dates and values of each stock's latest :data:`LAST_BARS` bars."""
+    return last_n_bars(prices.select(*PRICE_KEY, *VALUE_COLUMNS), LAST_BARS, "stock_id").drop("recency")
+
+
+def merge_last_bars(recent: DataFrame, incoming: DataFrame, buckets: Buckets) -> DataFrame:
+    """The :func:`last_bars` after a load, from those before it. A load deletes nothing, so no older bar can move up."""
+    return last_bars(overlay(recent.select(*PRICE_KEY, *VALUE_COLUMNS), incoming, buckets))

@@ -3,9 +3,12 @@
 An exponential average is a recurrence, but it unrolls into a discounted sum, and a discounted sum is a plain
 running sum of values that were first scaled up by their position. The series is cut into blocks to keep that scale
 finite, and each block inherits the folded ends of all earlier ones, so no history is dropped.
+
+Bars that were cut from a longer history may bring a struct ``resume``: the ``date`` of one of them and the unrounded
+averages there. The averages then go on from those values, and mean nothing on the bars before.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import PriceUnits
 from barwright.functions.windows import Series
 
+RESUME = "resume"
+
 # Even the shortest span scales the last row of a block by no more than 1e244.
 _BLOCK_ROWS = 512
 _WORK_COLUMNS = ("_block", "_step", "_fall")
@@ -25,22 +30,36 @@ def ema_decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
-def _with_discounted_sums(blocks: DataFrame, value: str, decays: Mapping[str, float], by: str) -> DataFrame:
-    """Add, for each decay, the sum of ``value`` so far in which a row ``k`` rows back weighs ``decay ** k``."""
+def resumed(bars: DataFrame, step: Column, so_far: Column, neutral: float) -> Column:
+    """What a running sum or product takes from each bar: its ``step``, but at a :data:`RESUME` all steps ``so_far``."""
+    if RESUME not in bars.columns:
+        return step
+    day = F.col(RESUME)["date"]
+    return F.when(F.col("date") < day, neutral).when(F.col("date") == day, so_far).otherwise(step)
+
+
+def _with_discounted_sums(
+    blocks: DataFrame, value: str, decays: Mapping[str, float], by: str, as_sum: Callable[[Column, float], Column]
+) -> DataFrame:
+    """Add, for each decay, the sum of ``value`` so far in which a row ``k`` rows back weighs ``decay ** k``.
+
+    ``as_sum`` turns an average to resume from back into such a sum.
+    """
     # Both windows ask for the order (key, block, date), so they share one sort.
     in_block = Series(by, "_block").so_far
     earlier = Window.partitionBy(by).orderBy("_block", "date").rowsBetween(Window.unboundedPreceding, -1)
     step = F.col("_step")
 
-    def own(decay: float) -> Column:
-        return F.sum(F.col(value) / F.pow(decay, step)).over(in_block) * F.pow(decay, step)
+    def own(name: str, decay: float) -> Column:
+        added = resumed(blocks, F.col(value), as_sum(F.col(RESUME)[name], decay), neutral=0.0)
+        return F.sum(added / F.pow(decay, step)).over(in_block) * F.pow(decay, step)
 
     def inherited(name: str, decay: float) -> Column:
         ends = F.collect_list(F.when(step == _BLOCK_ROWS - 1, F.col(name))).over(earlier)
         carried = F.aggregate(ends, F.lit(0.0), lambda total, end: total * decay**_BLOCK_ROWS + end)
         return carried * F.pow(decay, step + 1)
 
-    within_blocks = blocks.withColumns({name: own(decay) for name, decay in decays.items()})
+    within_blocks = blocks.withColumns({name: own(name, decay) for name, decay in decays.items()})
     return within_blocks.withColumns({name: F.col(name) + inherited(name, decay) for name, decay in decays.items()})
 
 
@@ -50,10 +69,14 @@ def _with_discounted_falls(bars: DataFrame, decays: Mapping[str, float], by: str
     Working with that gap keeps a still price exactly still, and spares the difference of two averages any
     cancellation.
     """
-    series, close = Series(by), PriceUnits.of(bars).read("close")
-    row = series.position() - 1
+    series, units = Series(by), PriceUnits.of(bars)
+    row, close = series.position() - 1, units.read("close")
     work = (F.floor(row / _BLOCK_ROWS), row % _BLOCK_ROWS, F.coalesce(series.lag(close) - close, F.lit(0)))
-    return _with_discounted_sums(bars.withColumns(dict(zip(_WORK_COLUMNS, work))), "_fall", decays, by)
+
+    def as_sum(average: Column, decay: float) -> Column:
+        return (average - units.price(close)) * units.scale / decay
+
+    return _with_discounted_sums(bars.withColumns(dict(zip(_WORK_COLUMNS, work))), "_fall", decays, by, as_sum)
 
 
 def with_ema(bars: DataFrame, by: str = "symbol", spans: Sequence[int] = (12, 26)) -> DataFrame:
@@ -73,7 +96,7 @@ def with_macd(bars: DataFrame, by: str = "symbol", fast: int = 12, slow: int = 2
     # MACD starts at 0, so its average is its discounted sum and needs no gap.
     signal_line = F.col("macd_signal") * (1 - ema_decay(signal))
     return (
-        _with_discounted_sums(lines, "macd", {"macd_signal": ema_decay(signal)}, by)
+        _with_discounted_sums(lines, "macd", {"macd_signal": ema_decay(signal)}, by, lambda mean, d: mean / (1 - d))
         .withColumns({"macd_signal": signal_line, "macd_histogram": F.col("macd") - signal_line})
         .drop(*_WORK_COLUMNS)
     )

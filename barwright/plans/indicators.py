@@ -75,7 +75,7 @@ def last_n_bars(
 ) -> DataFrame:
     """The last bars of every symbol, for candlestick charts."""
     data = MarketData(spark, data_dir, settings)
-    return data.with_symbol(history.last_n_bars(data.prices, count, STOCK))
+    return data.with_symbol(history.last_n_bars(data.last_prices(count), count, STOCK))
 
 
 def chart_datasets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -42,6 +42,21 @@ UNION ALL
 SELECT symbol, date, {each('#', VALUES)}, file_id FROM accepted ANTI JOIN stored USING (symbol, date)
 QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY written_at, file_id, line_no) = 1"""
 
+REPAIR_STORE = f"""WITH {STORED}, {FEED}, {accepted_from('feed')},
+judged AS (
+    SELECT *, CASE WHEN date = DATE '1970-01-01' THEN 'epoch_date' WHEN least({each('#')}) <= 0 THEN 'bad_price' END
+        AS fault
+    FROM stored WHERE close BETWEEN low AND high),
+repaired AS (
+    SELECT price_id, s.symbol, s.date, fault,
+        CASE WHEN fault IS NULL THEN 'kept' WHEN a.close IS NULL THEN 'deleted' ELSE 'replaced' END AS action,
+        {each('CASE WHEN fault IS NULL THEN s.# ELSE a.# END AS #', VALUES)}
+    FROM judged s LEFT JOIN accepted a
+        ON a.symbol = s.symbol AND a.date = s.date AND fault = 'bad_price' AND least({each('a.#')}) > 0)
+SELECT *, min(date) FILTER (action <> 'deleted') OVER stock AS first_data_date,
+    max(date) FILTER (action <> 'deleted') OVER stock AS last_data_date
+FROM repaired WINDOW stock AS (PARTITION BY symbol)"""
+
 CHECK_CONSTRAINTS = f"""WITH checked AS (
     SELECT ingest_seq, symbol, date,
         NOT {VALID_SYMBOL} AS bad_symbol,

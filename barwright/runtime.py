@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
+from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from barwright.settings import Settings
 from barwright.sources.filesystem import Folder
@@ -110,6 +111,15 @@ def scratch_result(compute: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def observed[Result](
+    rows: DataFrame, write: Callable[[DataFrame], Result], /, **aggregates: Column
+) -> tuple[Result, dict[str, Any]]:
+    """What ``write`` returns for ``rows``, and ``aggregates`` from the same pass, which may be null without rows."""
+    observation = Observation()
+    result = write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return result, dict.fromkeys(aggregates) | observation.get
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that the tail of one job does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

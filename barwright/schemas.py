@@ -30,7 +30,7 @@ TABLES = {
         request_id bigint, requested_at timestamp_ntz, symbols array<string>, start_date date, end_date date""",
 }
 
-STORED_STOCKS = TABLES["stocks"] + ", first_data_date date, last_data_date date"
+STORED_STOCKS = TABLES["stocks"] + ", first_data_date date, last_data_date date, stale_from date"
 
 # source_id is the payload, file or feed row that supplied a bar. inserted_in and written_in are the versions of
 # the store that first and last wrote it.
@@ -41,3 +41,14 @@ STORED_PRICES = ", ".join(
         "source_id bigint, inserted_in int, written_in int, month date",
     ]
 )
+
+STORE_TABLES = {
+    "stocks": STORED_STOCKS,
+    "daily_prices": STORED_PRICES,
+    "last_bars": """
+        stock_id bigint, date date,
+        open decimal(12,4), high decimal(12,4), low decimal(12,4), close decimal(12,4), volume bigint""",
+    "indicator_state": """
+        stock_id bigint, date date,
+        ema_12 double, ema_26 double, macd_signal double, growth double, warm_up_from date""",
+}

@@ -38,7 +38,8 @@ class Buckets:
     def merge(self, sides: Sequence[DataFrame], *aggregates: Column) -> DataFrame:
         """Group the rows of several arranged tables by the key and the order, bucket by bucket."""
         # A union keeps the buckets only if all sides describe the key exactly alike, which a new name brings about.
-        rows = reduce(DataFrame.unionByName, (side.withColumnRenamed(self.key, "_key") for side in sides))
+        renamed = (side.withColumnRenamed(self.key, "_key") for side in sides)
+        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), renamed)
         return rows.groupBy("_key", *self.order).agg(*aggregates).withColumnRenamed("_key", self.key)
 
     def write(self, rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:

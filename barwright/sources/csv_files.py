@@ -9,20 +9,39 @@ from pyspark.sql.types import StructType
 from barwright.functions.numeric import PRICE_TYPE
 from barwright.functions.text import is_valid_symbol, parse_date, parse_decimal, parse_number
 from barwright.schemas import VALUE_COLUMNS
+from barwright.sources.landing import read_landed_lines
 from barwright.sources.sinks import CSV_OPTIONS
 
 # A file that waits for the offline load is named after its symbol, followed by this.
 PROCESSED_SUFFIX = "_transformed.csv"
 
 
+def _with_symbol(files: DataFrame) -> DataFrame:
+    return files.withColumn("symbol", F.left("file_name", F.length("file_name") - len(PROCESSED_SUFFIX)))
+
+
 def pending_files(files: DataFrame) -> DataFrame:
     """The distinct files that wait for a load, with the ``symbol`` in their name."""
-    symbol = F.left("file_name", F.length("file_name") - len(PROCESSED_SUFFIX))
-    return (
-        files.where(F.col("file_name").endswith(PROCESSED_SUFFIX))
-        .dropDuplicates(["file_id"])
-        .withColumn("symbol", symbol)
-    )
+    return _with_symbol(files.where(F.col("file_name").endswith(PROCESSED_SUFFIX)).dropDuplicates(["file_id"]))
+
+
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add ``_places``: where the ``header`` line has the date and each of the ``columns``, or -1."""
+    places = F.transform(F.lit(["date", *columns]), lambda name: F.array_position("_header", name).cast("int") - 1)
+    return files.withColumn("_header", F.split(header, ",")).withColumn("_places", places)
+
+
+def _typed(lines: DataFrame, carried: Sequence[str], columns: Sequence[str], for_store: bool) -> DataFrame:
+    """The bars in each ``line`` that is neither the header nor empty, read by its file's layout."""
+
+    def value(number: int, name: str) -> Column:
+        text, digits = F.get("_fields", F.col("_places")[number]), 0 if name == "volume" else PRICE_TYPE.scale
+        return (parse_decimal(text, digits) if for_store else parse_number(text)).alias(name)
+
+    day = parse_date(F.get("_fields", F.greatest(F.col("_places")[0], F.lit(0))), allow_time=True)
+    values = (value(number, name) for number, name in enumerate(columns, 1))
+    filled = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("_fields", F.split("line", ","))
+    return filled.select(*carried, "line_no", day.alias("date"), *values)
 
 
 def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, for_store: bool = False) -> DataFrame:
@@ -32,31 +51,19 @@ def parse_bars(files: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, for_sto
     is the date unless one is called so. Whatever is absent or unreadable is null. Values are floating-point, or
     ``for_store`` decimals with the store's precision, rounded just once.
     """
-    names = ["date", *columns]
-    lines = F.split("content", r"\r?\n")
-    places = F.transform(F.lit(names), lambda name: F.array_position("_header", name).cast("int") - 1)
-
-    def field(name: str) -> Column:
-        place = F.col("_places")[names.index(name)]
-        return F.get("_fields", F.greatest(place, F.lit(0)) if name == "date" else place)
-
-    def value(name: str) -> Column:
-        digits = 0 if name == "volume" else PRICE_TYPE.scale
-        return (parse_decimal(field(name), digits) if for_store else parse_number(field(name))).alias(name)
-
-    return (
-        files.withColumn("_header", F.split(F.get(F.split("content", r"\r?\n", 2), 0), ","))
-        .withColumn("_places", places)
-        .select("*", F.posexplode(lines).alias("_index", "_line"))
-        .where((F.col("_index") > 0) & (F.col("_line") != ""))
-        .withColumn("_fields", F.split("_line", ","))
-        .select(
-            *files.drop("content").columns,
-            (F.col("_index") + 1).alias("line_no"),
-            parse_date(field("date"), allow_time=True).alias("date"),
-            *map(value, columns),
-        )
-    )
+    laid_out = _with_layout(files, F.get(F.split("content", r"\r?\n", 2), 0), columns)
+    lines = laid_out.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("_index", "line"))
+    return _typed(lines.withColumn("line_no", F.col("_index") + 1), files.drop("content").columns, columns, for_store)
+
+
+def parse_landed_bars(
+    spark: SparkSession, folder: str, columns: Sequence[str] = VALUE_COLUMNS, for_store: bool = False
+) -> DataFrame:
+    """:func:`parse_bars` of a folder's :func:`pending_files`. No file is held whole, and a large one is split."""
+    lines, splits = read_landed_lines(spark, folder, f"*{PROCESSED_SUFFIX}")
+    laid_out = lines.join(_with_layout(_with_symbol(splits), F.col("header"), columns), ["path", "offset"])
+    numbered = laid_out.withColumn("line_no", (F.col("place") + F.col("shift")).cast("int"))
+    return _typed(numbered, ["file_id", "file_name", "written_at", "symbol"], columns, for_store)
 
 
 def _date_first(columns: Sequence[str]) -> list[str]:

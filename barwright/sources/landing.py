@@ -1,9 +1,11 @@
 """A folder of landed files, read into the same shape as the payload and processed-file tables."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from barwright.runtime import scratch_table
+
 # The names of the files that make up each table.
 FILE_PATTERNS = {
     "daily_payloads": "daily_*_outputsize_*.json",
@@ -35,3 +37,38 @@ def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, table:
         "processed_files": {"file_id": file_id, "file_name": name, "written_at": landed_at, "content": text},
     }
     return files.select(*(value.alias(column) for column, value in columns[table].items()))
+
+
+def read_landed_lines(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """Text files of any size, read by as many tasks as that calls for: their lines, and the splits that these lie in.
+
+    Both have the split's ``path`` and ``offset``. A ``line``'s number in its file is its ``place`` plus the ``shift``
+    of its split. A split also has the file's ``header`` line, and the ``file_id``, ``file_name`` and ``written_at`` of
+    :func:`read_landed`. Of files that are equal in these, only the first has splits.
+    """
+    files = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    # Places count on from line to line of a split. They depend on how splits are dealt to tasks, so they are stored.
+    lines = scratch_table(
+        files.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    splits = lines.groupBy("path", "offset", "modified").agg(
+        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("line", "place").alias("first_line")
+    )
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    in_order = Window.partitionBy("file_id").orderBy("path", "offset")
+    placed = splits.withColumns({"file_name": name, "file_id": F.xxhash64(name, "modified")}).withColumns(
+        {
+            "written_at": F.col("modified").cast("timestamp_ntz"),
+            "header": F.first("first_line").over(in_order),
+            "shift": F.sum("lines").over(in_order) - F.col("lines") - F.col("first_place") + 1,
+            "is_first": F.first("path").over(in_order) == F.col("path"),
+        }
+    )
+    columns = ("path", "offset", "shift", "header", "file_id", "file_name", "written_at")
+    return lines.drop("modified"), scratch_table(placed.where("is_first").select(*columns))

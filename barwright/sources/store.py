@@ -1,24 +1,33 @@
-"""The price store: a stock dimension, and daily prices split by calendar month and by a hash of the stock."""
+"""The price store: a stock dimension, daily prices by calendar month, and each stock's last bars, all in buckets."""
 
-import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.functions.text import date_list
 from barwright.operators import constraints, maintenance
-from barwright.runtime import materialize, run_together
-from barwright.schemas import STORED_PRICES, STORED_STOCKS
+from barwright.runtime import materialize, observed, run_together, scratch_table
+from barwright.schemas import STORE_TABLES, STORED_PRICES, STORED_STOCKS
+from barwright.sources.bucketed import Buckets
 from barwright.sources.sinks import ACCEPTED, QUARANTINED, write_screened
 from barwright.sources.versioned import Change, VersionedTables, parts_of
 
+# A month of this many stocks is a file of about 400,000 bars, which is what the smallest load has to rewrite.
+STOCKS_PER_BUCKET = 20_000
+
+# A bucket is one task, so even a small store has a few. The upper bound is Spark's.
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 100_000
+
 _QUARANTINE = """
-    symbol string, stock_id bigint, date date, open decimal(12,4), high decimal(12,4), low decimal(12,4),
-    close decimal(12,4), volume bigint, source_id bigint, reason string, version int, outcome string"""
+    symbol string, stock_id bigint, price_id bigint, date date, open decimal(12,4), high decimal(12,4),
+    low decimal(12,4), close decimal(12,4), volume bigint, source_id bigint, reason string,
+    version int, outcome string"""
 
 
 class Seed(NamedTuple):
@@ -44,26 +53,21 @@ def load_action(version: int) -> Column:
 
 
 def suggested_buckets(stocks: int) -> int:
-    """More buckets make a small load cheaper and a full read dearer, so their number grows slowly: 250 for 10 ** 9."""
-    return max(math.ceil(math.cbrt(stocks) / 4), 1)
+    """As many as keep a bucket at its target size, so that the cost of a small load does not grow with the store."""
+    return min(max(math.ceil(stocks / STOCKS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
 def months_in_range(months: Iterable[date]) -> Column:
     """Those of ``months`` that overlap a row's ``start_date`` to ``end_date``."""
-    listed = F.from_json(F.lit(json.dumps([month.isoformat() for month in months])), "array<date>")
-    return F.filter(listed, lambda month: month.between(F.trunc("start_date", "month"), F.col("end_date")))
+    return F.filter(date_list(months), lambda month: month.between(F.trunc("start_date", "month"), F.col("end_date")))
 
 
 def _month_of(part: str) -> date:
     return date.fromisoformat(part.partition("/")[0].removeprefix("month="))
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("stock_id"), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def _largest_id(prices: DataFrame) -> int:
-    return prices.select(F.max("price_id")).first()[0] or 0
+def _buckets_of(parts: Iterable[str]) -> set[str]:
+    return {part.partition("/")[2] for part in parts}
 
 
 def _as_stored_stocks(stocks: DataFrame) -> DataFrame:
@@ -76,12 +80,19 @@ def _as_seeded_prices(prices: DataFrame) -> DataFrame:
     return dated.to(StructType.fromDDL(STORED_PRICES))
 
 
+def _raise_note(change: Change, name: str, value: int | str | None) -> None:
+    if value is not None:
+        change.notes[name] = max(value, change.notes.get(name, value))
+
+
 class PriceStore:
     """Stocks and prices under one root, keyed by ``symbol`` and by ``(stock_id, date)``.
 
-    A load changes the dimension, the prices and the quarantine in one commit, and reads and rewrites only the
-    parts that it has bars for: one of the ``buckets`` of stocks in one month. A store keeps the number of buckets that
-    it started with. Repeating a load leaves the same bars and ids; one with a ``label`` is not even run again.
+    All tables lie in the same Spark buckets of ``stock_id``, so windows per stock, joins among them and the stored
+    side of a load need no shuffle. A store keeps the number of ``buckets`` that it started with.
+
+    A load changes all tables in one commit, and rewrites only the parts that it has bars for: a bucket, and of the
+    prices one month of it. Repeating a load leaves the same bars and ids; one with a ``label`` is not even run again.
 
     If the store does not exist yet, its first load merges into the ``seed``, so those tables are written once and
     not copied first. A load answers only for the bars that it brings: the seed's stocks keep their prices unchecked.
@@ -92,39 +103,58 @@ class PriceStore:
         self.root = root
         self.tables = VersionedTables(spark, root)
         self._seed = seed
-        self._buckets = buckets
+        self._wanted_buckets = buckets
 
     def exists(self) -> bool:
         return self.tables.latest() > 0
 
     def stocks(self) -> DataFrame:
-        if self._seed and not self.exists():
-            return _as_stored_stocks(self._seed.stocks)
-        return self.tables.read("stocks", STORED_STOCKS)
+        """The dimension. ``stale_from`` is the date from which a stock's stored indicators may be out of date."""
+        return _as_stored_stocks(self._seed.stocks) if self._seed and not self.exists() else self._read("stocks")
 
     def months(self) -> list[date]:
         """The first day of each month that holds prices, in order."""
         return sorted(set(map(_month_of, self.tables.parts("daily_prices"))))
 
+    def latest_date(self) -> date | None:
+        """The date of the newest bar, as the loads noted it."""
+        noted = self.tables.notes().get("latest_date")
+        return noted and date.fromisoformat(noted)
+
     def prices(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored prices within inclusive bounds. Only the months of that range are touched."""
-        first, last = (start or date.min).replace(day=1), end or date.max
-        return within(self._read(lambda part, _: first <= _month_of(part) <= last), start, end)
+        if self._seed and not self.exists():
+            rows = _as_seeded_prices(self._seed.prices.join(self._seed.stocks, "stock_id", "left_semi"))
+        else:
+            first, last = (start or date.min).replace(day=1), end or date.max
+            parts = self.tables.parts("daily_prices")
+            rows = self._read("daily_prices", {part for part in parts if first <= _month_of(part) <= last})
+        return within(rows, start, end)
 
     def prices_covering(self, ranges: DataFrame) -> DataFrame:
         """All prices of the parts that some (``stock_id``, ``start_date``, ``end_date``) of ``ranges`` reaches."""
-        return self._parts_with(ranges.withColumn("month", F.explode(months_in_range(self.months()))))
+        reached = ranges.withColumn("date", F.explode(months_in_range(self.months())))
+        return self._read("daily_prices", self._parts_with(reached))
+
+    def last_bars(self) -> DataFrame:
+        """Each stock's latest :data:`maintenance.LAST_BARS` bars, however old. No month is opened for them."""
+        return self._read("last_bars")
+
+    def rewritten_since(self, after: int, version: int | None = None) -> DataFrame:
+        """All prices, now or as of ``version``, of the parts that a version later than ``after`` has rewritten."""
+        parts = {part for part, written in self.tables.parts("daily_prices", version).items() if written > after}
+        return self._read("daily_prices", parts, version)
 
     def written_between(self, after: int, version: int) -> DataFrame:
         """The prices, as of ``version``, that were written by a version later than ``after``."""
-        return self._read(lambda _, written: written > after, version).where(F.col("written_in") > after)
+        return self.rewritten_since(after, version).where(F.col("written_in") > after)
 
     def bars(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """:meth:`prices` with the symbol of each row."""
         return self._with_symbol(self.prices(start, end))
 
     def quarantine(self, version: int | None = None) -> DataFrame:
-        """The rows that one load or any refused, with their ``reason`` and the ``version`` that refused them."""
+        """The rows that one change or any refused or removed, with their ``reason`` and that ``version``."""
         incoming = self.tables.read_appended("incoming", _QUARANTINE, version)
         return incoming.where(F.col("outcome") == QUARANTINED).drop("outcome")
 
@@ -133,35 +163,28 @@ class PriceStore:
         incoming = self.tables.read_appended("incoming", f"{columns}, version int, outcome string")
         return incoming.where(F.col("outcome") == ACCEPTED).drop("outcome")
 
-    def create(
-        self,
-        stocks: DataFrame,
-        prices: DataFrame,
-        check_values: bool = True,
-        complete: Callable[[DataFrame], DataFrame] = lambda sound: sound,
-    ) -> None:
-        """Fill a new store from existing tables, quarantining unfit prices. A store that exists is left as it is.
-
-        ``complete`` may fill further stored columns of the sound prices.
-        """
+    def create(self, stocks: DataFrame, prices: DataFrame, check_values: bool = True) -> None:
+        """Fill a new store from existing tables, quarantining unfit prices. A store that exists is left as it is."""
         if self.exists():
             return
         screened = constraints.screen_stored(prices, stocks, check_values)
-        sound, unfit = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
-        ranged = maintenance.refresh_date_ranges(stocks, sound)
+        sound, unfit = _as_seeded_prices(screened.where(F.isnull("reason"))), screened.where(F.isnotnull("reason"))
         with self.tables.change("create") as change:
-            self._fix_buckets(change, stocks)
-            change.notes["largest_price_id"], *_ = run_together(
+            ranged = self._take_stock(change, maintenance.all_stale(maintenance.refresh_date_ranges(stocks, sound)))
+            quarantine = partial(write_screened, path=change.path("incoming"))
+            _, (_, refused) = run_together(
                 self.spark,
-                lambda: _largest_id(prices),
-                lambda: self._write(change, ranged, _as_seeded_prices(complete(sound))),
-                lambda: write_screened(unfit, change.path("incoming")),
+                lambda: self._write(change, self._first_tables(ranged, sound)),
+                lambda: observed(unfit, quarantine, largest_id=F.max("price_id")),
             )
+            _raise_note(change, "largest_price_id", refused["largest_id"])
 
     def replace_stocks(self, stocks: DataFrame) -> DataFrame:
         """Commit a new dimension, and return it as read back."""
         with self.tables.change("stocks") as change:
-            return change.write("stocks", _as_stored_stocks(stocks))
+            stored = self._take_stock(change, _as_stored_stocks(stocks))
+            self._write(change, {"stocks": stored}, emptied=self.tables.parts("stocks"))
+        return self.stocks()
 
     def upsert(self, bars: DataFrame, as_of: datetime, label: str | None = None) -> int:
         """Load bars that are unique per symbol and date; they replace stored ones. Returns the load's version."""
@@ -171,8 +194,7 @@ class PriceStore:
         """As :meth:`upsert`, but a bar that is stored just so is not written, nor a part in which nothing differs."""
 
         def changed(sound: DataFrame) -> DataFrame:
-            stored = self._with_symbol(self._touched_by(sound, self.stocks()))
-            return materialize(maintenance.changed_bars(stored, sound))
+            return materialize(maintenance.changed_bars(self._stored_near(sound), sound))
 
         return self._load(bars, as_of, None, changed) if self.exists() else self.upsert(bars, as_of)
 
@@ -180,11 +202,37 @@ class PriceStore:
         """Load only bars that are not stored yet, of several the first sound one. Returns the load's version."""
 
         def absent(sound: DataFrame) -> DataFrame:
-            stored = self._with_symbol(self._touched_by(sound, self.stocks()))
-            return materialize(maintenance.absent_bars(stored, sound, first_by))
+            return materialize(maintenance.absent_bars(self._stored_near(sound), sound, first_by))
 
         return self._load(bars, as_of, label, choose=absent)
 
+    def repair(self, faulty: DataFrame, as_of: datetime) -> None:
+        """Move stored rows to the quarantine under their ``reason``; with a ``replacement`` they live on in its values.
+
+        Only their own parts are rewritten. The stocks' date ranges and last bars are taken afresh from their history.
+        """
+        faulty = scratch_table(self._with_symbol(faulty))
+        if not (parts := self._parts_with(faulty)):
+            return
+        buckets, repaired = _buckets_of(parts), faulty.select("stock_id").distinct()
+        all_months = {part for part in self.tables.parts("daily_prices") if _buckets_of([part]) <= buckets}
+        before = self._read("daily_prices", all_months).join(repaired, "stock_id", "left_semi")
+        history = maintenance.repaired_prices(before, faulty, 0, as_of)
+        ranged = maintenance.refresh_date_ranges(self.stocks().join(repaired, "stock_id", "left_semi"), history, as_of)
+        last_bars = self._read("last_bars", buckets).join(repaired, "stock_id", "left_anti")
+        with self.tables.change("repair") as change:
+            write_screened(faulty.drop("replacement"), change.path("incoming"))
+            del change.notes["latest_date"]
+            others = self.stocks().join(repaired, "stock_id", "left_anti")
+            stocks = self._take_stock(change, others.unionByName(maintenance.mark_stale(ranged, faulty)))
+            prices = maintenance.repaired_prices(self._read("daily_prices", parts), faulty, change.version, as_of)
+            tables = {
+                "daily_prices": prices,
+                "stocks": stocks.join(self._read("stocks", buckets), "stock_id", "left_semi"),
+                "last_bars": last_bars.unionByName(maintenance.last_bars(history)),
+            }
+            self._write(change, tables, emptied=parts | buckets)
+
     def _load(
         self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]
     ) -> int:
@@ -192,56 +240,88 @@ class PriceStore:
             return applied
         with self.tables.change(label or "load") as change:
             chosen = choose(write_screened(constraints.screen(bars), change.path("incoming")).accepted)
-            stocks, ids = run_together(
-                self.spark,
-                lambda: materialize(maintenance.register_symbols(self.stocks(), chosen, as_of)),
-                lambda: self._reserve_ids(change, chosen),
-            )
-            self._fix_buckets(change, stocks)
-            stored = self._touched_by(chosen, stocks)
-            keys = stocks.select("symbol", "stock_id").join(ids, "symbol")
+            loaded = self._register(change, chosen, as_of)
+            keys = loaded.select("symbol", "stock_id", "last_date", "last_id")
             incoming = chosen.join(keys, "symbol").withColumn("price_id", maintenance.reserved_price_id())
-            prices = maintenance.upsert_prices(stored, incoming, change.version, as_of)
-            ranged = stocks if self.exists() else maintenance.extend_date_ranges(stocks, stored)
-            ends = keys.withColumn("date", F.explode(F.array("first_date", "last_date")))
-            self._write(change, maintenance.extend_date_ranges(ranged, ends, as_of), prices)
+            if self.exists():
+                parts = self._parts_with(incoming)
+                stored, recent = self._read("daily_prices", parts), self._read("last_bars", _buckets_of(parts))
+                others = self._read("stocks", _buckets_of(parts)).join(loaded, "stock_id", "left_anti")
+                stocks = others.unionByName(_as_stored_stocks(loaded))
+            else:
+                stored = recent = self.prices()
+                stocks = maintenance.all_stale(maintenance.extend_date_ranges(loaded, stored))
+            buckets = self._buckets(change.notes)
+            tables = {
+                "daily_prices": maintenance.upsert_prices(stored, incoming, buckets, change.version, as_of),
+                "stocks": stocks,
+                "last_bars": maintenance.merge_last_bars(recent, incoming, buckets),
+            }
+            self._write(change, tables)
         return change.version
 
-    def _reserve_ids(self, change: Change, bars: DataFrame) -> DataFrame:
-        largest = change.notes.get("largest_price_id")
-        if largest is None:
-            largest = _largest_id(self._seed.prices) if self._seed else 0
-        reserved = materialize(maintenance.reserve_price_ids(bars, largest))
-        change.notes["largest_price_id"] = reserved.select(F.nvl(F.max("last_id"), F.lit(largest))).first()[0]
-        return reserved
+    def _register(self, change: Change, bars: DataFrame, as_of: datetime) -> DataFrame:
+        """The stocks of the ``bars`` as they will be, with ids for their prices; in a new store, all others too."""
+        spans = maintenance.reserve_price_ids(bars, self._largest_id())
+        known = maintenance.register_symbols(self.stocks(), bars, as_of)
+        spanned = known.join(spans, "symbol", "inner" if self.exists() else "left")
+        return self._take_stock(change, maintenance.with_loaded_span(spanned, as_of))
 
-    def _read(self, is_wanted: Callable[[str, int], bool], version: int | None = None) -> DataFrame:
+    def _largest_id(self) -> Column:
         if self._seed and not self.exists():
-            return _as_seeded_prices(self._seed.prices.join(self._seed.stocks, "stock_id", "left_semi"))
-        return self.tables.read_where("daily_prices", STORED_PRICES, is_wanted, version)
-
-    def _parts_with(self, rows: DataFrame) -> DataFrame:
-        parts = parts_of(rows, "month", _bucket(self.tables.notes().get("buckets", 1)))
-        return self._read(lambda part, _: part in parts)
-
-    def _touched_by(self, bars: DataFrame, stocks: DataFrame) -> DataFrame:
-        """All prices of the parts that the ``bars`` of these ``stocks`` belong in."""
+            return self._seed.prices.select(F.coalesce(F.max("price_id"), F.lit(0))).scalar()
+        return F.lit(self.tables.notes().get("largest_price_id", 0))
+
+    def _take_stock(self, change: Change, stocks: DataFrame) -> DataFrame:
+        """Keep rows of the dimension for further use. The same pass notes their latest date, and sizes a new store."""
+        latest = F.max("last_data_date").cast("string")
+        kept, figures = observed(stocks, scratch_table, count=F.count("*"), latest_date=latest)
+        change.notes.setdefault("stock_buckets", self._wanted_buckets or suggested_buckets(figures["count"] or 0))
+        _raise_note(change, "latest_date", figures["latest_date"])
+        return kept
+
+    def _first_tables(self, stocks: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
+        return {"daily_prices": prices, "stocks": stocks, "last_bars": maintenance.last_bars(prices)}
+
+    def _buckets(self, notes: dict, table: str = "daily_prices") -> Buckets:
+        if notes and "stock_buckets" not in notes:
+            raise ValueError(f"The store at {self.root} is not in Spark's buckets and has to be built again")
+        return Buckets("stock_id", notes.get("stock_buckets", 1), () if table == "stocks" else ("date",))
+
+    def _parts_with(self, bars: DataFrame) -> set[str]:
+        return parts_of(bars, F.trunc("date", "month").alias("month"), self._buckets(self.tables.notes()).number())
+
+    def _stored_near(self, bars: DataFrame) -> DataFrame:
+        """All stored bars of the parts that these belong in, with their symbol."""
         if not self.exists():
-            return self.prices()
-        months = bars.select("symbol", F.trunc("date", "month").alias("month")).distinct()
-        return self._parts_with(months.join(stocks.select("symbol", "stock_id"), "symbol"))
+            return self.bars()
+        months = bars.select("symbol", F.trunc("date", "month").alias("date")).distinct()
+        parts = self._parts_with(months.join(self.stocks().select("symbol", "stock_id"), "symbol"))
+        return self._with_symbol(self._read("daily_prices", parts))
 
     def _with_symbol(self, prices: DataFrame) -> DataFrame:
         return prices.join(self.stocks().select("stock_id", "symbol"), "stock_id")
 
-    def _fix_buckets(self, change: Change, stocks: DataFrame) -> None:
-        if "buckets" not in change.notes:
-            change.notes["buckets"] = self._buckets or suggested_buckets(stocks.count())
-
-    def _write(self, change: Change, stocks: DataFrame, prices: DataFrame) -> None:
-        parted = prices.select("*", _bucket(change.notes["buckets"]))
-        run_together(
-            self.spark,
-            lambda: change.write_partitions("daily_prices", parted, ["month", "bucket"], maintenance.PRICE_KEY),
-            lambda: change.write("stocks", _as_stored_stocks(stocks)),
-        )
+    def _read(self, table: str, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        held = self.tables.parts(table, version)
+        folders = [f"version={written}/{part}" for part, written in held.items() if parts is None or part in parts]
+        buckets, schema = self._buckets(self.tables.notes(), table), f"{STORE_TABLES[table]}, version int, bucket int"
+        rows = buckets.read_folders(self.spark, self.tables.folder.path(table), schema, folders)
+        return rows.drop("version", "bucket")
+
+    def _write(self, change: Change, tables: dict[str, DataFrame], emptied: Collection[str] = ()) -> None:
+        """Replace the parts that each table has rows for, and the ``emptied`` ones. The pass notes the largest id."""
+
+        def write(table: str, rows: DataFrame) -> None:
+            buckets = self._buckets(change.notes, table)
+            stored = rows.to(StructType.fromDDL(STORE_TABLES[table])).select("*", buckets.number())
+            if table != "daily_prices":
+                return change.write_partitions(table, stored, ["bucket"], buckets, emptied)
+            _, figures = observed(
+                stored,
+                lambda prices: change.write_partitions(table, prices, ["month", "bucket"], buckets, emptied),
+                largest_id=F.max("price_id"),
+            )
+            _raise_note(change, "largest_price_id", figures["largest_id"])
+
+        run_together(self.spark, *(partial(write, *table) for table in tables.items()))

@@ -1,6 +1,6 @@
 """The input tables of one run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import cached_property
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from barwright.functions.text import sector_name
 from barwright.operators.history import last_n_bars, with_previous_close
-from barwright.runtime import materialize
+from barwright.operators.maintenance import LAST_BARS
+from barwright.runtime import scratch_table
 from barwright.schemas import TABLES, VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
-from barwright.sources import landing
+from barwright.sources import csv_files, landing
 from barwright.sources.filesystem import Folder
 from barwright.sources.store import PriceStore, Seed, suggested_buckets, within
 
@@ -51,10 +52,16 @@ class MarketData:
         """A table with the columns its files really have. A declared schema would show an absent one as nulls."""
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that land in it."""
+    def pending_bars(self, columns: Sequence[str] = VALUE_COLUMNS, for_store: bool = False) -> DataFrame:
+        """The lines of the CSV files that wait for a load, as :func:`csv_files.parse_bars` reads them."""
+        if self._is_landed("processed_files"):
+            return csv_files.parse_landed_bars(self.spark, self.settings.landing_dir, columns, for_store)
+        return csv_files.parse_bars(csv_files.pending_files(self.table("processed_files")), columns, for_store)
+
+    def stream(self, name: str, whole: bool = False) -> DataFrame:
+        """A table as a stream of the files that land in it. If ``whole``, a batch takes all whatever the settings."""
         reader = self.spark.readStream
-        if self.settings.files_per_batch:
+        if self.settings.files_per_batch and not whole:
             reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
         if self._is_landed(name):
             return landing.read_landed(reader, self.settings.landing_dir, name)
@@ -63,12 +70,12 @@ class MarketData:
         # The file source takes folders and patterns only; a one-name pattern matches a single file as well.
         return reader.schema(TABLES[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
-    def open_store(self, output_dir: str, buckets: int | None = None) -> PriceStore:
+    def open_store(self, output_dir: str) -> PriceStore:
         """The store to load into. A new one starts from the ``stocks`` and ``daily_prices`` tables, if any."""
         has_tables = self._has("stocks") or self._has("daily_prices")
         seed = Seed(self.table("stocks"), self.table("daily_prices")) if has_tables else None
         root = self.settings.store_dir or f"{output_dir}/store"
-        return PriceStore(self.spark, root, seed, buckets or self.settings.buckets)
+        return PriceStore(self.spark, root, seed, self.settings.buckets)
 
     @cached_property
     def stream_buckets(self) -> int:
@@ -147,18 +154,26 @@ class MarketData:
 
     def latest_date(self) -> date:
         """The date of the whole market's newest bar; today if there is none."""
-        newest_month = max(self.store.months(), default=None) if self.store else None
-        return self.whole_market.prices_between(newest_month).select(F.max("date")).first()[0] or self.settings.today
+        latest = self.store.latest_date() if self.store else self.whole_market.prices.select(F.max("date")).first()[0]
+        return latest or self.settings.today
+
+    def last_prices(self, count: int) -> DataFrame:
+        """At least the last ``count`` bars of each stock. A store keeps a few at hand, and opens no month for them."""
+        return self._as_bars(self.store.last_bars()) if self.store and count <= LAST_BARS else self.prices
 
     def prices_since(
         self, start: date, warm_up: int, stocks: DataFrame | None = None, end: date | None = None
     ) -> DataFrame:
         """The bars from ``start`` on, and at least ``warm_up`` earlier ones, however old, for windows to fill up on.
 
-        That holds for the given ``stocks``, or else for all with a bar from ``start`` on. A stock that trades most
-        days fills up within a few weeks. Only for the others is the past read, cut to their last bars before the
-        shuffle; a store opens just the parts in which they can have any.
+        That holds for the given ``stocks``, or else for all with a bar from ``start`` on. For a recent start, a store's
+        last bars are enough. Otherwise a stock that trades most days fills up within a few weeks, and only for the
+        others is the past read; a store opens just the parts in which they can have any.
         """
+        if self.store and (count := max((self.latest_date() - start).days + 1, 0) + warm_up) <= LAST_BARS:
+            recent = within(self.last_prices(count), None, end)
+            return recent if stocks is None else recent.join(stocks.select(STOCK), STOCK, "left_semi")
+
         look_back = timedelta(days=2 * warm_up + 7)
         cut = max(start, date.min + 2 * look_back) - look_back
         near = self.prices_between(cut, end)
@@ -173,9 +188,11 @@ class MarketData:
         if self.store:
             bounds = {"start_date": F.col("first_data_date"), "end_date": F.least("last_data_date", F.lit(before))}
             ranges = self.stocks.where(F.col("first_data_date") <= before).withColumns(bounds)
-            short = materialize(short.join(ranges.select(STOCK, *bounds), STOCK))
-        older = last_n_bars(self.prices_covering(short, None, before), warm_up, STOCK)
-        return near.unionByName(older.join(short, STOCK).select(near.columns))
+            short = short.join(ranges.select(STOCK, *bounds), STOCK)
+        # As a table these stocks have their real size, so that a few of them filter the past before any shuffle.
+        short = scratch_table(short)
+        older = self.prices_covering(short, None, before).join(short, STOCK, "left_semi")
+        return near.unionByName(last_n_bars(older, warm_up, STOCK).select(near.columns))
 
     @cached_property
     def prices(self) -> DataFrame:

@@ -8,7 +8,7 @@ DataFrames made earlier keep their snapshot. There is one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.sources.bucketed import Buckets
 from barwright.sources.filesystem import Folder
 from barwright.sources.sinks import write_parquet
 
@@ -52,13 +53,22 @@ class Change:
         return self.read(table, rows.schema)
 
     def write_partitions(
-        self, table: str, rows: DataFrame, by: Sequence[str], order: Sequence[str], emptied: Collection[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Sequence[str],
+        layout: Buckets | Sequence[str],
+        emptied: Collection[str] = (),
     ) -> None:
         """Replace the parts that occur in ``rows``, and those in ``emptied`` even if no row is left for them.
 
-        Rebalancing gives a small part one file and splits a large one over many tasks.
+        The ``layout`` of a part is its buckets, or just its order. Then a small part gets one file and a large one is
+        split over many tasks.
         """
-        write_parquet(rows.hint("rebalance", *by).sortWithinPartitions(*by, *order), self.path(table), *by)
+        if isinstance(layout, Buckets):
+            layout.write(layout.arrange(rows), self.path(table), by)
+        else:
+            write_parquet(rows.hint("rebalance", *by).sortWithinPartitions(*by, *layout), self.path(table), *by)
         prefix = f"{table}/version={self.version}/"
         written = self.folder.glob(prefix + "/".join(f"{name}=*" for name in by))
         kept = {part: version for part, version in self.parts.get(table, {}).items() if part not in emptied}
@@ -130,13 +140,8 @@ class VersionedTables:
 
     def read(self, table: str, schema: StructType | str, wanted: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table. Parts that are not ``wanted`` are not even listed."""
-        return self.read_where(table, schema, lambda part, _: wanted is None or part in wanted)
-
-    def read_where(
-        self, table: str, schema: StructType | str, is_wanted: Callable[[str, int], bool], version: int | None = None
-    ) -> DataFrame:
-        """The parts that ``is_wanted`` accepts, given each with the version that wrote it, now or as of ``version``."""
-        return self._scan(table, schema, (held for held in self.parts(table, version).items() if is_wanted(*held)))
+        held = [(part, version) for part, version in self.parts(table).items() if wanted is None or part in wanted]
+        return self._scan(table, schema, held)
 
     def read_appended(self, table: str, schema: StructType | str, version: int | None = None) -> DataFrame:
         """The rows of one ``version`` or of all, for a table to which each change adds its own."""

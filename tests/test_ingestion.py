@@ -3,15 +3,17 @@
 import json
 import os
 from datetime import date, datetime, timedelta
+from itertools import product
 
 from barwright import Settings
 from barwright.plans import ingestion, loading
 from barwright.schemas import TABLES, VALUE_COLUMNS
 from barwright.sources import csv_files, extraction, payloads
+from barwright.sources.landing import read_landed_lines
 from barwright.sources.tables import MarketData
 from barwright.streaming import health
 from tests.odd_market import NOW, daily_body, quote_body
-from tests.support import column, frame, land
+from tests.support import assert_same, column, frame, land
 
 
 def landed(spark, *bodies):
@@ -134,6 +136,23 @@ def test_landed_files_become_tables(spark, tmp_path):
     assert column(health.stream_fetch_health(spark, tmp_path, data.settings), "succeeded", "kind") == [1, 1]
 
 
+def test_a_large_landed_file_is_read_by_several_tasks_with_its_line_numbers(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"})
+    lines = [f"{number},2026-01-05,é{number}" if number % 7 else "" for number in range(10_000)]
+    (tmp_path / "A+ %41é_transformed.csv").write_bytes("\r\n".join(["close,date,note", *lines]).encode())
+    (tmp_path / "EMPTY_transformed.csv").touch()
+    for folder, name in product(("first", "again"), ("B_transformed.csv", "B_clean.csv")):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text(",volume\n\n2026-01-06,7\n")
+        os.utime(tmp_path / folder / name, (0, 10**9))
+    data = MarketData(spark, tmp_path, Settings(landing_dir=str(tmp_path)))
+    stored, splits = read_landed_lines(spark, str(tmp_path), "A*")
+    assert len(stored.inputFiles()) >= splits.count() > 5
+    bars = data.pending_bars()
+    assert bars.where("line_no = close + 2").count() == len(list(filter(None, lines))) == bars.count() - 1
+    assert_same(bars, csv_files.parse_bars(csv_files.pending_files(data.table("processed_files"))))
+
+
 def test_a_store_can_start_from_landed_files_alone(spark, tmp_path):
     (tmp_path / "a_transformed.csv").write_text(",open,high,low,close,volume\n2026-02-24,1,3,1,2,9\n")
     stored = loading.offline_csv_load(spark, tmp_path, Settings(landing_dir=str(tmp_path)))

@@ -60,8 +60,14 @@ def test_only_needed_parts_are_opened_and_a_long_halt_changes_nothing(spark, tab
 
 def test_a_range_in_sql_opens_only_its_months(spark, tables, damaged):
     loading.build_price_store(spark, tables, damaged)
-    rows = spark.sql("SELECT close FROM prices_between(DATE '2025-09-29', DATE '2025-10-02')")
-    assert len(rows.collect()) == 2 * 4
+    rows_of = {
+        "prices_between(DATE '2025-09-29', DATE '2025-10-02')": 2 * 4,
+        "daily_prices WHERE date BETWEEN DATE '2025-09-29' AND DATE '2025-10-02'": 2 * 4,
+        "daily_prices WHERE date IN ('2025-01-01', '2025-12-24')": 4 + 2,
+        "daily_prices JOIN stocks USING (stock_id) WHERE year(date) = 2026 AND symbol = 'HALTED'": 2,
+    }
+    for source, count in rows_of.items():
+        assert len(spark.sql(f"SELECT close FROM {source}").collect()) == count, source
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from barwright.operators import maintenance
-from barwright.plans import indicators_sql, loading, loading_sql, market_sql, periods, periods_sql
+from barwright.plans import indicators_sql, loading, loading_sql, market_sql, periods, periods_sql, stored_indicators
 from barwright.schemas import STORED_INDICATORS, TABLES, VALUE_COLUMNS
 from barwright.sources.store import PriceStore
 from barwright.sources.versioned import Change, VersionedTables
@@ -28,7 +28,7 @@ def store(spark, tmp_path) -> PriceStore:
     stored = [bar | {"date": day, "rsi": price(50), "atr": price(1)} for day in (JANUARY, FEBRUARY)]
     unfit = [bar | {"date": MARCH, "stock_id": 6}, bar | {"date": MARCH, "close": price(11)}]
     prices = frame(spark, stored + unfit, TABLES["daily_prices"] + ", rsi decimal(12,4), atr decimal(12,4)")
-    created = PriceStore(spark, str(tmp_path / "store"))
+    created = PriceStore(spark, str(tmp_path / "store"), buckets=1)
     created.create(frame(spark, [(5, "A", "Known")], TABLES["stocks"]), prices)
     return created
 
@@ -199,8 +199,8 @@ def test_backfilled_indicators_are_stored_and_served(spark, odd_market, settings
             fitting = exact[name].where(exact[name].abs() < 1e8)
             np.testing.assert_allclose(stored[name].astype(float), fitting, rtol=0, atol=0.5e-4 + 1e-7, err_msg=name)
 
-    first = loading.backfill_indicators(spark, odd_market, settings).toArrow()
-    assert_same(loading.backfill_indicators(spark, odd_market, settings), first)
+    first = stored_indicators.backfill_indicators(spark, odd_market, settings).toArrow()
+    assert_same(stored_indicators.backfill_indicators(spark, odd_market, settings), first)
     for name in "PERIOD_RETURNS ROLLING_VOLATILITY MOVING_AVERAGES EMA_MACD RSI_ZONES SUPPORT_RESISTANCE".split():
         assert_rounded(first.to_pandas(), getattr(indicators_sql, name))
     original = run_sql(odd_market, "FROM daily_prices SEMI JOIN stocks USING (stock_id)")
