@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.text import hour_start
 from barwright.runtime import output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import payloads
@@ -17,12 +18,10 @@ _OUTCOMES = {"succeeded": payloads.SUCCESS, "throttled": payloads.THROTTLED, "fa
 
 
 def _fetches(landed: DataFrame, kind: str, id_column: str, data_key: str) -> DataFrame:
-    # date_trunc would pass through the session's zone, and shift the hours around a change of clocks.
-    hour_start = F.timestamp_add("HOUR", F.hour("fetched_at"), F.col("fetched_at").cast("date").cast("timestamp_ntz"))
     return payloads.classify(landed, data_key).select(
         F.col(id_column).alias("id"),
         F.lit(kind).alias("kind"),
-        hour_start.alias("hour_start"),
+        hour_start(F.col("fetched_at")).alias("hour_start"),
         F.lit(1).alias("payloads"),
         *((F.col("status") == status).cast("int").alias(name) for name, status in _OUTCOMES.items()),
     )

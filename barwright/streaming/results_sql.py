@@ -9,6 +9,7 @@ from barwright.plans.common_sql import (
     PAYLOADS,
     QUOTES,
     cleaned_from,
+    field,
     signal,
     strict,
 )
@@ -38,6 +39,17 @@ FROM (SELECT * FROM quotes WHERE price > 0) q
 ASOF LEFT JOIN (SELECT *, {strict('sum', 'close', 20)} AS total FROM bars) b ON b.symbol = q.symbol
     AND b.date < q.fetched_at::DATE"""
 
+STREAM_QUOTE_CANDLES = f"""WITH {QUOTES},
+hours AS (
+    SELECT symbol, date_trunc('hour', fetched_at) AS hour_start, count(*) AS quotes,
+        first(price ORDER BY fetched_at, quote_id) AS open, max(price) AS high, min(price) AS low,
+        last(price ORDER BY fetched_at, quote_id) AS close, greatest(max(volume), 0) AS day_volume
+    FROM quotes WHERE price > 0 AND {field('content', 'trading day')} = strftime(fetched_at, '%Y-%m-%d') GROUP BY ALL)
+SELECT * REPLACE (max(day_volume) OVER day AS day_volume),
+    max(day_volume) OVER day
+        - coalesce(max(day_volume) OVER (day ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS volume
+FROM hours WINDOW day AS (PARTITION BY symbol, hour_start::DATE ORDER BY hour_start)"""
+
 STREAM_FETCH_HEALTH = f"""WITH {PAYLOADS}, {QUOTES}
 SELECT kind, date_trunc('hour', fetched_at) AS hour_start, count(*) AS payloads,
     count(*) FILTER (status = 'success') AS succeeded, count(*) FILTER (status = 'throttled') AS throttled,

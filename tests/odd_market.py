@@ -39,10 +39,9 @@ def daily_body(bars: dict[date | str, list]) -> str:
     return json.dumps({"Meta Data": {"Note": "nested keys do not count"}, "Time Series (Daily)": series})
 
 
-def quote_body(quoted: object, volume: object = 100) -> str:
-    return json.dumps(
-        {"Global Quote": {"05. price": str(quoted), "06. volume": str(volume), "08. previous price": "1"}}
-    )
+def quote_body(quoted: object, volume: object = 100, trading_day: object = None) -> str:
+    fields = {"05. price": quoted, "06. volume": volume, "07. trading day": trading_day, "08. previous price": 1}
+    return json.dumps({"Global Quote": {name: str(value) for name, value in fields.items() if value is not None}})
 
 
 def _walk(rng: random.Random, start: float, count: int, digits: int = 2) -> list[float]:
@@ -192,7 +191,19 @@ def _quote_payloads(rng: random.Random, feeds: dict[str, dict[date, float]]) ->
         odd = rng.choice([*FAILURES, '{"Global Quote": {}}'])
         moment = rng.choice([NOW - timedelta(minutes=30 * rng.randrange(260))] * 20 + [datetime(2025, 3, 9, 2, 30)])
         rows.append((quote_id, symbol, moment, body if rng.random() < 0.8 else odd))
-    return rows + rng.sample(rows, 30)
+    return rows + rng.sample(rows, 30) + _polled_quotes(first_id=len(rows))
+
+
+def _polled_quotes(first_id: int) -> list:
+    """Bursts of quotes that name their trading day, around midnight and in the hour that a change of clocks skips."""
+    rng, rows = random.Random(first_id), []
+    for quote_id in range(first_id, first_id + 150):
+        moment = rng.choice([NOW, datetime(2025, 3, 9)]) + timedelta(minutes=20 * rng.randrange(18))
+        trading_day = rng.choice([moment.date()] * 8 + [date(2026, 2, 24), f"{moment.date()} 00:00"])
+        volume = rng.choice([rng.randrange(1000)] * 6 + [-1, "5.5", 2**63, 2**53 + 1])
+        body = quote_body(rng.choice([rng.randrange(90, 110)] * 9 + [0]), volume, trading_day)
+        rows.append((quote_id, rng.choice(["MKT.IDX", "mkt.idx"]), moment, body))
+    return rows + rng.sample(rows, 20)
 
 
 def _processed_files(rng: random.Random, feeds: dict[str, dict[date, float]]) -> list:

@@ -2,24 +2,33 @@
 
 import json
 from dataclasses import replace
+from datetime import date, datetime
+from itertools import product
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barwright import Settings
 from barwright.plans import loading
+from barwright.runtime import run_together
 from barwright.sources.filesystem import Folder
 from barwright.sources.store import PriceStore
-from barwright.streaming import health, monthly, refresh, results_sql, signals
+from barwright.sources.versioned import VersionedTables
+from barwright.streaming import candles, health, monthly, refresh, results_sql, signals
+from barwright.streaming.history import HISTORY
+from barwright.streaming.runner import SeriesTable
 from tests.odd_market import NOW, daily_body
-from tests.support import assert_same, column, day, land, land_market, run_sql, stored_bars
+from tests.support import STORED_BARS, assert_same, column, day, land, land_market, run_sql, stored_bars
 
 STREAMS = {
     refresh.incremental_refresh: ["daily_payloads"],
     monthly.stream_monthly_bars: ["raw_bars"],
     signals.stream_latest_signals: ["daily_prices"],
     signals.stream_quote_signals: ["quote_payloads"],
+    candles.stream_quote_candles: ["quote_payloads"],
     health.stream_fetch_health: ["daily_payloads", "quote_payloads"],
 }
 
@@ -91,6 +100,46 @@ def test_a_refresh_of_one_bar_rewrites_one_bucket_of_one_month(spark, tmp_path,
     assert PriceStore(spark, f"{output}/store").prices().count() == len(symbols) * len(closes) + 2
 
 
+def test_a_refresh_of_one_symbol_writes_no_more_among_ten_times_the_symbols(spark, tmp_path):
+    def rows_written(others: int) -> int:
+        folder = tmp_path / str(others)
+        bars = product(["AA", *(f"other {number}" for number in range(others))], range(40))
+        land(folder, "raw_bars", [(seq, symbol, day(n), 9, 9, 9, 9, 5, NOW) for seq, (symbol, n) in enumerate(bars)])
+        body = daily_body({day(40): [9, 9, 9, 9, 5]})
+        land(folder, "daily_payloads", [(number, f"other {number}", "compact", NOW, body) for number in range(others)])
+        refresh.incremental_refresh(spark, folder, Settings(output_dir=str(folder / "output")))
+        before = set(folder.glob("output/refresh/**/*.parquet"))
+        land(folder, "daily_payloads", [(-1, "AA", "compact", NOW, body), (0, "other 0", "compact", NOW, body)])
+        refreshed = refresh.incremental_refresh(spark, folder, Settings(output_dir=str(folder / "output")))
+        assert refreshed.count() == 41 * (others + 1)
+        return sum(pq.read_metadata(file).num_rows for file in set(folder.glob("output/refresh/**/*.parquet")) - before)
+
+    assert run_together(spark, lambda: rows_written(5), lambda: rows_written(50)) == [2 * 41] * 2
+
+
+def test_the_history_keeps_every_bit_of_a_delivery(spark, tmp_path, settings, output):
+    moment = datetime(2025, 3, 9, 2, 30, 0, 1)
+    land(tmp_path, "raw_bars", [(-(2**62), "é", date(1969, 12, 31), 0.1, None, float("inf"), -1e300, 2**63 - 1, NOW)])
+    land(tmp_path, "daily_payloads", [(2**62 + 1, "é", "compact", moment, daily_body({day(0): [1, 2, "-", 2, "-"]}))])
+    refresh.incremental_refresh(spark, tmp_path, settings)
+    assert sorted(SeriesTable(VersionedTables(spark, f"{output}/refresh"), "history").read(HISTORY).collect()) == [
+        ("é", date(1969, 12, 31), None, None, -(2**62), 0.1, None, None, -1e300, 2**63 - 1),
+        ("é", day(0), moment, 2**62 + 1, None, 1, 2, None, 2, None),
+    ]
+
+
+def test_readers_of_replaced_series_open_little_more_than_the_current_rows(spark, tmp_path):
+    tables, current = VersionedTables(spark, str(tmp_path)), {}
+    series = SeriesTable(tables, "bars")
+    for number, symbols in enumerate(["ABCDEFGH", "A", "", "AB", "A", "C", "ABCDEFG", "H"], 1):
+        current |= (replaced := dict.fromkeys(symbols, [number] * 3))
+        with tables.change(str(number)) as change:
+            series.replace(change, stored_bars(spark, **replaced))
+        opened = series.read(STORED_BARS).inputFiles()
+        assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in opened) < 2 * 3 * 8
+    assert_same(series.read(STORED_BARS), stored_bars(spark, **current))
+
+
 def test_cards_follow_a_store_through_an_update(spark, tmp_path, settings):
     def cards() -> list:
         rows = signals.stream_latest_signals(spark, tmp_path, stored)
