@@ -17,13 +17,14 @@ from barwright.plans import (
     periods,
     research,
     risk,
+    stored_indicators,
     watchlists,
 )
-from barwright.streaming import health, monthly, refresh, signals
+from barwright.streaming import candles, health, monthly, refresh, signals
 
 _MODULES = (
-    ingestion, feed, loading, daily, indicators, periods, market, risk, watchlists, dashboard, research, models,
-    refresh, monthly, signals, health,
+    ingestion, feed, loading, daily, stored_indicators, indicators, periods, market, risk, watchlists, dashboard,
+    research, models, refresh, monthly, signals, candles, health,
 )
 
 

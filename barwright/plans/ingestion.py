@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators import cleaning
+from barwright.functions.text import is_valid_symbol
+from barwright.operators import cleaning, fetching
 from barwright.runtime import materialize, output_dir, scratch_table
 from barwright.schemas import VALUE_COLUMNS
 from barwright.settings import DEFAULTS, Settings
-from barwright.sources import csv_files, extraction, payloads, sinks
-from barwright.sources.tables import MarketData
+from barwright.sources import extraction, payloads, sinks
+from barwright.sources.tables import STOCK, MarketData
 
 
 def payload_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,10 +50,31 @@ def fresh_payloads(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return extraction.fresh_payloads(data.table("daily_payloads"), data.table("quote_payloads"), settings.as_of)
 
 
+def fetch_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The next extraction: which symbols lack trading days, what answer covers them, and when it may be fetched.
+
+    It tracks the stocks that are not delisted, and the watched symbols that the store could register. An answer that
+    is still fresh spares its fetch. Writes ``fetch_plan_<time>``; nothing is fetched.
+    """
+    data = MarketData(spark, data_dir, settings)
+    market, days = data.whole_market, fetching.trading_days(data.whole_market.prices, settings.today)
+    watched = data.table("watchlists").groupBy("symbol").agg(F.count_distinct("watchlist_id").alias("watchers"))
+    stocks = market.stocks.join(fetching.gaps(market.prices, days, STOCK), STOCK, "left")
+    is_listed = ~F.col("is_active").eqNullSafe(False)
+    is_tracked = F.when(F.isnull(STOCK), is_valid_symbol(F.col("symbol"))).otherwise(is_listed)
+    is_complete = F.col("missing_days").eqNullSafe(0)
+    lacking = data.chosen(stocks.join(watched, "symbol", "full")).where(is_tracked & ~is_complete)
+    cached = extraction.cached_series(data.table("daily_payloads"), settings.as_of)
+    wanted = fetching.with_outputsize(lacking, days).join(cached, ["symbol", "outputsize"], "left")
+    columns = ("symbol", "missing_days", "first_missing", "outputsize", "watchers", "cached_payload_id")
+    plan = fetching.with_fetch_times(scratch_table(wanted.fillna(0, ["watchers"]).select(*columns)), settings.as_of)
+    return sinks.write_table(plan, f"{output_dir(spark, settings)}/fetch_plan_{settings.stamp}")
+
+
 def read_bars_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines of all processed CSV files that wait for a load, read by their own headers into typed bars."""
-    files = csv_files.pending_files(MarketData(spark, data_dir, settings).table("processed_files"))
-    return csv_files.parse_bars(files).select("file_id", "line_no", "symbol", "date", *VALUE_COLUMNS)
+    bars = MarketData(spark, data_dir, settings).pending_bars()
+    return bars.select("file_id", "line_no", "symbol", "date", *VALUE_COLUMNS)
 
 
 def combine_symbols(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of the ingestion jobs."""
 
-from barwright.plans.common_sql import NOW, PAYLOAD_BARS, PAYLOADS, QUOTES, VALUES, each, number
+from barwright.plans.common_sql import NOW, PAYLOAD_BARS, PAYLOADS, QUOTES, STORED, VALID_SYMBOL, VALUES, each, number
 
 CSV_BARS = rf"""
 files AS (
@@ -64,3 +64,31 @@ SELECT symbol,
     {each('CASE WHEN missing_columns IS NULL THEN # END AS #', ('row_count', 'last_date'))}
 FROM (SELECT symbol FROM watchlists WHERE symbol IS NOT NULL UNION SELECT symbol FROM daily_payloads)
 LEFT JOIN chosen USING (symbol)"""
+
+FETCH_PLAN = f"""WITH {STORED}, {PAYLOADS},
+stored_days AS (SELECT DISTINCT date FROM daily_prices WHERE date <> DATE '1970-01-01'),
+days AS (
+    FROM stored_days UNION ALL
+    FROM (SELECT unnest(generate_series(max(date) + 1, {NOW}::DATE, INTERVAL 1 DAY))::DATE AS date FROM stored_days)
+    WHERE isodow(date) <= 5),
+starts AS (SELECT symbol, min(date) AS first_bar FROM stored SEMI JOIN days USING (date) GROUP BY symbol),
+gaps AS (
+    SELECT symbol, count(*) AS missing_days, min(date) AS first_missing
+    FROM (FROM starts JOIN days ON date > first_bar) ANTI JOIN stored USING (symbol, date) GROUP BY symbol),
+wanted AS (
+    SELECT symbol, missing_days, first_missing,
+        if(first_missing IN (FROM days ORDER BY date DESC LIMIT 100), 'compact', 'full') AS outputsize,
+        (SELECT count(DISTINCT watchlist_id) FROM watchlists w WHERE w.symbol = tracked.symbol) AS watchers
+    FROM (
+        SELECT symbol FROM stocks WHERE is_active IS NOT FALSE
+        UNION SELECT symbol FROM watchlists ANTI JOIN stocks USING (symbol) WHERE {VALID_SYMBOL}) tracked
+    LEFT JOIN starts USING (symbol) LEFT JOIN gaps USING (symbol)
+    WHERE first_bar IS NULL OR missing_days > 0),
+cached AS (
+    SELECT symbol, outputsize, last(payload_id ORDER BY fetched_at, payload_id) AS cached_payload_id
+    FROM payloads WHERE status = 'success' AND fetched_at > {NOW} - INTERVAL 24 HOUR GROUP BY ALL)
+SELECT * EXCLUDE (place),
+    CASE WHEN cached_payload_id IS NULL THEN {NOW} + to_seconds(place // 500 * 86400 + place % 500 * 12) END AS fetch_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY cached_payload_id ORDER BY watchers DESC, symbol) - 1 AS place
+    FROM wanted LEFT JOIN cached USING (symbol, outputsize))"""

@@ -1,9 +1,9 @@
-"""Checks on what the stored prices and the signal are worth: unadjusted splits, and a backtest."""
+"""Checks on what the stored prices and the indicators are worth: unadjusted splits, backtests and hindsight."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators import backtest, splits
+from barwright.operators import backtest, factors, hindsight, splits
 from barwright.runtime import output_dir
 from barwright.settings import DEFAULTS, Settings
 from barwright.sources import sinks
@@ -30,3 +30,19 @@ def signal_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Buying each symbol when oversold and selling it when overbought, against buying and holding."""
     data = MarketData(spark, data_dir, settings)
     return data.with_symbol(backtest.signal_backtest(data.prices, STOCK))
+
+
+def point_in_time_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each symbol's close, average and signal from only what had been fetched by each day, beside the final values.
+
+    A backtest on the final values trades on corrections that nobody knew yet. Writes ``signal_history_<time>``.
+    """
+    signals = hindsight.point_in_time_signals(MarketData(spark, data_dir, settings).table("raw_bars"))
+    return sinks.write_table(signals, f"{output_dir(spark, settings)}/signal_history_{settings.stamp}")
+
+
+def factor_portfolios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which indicators pick winners: the next month of each fifth of the market by momentum, RSI and volatility."""
+    data = MarketData(spark, data_dir, settings)
+    rebalances = factors.rebalance_dates(data.whole_market.prices)
+    return factors.factor_portfolios(factors.holdings(data.listed_prices, rebalances, STOCK), STOCK)

@@ -1,6 +1,17 @@
-"""DuckDB statements of the splits and the backtest."""
+"""DuckDB statements of the splits, the backtests and the signal history."""
 
-from barwright.plans.common_sql import BARS, INDICATED, SERIES, SO_FAR, change, each, rounded, ticks
+from barwright.plans.common_sql import (
+    BARS,
+    INDICATED,
+    SERIES,
+    SO_FAR,
+    change,
+    each,
+    fixed_point,
+    rounded,
+    strict,
+    ticks,
+)
 
 _SPLITS = f"""{BARS},
 splits AS (
@@ -38,3 +49,48 @@ SELECT symbol, count(*) FILTER (held AND NOT was_held) AS trades, arg_max(held,
     {change('arg_max(close, date)', 'arg_min(close, date)')} AS buy_hold_return
 FROM (SELECT *, max(equity) OVER {SO_FAR} AS peak FROM equities)
 GROUP BY symbol HAVING count(*) >= 30"""
+
+
+def _series_at(days: str, visible: str) -> str:
+    """For each row of ``days``, the end of the series that the ``visible`` deliveries make."""
+    return f"""
+    SELECT symbol, as_of, count(*) AS known_bars, max(date) AS last_date, arg_max(close, date) AS last_close,
+        CASE WHEN count(*) >= 20 THEN list_avg(list(close ORDER BY date DESC)[:20]) END AS sma_20,
+        CASE WHEN last_close > sma_20 * (1.05 + 1e-9) THEN 'OVERBOUGHT'
+            WHEN last_close < sma_20 * (0.95 - 1e-9) THEN 'OVERSOLD' ELSE 'NEUTRAL' END AS market_position
+    FROM (
+        SELECT symbol, as_of, date, arg_max(close, ingest_seq) AS close
+        FROM {days} JOIN usable USING (symbol) WHERE {visible} GROUP BY ALL)
+    GROUP BY symbol, as_of"""
+
+
+POINT_IN_TIME_SIGNALS = f"""WITH usable AS (FROM raw_bars WHERE isfinite(close) AND close > 0),
+days AS (SELECT DISTINCT symbol, fetched_at::DATE AS as_of FROM usable),
+known AS ({_series_at('days', 'fetched_at::DATE <= as_of')}),
+settled AS ({_series_at('known', 'date <= last_date')})
+SELECT symbol, as_of, k.known_bars, k.last_date AS date, k.last_close AS close, k.sma_20, k.market_position,
+    s.last_close AS final_close, s.sma_20 AS final_sma_20, s.market_position AS final_position
+FROM known k JOIN settled s USING (symbol, as_of)"""
+
+FACTOR_PORTFOLIOS = f"""WITH {INDICATED},
+rebalances AS (
+    SELECT max(date) AS date, lead(max(date)) OVER months AS next_date, row_number() OVER months AS turn
+    FROM daily_prices GROUP BY date_trunc('month', date) WINDOW months AS (ORDER BY max(date))),
+measured AS (
+    SELECT symbol, date, close, rsi, {strict('stddev_samp', 'r', 20)} AS volatility,
+        {each(change('close', f'lag(close, #) OVER ({SERIES})') + ' AS return_#d', (20, 252))}
+    FROM indicated),
+held AS (
+    SELECT m.*, {change('later.close', 'm.close')} AS holding_return
+    FROM (FROM measured JOIN rebalances USING (date) WHERE close > 0 AND next_date IS NOT NULL) m
+    ASOF JOIN bars later ON later.symbol = m.symbol AND later.date <= m.next_date),
+placed AS (
+    SELECT *, (1 + 5 * (rank() OVER (sort ORDER BY {fixed_point('value', 6)}::DOUBLE) - 1) // count(*) OVER sort)::INT
+        AS quintile, avg(holding_return) OVER sort AS market_return
+    FROM (UNPIVOT held ON return_20d, return_252d, rsi, volatility INTO NAME factor VALUE value)
+    WINDOW sort AS (PARTITION BY factor, date))
+SELECT factor, date AS rebalance_date, quintile, count(*) AS members, count(*) - count(stays) AS entrants,
+    avg(holding_return) AS avg_return, avg(holding_return) - max(market_return) AS excess_return
+FROM placed LEFT JOIN (SELECT factor, symbol, quintile, turn + 1 AS turn, true AS stays FROM placed)
+    USING (factor, symbol, quintile, turn)
+GROUP BY ALL"""

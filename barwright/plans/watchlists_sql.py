@@ -97,3 +97,14 @@ reached AS (
 SELECT symbol, min(target) AS cluster_symbol, count(*) AS cluster_size,
     (SELECT count(*) FROM links WHERE one = symbol) AS links
 FROM reached GROUP BY symbol"""
+
+RISK_ATTRIBUTION = f"""WITH {BARS}, {_MEMBERS}, {_MATRIX_OF_MEMBERS},
+days AS (
+    SELECT *, quantile_cont(p, 0.05) OVER (PARTITION BY watchlist_id) AS portfolio_var
+    FROM (SELECT watchlist_id, date, count(*) AS n, avg(daily_return ORDER BY symbol) AS p FROM matrix GROUP BY ALL))
+SELECT watchlist_id, symbol, sqrt(252) * {deviation('p')} AS portfolio_volatility, portfolio_var,
+    count(*) FILTER (in_tail) AS tail_days, avg(p) FILTER (in_tail) AS portfolio_cvar,
+    coalesce(252 * covar_samp(daily_return, p) / n / nullif(portfolio_volatility, 0), 0) AS volatility_contribution,
+    avg(daily_return) FILTER (in_tail) / n AS cvar_contribution
+FROM matrix JOIN (SELECT *, p <= portfolio_var + 1e-9 AS in_tail FROM days) USING (watchlist_id, date)
+GROUP BY watchlist_id, symbol, n, portfolio_var HAVING count(*) >= 30"""

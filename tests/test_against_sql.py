@@ -49,6 +49,7 @@ def test_only_approximate_learned_and_numbered_results_lack_a_statement():
         "approx_closest_peer",
         "backfill_indicators",
         "price_lineage",
+        "refresh_indicators",
         "register_symbols",
         "risk_parity_weights",
         "principal_market_factor", "risk_profile_clusters", "volatility_forecast", "next_day_direction",
