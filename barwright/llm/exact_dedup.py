@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import texts
-from barwright.llm.lookups import only, without
-from barwright.operators.joins import salted_join
+from barwright.llm.lookups import COPIES_PER_SALT, only, without
+from barwright.operators.joins import hot_keys, salted_join
 from barwright.runtime import scratch_table
 from barwright.sources.filesystem import Folder
 
@@ -74,7 +74,8 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     by_text = digests.groupBy("digest")
     index.admit(by_text.agg(F.max("doc_id").alias("keep_id")))
     holders = index.join(by_text.agg(F.count("*").alias("group_size")), "inner")
-    return salted_join(digests, holders, ["digest"], spread_by="doc_id").select(
+    hot = hot_keys(digests, ["digest"], COPIES_PER_SALT)
+    return salted_join(digests, holders, ["digest"], spread_by="doc_id", hot=hot).select(
         "doc_id",
         "keep_id",
         "group_size",

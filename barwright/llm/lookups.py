@@ -10,6 +10,9 @@ from barwright.runtime import scratch_table
 # A row holds one or two longs, so this is a few tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
 
+# A digest or shingle that many documents share is spread over tasks in groups of this many.
+COPIES_PER_SALT = 100
+
 
 class IdMap:
     """A stored table of two columns that maps each id in the first to the id in the second."""

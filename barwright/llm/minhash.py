@@ -20,6 +20,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def rehashed(shingles: np.ndarray, seed: int) -> np.ndarray:
+    """The same set under another permutation, sorted."""
+    return np.sort(_mix(shingles ^ _mix(np.array([seed + 1], np.uint64))))
+
+
 def shingle_set(text: str, shingle_words: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles; a shorter text is one shingle, and no words give none.
 

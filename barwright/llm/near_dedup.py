@@ -4,7 +4,11 @@
 2. Each bucket links its nodes to one hub, so a bucket of ``n`` nodes gives ``n - 1`` candidates.
 3. Candidates are confirmed on their whole sets and united into components.
 4. Two nodes of a bucket can be alike although neither is like the hub. That can only matter for components between
-   which a star edge was refused, and among those an exact search by rarest shingles finds what is left.
+   which a star edge was refused, and among those a search by rarest shingles finds what is left.
+5. Where even a node's rarest shingles are shared by a crowd, longer bands take their place; see :mod:`crowds`.
+
+No step pairs a node with more than a bounded number of others for each of its buckets or shingles, unless bitmaps of
+their whole sets show them to be nearly alike. No pair is confirmed twice.
 """
 
 from dataclasses import dataclass
@@ -14,11 +18,15 @@ from pyspark.sql import functions as F
 
 from barwright.llm.components import Components
 from barwright.llm.corpus import texts
-from barwright.llm.lookups import IdMap, only
+from barwright.llm.crowds import crowd_candidates
+from barwright.llm.lookups import COPIES_PER_SALT, IdMap, only
 from barwright.llm.minhash import shingle_sets, sketches
 from barwright.operators.joins import hot_keys, largest_keys, salted_join
 from barwright.runtime import scratch_result, scratch_table
 
+# A shingle with more holders than this outside its hub's component is left to the search in crowds.
+_CROWD = 16
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -32,6 +40,10 @@ class Resemblance:
     bands: int = 32
     rows_per_band: int = 6
 
+    @property
+    def miss_rate(self) -> float:
+        return (1 - (self.percent / 100) ** self.rows_per_band) ** self.bands
+
     def holds(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         shared = shared.cast("long")
         return 100 * shared >= self.percent * (size_a - shared + size_b)
@@ -74,7 +86,7 @@ def _rarest_shingles(sets: DataFrame, rule: Resemblance) -> DataFrame:
         F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("crosses")
     )
     crossing = scratch_table(spread.where("crosses").drop("crosses"))
-    hot = largest_keys(crossing, ["shingle"])
+    hot = largest_keys(crossing, ["shingle"], COPIES_PER_SALT)
     counted = salted_join(tokens.drop("component"), crossing, ["shingle"], spread_by="node", hot=hot)
     commonest_first = Window.partitionBy("node").orderBy(F.col("count").desc(), "shingle")
     ranked = counted.select("shingle", "node", "size", F.row_number().over(commonest_first).alias("room"))
@@ -93,7 +105,8 @@ def _around_hubs(holders: DataFrame, components: Components, rule: Resemblance)
         F.min("size").alias("least_size"),
         (F.min("component") < F.max("component")).alias("crosses"),
     )
-    joined = salted_join(holders, hubs.where("crosses"), ["shingle"], spread_by="node")
+    hot = hot_keys(holders, ["shingle"], COPIES_PER_SALT)
+    joined = salted_join(holders, hubs.where("crosses"), ["shingle"], spread_by="node", hot=hot)
     hopeful = joined.where(rule.holds(F.col("room"), F.col("size"), F.col("least_size")))
     return scratch_table(hopeful.drop("least_size", "crosses"))
 
@@ -102,16 +115,36 @@ def _possible_pairs(rows: DataFrame, partner: str, rule: Resemblance) -> DataFra
     other = F.col(partner)
     possible = rule.holds(F.least("room", other["room"]), F.col("size"), other["size"])
     apart = rows.where(possible & (F.col("component") != other["component"]))
-    return scratch_table(apart.select(F.col("node").alias("a"), other["node"].alias("b")).distinct())
+    return apart.select(F.col("node").alias("a"), other["node"].alias("b"))
+
+
+def _untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` that are not among those ``tried``, stored; in both, ``a`` is the greater node."""
+    ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return scratch_table(ordered.distinct().join(tried, ["a", "b"], "left_anti"))
+
+
+def _last_candidates(holders: DataFrame, outsiders: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """A shingle's few ``outsiders`` with each of its ``holders``; where they are a crowd, what that search leaves."""
+    crowded = scratch_table(outsiders.groupBy("shingle").count().where(F.col("count") > _CROWD))
+    few = outsiders.join(crowded, "shingle", "left_anti")
+    others = few.select("shingle", F.struct("node", "size", "room", "component").alias("other"))
+    hot = hot_keys(holders, ["shingle"], COPIES_PER_SALT)
+    pairs = _possible_pairs(salted_join(holders.drop("hub"), others, ["shingle"], "node", hot=hot), "other", rule)
+    if crowded.isEmpty():
+        return pairs
+    members = salted_join(holders, crowded, ["shingle"], "node", hot=hot).select("node", "component").distinct()
+    crowd = scratch_table(members.join(sets.toDF("node", "shingles"), "node"))
+    return pairs.union(crowd_candidates(crowd, rule.percent, rule.miss_rate))
 
 
-def _link_the_rest(refused: DataFrame, sets: DataFrame, components: Components, rule: Resemblance) -> None:
-    """Find every link among the components between which a star edge was refused.
+def _link_the_rest(tried: DataFrame, sets: DataFrame, components: Components, rule: Resemblance) -> None:
+    """Find the links among the components between which a star edge was ``tried`` and refused.
 
     The holders of each telling shingle form a star once more. Only a holder that is outside the hub's component even
-    then is compared with the others, and only with those of other components that its room allows.
+    then is compared with others, and only with those of other components that its room allows.
     """
-    unsettled = scratch_table(_ends(components.between(refused), "component"))
+    unsettled = scratch_table(_ends(components.between(tried.where(~F.col("alike"))), "component"))
     if unsettled.isEmpty():
         return
     members = salted_join(components.labels.table.toDF("doc_id", "component"), unsettled, ["component"], "doc_id")
@@ -121,13 +154,13 @@ def _link_the_rest(refused: DataFrame, sets: DataFrame, components: Components,
     holders = _around_hubs(scratch_table(_rarest_shingles(open_sets, rule)), components, rule)
     if holders.where(outside).isEmpty():
         return
-    components.link(_confirm(_possible_pairs(holders, "hub", rule), sets, rule).where("alike"))
+    with_hubs = _confirm(_untried(_possible_pairs(holders, "hub", rule), tried), sets, rule)
+    components.link(with_hubs.where("alike"))
 
     holders = _around_hubs(holders, components, rule)
-    outsiders = holders.where(outside).select("shingle", F.struct("node", "size", "room", "component").alias("other"))
-    if not outsiders.isEmpty():
-        met = salted_join(holders.drop("hub"), outsiders, ["shingle"], spread_by="node")
-        components.link(_confirm(_possible_pairs(met, "other", rule), sets, rule).where("alike"))
+    if not holders.where(outside).isEmpty():
+        pairs = _untried(_last_candidates(holders, holders.where(outside), sets, rule), tried.union(with_hubs))
+        components.link(_confirm(pairs, sets, rule).where("alike"))
 
 
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
@@ -138,7 +171,7 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataF
     tried = _confirm(stars, sets, rule)
     components = Components(involved)
     components.link(tried.where("alike"))
-    _link_the_rest(tried.where(~F.col("alike")), sets, components, rule)
+    _link_the_rest(tried, sets, components, rule)
     return components.smallest_members()
 
 

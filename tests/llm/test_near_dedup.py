@@ -1,11 +1,12 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from barwright.llm import lookups, near_dedup, queries
+from barwright.llm import crowds, lookups, near_dedup, queries
 from barwright.llm.components import Components
 from barwright.llm.minhash import Banding, shingle_set
 from barwright.llm.near_dedup import Resemblance, near_duplicates
@@ -16,11 +17,13 @@ from tests.support import frame, sample_dir
 
 @pytest.fixture
 def confirmed(monkeypatch) -> list[int]:
-    """The number of pairs that each step compares on their whole sets."""
-    counts, confirm = [], near_dedup._confirm
+    """The number of pairs that each step compares on their whole sets, none of which may come twice."""
+    counts, seen, confirm = [], set(), near_dedup._confirm
 
     def counted(pairs, *others):
-        counts.append(pairs.count())
+        counts.append(len(rows := pairs.collect()))
+        seen.update(map(frozenset, rows))
+        assert len(seen) == sum(counts)
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirm", counted)
@@ -71,6 +74,41 @@ def test_a_large_family_and_a_common_passage_cost_few_comparisons_each(spark, co
     assert sum(confirmed) < 10 * len(found)
 
 
+def form_letters(count: int, fields: int = 43) -> list[str]:
+    """A form with a field of two possible words after every six. Two letters have a similarity near 0.55."""
+    rng = random.Random(5)
+    form = [(words(rng, 6), words(rng, 2)) for _ in range(fields)]
+    return [" ".join(word for fixed, field in form for word in [*fixed, rng.choice(field)]) for _ in range(count)]
+
+
+def test_twice_the_form_letters_cost_about_twice_the_comparisons_and_lose_no_link(spark, confirmed, monkeypatch):
+    monkeypatch.setattr(crowds, "_TILE_SETS", 50)
+    totals = []
+    for count in (600, 1_200):
+        texts = form_letters(count, fields=34)
+        confirmed_before = sum(confirmed)
+        docs = frame(spark, enumerate(texts, count * 10), "doc_id long, text string")
+        found = by_id(near_duplicates(docs, Resemblance(shingle_words=4)))
+        totals.append(sum(confirmed) - confirmed_before)
+    assert found == brute_force.near_duplicates(dict(enumerate(texts, count * 10)), 4)
+    assert sum(not row["kept"] for row in found.values()) > 20
+    assert totals[1] < 2.5 * totals[0] and confirmed[-1] < count
+
+
+def test_bitmaps_of_any_widths_rule_out_no_pair_that_is_alike():
+    rng = np.random.default_rng(6)
+    pool = rng.integers(0, 2**63, 160).astype(np.uint64)
+    sets = [rng.choice(pool, rng.integers(110, 150), replace=False) for _ in range(150)]
+    members = [(0, node, node, len(held), crowds.parity_bitmap(held)) for node, held in enumerate(sets)]
+    passed = sorted(tuple(sorted(pair)) for pair in crowds._screen(members, across=False, percent=80))
+    alike = {
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))
+    }
+    assert len(alike) > 50 and alike <= set(passed) and len(set(passed)) == len(passed) < 2 * len(alike)
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     texts = [*ODD_TEXTS, "X", "É", "é", "p q r s", "P\tq  r s t", "p q r u", "p q r s"]
     found = near_duplicates(documents(spark, texts, repeated=[1, 3]), Resemblance(shingle_words=1))
