@@ -2,6 +2,7 @@
 
 The plan is made on the histogram of lengths, whose size does not depend on the corpus (Krell et al., "Efficient
 Sequence Packing without Cross-contamination", 2021). Each piece then finds its place by its rank among equal lengths.
+Packs that whole pieces cannot fill are laid end to end and cut where a sequence ends, so they need no padding either.
 """
 
 from collections import Counter
@@ -10,6 +11,7 @@ from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from barwright.runtime import scratch_table
 # Pieces are ranked in about this many shards of equal size, plus one for each length. That bounds the broadcast.
 RANK_SHARDS = 16_384
 
-_SLOT = "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+# A pack that lacks at most this share of a sequence is padded, which spares a document a cut.
+PADDED_SHARE = 0.01
+
+_SLOT = "length long, first_rank long, end_rank long, repeats long, first_token long, stride long"
 
 
 class Pattern(NamedTuple):
@@ -55,11 +60,19 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(packs, reverse=True)
 
 
-def _slots(patterns: list[Pattern]) -> Iterator[dict]:
-    """For each length of each pattern: the ranks of the pieces that it takes, and where the first of them goes."""
-    taken, first_sequence = Counter(), 0
-    for pattern in patterns:
-        offset = 0
+def _slots(patterns: list[Pattern], capacity: int) -> Iterator[dict]:
+    """For each length of each pattern: the ranks of the pieces that it takes, and where they go.
+
+    Places count the tokens of all sequences, padding included; a pattern's packs lie a ``stride`` apart. First come
+    those that get a sequence each, being nearly full or a power of two, and then all others without any gap.
+    """
+
+    def stands_alone(pattern: Pattern) -> bool:
+        return capacity - pattern.filled <= PADDED_SHARE * capacity or pattern.filled.bit_count() == 1
+
+    taken, begin = Counter(), 0
+    for pattern in sorted(patterns, key=stands_alone, reverse=True):
+        first_token, stride = begin, capacity if stands_alone(pattern) else pattern.filled
         for length, repeats in Counter(pattern.lengths).items():
             first_rank, taken[length] = taken[length], taken[length] + repeats * pattern.sequences
             yield {
@@ -67,11 +80,21 @@ def _slots(patterns: list[Pattern]) -> Iterator[dict]:
                 "first_rank": first_rank,
                 "end_rank": taken[length],
                 "repeats": repeats,
-                "first_sequence": first_sequence,
-                "first_offset": offset,
+                "first_token": first_token,
+                "stride": stride,
             }
-            offset += length * repeats
-        first_sequence += pattern.sequences
+            first_token += length * repeats
+        begin += stride * pattern.sequences
+
+
+def _shifts(sharded: DataFrame) -> DataFrame:
+    """The number of pieces in the shards before each ``shard`` of a ``length``."""
+    key = ["length", "shard"]
+    shards = sharded.groupBy(key).count().toArrow().sort_by([(name, "ascending") for name in key])
+    lengths, counts = shards["length"].to_numpy(), shards["count"].to_numpy()
+    before = np.cumsum(counts) - counts
+    shifts = pa.array(before - before[np.searchsorted(lengths, lengths)])
+    return sharded.sparkSession.createDataFrame(shards.drop_columns("count").append_column("shift", shifts))
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
@@ -86,34 +109,47 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     shards = literal_table(pieces.sparkSession, shares, "length long, shards long")
     sharded = wrapped.join(F.broadcast(shards), "length").withColumn("shard", F.pmod("draw", "shards"))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    shifts = sharded.groupBy("length", "shard").count().select("length", "shard", earlier.alias("shift"))
     in_shard = Window.partitionBy("length", "shard").orderBy("draw", "piece")
-    numbered = sharded.join(F.broadcast(shifts), ["length", "shard"])
+    numbered = sharded.join(F.broadcast(_shifts(sharded)), ["length", "shard"])
     return numbered.select("piece", "length", (F.col("shift") + F.row_number().over(in_shard) - 1).alias("rank"))
 
 
+def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """Each ``piece`` in the sequence of its first ``token``, and any rest of it at the start of the next."""
+    offset, length, skipped, size = F.col("token") % capacity, F.col("length"), F.col("skipped"), F.col("size")
+    head = F.least(length, capacity - offset)
+    parts = F.arrays_zip(F.array(F.lit(0), head).alias("skipped"), F.array(head, length - head).alias("size"))
+    piece = F.col("piece").withField("start", F.col("piece.start") + skipped).withField("length", size)
+    if "ids" in placed.schema["piece"].dataType.names:
+        width = ID_TYPE.itemsize
+        piece = piece.withField("ids", F.substring("piece.ids", skipped * width + 1, size * width))
+    token = F.col("token") + skipped
+    cut = placed.select("*", F.inline(parts)).where(size > 0).select(piece.alias("piece"), token.alias("token"))
+    sequence = F.call_function("div", F.col("token"), F.lit(capacity))
+    return cut.select("piece.*", sequence.alias("sequence_id"), offset.alias("offset"))
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each; they need a ``doc_id``, ``start`` and ``length``.
 
-    Sequences are numbered from 0, filled from 0 without gaps, and hold at most ``capacity`` tokens. The result does
-    not depend on row order or partitioning. Other columns are carried along, and ones with the two new names are
-    replaced. A repeated row gets a place of its own, and a length outside 1 to ``capacity`` is an error.
+    Sequences are numbered from 0, filled from 0 without gaps, and hold at most ``capacity`` tokens. Only the last can
+    need more padding than :data:`PADDED_SHARE`. For that a piece may be cut in two, its binary ``ids`` too if it has
+    any. The result does not depend on row order or partitioning. Other columns are carried along, and ones with the two
+    new names are replaced. A repeated row gets a place of its own, and a length outside 1 to ``capacity`` is an error.
     """
     pieces = scratch_table(pieces.drop("sequence_id", "offset"))
     length = F.col("length")
     histogram = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = literal_table(pieces.sparkSession, list(_slots(plan_patterns(histogram, capacity))), _SLOT)
+    slots = literal_table(pieces.sparkSession, list(_slots(plan_patterns(histogram, capacity), capacity)), _SLOT)
 
     number = F.col("rank") - F.col("first_rank")
-    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
-    return placed.where((number >= 0) & (F.col("rank") < F.col("end_rank"))).select(
-        "piece.*",
-        (F.col("first_sequence") + F.call_function("div", number, F.col("repeats"))).alias("sequence_id"),
-        (F.col("first_offset") + number % F.col("repeats") * length).alias("offset"),
-    )
+    pack_number = F.call_function("div", number, F.col("repeats"))
+    token = F.col("first_token") + pack_number * F.col("stride") + number % F.col("repeats") * length
+    offered = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
+    placed = offered.where((number >= 0) & (F.col("rank") < F.col("end_rank")))
+    return _cut_at_sequence_ends(placed.select("piece", "length", token.alias("token")), capacity)
 
 
 def assemble(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:

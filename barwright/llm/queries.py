@@ -122,8 +122,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
     pieces = stages.training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(checked, stages.SEQUENCE_TOKENS)
+    # A piece that fills a sequence is never cut, so its checksum can travel in place of its ids.
+    ids = F.when(F.col("length") < stages.SEQUENCE_TOKENS, F.col("ids"))
+    packed = pack(pieces.withColumns({"uncut_crc32": F.crc32("ids"), "ids": ids}), stages.SEQUENCE_TOKENS)
+    checksum = F.coalesce(F.crc32("ids"), "uncut_crc32").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,22 @@ def test_one_length_may_hold_most_pieces_and_the_order_of_rows_does_not_matter(s
         packing.pack(pieces, 63)
 
 
+@pytest.mark.parametrize("lengths", [range(520, 701), [600], [1_023, 350]], ids=["middle", "one", "mixed"])
+def test_pieces_that_fit_no_other_are_cut_to_fill_their_sequences(spark, lengths):
+    sizes = random.Random(3).choices(lengths, k=1_000)
+    ids = [np.arange(doc_id, doc_id + size, dtype=ID_TYPE).tobytes() for doc_id, size in enumerate(sizes)]
+    rows = [(doc_id, 0, size, ids[doc_id]) for doc_id, size in enumerate(sizes)]
+    pieces = frame(spark, rows, "doc_id long, start long, length long, ids binary")
+    packed = sorted(packing.pack(pieces, 1_024).collect())
+    restored = [b""] * len(ids)
+    for row in packed:
+        assert (len(restored[row.doc_id]), len(row.ids)) == (4 * row.start, 4 * row.length)
+        restored[row.doc_id] += row.ids
+    filled = sequence_sizes(packed)
+    assert restored == ids and len(packed) <= len(rows) + len(filled)
+    assert max(filled) <= 1_024 and sum(filled) > 0.99 * 1_024 * len(filled)
+
+
 def test_odd_documents_come_back_from_their_sequences(spark):
     path = tokenizer_file("byte_bpe_50k.json", None)
     packed = packing.pack(token_pieces(documents(spark, ODD_TEXTS, repeated=[3]), path, 1_000, end_id=0), 1_000)
