@@ -4,39 +4,53 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, groupby
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm import qgrams
-from barwright.llm.corpus import TextWork, map_texts, texts
+from barwright.llm.corpus import CHUNK_BYTES, TextWork, map_texts, texts
+from barwright.operators.joins import salted_join
 from barwright.runtime import scratch_table
 
-_MATCH = "item_id long, start long, end long, similarity double"
+# One pass over the texts takes this many blocks, about 160 MB of items. That bounds what an executor keeps on disk.
+BLOCKS_PER_PASS = 100
+
+# With many blocks, a task gathers up to this many chunks of texts before it goes through them.
+_CHUNKS_PER_TURN = 16
+
+_MATCH = "passage string, start long, end long, similarity double"
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak. Lengths are in characters after case and punctuation are folded away.
 
-    An item is cut into passages of ``passage_chars`` that begin every ``stride`` characters; a shorter item is one
-    passage, and one under ``min_chars`` is too common to prove anything. A passage matches with up to
-    ``error_percent`` of its characters edited, but with fewer than one in ``q``.
+    An item is cut into passages of ``passage_chars`` that begin every ``stride`` characters, and a shorter item is one
+    passage. A passage matches with up to ``error_percent`` of its characters edited, rounded down. It is looked for by
+    its grams of ``q`` characters, or by shorter ones where its edits could spoil all of those.
+
+    Every item counts, however short. If a benchmark has items such as "yes", raise ``min_chars`` and see what that
+    leaves out with :func:`unsearched_items`.
     """
 
     passage_chars: int = 64
     stride: int = 16
-    min_chars: int = 24
+    min_chars: int = 1
     error_percent: int = 10
     q: int = 8
 
     def __post_init__(self) -> None:
-        if not (2 <= self.q <= self.min_chars <= self.passage_chars and 0 < self.stride <= self.passage_chars):
-            raise ValueError("It takes 2 <= q <= min_chars <= passage_chars, and a stride within a passage")
+        if min(self.q, self.min_chars, self.stride) < 1 or self.stride > self.passage_chars:
+            raise ValueError("It takes a positive q and min_chars, and a stride within a passage")
+        if not 0 <= self.error_percent < 100:
+            raise ValueError("A passage must keep some of its characters")
 
 
 def benchmark_passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each distinct normalized ``passage`` of the items, with the smallest ``item_id`` that has it."""
+    """Each distinct normalized ``passage`` of each ``item_id``."""
 
     def prepare() -> TextWork:
         folding = qgrams.folding_table()
@@ -51,48 +65,62 @@ def benchmark_passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
         return cut
 
     items = benchmark.select(F.lit(0).alias("doc_id"), "item_id", "text")
-    passages = map_texts(items, prepare, "passage string", F.col("item_id").cast("long"))
-    return passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+    return map_texts(items, prepare, "passage string", F.col("item_id").cast("long")).drop("doc_id").distinct()
+
+
+def unsearched_items(benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The ``item_id`` of each item that can match nothing: it has no letter or digit, or is below ``min_chars``."""
+    searched = benchmark_passages(benchmark, tolerance).select("item_id")
+    return benchmark.select(F.col("item_id").cast("long")).subtract(searched)
+
 
+def _indexed(block: DataFrame, tolerance: Tolerance) -> Broadcast:
+    """A block's passages, as a list of them and the fields of its index for each length of grams."""
 
-def _merged(matches: Iterable[tuple]) -> list[list]:
-    """Join the overlapping (text, item, start, end, similarity) of each text and item; the best similarity stays."""
+    def q_of(passage: str) -> int:
+        return min(tolerance.q, qgrams.longest_gram(len(passage), tolerance.error_percent))
+
+    by_q = [(q, list(some)) for q, some in groupby(sorted(block.toArrow()["passage"].to_pylist(), key=q_of), q_of)]
+    indexes = [(some, tuple(qgrams.build_index(some, q, tolerance.error_percent))) for q, some in by_q]
+    return block.sparkSession.sparkContext.broadcast(indexes)
+
+
+def _read_without_keeping(block: Broadcast) -> list:
+    """``value`` would stay in the worker for good. An encrypted broadcast has no file and is in memory anyway."""
+    return block.load_from_path(block._path) if getattr(block, "_path", None) else block.value
+
+
+def _merged(matches: Iterable[list[int]]) -> list[list[int]]:
+    """Join the overlapping (text, passage, start, end, edits) of each text and passage; the fewest edits stay."""
     spans = []
-    for text, item, start, end, similarity in sorted(matches):
-        if spans and spans[-1][:2] == [text, item] and start <= spans[-1][3]:
-            spans[-1][3:] = max(spans[-1][3], end), max(spans[-1][4], similarity)
+    for text, passage, start, end, edits in sorted(matches):
+        if spans and spans[-1][:2] == [text, passage] and start <= spans[-1][3]:
+            spans[-1][3:] = max(spans[-1][3], end), min(spans[-1][4], edits)
         else:
-            spans.append([text, item, start, end, similarity])
+            spans.append([text, passage, start, end, edits])
     return spans
 
 
-def _search_block(docs: DataFrame, block: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The matches of one block of passages, stored, so that the executors can drop its index before the next."""
-    spark, rows = docs.sparkSession, block.toArrow()
-    if not rows.num_rows:
-        return spark.createDataFrame([], f"doc_id long, {_MATCH}")
-    index = qgrams.build_index(rows["passage"].to_pylist(), tolerance.q, tolerance.error_percent)
-    items = rows["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    shared = spark.sparkContext.broadcast(
-        (tuple(index), items.indices.to_pylist(), items.dictionary.to_pylist(), qgrams.folding_table())
-    )
+def _search(docs: DataFrame, blocks: Iterable[DataFrame], tolerance: Tolerance) -> DataFrame:
+    """The stored matches of some blocks, from one pass over the texts. A task holds one block at a time."""
+    indexed = [_indexed(block, tolerance) for block in blocks]
+    folding = docs.sparkSession.sparkContext.broadcast(qgrams.folding_table())
 
     def find(chunk: list[str]) -> Iterator[tuple]:
-        fields, item_of, item_ids, folding = shared.value
-        passages = qgrams.PassageIndex(*fields)
-        matches = (
-            (text, item_of[passage], start, end, 1 - edits / passages.lengths[passage])
-            for text, passage, start, end, edits in qgrams.search(passages, chunk, folding)
-        )
-        for text, item, *span in _merged(matches):
-            yield text, item_ids[item], *span
-
-    found = scratch_table(map_texts(docs, lambda: find, _MATCH))
-    shared.unpersist()
+        for block in indexed:
+            for passages, fields in _read_without_keeping(block):
+                matches = qgrams.search(qgrams.PassageIndex(*fields), chunk, folding.value)
+                for text, number, start, end, edits in _merged(matches):
+                    yield text, passages[number], start, end, 1 - edits / len(passages[number])
+
+    chunk_bytes = CHUNK_BYTES * min(len(indexed), _CHUNKS_PER_TURN)
+    found = scratch_table(map_texts(docs, lambda: find, _MATCH, chunk_bytes=chunk_bytes))
+    for shared in (*indexed, folding):
+        shared.unpersist()
     return found
 
 
-def _merged_across_blocks(matches: DataFrame) -> DataFrame:
+def _spans_of_items(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "item_id").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = matches.withColumn("apart", F.col("start") > reached)
@@ -110,17 +138,19 @@ def benchmark_matches(
 
     The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` (code points, end exclusive) and the ``similarity``
     of the span's best passage. Passages are indexed in blocks of about ``block_passages``, which bounds what is
-    collected and broadcast for a benchmark of any size. Each block takes one pass; only matches are shuffled.
+    collected at a time and what a task holds. The texts are read once per :data:`BLOCKS_PER_PASS` of them, and only
+    matches are shuffled.
 
-    Null, empty and too short items match nothing, and neither do null or empty texts. A passage that several items
-    share counts for the smallest ``item_id``; an item without an id matches under null. A repeated row gives its
-    spans once.
+    Null and empty items match nothing, and neither do null or empty texts. A passage that several items share is
+    searched once and counts for all of them; an item without an id matches under null. A repeated row gives its spans
+    once.
     """
     passages = scratch_table(benchmark_passages(benchmark, tolerance))
-    blocks = max(math.ceil(passages.count() / block_passages), 1)
-    block = F.pmod(F.xxhash64("passage"), F.lit(blocks))
-    found = (_search_block(docs, passages.where(block == number), tolerance) for number in range(blocks))
-    return _merged_across_blocks(reduce(DataFrame.union, found))
+    count = max(math.ceil(passages.count() / block_passages), 1)
+    block = F.pmod(F.xxhash64("passage"), F.lit(count))
+    blocks = (passages.where(block == number).select("passage").distinct() for number in range(count))
+    found = reduce(DataFrame.union, (_search(docs, some, tolerance) for some in batched(blocks, BLOCKS_PER_PASS)))
+    return _spans_of_items(salted_join(found, passages, ["passage"], spread_by="doc_id"))
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:

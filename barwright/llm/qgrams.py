@@ -73,12 +73,17 @@ class PassageIndex(NamedTuple):
     postings: np.ndarray
 
 
+def longest_gram(length: int, error_percent: int) -> int:
+    """The largest q at which a passage of this length shares a q-gram with every text within its budget."""
+    return length // (length * error_percent // 100 + 1)
+
+
 def build_index(passages: Sequence[str], q: int, error_percent: int) -> PassageIndex:
-    """Index normalized passages of at least ``q`` characters. No budget is so large that a match could lack a hit."""
+    """Index normalized passages whose :func:`longest_gram` is at least ``q``."""
     lengths = np.array(list(map(len, passages)))
     width = lengths.max()
     codes = np.array(passages, f"<U{width}").view("<u4").reshape(len(passages), width)
-    budgets = np.minimum(lengths * error_percent // 100, lengths // q - 1)
+    budgets = lengths * error_percent // 100
 
     passage, offset = np.nonzero(np.arange(width - q + 1) <= lengths[:, None] - q)
     hashes = _gram_hashes(codes, q)[passage, offset]

@@ -5,9 +5,9 @@ import random
 import pytest
 
 from barwright.llm import qgrams, queries
-from barwright.llm.decontamination import benchmark_matches, contamination_report
+from barwright.llm.decontamination import Tolerance, benchmark_matches, contamination_report, unsearched_items
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, by_id, documents, sample_column, words
+from tests.llm.support import ODD_TEXTS, by_id, documents, land_texts, sample_column, words
 from tests.support import frame, sample_dir
 
 ITEMS = "item_id long, text string"
@@ -62,8 +62,47 @@ def test_restyled_partial_and_deeply_buried_leaks(spark, block_passages):
     docs = documents(spark, [*leaks, item[:40], "too short", *ODD_TEXTS], repeated=[0])
     benchmark = frame(spark, [(5, item), (6, item), (7, "too short"), (8, None), (9, "")], ITEMS)
     found = by_id(contamination_report(docs, benchmark_matches(docs, benchmark, block_passages=block_passages)))
-    assert sorted(doc_id for doc_id, row in found.items() if row["contaminated"]) == [0, 1, 2, 3]
-    assert [found[doc_id]["spans"] for doc_id in (0, 3)] == [f"5:{at}:{at + len(item)}" for at in (6, 1_200_000)]
+    assert sorted(doc_id for doc_id, row in found.items() if row["contaminated"]) == [0, 1, 2, 3, 5]
+    for doc_id, at in ((0, 6), (3, 1_200_000)):
+        assert found[doc_id]["spans"] == f"5:{at}:{at + len(item)},6:{at}:{at + len(item)}"
+        assert found[doc_id]["n_items"] == 2
+
+
+def test_short_items_count_unless_a_minimum_is_set_and_then_are_listed(spark):
+    items = ["Who wrote Hamlet, 1603?", "小明有五个苹果，吃了两个，还剩几个？", "苹果", "?!"]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    docs = documents(spark, ["Quiz: who wrote HAMLET (1603)", "who write hamlets 1603", f"题目：{items[1]}答案", "who 苹"])
+    assert sorted(row[:2] for row in benchmark_matches(docs, benchmark).collect()) == [(0, 0), (1, 0), (2, 1), (2, 2)]
+    assert sorted(unsearched_items(benchmark, Tolerance(min_chars=3)).collect()) == [(2,), (3,)]
+
+
+def test_edited_leaks_of_any_length_are_found_as_by_a_full_alignment_in_one_pass(spark, tmp_path):
+    rng = random.Random(9)
+    items = ["".join(rng.choices("abcdef", k=length)) for length in (5, 9, 12, 21, 30, 47, 64, 96)]
+    texts = [f"fed{with_edits(rng, item, rng.randrange(len(item) // 4 + 1))}cab" for item in items * 15]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for passage in {item[start : start + 64] for start in range(0, max(len(item) - 64, 0) + 1, 16)}
+        if brute_force.infix_distance(passage, text) <= len(passage) // 10
+    }
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = queries.decontamination(spark, land_texts(spark, tmp_path, texts)).where("contaminated").collect()
+    assert 40 < len(rows) < 110
+    assert {(row.doc_id, int(span.split(":")[0])) for row in rows for span in row.spans.split(",")} == expected
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = frame(spark, enumerate(texts), "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert {row[:2] for row in benchmark_matches(docs, benchmark, block_passages=1).collect()} == expected
+    assert read.value == len(texts)
 
 
 def test_empty_tables_and_an_item_without_an_id(spark):
