@@ -22,10 +22,18 @@ from barwright.runtime import scratch_table
 
 @dataclass(frozen=True)
 class Detector:
-    """Leftmost non-overlapping matches. The secret is the pattern's group or else the match; a short one is dropped."""
+    """Leftmost non-overlapping matches. The secret is the pattern's group or else the match; a short one is dropped.
+
+    Where the pattern fails on a ``dead_end``, the search goes on after that and does not try each start within it.
+    """
 
     pattern: str
     shortest: int = 1
+    dead_end: str | None = None
+
+    def matches(self, text: str) -> Iterator[re.Match]:
+        pattern = f"{self.pattern}|(?P<dead_end>{self.dead_end})" if self.dead_end else self.pattern
+        return (match for match in re.finditer(pattern, text, re.ASCII) if match.lastgroup != "dead_end")
 
 
 # The shapes of credentials: assignments, cloud access key ids and long hexadecimal keys, then other public formats.
@@ -34,7 +42,7 @@ DETECTORS = {
     "access": Detector(r"AKIA[A-Z0-9]{16,}"),
     "hex": Detector(r"[0-9a-f]{24,}"),
     "vendor": Detector(r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
-    "jwt": Detector(r"\beyJ[A-Za-z0-9_-]{8,500}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
+    "jwt": Detector(r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", dead_end=r"\beyJ[\w-]*"),
     "bearer": Detector(r"Bearer ([A-Za-z0-9+/_.=-]{20,})"),
     "url": Detector(r"://[^\x00-\x20:/@]+:([^\x00-\x20:/@]{6,})@"),
     "private_key": Detector(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\t\n\r ]{32,})-----END [A-Z ]+-----"),
@@ -57,7 +65,7 @@ def _candidates(chunk: list[str]) -> Iterator[tuple]:
     suspect = pc.match_substring_regex(pa.array(chunk, pa.large_string()), _ANY_CANDIDATE)
     for position in pc.indices_nonzero(suspect).to_pylist():
         for kind, detector in DETECTORS.items():
-            for match in re.finditer(detector.pattern, chunk[position], re.ASCII):
+            for match in detector.matches(chunk[position]):
                 value = "".join(match[match.lastindex or 0].split())
                 if len(value) >= detector.shortest:
                     digest = hashlib.sha256(value.encode()).digest()

@@ -41,3 +41,10 @@ def test_further_kinds_are_reported_only_where_they_look_live(spark, tmp_path):
     frame(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     found = sorted(queries.secrets(spark, tmp_path).select("doc_id", "spans", "n_live", "n_example").collect())
     assert found == [(0, "url:2:19", 1, 0), *((number, "assign:31:49", 0, 2) for number in (1, 2, 3))]
+
+
+def test_a_web_token_may_have_a_header_of_any_length(spark):
+    token = "eyJ" + "aB3dE5gH7jK9" * 170 + ".eyJzdWIiOiIxMjM0.Qw3Er5Ty7Ui9Op1As2Df4Gh"
+    texts = [f"x-{token}", "-eyJ" * 200_000 + f" {token}", "eyJabcdefgh." * 50_000]
+    spans = secret_spans(documents(spark, texts), "owner", "doc_id").where("kind = 'jwt'")
+    assert {row.doc_id: texts[row.doc_id][row.start : row.end] for row in spans.collect()} == {0: token, 1: token}
