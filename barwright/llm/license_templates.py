@@ -55,4 +55,26 @@ _OPENINGS = {
 }
 NOTICES = tuple(Template(label, text, edit_percent=20) for label, text in _OPENINGS.items())
 
-TEMPLATES = BASE_PHRASES + OTHER_PHRASES + NOTICES
+# How the identifiers of the public SPDX license list begin, by label.
+_SPDX_IDENTIFIERS = {
+    "agpl": "AGPL",
+    "apache": "Apache",
+    "bsd": "BSD 0BSD",
+    "cc-by": "CC-BY-2 CC-BY-3 CC-BY-4",
+    "cc0": "CC0",
+    "epl": "EPL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+SPDX_TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {start}")
+    for label, starts in _SPDX_IDENTIFIERS.items()
+    for start in starts.split()
+)
+
+TEMPLATES = BASE_PHRASES + OTHER_PHRASES + NOTICES + SPDX_TAGS

@@ -4,44 +4,66 @@ A copy of a template puts its k-grams at the same distance from their places in
 added or missing word moves the rest of them to a neighbouring diagonal.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import ascii_lower, literal_table, texts
 from barwright.llm.license_templates import TEMPLATES, Template
+from barwright.runtime import scratch_table
 
 # Digits, small letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Verification spells each word of a template as one Latin-1 character. The total bounds what is broadcast.
-MAX_TEMPLATE_WORDS = 250
-MAX_TOTAL_WORDS = 500_000
+# A longer template is matched as several passages, which keeps the verification of each cheap.
+PASSAGE_WORDS = 50
+
+# One pass over the texts takes this many passages. That bounds what is broadcast.
+PASSAGES_PER_PASS = 10_000
+
+_PASSAGE = "passage int, template int, label string, text string, gram_size int, budget int, template_words int"
+
+
+class LicenseScan(NamedTuple):
+    """The :func:`license_spans`, and the ``n_words`` of each ``doc_id``."""
+
+    spans: DataFrame
+    sizes: DataFrame
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
-def word_count(text: Column) -> Column:
-    """The number of words that a scan sees in ``text``."""
-    return F.regexp_count(text, F.lit(_WORD_OF_ANY_CASE)).cast("long")
+def _passages(templates: Sequence[Template], k: int) -> Iterator[dict]:
+    """Each template in equal parts. Their grams are so short that no edits within the budget can spoil them all."""
+    wordings = [re.findall(_WORD_OF_ANY_CASE, template.text) for template in templates]
+    if not (wordings and all(wordings) and all(0 <= template.edit_percent < 100 for template in templates)):
+        raise ValueError("Give templates that each have a word, and allow edits in less than all of them")
+    for number, (template, wording) in enumerate(zip(templates, wordings)):
+        parts = math.ceil(len(wording) / PASSAGE_WORDS)
+        for start, end in pairwise(len(wording) * part // parts for part in range(parts + 1)):
+            budget = (end - start) * template.edit_percent // 100
+            yield {
+                "template": number,
+                "label": template.label,
+                "text": " ".join(wording[start:end]),
+                "gram_size": min(k, (end - start) // (budget + 1)),
+                "budget": budget,
+                "template_words": len(wording),
+            }
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
-    rows = [{"template": number, **vars(template)} for number, template in enumerate(templates)]
-    table = literal_table(spark, rows, "template int, label string, text string, edit_percent int")
-    return table.withColumn("wording", _words(F.col("text"))).withColumn("length", F.size("wording")).select(
-        "template",
-        "label",
-        "wording",
-        "length",
-        F.least("length", F.lit(k)).alias("gram_size"),
-        F.floor(F.col("length") * F.col("edit_percent") / 100).cast("int").alias("budget"),
-    )
+def _passage_table(spark: SparkSession, passages: Sequence[dict]) -> DataFrame:
+    table = literal_table(spark, passages, _PASSAGE).withColumn("wording", _words(F.col("text")))
+    return table.withColumn("length", F.size("wording")).drop("text")
 
 
 def _grams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -59,84 +81,112 @@ def _grams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return places.select("*", F.inline(F.array(*hashes)))
 
 
-def _votes(docs: DataFrame, table: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The shared grams of each document, template and diagonal, and the ``excerpt`` that a copy there would lie in."""
+def _hits(docs: DataFrame, table: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each gram that a document shares with a ``passage``, by its ``diagonal``, and the document's ``n_words``.
+
+    The first hit of a run takes along the ``excerpt`` that a copy there would lie in, so that no text has to be
+    shuffled or read again. A document without hits has a row without a passage.
+    """
     place, budget, diagonal = F.col("place"), F.col("budget"), F.col("diagonal")
     whole = (F.col("size") == F.col("gram_size")) & (place + F.col("size") <= F.col("length"))
     positions = _grams(table.withColumnRenamed("wording", "words"), sizes).where(whole).select(
-        "gram", "template", "length", "budget", place.alias("offset"), F.get("words", place - 1).alias("lead")
+        "gram", "passage", "length", "budget", place.alias("offset"), F.get("words", place - 1).alias("lead")
     )
     grams = _grams(texts(docs).select("doc_id", _words(F.col("text")).alias("words")), sizes)
-    hits = grams.join(F.broadcast(positions), "gram").withColumn("diagonal", place - F.col("offset"))
-    # Only the first hit of a run takes an excerpt along, so that no text has to be shuffled or read again.
-    continues_run = F.get("words", place - 1) == F.col("lead")
+    is_first_gram = (F.coalesce(place, F.lit(0)) == 0) & (F.col("size") == sizes[0])
+    hits = grams.join(F.broadcast(positions), "gram", "left").where(F.isnotnull("passage") | is_first_gram)
+    starts_run = F.isnotnull("passage") & ~F.coalesce(F.get("words", place - 1) == F.col("lead"), F.lit(False))
     excerpt = F.slice("words", F.greatest(diagonal - budget, F.lit(0)) + 1, F.col("length") + 2 * budget)
-    hits = hits.withColumn("excerpt", F.when(continues_run, None).otherwise(excerpt))
-    # Hits are few, and one shuffle by document serves every later step. Texts end before it.
-    narrow = hits.select("doc_id", "template", "budget", "diagonal", "offset", "excerpt").repartition("doc_id")
-    return narrow.groupBy("doc_id", "template", "budget", "diagonal").agg(
-        F.count("*").alias("votes"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.max("excerpt").alias("excerpt"),
-    )
+    found = {"excerpt": F.when(starts_run, excerpt), "n_words": F.size("words").cast("long")}
+    placed = hits.withColumn("diagonal", place - F.col("offset")).withColumns(found)
+    return placed.select("doc_id", "passage", "diagonal", *found)
 
 
-def _merge_neighbours(votes: DataFrame) -> DataFrame:
-    """One candidate for each chain of diagonals that lie within the edit budget of each other."""
+def _candidates(hits: DataFrame, table: DataFrame) -> DataFrame:
+    """The diagonals of each ``chain`` of them that lie within the edit budget of each other and have enough votes."""
     diagonal, budget = F.col("diagonal"), F.col("budget")
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = votes.withColumn("apart", diagonal - F.lag("diagonal").over(in_order) > budget)
-    chains = apart.withColumn("chain", F.count_if("apart").over(in_order))
-    strongest = F.struct(-F.col("votes"), F.greatest(diagonal - budget, F.lit(0)).alias("start"), "excerpt")
-    return chains.groupBy("doc_id", "template", "chain").agg(
-        F.sum("votes").alias("votes"),
-        F.min(F.struct("first_offset", "diagonal"))["diagonal"].alias("opening"),
-        F.min(F.struct(-F.col("last_offset"), "diagonal"))["diagonal"].alias("closing"),
-        F.min(strongest).alias("best"),
+    # Hits are few, and one shuffle by document serves every later step.
+    by_diagonal = hits.where(F.isnotnull("passage")).repartition("doc_id").groupBy("doc_id", "passage", "diagonal")
+    votes = by_diagonal.agg(F.count("*").alias("votes"), F.max("excerpt").alias("excerpt"))
+    in_order = Window.partitionBy("doc_id", "passage").orderBy("diagonal")
+    chains = (
+        votes.join(F.broadcast(table), "passage")
+        .withColumn("apart", diagonal - F.lag("diagonal").over(in_order) > budget)
+        .withColumn("chain", F.count_if("apart").over(in_order))
+        .withColumn("votes", F.sum("votes").over(Window.partitionBy("doc_id", "passage", "chain")))
     )
+    # An edit spoils at most one gram for each word of a gram.
+    return chains.where(F.col("votes") > F.col("length") - F.col("gram_size") * (budget + 1))
 
 
-def _spelled(words: Column) -> Column:
-    """One character per word: its first place in the template's wording, or one that stands for any other word."""
+def _spelled(words: str) -> Column:
+    """One character per word: its first place in the passage's wording, or one that stands for any other word."""
     return F.array_join(F.transform(words, lambda word: F.char(F.array_position("wording", word) + 1)), "")
 
 
-def _verify(candidates: DataFrame, table: DataFrame) -> DataFrame:
-    length, budget, size, base = F.col("length"), F.col("budget"), F.col("gram_size"), F.col("best.start")
-    # An edit spoils at most one gram for each word of a gram.
-    voted = candidates.join(F.broadcast(table), "template").where(F.col("votes") > length - size * (budget + 1))
-    start = F.greatest("opening", base)
-    end = F.greatest(start, F.least(F.col("closing") + length, base + F.size("best.excerpt")))
-    span = F.slice("best.excerpt", start - base + 1, end - start)
-    checked = voted.withColumn("edits", F.levenshtein(_spelled(span), _spelled(F.col("wording"))))
-    return checked.where(F.col("edits") <= budget).select(
-        "doc_id",
-        "template",
-        "label",
-        start.cast("long").alias("start_word"),
-        end.cast("long").alias("end_word"),
-        (1 - F.col("edits") / length).alias("similarity"),
-    )
+def _verify(candidates: DataFrame) -> DataFrame:
+    """Each chain's span with the fewest ``edits``, if those are within the budget.
+
+    Around a diagonal, every word by which a span's start or end moves is an edit. So only as many moves are tried as
+    the budget allows, or as the unmoved span has edits.
+    """
+    length, budget, diagonal = F.col("length"), F.col("budget"), F.col("diagonal")
+    base = F.greatest(diagonal - budget, F.lit(0))
+
+    def span(start_move: Column, end_move: Column) -> Column:
+        start = F.greatest(diagonal + start_move, base)
+        end = F.least(diagonal + length + end_move, base + F.size("excerpt"))
+        edits = F.levenshtein(F.substring("seen", start - base + 1, end - start), "wanted")
+        return F.struct(edits.alias("edits"), F.abs(end - start - length), start.alias("start"), end.alias("end"))
+
+    reach = F.least(span(F.lit(0), F.lit(0))["edits"], budget)
+    spelled = candidates.withColumns({"seen": _spelled("excerpt"), "wanted": _spelled("wording")})
+    spans = F.transform("moves", lambda start_move: F.transform("moves", lambda end_move: span(start_move, end_move)))
+    best = spelled.withColumn("moves", F.sequence(-reach, reach)).withColumn("span", F.array_min(F.flatten(spans)))
+    passage = ["doc_id", "passage", "template", "label", "length", "budget", "template_words"]
+    chains = best.groupBy(*passage, "chain").agg(F.min("span").alias("span"))
+    return chains.select(*passage, "span.edits", "span.start", "span.end").where(F.col("edits") <= budget)
+
+
+def _joined(matches: Sequence[DataFrame]) -> DataFrame:
+    """One span for each run of a template's passages that follow one another in a document."""
+    in_order = Window.partitionBy("doc_id", "template").orderBy("start", "passage")
+    is_next = F.col("passage") == F.lag("passage").over(in_order) + 1
+    follows = is_next & (F.col("start") - F.lag("end").over(in_order) <= F.col("budget"))
+    marked = reduce(DataFrame.union, matches).withColumn("opens", ~F.coalesce(follows, F.lit(False)))
+    runs = marked.withColumn("run", F.count_if("opens").over(in_order)).groupBy("doc_id", "template", "label", "run")
+    return runs.agg(
+        F.min("start").cast("long").alias("start_word"),
+        F.max("end").cast("long").alias("end_word"),
+        (F.sum(F.col("length") - F.col("edits")) / F.max("template_words")).alias("similarity"),
+    ).drop("run")
+
+
+def _passes(docs: DataFrame, templates: Sequence[Template], k: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The hits of each block of passages, and the table of those."""
+    numbered = (passage | {"passage": number} for number, passage in enumerate(_passages(templates, k)))
+    for block in batched(numbered, PASSAGES_PER_PASS):
+        table = _passage_table(docs.sparkSession, block)
+        yield _hits(docs, table, sorted({passage["gram_size"] for passage in block})), table
 
 
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = 3) -> DataFrame:
     """Where the documents hold one of the ``templates``, whatever its case, punctuation and line breaks.
 
-    Every gram of ``k`` words (fewer for a shorter template) is joined to its places in the templates and votes for a
-    diagonal. Neighbouring diagonals are merged, and a candidate with enough votes is verified by its edit distance in
-    words. The columns are ``doc_id``, ``template`` (its position in ``templates``), ``label``, ``start_word`` (from 0),
-    ``end_word`` (exclusive) and ``similarity``.
+    Every gram of ``k`` words (fewer where edits could spoil them all) is joined to its places in the templates and
+    votes for a diagonal. Neighbouring diagonals are merged, and a candidate with enough votes is verified by its edit
+    distance in words. The columns are ``doc_id``, ``template`` (its position in ``templates``), ``label``,
+    ``start_word`` (from 0), ``end_word`` (exclusive) and ``similarity``, the share of the template that the span has.
 
-    A template without edits gives a span for every place, overlapping or not. Null and empty texts have no span, and
-    a repeated row gives its spans once.
+    No copy within its edit budget is lost. A long template is also found where only a passage of it is quoted, and
+    one without edits gives a span for every place, overlapping or not. Null and empty texts have no span, and a
+    repeated row gives its spans once.
     """
-    lengths = [len(re.findall(_WORD_OF_ANY_CASE, template.text)) for template in templates]
-    if not lengths or min(lengths) < 1 or max(lengths) > MAX_TEMPLATE_WORDS or sum(lengths) > MAX_TOTAL_WORDS:
-        raise ValueError(
-            f"Give templates of 1 to {MAX_TEMPLATE_WORDS} words each and {MAX_TOTAL_WORDS} in all; "
-            "a longer license can be several templates with one label"
-        )
-    table = _template_table(docs.sparkSession, templates, k)
-    sizes = sorted({min(length, k) for length in lengths})
-    return _verify(_merge_neighbours(_votes(docs, table, sizes)), table)
+    return _joined([_verify(_candidates(*found)) for found in _passes(docs, templates, k)])
+
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = 3) -> LicenseScan:
+    """The spans and the sizes of all documents from one reading of their texts. A repeated row has one size."""
+    passes = [(scratch_table(hits), table) for hits, table in _passes(docs, templates, k)]
+    sizes = passes[0][0].groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
+    return LicenseScan(_joined([_verify(_candidates(*found)) for found in passes]), sizes)

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm import secret_scan, stages
-from barwright.llm.corpus import literal_table, texts
+from barwright.llm.corpus import literal_table
 from barwright.llm.decontamination import benchmark_matches, contamination_report
 from barwright.llm.exact_dedup import exact_duplicates
 from barwright.llm.importance import resample
 from barwright.llm.lexical_index import build_index
 from barwright.llm.lexical_search import pair_lists, query_blocks, search
 from barwright.llm.license_templates import BASE_PHRASES, TEMPLATES
-from barwright.llm.licenses import license_spans, word_count
+from barwright.llm.licenses import scan_licenses
 from barwright.llm.line_dedup import LineRuns, drop_common_lines
 from barwright.llm.near_dedup import Resemblance, near_duplicates
 from barwright.llm.packing import pack
@@ -55,10 +55,13 @@ def _listing(labels: Column) -> Column:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that every document names or quotes; the base figures count only the three most common names."""
-    docs = read_table(spark, data_dir, "documents")
+    """The licenses that every document names or quotes; the base figures count only the three most common names.
+
+    A repeated row gives one result.
+    """
+    scan = scan_licenses(read_table(spark, data_dir, "documents"))
     base = F.col("template").isin([TEMPLATES.index(phrase) for phrase in BASE_PHRASES])
-    found = license_spans(docs).groupBy("doc_id").agg(
+    found = scan.spans.groupBy("doc_id").agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start_word"))).alias("first_word"),
         F.max(F.when(base, F.col("start_word"))).alias("last_word"),
@@ -66,8 +69,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         _listing(F.col("label")).alias("labels"),
         F.max("similarity").alias("score"),
     )
-    sized = texts(docs).select("doc_id", word_count(F.col("text")).alias("n_words"))
-    return sized.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    return scan.sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +88,11 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: all of the three base kinds, and those of other kinds that look live.
 
-    A document counts as a repository and its source as the owner. ``n_live`` and ``n_example`` count its distinct
-    values that belong to few owners and that many have copied.
+    A document counts as a repository, and as its own owner unless the table has a ``source``. ``n_live`` and
+    ``n_example`` count its distinct values that belong to few owners and that many have copied.
     """
     docs = read_table(spark, data_dir, "documents")
-    spans = secret_scan.secret_spans(docs, owner="source", repository="doc_id")
+    spans = secret_scan.secret_spans(docs, "source" if "source" in docs.columns else "doc_id", repository="doc_id")
     verdict, base = F.col("verdict"), F.col("kind").isin(*secret_scan.BASE_KINDS)
     reported = spans.where(base | (verdict == "live")).withColumn("base", base)
     report = span_report(docs, reported, list(secret_scan.DETECTORS), secret_scan.BASE_KINDS)

@@ -1,11 +1,12 @@
 """License scans against a plain search, and on reworded notices."""
 
+import random
 import re
 
 import pytest
 
-from barwright.llm import queries
-from barwright.llm.license_templates import Template
+from barwright.llm import licenses, queries
+from barwright.llm.license_templates import NOTICES, TEMPLATES, Template
 from barwright.llm.licenses import license_spans
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_includes, by_id, documents, jumbles, land_texts, plan_of, sample_column
@@ -53,8 +54,52 @@ def test_a_notice_earns_its_label_without_naming_the_license(spark, capsys):
     assert not re.search("Python|Arrow|Pandas", plan) and len(re.findall("(?<!Broadcast)Exchange", plan)) == 1
 
 
+def reworded(rng: random.Random, wording: list[str], edits: int) -> list[str]:
+    for _ in range(edits):
+        place, new = rng.randrange(len(wording)), rng.choice([[], ["other"], [rng.choice(wording)]])
+        wording = wording[:place] + new + wording[place + rng.randrange(2) :]
+    return wording
+
+
+def test_edited_notices_get_the_distance_of_a_full_alignment(spark):
+    rng = random.Random(2)
+    wordings = {TEMPLATES.index(notice): re.findall("[a-z0-9]+", notice.text.lower()) for notice in NOTICES}
+    copies = [
+        (template, rng.choice([[], ["some", "words"]]) + reworded(rng, wording, rng.randint(0, len(wording) // 3)))
+        for template, wording in list(wordings.items()) * 150
+    ]
+    expected = {
+        doc_id: pytest.approx(1 - edits / len(wordings[template]))
+        for doc_id, (template, copy) in enumerate(copies)
+        if (edits := brute_force.infix_distance(wordings[template], copy)) <= len(wordings[template]) // 5
+    }
+    spans = license_spans(documents(spark, [" ".join(copy) for _, copy in copies]))
+    best = spans.groupBy("doc_id", "template").max("similarity").collect()
+    assert 700 < len(expected) < 1_100
+    assert {doc_id: similarity for doc_id, template, similarity in best if template == copies[doc_id][0]} == expected
+
+
+def test_a_long_template_is_one_span_and_a_quote_of_it_counts_for_its_share(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "PASSAGES_PER_PASS", 20)
+    wording = [f"w{number}" for number in range(1_500)]
+    variants = [["before", *wording], wording[:700] + ["added"] + wording[700:-1], wording[300:600]]
+    spans = license_spans(documents(spark, map(" ".join, variants)), [Template("long", " ".join(wording), 20)])
+    assert sorted(spans.select("doc_id", "start_word", "end_word", "similarity").collect()) == [
+        (0, 1, 1_501, 1),
+        (1, 0, 1_500, 1_499 / 1_500),
+        (2, 0, 300, 0.2),
+    ]
+
+
+def test_identifier_tags_earn_their_label_and_a_repeated_row_one_result(spark, tmp_path):
+    tags = [f"// SPDX-License-Identifier: {name}" for name in ("MIT", "Apache-2.0", "GPL-3.0-or-later", "LGPL-2.1")]
+    documents(spark, tags, repeated=[0]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.license_scan(spark, tmp_path))
+    assert [found[doc_id]["labels"] for doc_id in range(4)] == ["mit", "apache", "gpl", "lgpl"]
+
+
 def test_an_empty_table_and_unfit_templates(spark):
     assert license_spans(documents(spark, [])).collect() == []
-    for text in ("...", "word " * 251):
+    for unfit in (Template("no word", "..."), Template("anything", "word", edit_percent=100)):
         with pytest.raises(ValueError, match="templates"):
-            license_spans(documents(spark, []), [Template("unfit", text)])
+            license_spans(documents(spark, []), [unfit])
