@@ -4,6 +4,7 @@ After Larisch et al., "CRLite: A Scalable System for Pushing All TLS Revocations
 """
 
 import math
+import struct
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from barwright.runtime import scratch_table
 
-# A level is collected and travels in the plan. This bound of 16 MB has room for several million listed keys.
-MAX_LEVEL_BITS = 1 << 27
 # Half would give the smallest cascade; this costs a few more bits and takes a quarter of the passes.
 DEEPER_ERROR_RATE = 1 / 16
 
+# Spark can take a byte of a binary value as a number only by way of an ASCII character.
+_BITS_PER_BYTE = 7
 
-def _position(key: Column, seed: int, probe: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), probe, key), F.lit(bits)).cast("int")
+
+def _byte_and_bit(key: Column, seed: int, probe: Column, size: int) -> tuple[Column, Column]:
+    hashed = F.xxhash64(F.lit(seed), probe, key)
+    return F.pmod(F.shiftright(hashed, 16), F.lit(size)).cast("int"), F.pmod(hashed, F.lit(_BITS_PER_BYTE)).cast("int")
 
 
 def _probes(count: int) -> Column:
@@ -28,31 +31,28 @@ def _probes(count: int) -> Column:
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """Its ``bits`` are collected and travel in the plan: for each key, under two per halving of the error rate."""
+
     seed: int
     probes: int
-    words: tuple[int, ...]
+    bits: bytes
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, error_rate: float, seed: int) -> Self:
         """The filter of the ``count`` values of the column ``key``."""
         probes = math.ceil(-math.log2(error_rate))
-        words = [0] * math.ceil(count * probes / math.log(2) / 64)
-        if 64 * len(words) > MAX_LEVEL_BITS:
-            raise ValueError(f"{count} keys need more than {MAX_LEVEL_BITS} bits; split the list")
+        words = [0] * math.ceil(count * probes / math.log(2) / (8 * _BITS_PER_BYTE))
         probed = keys.select("key", F.explode(_probes(probes)).alias("probe"))
-        position = _position(F.col("key"), seed, F.col("probe"), 64 * len(words))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-        for number, word in probed.groupBy(F.shiftright(position, 6)).agg(F.bit_or(bit)).collect():
+        byte, bit = _byte_and_bit(F.col("key"), seed, F.col("probe"), 8 * len(words))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), byte % 8 * 8 + bit)
+        for number, word in probed.groupBy(F.shiftright(byte, 3)).agg(F.bit_or(mask)).collect():
             words[number] = word
-        return cls(seed, probes, tuple(words))
+        return cls(seed, probes, struct.pack(f"<{len(words)}q", *words))
 
     def might_contain(self, key: Column) -> Column:
-        # The optimizer folds this into one array constant; a list would reach it as an expression per word.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-
         def is_set(probe: Column) -> Column:
-            position = _position(key, self.seed, probe, 64 * len(self.words))
-            return F.bit_get(F.get(words, F.shiftright(position, 6)), position % 64) == 1
+            byte, bit = _byte_and_bit(key, self.seed, probe, len(self.bits))
+            return F.bit_get(F.ascii(F.substring(F.lit(self.bits), byte + 1, 1).cast("string")), bit) == 1
 
         return F.forall(_probes(self.probes), is_set)
 
@@ -64,17 +64,18 @@ class BloomCascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def of(cls, listed: DataFrame, universe: DataFrame) -> Self:
+    def of(cls, listed: DataFrame, universe: DataFrame, universe_size: int | None = None) -> Self:
         """The cascade that tells the ``key`` values of ``listed`` from all others of ``universe``. Both may repeat.
 
         The first level lets about as many other keys pass as are listed. So its size follows the list, and the
-        universe only by its logarithm; and only those few keys are ever shuffled or stored.
+        universe only by its logarithm; and only those few keys are ever shuffled or stored. A rough
+        ``universe_size`` spares the pass that counts it, and cannot make the cascade wrong.
         """
         key = F.col("key")
         inside = scratch_table(listed.select("key").dropna().distinct())
         if not (count := inside.count()):
             return cls(())
-        distinct_keys = universe.agg(F.approx_count_distinct("key")).first()[0]
+        distinct_keys = universe_size or universe.agg(F.approx_count_distinct("key")).first()[0]
         levels = [BloomFilter.of(inside, count, count / max(distinct_keys, 2 * count), seed=0)]
 
         passed = universe.dropna(subset="key").where(levels[0].might_contain(key))

@@ -1,15 +1,18 @@
 """Allow and block lists for URLs, applied with DataFrame functions alone and without a join."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.bloom import BloomCascade
 from barwright.llm.corpus import ascii_lower
+from barwright.runtime import scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
-# A shape is a number of host labels with a length of path. Each costs every URL one key, and all are collected.
-MAX_RULE_SHAPES = 10_000
+# A longer list is applied in parts of about this many rules, which keeps a cascade under some 20 MB.
+RULES_PER_PART = 2_000_000
 
 
 def _addresses(pages: DataFrame) -> DataFrame:
@@ -24,30 +27,45 @@ def _addresses(pages: DataFrame) -> DataFrame:
 def _usable(rules: DataFrame) -> DataFrame:
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     sound = host.rlike(r"\A[^/]+\z") & ((path == "") | path.startswith("/")) & F.col("verdict").isin("allow", "block")
-    return rules.where(sound).select(
-        F.concat(host, path).alias("key"),
-        "verdict",
-        F.size(F.split(host, r"\.")).alias("labels"),
-        F.length(path).alias("path_length"),
-    )
-
-
-def _keys_like(rules: DataFrame) -> Column:
-    """Every way to cut a URL's ``host`` and ``path`` to the shape of some rule. A rule fits if it is one of them."""
-    shapes = rules.select("labels", "path_length").distinct().limit(MAX_RULE_SHAPES + 1).collect()
-    if len(shapes) > MAX_RULE_SHAPES:
-        raise ValueError(f"The rules have more than {MAX_RULE_SHAPES} combinations of host depth and path length")
-    keys = [
-        F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length))
-        for labels, length in sorted(shapes)
-    ]
-    return F.array(*keys).cast("array<string>")
+    usable = rules.where(sound).select(host.alias("host"), path.alias("path"), "verdict")
+    return usable.withColumn("key", F.concat("host", "path"))
 
 
 def _precedence(key: Column) -> Column:
     return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
 
+def _judge(addresses: DataFrame, count: int, rules: DataFrame) -> DataFrame:
+    """So many ``addresses``, with the ``rule`` and ``verdict`` replaced wherever one of these rules takes precedence.
+
+    A URL's own host suffixes are looked up first, and prefixes of its path only behind those that have a rule. So
+    its cost depends on its own length, and not on how many or how varied the rules are.
+    """
+    depth, lengths = rules.select(F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
+    if not depth:
+        return addresses
+
+    def listed(keys: DataFrame, candidates: Column, per_address: int) -> Column:
+        universe = addresses.select(F.explode_outer(candidates).alias("key"))
+        return F.filter(candidates, BloomCascade.of(keys, universe, count * per_address).contains)
+
+    def with_paths(host: Column) -> Column:
+        possible = F.filter(F.lit(sorted(lengths)), lambda length: length <= F.length("path"))
+        return F.transform(possible, lambda length: F.concat(host, F.left("path", length)))
+
+    labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.", depth)))
+    suffixes = F.transform(labels, lambda last: F.call_function("substring_index", F.col("host"), F.lit("."), -last))
+    hosts = listed(rules.select(F.col("host").alias("key")), suffixes, depth)
+    fitting = listed(rules, F.flatten(F.transform(hosts, with_paths)), len(lengths))
+    blocking = BloomCascade.of(rules.where(F.col("verdict") == "block"), rules)
+
+    best, earlier = F.col("best"), F.col("rule")
+    ranked = F.transform(F.concat(fitting, F.array(earlier)), _precedence)
+    decided = addresses.withColumn("best", F.array_max(ranked)["key"])
+    verdict = F.when(best.eqNullSafe(earlier), F.col("verdict")).when(blocking.contains(best), "block")
+    return decided.withColumns({"rule": best, "verdict": verdict.otherwise("allow")}).drop("best")
+
+
 def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict`` for the ``url`` of every page.
 
@@ -55,19 +73,18 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow")
     subdomains if the URL's path starts with its own. The longest wins, then the one with the longer host, then
     ``block``. Where none fits, ``rule`` is null and the verdict is ``default``.
 
-    One Bloom cascade, built over the keys of all these pages, says exactly which keys are rules, and a second which
-    rules block. The pages are read three times, only their ``url``, and never shuffled; they must not change meanwhile.
+    Bloom cascades, built over the keys of all these pages, say exactly which hosts have rules, which keys are rules and
+    which rules block. For each :data:`RULES_PER_PART` rules the pages are read three times, only their ``url``. They
+    are never shuffled, and must not change meanwhile.
 
     A null URL or one without ``://`` has an empty host and path. Every row gets its verdict, also a repeated one or
     one without an id. A rule with a null path covers its whole host; one without a host or verdict, or whose path
     does not start with ``/``, fits nothing.
     """
-    addresses, rules = _addresses(pages), _usable(rules)
-    keys = _keys_like(rules)
-    listed = BloomCascade.of(rules, addresses.select(F.explode(keys).alias("key")))
-    blocking = BloomCascade.of(rules.where(F.col("verdict") == "block"), rules)
-
-    rule, fitting = F.col("rule"), F.filter(keys, listed.contains)
-    decided = addresses.withColumn("rule", F.array_max(F.transform(fitting, _precedence))["key"])
-    verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), "block").otherwise("allow")
-    return decided.withColumn("verdict", verdict)
+    rules, count = scratch_table(_usable(rules)), pages.count()
+    judged = _addresses(pages).withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    parts = math.ceil(rules.count() / RULES_PER_PART)
+    for part in range(parts):
+        some = rules.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        judged = _judge(scratch_table(judged) if part else judged, count, some)
+    return judged

@@ -3,9 +3,10 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from barwright.llm import queries, queries_sql
+from barwright.llm import queries, queries_sql, url_filter
 from barwright.llm.bloom import BloomCascade
 from barwright.llm.url_filter import apply_url_rules
 from tests.llm import brute_force
@@ -30,10 +31,12 @@ def test_a_cascade_is_exact_although_its_first_level_is_not(spark):
     mistakes = [answer != (F.col("id") % 100 == 0) for answer in answers]
     by_first_level, by_cascade = universe.select(*map(F.count_if, mistakes)).first()
     assert by_first_level > 500 and by_cascade == 0 and len(cascade.levels) > 2
-    assert sum(64 * len(level.words) for level in cascade.levels) < 20 * 2_000
+    assert sum(8 * len(level.bits) for level in cascade.levels) < 20 * 2_000
 
 
-def test_the_longest_of_many_rules_wins(spark):
+@pytest.mark.parametrize("rules_per_part", [25, url_filter.RULES_PER_PART])
+def test_the_longest_of_many_rules_wins(spark, monkeypatch, rules_per_part):
+    monkeypatch.setattr(url_filter, "RULES_PER_PART", rules_per_part)
     rng = random.Random(6)
     hosts = [".".join(rng.choices(["a", "b", "ab", "é"], k=rng.randint(1, 3))) for _ in range(60)]
     rules = [
@@ -46,6 +49,14 @@ def test_the_longest_of_many_rules_wins(spark):
     assert by_id(found, "page_id") == {page_id: brute_force.url_verdict(url, rules) for page_id, url in enumerate(urls)}
 
 
+def test_a_million_rules_of_hundreds_of_shapes_are_exact(spark):
+    host, path = "repeat('a.', id % 5) || id || '.org'", "'/' || repeat('p', id % 61)"
+    rules = spark.range(0, 2_000_000, 2).selectExpr(f"{host} AS host", f"{path} AS path", "'block' AS verdict")
+    url = f"'h://www.' || {host} || if(id % 3 = 0, '', {path}) || '?q' AS url"
+    judged = apply_url_rules(spark.range(60_000).selectExpr("id AS page_id", url), rules)
+    assert judged.selectExpr("count_if((verdict = 'block') = (page_id % 6 IN (2, 4)))").first()[0] == 60_000
+
+
 def test_odd_rules_repeated_pages_and_empty_tables(spark):
     pages = frame(spark, [(None, "h://x.org/a")] * 2, PAGES)
     odd = [(None, "/", "block"), ("x.org", "a", "block"), ("x.org", "/a", None), ("ORG", None, "allow")]
