@@ -1,7 +1,8 @@
 """Personal data by weak supervision; the texts meet nothing but DataFrame functions.
 
 Loose patterns propose spans. Regex, gazetteer and context labelers vote on each. Expectation-maximization over the
-whole corpus learns how far each labeler can be trusted and trains a classifier on the spans' own features.
+whole corpus learns how far each labeler can be trusted. Its verdicts train a final classifier on the words in and
+around the spans, which also finds those that no labeler votes on.
 """
 
 from collections import defaultdict
@@ -17,9 +18,16 @@ from barwright.llm.weak_supervision import ABSTAIN, AGAINST, FOR, LabelModel, fi
 from barwright.runtime import scratch_table
 
 LABELERS = ("format", "boundary", "gazetteer", "context")
-# The classifier's features and how many values each takes. With the votes, this bounds the counts that are collected.
+# The label model's features and how many values each takes. With the votes, this bounds the counts that are collected.
 FEATURES = {"length_class": 5, "left_class": 4, "right_class": 3, "repetitive": 2}
 
+# The final classifier's features. Each is hashed into so many buckets, which bounds the weights that are broadcast.
+WORD_FEATURES = ("word_before", "word_after", "first_word", "shape")
+_WORD_BUCKETS = 1 << 15
+
+# A word moves the classifier as if it had also been seen this often without telling anything.
+_NEUTRAL_SPANS = 10
+
 _CONTEXT_CHARS = 48
 
 
@@ -33,7 +41,7 @@ def _matches(kind: Kind) -> Column:
             number.alias("number"),
             F.length(gap).alias("gap"),
             F.right(gap, F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(gap, F.lit(1)).alias("first"),
+            F.left(gap, F.lit(_CONTEXT_CHARS)).alias("first"),
         ),
     )
     # A lambda over a one-element array is the only way to name a value, and so to split the text just once.
@@ -83,7 +91,7 @@ def _labelers(kinds: Sequence[Kind]) -> dict[str, Column]:
     def by_gazetteer(kind: Kind) -> Column:
         return _vote(*(value.rlike(pattern) if pattern else None for pattern in (kind.listed, kind.delisted)))
 
-    part_of_a_word = F.col("before").rlike(r"[\p{L}\p{N}_]\z") | F.col("after").rlike(r"[\p{L}\p{N}_]")
+    part_of_a_word = F.col("before").rlike(r"[\p{L}\p{N}_]\z") | F.col("after").rlike(r"\A[\p{L}\p{N}_]")
     return {
         "format": by_kind(by_format),
         "boundary": _vote(None, part_of_a_word),
@@ -93,7 +101,7 @@ def _labelers(kinds: Sequence[Kind]) -> dict[str, Column]:
 
 
 def _features() -> dict[str, Column]:
-    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    value, before, after = F.col("value"), F.col("before"), F.left("after", F.lit(1))
     opening = F.when(before.rlike(r"[:=] *\z"), 0).when(before.rlike(r"(?:\A|[.!?] |\n)\z"), 1)
     return {
         "length_class": F.least(F.floor(F.length(value) / 6), F.lit(4)).cast("int"),
@@ -103,9 +111,18 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _word_features() -> dict[str, Column]:
+    shape = F.col("value")
+    for run, symbol in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0")):
+        shape = F.regexp_replace(shape, run, symbol)
+    nearest = (F.reverse("before"), F.col("after"), F.col("value"))
+    words = (*(F.lower(F.regexp_extract(text, r"\p{L}+", 0)) for text in nearest), shape)
+    return {name: F.pmod(F.hash(word), F.lit(_WORD_BUCKETS)) for name, word in zip(WORD_FEATURES, words)}
+
+
 def labelled_candidates(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Every proposed span with the votes of the :data:`LABELERS` and the :data:`FEATURES`, but none of its text."""
-    judged = {**_labelers(kinds), **_features()}
+    """Every proposed span with the votes of the :data:`LABELERS` and its features, but none of its text."""
+    judged = {**_labelers(kinds), **_features(), **_word_features()}
     rows = _proposals(docs, kinds).select(
         "doc_id", "text_hash", "kind", "number", "gap", F.length("value").alias("size"),
         *(column.alias(name) for name, column in judged.items()),
@@ -116,7 +133,7 @@ def labelled_candidates(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataF
 
 
 def fit_span_models(candidates: DataFrame) -> dict[str, LabelModel]:
-    """The labelers' reliabilities and the classifier for each kind, from counts over all ``candidates``."""
+    """The label model of each kind, with its labelers' reliabilities, from counts over all ``candidates``."""
     combinations = defaultdict(list)
     for kind, *row in candidates.groupBy("kind", *LABELERS, *FEATURES).count().collect():
         combinations[kind].append(row)
@@ -128,6 +145,10 @@ def fit_span_models(candidates: DataFrame) -> dict[str, LabelModel]:
     return models
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def score_spans(candidates: DataFrame, models: Mapping[str, LabelModel]) -> DataFrame:
     """``candidates`` with the ``score``: the probability that a span is personal data."""
     sizes = dict.fromkeys(LABELERS, 3) | FEATURES
@@ -135,7 +156,27 @@ def score_spans(candidates: DataFrame, models: Mapping[str, LabelModel]) -> Data
     rows = [{"kind": kind, "terms": [*model.evidence.ravel(), *model.weights]} for kind, model in models.items()]
     terms = literal_table(candidates.sparkSession, rows, "kind string, terms array<double>")
     log_odds = sum(F.get("terms", F.col(name) + offset) for name, offset in zip(sizes, offsets))
-    return candidates.join(F.broadcast(terms), "kind").withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("terms")
+    return candidates.join(F.broadcast(terms), "kind").withColumn("score", _probability(log_odds)).drop("terms")
+
+
+def _logit(probability: Column) -> Column:
+    return F.log((probability + 1e-9) / (1 - probability + 1e-9))
+
+
+def classify_spans(scored: DataFrame) -> DataFrame:
+    """Add the ``word_score`` of a logistic classifier on the :data:`WORD_FEATURES`, trained on every span's ``score``.
+
+    The features are fitted one after another, each to what the earlier ones leave unexplained, so words that go
+    together do not count twice. Each takes one aggregate over all spans, and no weight is ever collected.
+    """
+    rows, predicted = scored.withColumns({"log_odds": F.lit(0.0), "bias": F.lit(0)}), _probability(F.col("log_odds"))
+    for name in ("bias", *WORD_FEATURES):
+        expected, neutral = F.avg(predicted), 0 if name == "bias" else _NEUTRAL_SPANS
+        observed = (F.sum("score") + neutral * expected) / (F.count("*") + neutral)
+        weights = scratch_table(rows.groupBy("kind", name).agg((_logit(observed) - _logit(expected)).alias("weight")))
+        weighed = rows.join(F.broadcast(weights), ["kind", name])
+        rows = weighed.withColumn("log_odds", F.col("log_odds") + F.col("weight")).drop("weight")
+    return rows.select(*scored.columns, predicted.alias("word_score"))
 
 
 def personal_spans(docs: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: float = 0.5) -> DataFrame:
@@ -143,11 +184,14 @@ def personal_spans(docs: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: fl
 
     The other columns are ``doc_id``, ``kind``, ``start`` and ``end`` (code points, end exclusive). The spans of a kind
     are its leftmost non-overlapping matches. Null and empty texts have none, and a repeated row gives its spans once.
-    The texts are read once, and only votes and positions are shuffled or stored.
+    The final classifier can raise the score of a span that no labeler opposes. The texts are read once, and only
+    votes, hashed words and positions are shuffled or stored.
     """
     candidates = scratch_table(labelled_candidates(docs, kinds))
     base = F.col("kind").isin([kind.name for kind in kinds if kind.base]) & (F.col("format") == FOR)
-    scored = score_spans(candidates, fit_span_models(candidates))
+    classified = classify_spans(score_spans(candidates, fit_span_models(candidates)))
+    is_opposed = F.array_contains(F.array(*LABELERS), AGAINST)
+    scored = classified.withColumn("score", F.greatest("score", F.when(~is_opposed, F.col("word_score"))))
     return scored.where(base | (F.col("score") >= threshold)).select(
         "doc_id", "kind", "start", "end", "score", base.alias("base")
     )

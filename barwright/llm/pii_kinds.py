@@ -69,7 +69,15 @@ _NOT_PERSONS = f"{_STREET_WORDS} Airport Bank Church Company Foundation Hospital
 _NAME_CUES = "Attn Author Contact Dear Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Name Patient Prof Señor Señora"
 COUNTER_CUES = "build checksum commit invoice isbn order release serial sku ticket tracking version"
 
+# Titles that make even a single word after them a likely name, and the small words that belong to a family name.
+_TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora"
+_PARTICLES = "al bin da de del der di du la van von"
+
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
+# A word of a name, such as McDonald, O'Brien or Jean-Luc.
+_NAME_WORD = rf"(?:\p{{Lu}}['’])?{_CAPITALIZED}(?:-?{_CAPITALIZED})*+"
+_FURTHER_NAME = rf"(?: (?:{any_of(_PARTICLES)} ){{0,2}}{_NAME_WORD})"
+_AFTER_TITLE = rf"(?<={any_of(_TITLES)}\.? )"
 
 KINDS = (
     Kind(
@@ -139,8 +147,9 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{any_of(_NAME_CUES)} ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}",
-        trigger=r" (?<=\p{Ll} )\p{Lu}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{any_of(_NAME_CUES)}\.? )"
+        rf"(?:{_NAME_WORD}{_FURTHER_NAME}++|{_AFTER_TITLE}{_NAME_WORD})",
+        trigger=rf" (?=\p{{Lu}})(?:(?<=\p{{Ll}} )|{_AFTER_TITLE})",
         cues=_NAME_CUES,
         listed=rf"(?<!\p{{L}}){any_of(_GIVEN_NAMES)} ",
         delisted=rf" {any_of(_NOT_PERSONS)}(?!\p{{L}})",

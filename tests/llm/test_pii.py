@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barwright.llm import queries
-from barwright.llm.pii import labelled_candidates, personal_spans
+from barwright.llm.pii import LABELERS, labelled_candidates, personal_spans
 from barwright.llm.weak_supervision import ABSTAIN, AGAINST, FOR, fit_label_model
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_includes, by_id, documents, jumbles, land_texts, plan_of, sample_column
@@ -39,6 +39,10 @@ def test_long_runs_repeated_rows_and_an_empty_table(spark, capsys):
 def test_votes_find_what_no_pattern_can_settle(spark):
     personal = {
         "Dear {}, thank you": "Maria Quillfeather",
+        "Dear {}": "John McDonald",
+        "Dear {}: welcome": "Sarah O'Brien",
+        "ask Dr. {} about it": "Okonkwo",
+        "Herr {} sagte": "Klaus-Dieter von der Quell",
         "a letter from {} came": "Peter Zandrow",
         "she was born on {}.": "1987-03-14",
         "he lives at {} now": "12 Harrowgate Road",
@@ -58,6 +62,17 @@ def test_votes_find_what_no_pattern_can_settle(spark):
     assert not any(span.base for span in spans)
 
 
+def test_the_words_around_voted_names_reveal_one_without_a_vote(spark):
+    given = "Anna Carlos Claire Daniel Emma Hans Julia Luis".split()
+    texts = [f"it was signed by {name} Zandrow yesterday" for name in given * 10]
+    texts += [f"we saw {word} Lights shine" for word in ("Northern", "Harbour", "City")] * 200
+    texts += ["it was signed by Quill Zandrow yesterday", "we saw Quill Zandrow shine"]
+    docs = documents(spark, texts)
+    votes = labelled_candidates(docs).where(f"doc_id = {len(texts) - 2}").select(*LABELERS).collect()
+    assert votes == [(ABSTAIN,) * len(LABELERS)]
+    assert sorted(span.doc_id for span in personal_spans(docs).collect()) == [*range(80), len(texts) - 2]
+
+
 def test_reliabilities_are_learned_without_labels_and_beat_the_majority():
     rng, accuracies = np.random.default_rng(9), np.array([0.95, 0.7, 0.65, 0.6])
     truth = rng.random(40_000) < 0.4
