@@ -52,6 +52,16 @@ def test_the_first_rule_that_applies_decides_the_status(spark):
         payloads.classify_daily(landed(spark, *expected)).select("payload_id", "status", "reason").collect()
     )
     assert [verdict[1:] for verdict in verdicts] == list(expected.values())
+    refusals = {number: reason or status for number, status, reason in verdicts if status != "success"}
+    assert dict(payloads.all_bars(landed(spark, *expected)).select("payload_id", "reason").collect()) == refusals
+
+
+def test_a_sound_body_is_parsed_once_and_never_reaches_the_second_look(spark, capsys):
+    bodies = landed(spark, daily_body({"2026-02-25": [1] * 5}), '{"Time Series (Daily)": {"2026-02-25": "halted"}}')
+    left = payloads._with_sound_series(bodies).where("contains(body, '2026-02-25')")
+    assert column(left, "payload_id", "payload_id") == [1]
+    payloads.all_bars(bodies).explain()
+    assert capsys.readouterr().out.count("columnNameOfCorruptRecord") == 1
 
 
 def test_an_odd_bar_spoils_only_itself(spark):
