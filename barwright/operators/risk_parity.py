@@ -142,7 +142,7 @@ def _solve_across_tasks(members: DataFrame) -> DataFrame:
 def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_VALUES) -> DataFrame:
     """The positive ``weight`` of each aligned member that varies, summing to 1 in every group with enough dates.
 
-    Should the search of a group not converge, its weights are null, and no other group is affected.
+    Should the search of a group not converge, its weights are null and have a ``reason``; no other group is affected.
     """
     days = F.size("dates")
     # A block's sums are as large as the returns of one member per date, so smaller blocks would save nothing.
@@ -153,4 +153,5 @@ def risk_parity_weights(aligned: DataFrame, group: str, task_values: int = TASK_
     weights = ordinary.groupBy("owner").applyInArrow(_solve_whole_group, _owned(members, _WEIGHTS))
     if not huge.isEmpty():
         weights = weights.unionByName(scratch_result(lambda: _solve_across_tasks(huge)))
-    return weights.withColumnRenamed("owner", group)
+    reason = F.when(F.isnull("weight"), f"no convergence within {_MAX_STEPS} steps")
+    return weights.withColumnRenamed("owner", group).withColumn("reason", reason)

@@ -121,6 +121,7 @@ def test_a_group_that_does_not_converge_stops_no_other(spark, monkeypatch, task_
     members = frame(spark, group_rows(1, returns) + group_rows(2, np.array([returns[0], -returns[0]])), ALIGNED)
     weights = risk_parity.risk_parity_weights(members, LIST, task_values)
     assert column(weights, "weight", LIST) == [None] * 90 + [pytest.approx(0.5)] * 2
+    assert column(weights, "reason", LIST) == ["no convergence within 1 steps"] * 90 + [None] * 2
 
 
 def test_components_follow_chains_of_any_length(spark):
