@@ -6,6 +6,6 @@ input alike, and each says what it adds to these rules:
 - A null text is an empty one. Texts are read whole, however long.
 - A row without a ``doc_id`` is not a document, since no result could name it, and is left out.
 - Rows that share a ``doc_id`` are taken for repeats of one document.
-- Other columns are never read, so they may be null and have any name.
+- Other columns are read only where the caller names them, so they may be null and have any name.
 - An empty table gives an empty result with the usual columns.
 """

@@ -223,9 +223,9 @@ def _scorers(spark: SparkSession, model: ToxicityModel, threshold: float) -> Cal
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, its ``score``, whether that reaches ``threshold`` (``toxic``), and the ``offending`` sentences.
 
-    Those are the fewest sentences without which the document would pass, worst first, as ``start`` and ``end`` (code
-    points, end exclusive) and their own ``score``. A null or empty text gets the score of the leak. A repeated row is
-    scored again. It takes one pass and no shuffle.
+    Those are the fewest sentences without which the document would pass, worst first and tied ones in the order of the
+    text, as ``start`` and ``end`` (code points, end exclusive) and their own ``score``. A null or empty text gets the
+    score of the leak. A repeated row is scored again. It takes one pass and no shuffle.
     """
     new_scorer = _scorers(docs.sparkSession, model, threshold)
 

@@ -1,12 +1,13 @@
 """Exact deduplication within a batch and against the index of earlier ones."""
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
 from barwright.llm import lookups, queries, queries_sql
 from barwright.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates
-from tests.llm.support import ODD_TEXTS, documents, plan_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, jumbles, land_texts, plan_of
 from tests.support import assert_same, frame, run_sql, sample_dir
 
 
@@ -19,6 +20,17 @@ def test_the_sample_matches_its_statement(spark):
     assert_same(queries.exact_dedup(spark, folder), run_sql(folder, queries_sql.EXACT_DEDUP, ["documents"]))
 
 
+def test_groups_equal_those_of_comparing_the_texts_themselves(spark, tmp_path):
+    texts = [*ODD_TEXTS, *jumbles(["a", "A", " ", "é", "e\u0301"], 1_000, longest=4), *["copied"] * 500]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        equal = [other for other, candidate in enumerate(texts) if (candidate or "") == (text or "")]
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        expected[doc_id] = (max(equal), len(equal), doc_id == max(equal), digest)
+    found = by_id(queries.exact_dedup(spark, land_texts(spark, tmp_path, texts)))
+    assert {doc_id: tuple(row.values()) for doc_id, row in found.items()} == expected
+
+
 def test_a_later_batch_yields_to_the_index_and_a_replay_adds_nothing(spark, tmp_path):
     path = str(tmp_path / "the owner's index")
     first = frame(spark, [(1, "a"), (2, "a"), (3, "A")], "doc_id long, text string")

@@ -1,12 +1,13 @@
 """The stages one after another. The insults are made up for these tests."""
 
 import random
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from barwright.llm.__main__ import QUERIES, main
-from barwright.runtime import scratch_table
+from barwright.runtime import run_together, scratch_table
 from tests.llm.support import ODD_TEXTS, documents, land_texts, words
 from tests.support import frame
 
@@ -54,6 +55,21 @@ def test_an_empty_corpus_passes_through(spark, folder):
     assert packed.collect() == [] and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
 
 
+def test_a_whole_run_without_labels_or_benchmark_drops_only_copies(spark, tmp_path):
+    frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    first, second = (" ".join(words(random.Random(seed), 100)) for seed in (1, 2))
+    packed = corpus_pipeline.run(spark, land_texts(spark, tmp_path, [first, first, second, f"{second} more"]))
+    assert sorted(packed.where("start = 0").select("doc_id").collect()) == [(1,), (2,)]
+
+
+def test_every_query_of_an_empty_corpus_is_empty(spark, folder):
+    frame(spark, [], "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    land_texts(spark, folder, [])
+    results = run_together(spark, *(partial(query, spark, folder) for query in QUERIES.values()))
+    assert [result.collect() for result in results] == [[]] * len(QUERIES)
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     main(["license_scan", "--data", land_texts(spark, tmp_path, ["MIT License"]), "--save", str(tmp_path / "saved")])
     assert spark.read.parquet(str(tmp_path / "saved")).first().labels == "mit" and len(QUERIES) == 13

@@ -1,5 +1,6 @@
 """Toxicity on held-out labels, and the sentences that it blames. The insults are made up for these tests."""
 
+import math
 import random
 
 import numpy as np
@@ -36,6 +37,33 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == bool(row["offending"]) for row in found.values())
 
 
+def plain_score(text: str, model: ToxicityModel) -> float:
+    """One minus the chance that neither the leak nor any sentence offends, for texts of words and full stops."""
+    harmless = math.exp(-model.leak)
+    for sentence in text.lower().split("."):
+        evidence = sum(
+            weight for word in sentence.split() for name, weight in model.weights.items() if f"{word}$".startswith(name)
+        )
+        harmless *= (1 + math.exp(-2)) / (1 + math.exp(evidence - 2))
+    return 1 - harmless
+
+
+def test_scores_are_a_plain_noisy_or_and_the_fit_leaves_no_slope(spark, texts):
+    docs, toxic = documents(spark, texts), [int(number % 4 == 0) for number in range(len(texts))]
+    model = train_toxicity(docs, frame(spark, enumerate(toxic), LABELS))
+    scores = {doc_id: row["score"] for doc_id, row in by_id(score_toxicity(docs, model)).items()}
+    assert scores == pytest.approx({doc_id: plain_score(text, model) for doc_id, text in enumerate(texts)})
+
+    def loss(name: str, step: float) -> float:
+        moved = ToxicityModel({**model.weights, name: model.weights[name] + step}, model.leak)
+        penalty = sum(toxicity._LASSO * weight + toxicity._RIDGE * weight**2 / 2 for weight in moved.weights.values())
+        return penalty - sum(math.log(abs(1 - label - plain_score(text, moved))) for text, label in zip(texts, toxic))
+
+    for name in ("zorkface$", "grib"):
+        assert abs(loss(name, 1e-4) - loss(name, -1e-4)) / 2e-4 < 0.05
+        assert loss(name, 0) < min(loss(name, 0.1), loss(name, -0.1))
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path, texts):
     labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(300)], LABELS)
     flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic")
