@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm import lookups
 from barwright.llm.corpus import map_tasks
 from barwright.llm.minhash import Banding, rehashed
-from barwright.operators.joins import hot_keys
+from barwright.operators.joins import largest_keys, salted_join
 from barwright.runtime import scratch_table
 
 # One permutation fills this many bins, which make whole bands of any of these lengths.
@@ -71,11 +72,38 @@ def _bucketed(crowd: DataFrame, layout: dict[int, int]) -> DataFrame:
 
 def _cheapest_length(crowd: DataFrame, bands: dict[int, int]) -> int:
     """The band length at which buckets and comparisons cost least, by counting the buckets of a few trial bands."""
-    trials = _bucketed(crowd, dict.fromkeys(bands, _TRIAL_BANDS)).select(F.posexplode("buckets"))
-    members = F.col("count").cast("double")
-    cost = F.sum(members * (_COMPARISONS_PER_ROW + (members - 1) / 2))
-    costs = dict(trials.groupBy("pos", "col").count().groupBy(F.floor(F.col("pos") / _TRIAL_BANDS)).agg(cost).collect())
-    return min((costs[trial] * count, length) for trial, (length, count) in enumerate(bands.items()))[1]
+    trials = _bucketed(crowd, dict.fromkeys(bands, _TRIAL_BANDS)).select("component", F.posexplode("buckets"))
+    members, trial = F.col("count").cast("double"), F.floor(F.col("pos") / _TRIAL_BANDS)
+    cost = F.sum(members) * _COMPARISONS_PER_ROW + (F.sum(members) ** 2 - F.sum(members**2)) / 2
+    buckets = trials.groupBy("pos", "col", "component").count().groupBy("pos", "col").agg(cost.alias("cost"))
+    costs = dict(buckets.groupBy(trial).sum("cost").collect())
+    return min((costs[number] * count, length) for number, (length, count) in enumerate(bands.items()))[1]
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """The ``members`` of each bucket by ``slice``, each in all tiles (``low``, ``high``) in which its slice meets one.
+
+    The largest component of a large bucket has the last slices to itself, and those never meet each other. So a huge
+    group of copies costs its size times that of the rest, and not its square.
+    """
+    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
+    counted = sizes.agg(F.sum("count").alias("count"), F.max(F.struct("count", "component")).alias("main"))
+    large = scratch_table(counted.where(F.col("count") > _TILE_SETS))
+    if large.count() <= lookups.BROADCAST_ROWS:
+        placed = members.join(F.broadcast(large), "bucket", "left")
+    else:
+        placed = salted_join(members, large, ["bucket"], "node", "left", largest_keys(large, ["bucket"]))
+    is_main, draw = F.col("component").eqNullSafe(F.col("main.component")), F.xxhash64("node")
+    rest = F.coalesce(F.ceil((F.col("count") - F.col("main.count")) / _TILE_SETS), F.lit(1))
+    main = F.zeroifnull(F.ceil(F.col("main.count") / _TILE_SETS))
+    own = F.when(is_main, rest + F.pmod(draw, main)).otherwise(F.pmod(draw, rest))
+    facing = F.explode(F.when(rest > 0, F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)))
+    return placed.withColumn("slice", own).withColumn("facing", facing).select(
+        "bucket",
+        F.least("slice", "facing").alias("low"),
+        F.greatest("slice", "facing").alias("high"),
+        *("slice", "node", "component", "size", "bitmap"),
+    )
 
 
 def _screen(members: list[tuple], across: bool, percent: int) -> Iterator[tuple[int, int]]:
@@ -108,15 +136,6 @@ def crowd_candidates(crowd: DataFrame, percent: int, miss_rate: float) -> DataFr
     bands = {length: bands_for(length, percent / 100, miss_rate) for length in _BAND_LENGTHS}
     length = _cheapest_length(crowd, bands)
     members = scratch_table(_bucketed(crowd, {length: bands[length]})).withColumn("bucket", F.explode("buckets"))
-    large = F.broadcast(crowd.sparkSession.createDataFrame(hot_keys(members, ["bucket"], _TILE_SETS)))
-    slices = F.coalesce("_salts", F.lit(1))
-    sliced = members.join(large, "bucket", "left").withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-    tiled = sliced.withColumn("facing", F.explode(F.sequence(F.lit(0), slices - 1))).select(
-        "bucket",
-        F.least("slice", "facing").alias("low"),
-        F.greatest("slice", "facing").alias("high"),
-        *("slice", "node", "component", "size", "bitmap"),
-    )
 
     def pairs(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
         for (_, low, high), tile in groupby(rows, itemgetter(0, 1, 2)):
@@ -129,4 +148,4 @@ def crowd_candidates(crowd: DataFrame, percent: int, miss_rate: float) -> DataFr
             yield map(list, zip(*found))
 
     tile = ["bucket", "low", "high"]
-    return map_tasks(tiled.repartition(*tile).sortWithinPartitions(*tile), work, "a long, b long")
+    return map_tasks(_tiled(members).repartition(*tile).sortWithinPartitions(*tile), work, "a long, b long")

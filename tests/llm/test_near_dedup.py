@@ -95,6 +95,18 @@ def test_twice_the_form_letters_cost_about_twice_the_comparisons_and_lose_no_lin
     assert totals[1] < 2.5 * totals[0] and confirmed[-1] < count
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, lookups.BROADCAST_ROWS])
+def test_a_large_bucket_pairs_its_components_but_no_component_with_itself(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(crowds, "_TILE_SETS", 10)
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(node, min(node, 25), [*range(40), 100 + node]) for node in range(300)]
+    crowd = frame(spark, rows, "node long, component long, shingles array<long>")
+    found = crowds.crowd_candidates(crowd, 80, miss_rate=0.01).distinct().collect()
+    assert {tuple(sorted(pair)) for pair in found} == {(a, b) for a, b in combinations(range(300), 2) if a < 25}
+    one_bucket = crowd.selectExpr("*", "0L AS bucket", "41 AS size", "NULL AS bitmap")
+    assert crowds._tiled(one_bucket).where("component = 25").count() == 275 * 3
+
+
 def test_bitmaps_of_any_widths_rule_out_no_pair_that_is_alike():
     rng = np.random.default_rng(6)
     pool = rng.integers(0, 2**63, 160).astype(np.uint64)
