@@ -42,9 +42,9 @@ STORED_PRICES = ", ".join(
     ]
 )
 
-STORE_TABLES = {
+# The store's tables with a few rows per stock. A row without a date only says that its stock has no others.
+STOCK_TABLES = {
     "stocks": STORED_STOCKS,
-    "daily_prices": STORED_PRICES,
     "last_bars": """
         stock_id bigint, date date,
         open decimal(12,4), high decimal(12,4), low decimal(12,4), close decimal(12,4), volume bigint""",

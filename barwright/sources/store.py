@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -13,8 +14,9 @@ from pyspark.sql.types import StructType
 from barwright.functions.text import date_list
 from barwright.operators import constraints, maintenance
 from barwright.runtime import materialize, observed, run_together, scratch_table
-from barwright.schemas import STORE_TABLES, STORED_PRICES, STORED_STOCKS
+from barwright.schemas import STOCK_TABLES, STORED_PRICES, STORED_STOCKS
 from barwright.sources.bucketed import Buckets
+from barwright.sources.series_table import SeriesTable
 from barwright.sources.sinks import ACCEPTED, QUARANTINED, write_screened
 from barwright.sources.versioned import Change, VersionedTables, parts_of
 
@@ -91,8 +93,9 @@ class PriceStore:
     All tables lie in the same Spark buckets of ``stock_id``, so windows per stock, joins among them and the stored
     side of a load need no shuffle. A store keeps the number of ``buckets`` that it started with.
 
-    A load changes all tables in one commit, and rewrites only the parts that it has bars for: a bucket, and of the
-    prices one month of it. Repeating a load leaves the same bars and ids; one with a ``label`` is not even run again.
+    A load changes all tables in one commit. Of the prices it rewrites only the parts that it has bars for, each one
+    month of one bucket, and elsewhere only its own stocks' rows. Repeating a load leaves the same bars and ids; one
+    with a ``label`` is not even run again.
 
     If the store does not exist yet, its first load merges into the ``seed``, so those tables are written once and
     not copied first. A load answers only for the bars that it brings: the seed's stocks keep their prices unchecked.
@@ -128,22 +131,22 @@ class PriceStore:
         else:
             first, last = (start or date.min).replace(day=1), end or date.max
             parts = self.tables.parts("daily_prices")
-            rows = self._read("daily_prices", {part for part in parts if first <= _month_of(part) <= last})
+            rows = self._prices_in({part for part in parts if first <= _month_of(part) <= last})
         return within(rows, start, end)
 
     def prices_covering(self, ranges: DataFrame) -> DataFrame:
         """All prices of the parts that some (``stock_id``, ``start_date``, ``end_date``) of ``ranges`` reaches."""
         reached = ranges.withColumn("date", F.explode(months_in_range(self.months())))
-        return self._read("daily_prices", self._parts_with(reached))
+        return self._prices_in(self._parts_with(reached))
 
-    def last_bars(self) -> DataFrame:
+    def last_bars(self, buckets: Collection[str] | None = None) -> DataFrame:
         """Each stock's latest :data:`maintenance.LAST_BARS` bars, however old. No month is opened for them."""
-        return self._read("last_bars")
+        return self._read("last_bars", buckets).where(F.isnotnull("date"))
 
     def rewritten_since(self, after: int, version: int | None = None) -> DataFrame:
         """All prices, now or as of ``version``, of the parts that a version later than ``after`` has rewritten."""
         parts = {part for part, written in self.tables.parts("daily_prices", version).items() if written > after}
-        return self._read("daily_prices", parts, version)
+        return self._prices_in(parts, version)
 
     def written_between(self, after: int, version: int) -> DataFrame:
         """The prices, as of ``version``, that were written by a version later than ``after``."""
@@ -183,7 +186,8 @@ class PriceStore:
         """Commit a new dimension, and return it as read back."""
         with self.tables.change("stocks") as change:
             stored = self._take_stock(change, _as_stored_stocks(stocks))
-            self._write(change, {"stocks": stored}, emptied=self.tables.parts("stocks"))
+            self._table("stocks", change.notes).clear(change)
+            self._write(change, {"stocks": stored})
         return self.stocks()
 
     def upsert(self, bars: DataFrame, as_of: datetime, label: str | None = None) -> int:
@@ -216,22 +220,21 @@ class PriceStore:
             return
         buckets, repaired = _buckets_of(parts), faulty.select("stock_id").distinct()
         all_months = {part for part in self.tables.parts("daily_prices") if _buckets_of([part]) <= buckets}
-        before = self._read("daily_prices", all_months).join(repaired, "stock_id", "left_semi")
+        before = self._prices_in(all_months).join(repaired, "stock_id", "left_semi")
         history = maintenance.repaired_prices(before, faulty, 0, as_of)
         ranged = maintenance.refresh_date_ranges(self.stocks().join(repaired, "stock_id", "left_semi"), history, as_of)
-        last_bars = self._read("last_bars", buckets).join(repaired, "stock_id", "left_anti")
         with self.tables.change("repair") as change:
             write_screened(faulty.drop("replacement"), change.path("incoming"))
             del change.notes["latest_date"]
             others = self.stocks().join(repaired, "stock_id", "left_anti")
             stocks = self._take_stock(change, others.unionByName(maintenance.mark_stale(ranged, faulty)))
-            prices = maintenance.repaired_prices(self._read("daily_prices", parts), faulty, change.version, as_of)
+            prices = maintenance.repaired_prices(self._prices_in(parts), faulty, change.version, as_of)
             tables = {
                 "daily_prices": prices,
-                "stocks": stocks.join(self._read("stocks", buckets), "stock_id", "left_semi"),
-                "last_bars": last_bars.unionByName(maintenance.last_bars(history)),
+                "stocks": stocks.join(repaired, "stock_id", "left_semi"),
+                "last_bars": repaired.join(maintenance.last_bars(history), "stock_id", "left"),
             }
-            self._write(change, tables, emptied=parts | buckets)
+            self._write(change, tables, emptied=parts)
 
     def _load(
         self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]
@@ -245,9 +248,8 @@ class PriceStore:
             incoming = chosen.join(keys, "symbol").withColumn("price_id", maintenance.reserved_price_id())
             if self.exists():
                 parts = self._parts_with(incoming)
-                stored, recent = self._read("daily_prices", parts), self._read("last_bars", _buckets_of(parts))
-                others = self._read("stocks", _buckets_of(parts)).join(loaded, "stock_id", "left_anti")
-                stocks = others.unionByName(_as_stored_stocks(loaded))
+                stored, stocks = self._prices_in(parts), loaded
+                recent = self.last_bars(_buckets_of(parts)).join(loaded, "stock_id", "left_semi")
             else:
                 stored = recent = self.prices()
                 stocks = maintenance.all_stale(maintenance.extend_date_ranges(loaded, stored))
@@ -283,10 +285,13 @@ class PriceStore:
     def _first_tables(self, stocks: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
         return {"daily_prices": prices, "stocks": stocks, "last_bars": maintenance.last_bars(prices)}
 
-    def _buckets(self, notes: dict, table: str = "daily_prices") -> Buckets:
+    def _buckets(self, notes: dict) -> Buckets:
         if notes and "stock_buckets" not in notes:
             raise ValueError(f"The store at {self.root} is not in Spark's buckets and has to be built again")
-        return Buckets("stock_id", notes.get("stock_buckets", 1), () if table == "stocks" else ("date",))
+        return Buckets("stock_id", notes.get("stock_buckets", 1), ("date",))
+
+    def _table(self, name: str, notes: dict) -> SeriesTable:
+        return SeriesTable(self.tables, name, replace(self._buckets(notes), order=()))
 
     def _parts_with(self, bars: DataFrame) -> set[str]:
         return parts_of(bars, F.trunc("date", "month").alias("month"), self._buckets(self.tables.notes()).number())
@@ -297,31 +302,34 @@ class PriceStore:
             return self.bars()
         months = bars.select("symbol", F.trunc("date", "month").alias("date")).distinct()
         parts = self._parts_with(months.join(self.stocks().select("symbol", "stock_id"), "symbol"))
-        return self._with_symbol(self._read("daily_prices", parts))
+        return self._with_symbol(self._prices_in(parts))
 
     def _with_symbol(self, prices: DataFrame) -> DataFrame:
         return prices.join(self.stocks().select("stock_id", "symbol"), "stock_id")
 
-    def _read(self, table: str, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        held = self.tables.parts(table, version)
-        folders = [f"version={written}/{part}" for part, written in held.items() if parts is None or part in parts]
-        buckets, schema = self._buckets(self.tables.notes(), table), f"{STORE_TABLES[table]}, version int, bucket int"
-        rows = buckets.read_folders(self.spark, self.tables.folder.path(table), schema, folders)
+    def _read(self, name: str, buckets: Collection[str] | None = None) -> DataFrame:
+        return self._table(name, self.tables.notes()).read(STOCK_TABLES[name], buckets)
+
+    def _prices_in(self, parts: Collection[str], version: int | None = None) -> DataFrame:
+        held = self.tables.parts("daily_prices", version)
+        folders = [f"version={written}/{part}" for part, written in held.items() if part in parts]
+        path, schema = self.tables.folder.path("daily_prices"), f"{STORED_PRICES}, version int, bucket int"
+        rows = self._buckets(self.tables.notes()).read_folders(self.spark, path, schema, folders)
         return rows.drop("version", "bucket")
 
     def _write(self, change: Change, tables: dict[str, DataFrame], emptied: Collection[str] = ()) -> None:
-        """Replace the parts that each table has rows for, and the ``emptied`` ones. The pass notes the largest id."""
-
-        def write(table: str, rows: DataFrame) -> None:
-            buckets = self._buckets(change.notes, table)
-            stored = rows.to(StructType.fromDDL(STORE_TABLES[table])).select("*", buckets.number())
-            if table != "daily_prices":
-                return change.write_partitions(table, stored, ["bucket"], buckets, emptied)
-            _, figures = observed(
-                stored,
-                lambda prices: change.write_partitions(table, prices, ["month", "bucket"], buckets, emptied),
-                largest_id=F.max("price_id"),
-            )
-            _raise_note(change, "largest_price_id", figures["largest_id"])
+        """Replace, side by side, the parts or stocks that each table has rows for, and the ``emptied`` parts."""
+        buckets = self._buckets(change.notes)
+
+        def write_prices(prices: DataFrame) -> None:
+            change.write_partitions("daily_prices", prices, ["month", "bucket"], buckets, emptied)
+
+        def write(name: str, rows: DataFrame) -> None:
+            if name in STOCK_TABLES:
+                self._table(name, change.notes).replace(change, rows.to(StructType.fromDDL(STOCK_TABLES[name])))
+            else:
+                prices = rows.to(StructType.fromDDL(STORED_PRICES)).select("*", buckets.number())
+                _, figures = observed(prices, write_prices, largest_id=F.max("price_id"))
+                _raise_note(change, "largest_price_id", figures["largest_id"])
 
         run_together(self.spark, *(partial(write, *table) for table in tables.items()))

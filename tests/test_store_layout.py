@@ -63,9 +63,9 @@ def test_a_correction_rewrites_one_bucket_and_asks_spark_for_no_totals(spark, tm
         store.create(*tables)
         version = store.upsert(stored_bars(spark, AA=[None] * 95 + [11] + [None] * 4 + [12]), NOW)
 
-    assert len(list(tmp_path.glob(f"store/*/version={version}/**/bucket=*"))) == 3
-    (stocks,) = tmp_path.glob(f"store/stocks/version={version}/*/*.parquet")
-    assert pq.read_metadata(stocks).num_rows < 64 // 2
+    files = sorted(tmp_path.glob(f"store/*/version={version}/*/bucket=*/*.parquet"))
+    prices, last_bars, stocks = (pq.read_metadata(file).num_rows for file in files)
+    assert prices < 10 * 64 // 2 and (last_bars, stocks) == (maintenance.LAST_BARS, 1)
     ids = store.prices().select(F.count_distinct("price_id"), F.max("price_id")).first()
     assert ids == (6_401, store.tables.notes()["largest_price_id"]) and store.latest_date() == day(100)
     assert_same(store.last_bars(), maintenance.last_bars(store.prices()))

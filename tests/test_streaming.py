@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 from barwright import Settings
 from barwright.plans import loading
 from barwright.runtime import run_together
+from barwright.sources.bucketed import Buckets
 from barwright.sources.filesystem import Folder
+from barwright.sources.series_table import SeriesTable
 from barwright.sources.store import PriceStore
 from barwright.sources.versioned import VersionedTables
 from barwright.streaming import candles, health, monthly, refresh, results_sql, signals
 from barwright.streaming.history import HISTORY
-from barwright.streaming.runner import SeriesTable
 from tests.odd_market import NOW, daily_body
 from tests.support import STORED_BARS, assert_same, column, day, land, land_market, run_sql, stored_bars
 
@@ -121,8 +122,9 @@ def test_the_history_keeps_every_bit_of_a_delivery(spark, tmp_path, settings, ou
     moment = datetime(2025, 3, 9, 2, 30, 0, 1)
     land(tmp_path, "raw_bars", [(-(2**62), "é", date(1969, 12, 31), 0.1, None, float("inf"), -1e300, 2**63 - 1, NOW)])
     land(tmp_path, "daily_payloads", [(2**62 + 1, "é", "compact", moment, daily_body({day(0): [1, 2, "-", 2, "-"]}))])
-    refresh.incremental_refresh(spark, tmp_path, settings)
-    assert sorted(SeriesTable(VersionedTables(spark, f"{output}/refresh"), "history").read(HISTORY).collect()) == [
+    refresh.incremental_refresh(spark, tmp_path, replace(settings, buckets=2))
+    merged = SeriesTable(VersionedTables(spark, f"{output}/refresh"), "history", Buckets("symbol", 2))
+    assert sorted(merged.read(HISTORY).collect()) == [
         ("é", date(1969, 12, 31), None, None, -(2**62), 0.1, None, None, -1e300, 2**63 - 1),
         ("é", day(0), moment, 2**62 + 1, None, 1, 2, None, 2, None),
     ]
@@ -130,7 +132,7 @@ def test_the_history_keeps_every_bit_of_a_delivery(spark, tmp_path, settings, ou
 
 def test_readers_of_replaced_series_open_little_more_than_the_current_rows(spark, tmp_path):
     tables, current = VersionedTables(spark, str(tmp_path)), {}
-    series = SeriesTable(tables, "bars")
+    series = SeriesTable(tables, "bars", Buckets("symbol", 2))
     for number, symbols in enumerate(["ABCDEFGH", "A", "", "AB", "A", "C", "ABCDEFG", "H"], 1):
         current |= (replaced := dict.fromkeys(symbols, [number] * 3))
         with tables.change(str(number)) as change:
