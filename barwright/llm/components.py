@@ -1,15 +1,22 @@
 """Connected components that grow as links are found."""
 
+import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.lookups import IdMap
-from barwright.runtime import scratch_table
+from barwright.llm.corpus import map_tasks
+from barwright.llm.lookups import IdMap, Lookup
 
 _PASSES_PER_ORDER = 3
 
+# A task unites this many links at a time.
+LINKS_PER_TASK = 200_000
+
 
 class Components:
     """Labels some ids so that linked ones agree. A label is one of its component's ids, not always the smallest."""
@@ -18,27 +25,25 @@ class Components:
         self.labels = IdMap(ids.toDF("id").select("id", F.col("id").alias("label")))
 
     def between(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of different labels, ``a`` and ``b``, that the given pairs of ids run between."""
+        """The pairs of different labels, ``a`` and ``b``, that the given pairs of ids run between."""
         return _relabel(pairs, self.labels)
 
     def link(self, pairs: DataFrame) -> None:
         """Unite the components of ``a`` and ``b`` for all ``pairs``.
 
-        In each pass a label gives way to the first among itself and its neighbours. The order starts as that of the
-        ids, which finishes a star in one or two passes, and is then drawn anew again and again, which shrinks a chain
-        by a constant share each time. The passes are then composed from the last, which is the smallest, so the
-        labels of all ids are rewritten only once.
+        In each pass a label gives way to the first that it reaches within some task's share of the links. The order
+        starts as that of the ids, which finishes a star in one or two passes, and is then drawn anew again and again,
+        which shrinks a chain by a constant share each time. The passes are then composed from the last, which is the
+        smallest, so the labels of all ids are rewritten only once.
         """
-        edges, passes = scratch_table(self.between(pairs)), []
-        while not edges.isEmpty():
+        edges, passes = Lookup(self.between(pairs)), []
+        while edges.size:
             draw = len(passes) // _PASSES_PER_ORDER
-            ends = [
-                F.struct((F.xxhash64(F.lit(draw), end) if draw else F.lit(0)).alias("order"), F.col(end).alias("label"))
-                for end in "ab"
-            ]
-            offers = edges.select(F.explode(F.array("a", "b")).alias("id"), F.least(*ends).alias("offer"))
-            passes.append(IdMap(offers.groupBy("id").agg(F.min("offer")["label"])))
-            edges = scratch_table(_relabel(edges, passes[-1]))
+            orders = ((F.xxhash64(F.lit(draw), end) if draw else F.col(end)).alias(f"order_{end}") for end in "ab")
+            shares = edges.table.coalesce(math.ceil(edges.size / LINKS_PER_TASK)).select("a", "b", *orders)
+            offers = map_tasks(shares, _offers, "id long, order long, label long")
+            passes.append(IdMap(offers.groupBy("id").agg(F.min(F.struct("order", "label"))["label"])))
+            edges = Lookup(_relabel(edges.table, passes[-1]).distinct())
         self.labels = reduce(IdMap.after, [*reversed(passes), self.labels])
 
     def smallest_members(self) -> DataFrame:
@@ -47,7 +52,21 @@ class Components:
         return IdMap(members.groupBy("label").agg(F.min("id"))).apply(members, "label", spread_by="id")
 
 
+def _offers(links: Iterator[tuple]) -> Iterator[tuple]:
+    """Each id of a bounded share of (a, b, their orders), with the order and id of the first that it reaches."""
+    for share in batched(links, LINKS_PER_TASK):
+        ends = np.array(share)[:, [2, 0, 3, 1]].reshape(-1, 2)
+        ranked, places = np.unique(ends, axis=0, return_inverse=True)
+        root, pairs = np.arange(len(ranked)), places.reshape(-1, 2)
+        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+            while np.any(root != root[root]):
+                root = root[root]
+            pairs = root[pairs]
+        yield ranked[:, 1], *ranked[root].T
+
+
 def _relabel(pairs: DataFrame, labels: IdMap) -> DataFrame:
     named = pairs.select("a", "b", F.xxhash64("a", "b").alias("pair"))
     moved = labels.apply(labels.apply(named, "a", spread_by="pair"), "b", spread_by="pair")
-    return moved.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF(*"ab").distinct()
+    return moved.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF(*"ab")

@@ -15,10 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm import lookups
 from barwright.llm.corpus import map_tasks
+from barwright.llm.lookups import Lookup
 from barwright.llm.minhash import Banding, rehashed
-from barwright.operators.joins import largest_keys, salted_join
 from barwright.runtime import scratch_table
 
 # One permutation fills this many bins, which make whole bands of any of these lengths.
@@ -88,11 +87,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
     counted = sizes.agg(F.sum("count").alias("count"), F.max(F.struct("count", "component")).alias("main"))
-    large = scratch_table(counted.where(F.col("count") > _TILE_SETS))
-    if large.count() <= lookups.BROADCAST_ROWS:
-        placed = members.join(F.broadcast(large), "bucket", "left")
-    else:
-        placed = salted_join(members, large, ["bucket"], "node", "left", largest_keys(large, ["bucket"]))
+    placed = Lookup(counted.where(F.col("count") > _TILE_SETS)).join(members, "bucket", spread_by="node", how="left")
     is_main, draw = F.col("component").eqNullSafe(F.col("main.component")), F.xxhash64("node")
     rest = F.coalesce(F.ceil((F.col("count") - F.col("main.count")) / _TILE_SETS), F.lit(1))
     main = F.zeroifnull(F.ceil(F.col("main.count") / _TILE_SETS))

@@ -4,41 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import texts
-from barwright.operators.joins import salted_join
-from barwright.runtime import scratch_table
+from barwright.operators.joins import largest_keys, salted_join
+from barwright.runtime import observed, scratch_table
 
-# A row holds one or two longs, so this is a few tens of megabytes as a hash table.
+# A row holds a few longs, so this is a few tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
 
 # A digest or shingle that many documents share is spread over tasks in groups of this many.
 COPIES_PER_SALT = 100
 
 
-class IdMap:
+class Lookup:
+    """A stored ``table`` of a few numbers per row, whose ``size`` is counted as it is written."""
+
+    def __init__(self, rows: DataFrame):
+        self.table, figures = observed(rows, scratch_table, size=F.count("*"))
+        self.size = figures["size"] or 0
+
+    def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+        """``rows`` with their partners in this table. Where that is too large to broadcast, hot keys are salted.
+
+        They are found by the table's column ``count`` of rows per key, or without one by counting.
+        """
+        if self.size <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.table), key, how)
+        counts = self.table if "count" in self.table.columns else rows.groupBy(key).count()
+        return salted_join(rows, self.table, [key], spread_by, how, largest_keys(counts, [key], COPIES_PER_SALT))
+
+
+class IdMap(Lookup):
     """A stored table of two columns that maps each id in the first to the id in the second."""
 
-    def __init__(self, pairs: DataFrame, size: int | None = None):
-        self.table = scratch_table(pairs.toDF("old_id", "new_id"))
-        self.size = self.table.count() if size is None else size
+    def __init__(self, pairs: DataFrame):
+        super().__init__(pairs.toDF("old_id", "new_id"))
 
     def apply(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
         """``rows`` with the ids of ``column`` mapped; unknown ones stay. A hot id is salted by ``spread_by``."""
-        table = self.table.withColumnRenamed("old_id", column)
-        if self.size <= BROADCAST_ROWS:
-            joined = rows.join(F.broadcast(table), column, "left")
-        else:
-            joined = salted_join(rows, table, [column], spread_by, "left")
+        joined = self.join(rows.withColumn("old_id", F.col(column)), "old_id", spread_by, "left")
         return joined.withColumn(column, F.coalesce("new_id", column)).select(rows.columns)
 
     def after(self, earlier: "IdMap") -> "IdMap":
         """The ids of ``earlier``, mapped by it and then by this map."""
-        return IdMap(self.apply(earlier.table.toDF("id", "target"), "target", spread_by="id"), earlier.size)
+        return IdMap(self.apply(earlier.table.toDF("id", "target"), "target", spread_by="id"))
 
 
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = scratch_table(listed.select("doc_id").distinct())
-    partner = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    return docs.join(partner, docs["doc_id"] == ids["doc_id"], how).where(F.col("doc_id").isNotNull())
+    ids = Lookup(listed.select("doc_id"))
+    partner = F.broadcast(ids.table) if ids.size <= BROADCAST_ROWS else ids.table
+    return docs.join(partner, docs["doc_id"] == ids.table["doc_id"], how).where(F.col("doc_id").isNotNull())
 
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:

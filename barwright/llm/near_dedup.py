@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barwright.llm.components import Components
 from barwright.llm.corpus import texts
 from barwright.llm.crowds import crowd_candidates
-from barwright.llm.lookups import COPIES_PER_SALT, IdMap, only
+from barwright.llm.lookups import IdMap, Lookup, only
 from barwright.llm.minhash import shingle_sets, sketches
 from barwright.operators.joins import hot_keys, largest_keys, salted_join
 from barwright.runtime import scratch_result, scratch_table
@@ -53,8 +53,7 @@ def _star_edges(nodes: DataFrame) -> DataFrame:
     """From each node ``a`` to the hub ``b`` of each of its buckets, which is the bucket's smallest node."""
     members = nodes.select(F.col("node").alias("a"), F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("count"))
-    hubs = scratch_table(hubs.where(F.col("count") > 1))
-    edges = salted_join(members, hubs.drop("count"), ["bucket"], spread_by="a", hot=largest_keys(hubs, ["bucket"]))
+    edges = Lookup(hubs.where(F.col("count") > 1)).join(members, "bucket", spread_by="a")
     return edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
@@ -64,9 +63,9 @@ def _ends(pairs: DataFrame, name: str) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The stored ``pairs`` with whether their whole sets are ``alike``, stored in turn."""
-    rows = pairs
+    rows, hot = pairs, hot_keys(pairs.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
     for end, other in ("ab", "ba"):
-        rows = salted_join(rows, sets.toDF(end, f"set_{end}"), [end], spread_by=other, hot=hot_keys(pairs, [end]))
+        rows = salted_join(rows, sets.toDF(end, f"set_{end}"), [end], other, hot=hot.rename_columns({"node": end}))
     alike = rule.holds(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"))
     return scratch_table(rows.select("a", "b", alike.alias("alike")))
 
@@ -85,9 +84,7 @@ def _rarest_shingles(sets: DataFrame, rule: Resemblance) -> DataFrame:
     spread = tokens.groupBy("shingle").agg(
         F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("crosses")
     )
-    crossing = scratch_table(spread.where("crosses").drop("crosses"))
-    hot = largest_keys(crossing, ["shingle"], COPIES_PER_SALT)
-    counted = salted_join(tokens.drop("component"), crossing, ["shingle"], spread_by="node", hot=hot)
+    counted = Lookup(spread.where("crosses").drop("crosses")).join(tokens, "shingle", spread_by="node")
     commonest_first = Window.partitionBy("node").orderBy(F.col("count").desc(), "shingle")
     ranked = counted.select("shingle", "node", "size", F.row_number().over(commonest_first).alias("room"))
     return ranked.where(rule.holds(F.col("room"), F.col("size"), F.col("room")))
@@ -105,8 +102,7 @@ def _around_hubs(holders: DataFrame, components: Components, rule: Resemblance)
         F.min("size").alias("least_size"),
         (F.min("component") < F.max("component")).alias("crosses"),
     )
-    hot = hot_keys(holders, ["shingle"], COPIES_PER_SALT)
-    joined = salted_join(holders, hubs.where("crosses"), ["shingle"], spread_by="node", hot=hot)
+    joined = Lookup(hubs.where("crosses")).join(holders, "shingle", spread_by="node")
     hopeful = joined.where(rule.holds(F.col("room"), F.col("size"), F.col("least_size")))
     return scratch_table(hopeful.drop("least_size", "crosses"))
 
@@ -126,14 +122,14 @@ def _untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
 
 def _last_candidates(holders: DataFrame, outsiders: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """A shingle's few ``outsiders`` with each of its ``holders``; where they are a crowd, what that search leaves."""
-    crowded = scratch_table(outsiders.groupBy("shingle").count().where(F.col("count") > _CROWD))
-    few = outsiders.join(crowded, "shingle", "left_anti")
-    others = few.select("shingle", F.struct("node", "size", "room", "component").alias("other"))
-    hot = hot_keys(holders, ["shingle"], COPIES_PER_SALT)
-    pairs = _possible_pairs(salted_join(holders.drop("hub"), others, ["shingle"], "node", hot=hot), "other", rule)
-    if crowded.isEmpty():
+    counted = outsiders.groupBy("shingle").agg(F.count("*").alias("outsiders"))
+    crowded = Lookup(counted.where(F.col("outsiders") > _CROWD))
+    few = crowded.join(outsiders, "shingle", spread_by="node", how="left").where(F.isnull("outsiders"))
+    others = Lookup(few.select("shingle", F.struct("node", "size", "room", "component").alias("other")))
+    pairs = _possible_pairs(others.join(holders, "shingle", spread_by="node"), "other", rule)
+    if not crowded.size:
         return pairs
-    members = salted_join(holders, crowded, ["shingle"], "node", hot=hot).select("node", "component").distinct()
+    members = crowded.join(holders, "shingle", spread_by="node").select("node", "component").distinct()
     crowd = scratch_table(members.join(sets.toDF("node", "shingles"), "node"))
     return pairs.union(crowd_candidates(crowd, rule.percent, rule.miss_rate))
 
@@ -144,10 +140,10 @@ def _link_the_rest(tried: DataFrame, sets: DataFrame, components: Components, ru
     The holders of each telling shingle form a star once more. Only a holder that is outside the hub's component even
     then is compared with others, and only with those of other components that its room allows.
     """
-    unsettled = scratch_table(_ends(components.between(tried.where(~F.col("alike"))), "component"))
-    if unsettled.isEmpty():
+    unsettled = Lookup(_ends(components.between(tried.where(~F.col("alike"))), "component"))
+    if not unsettled.size:
         return
-    members = salted_join(components.labels.table.toDF("doc_id", "component"), unsettled, ["component"], "doc_id")
+    members = unsettled.join(components.labels.table.toDF("doc_id", "component"), "component", spread_by="doc_id")
     open_sets = _with_component(only(sets, members).toDF("node", "shingles"), components)
     outside = F.col("component") != F.col("hub.component")
 
@@ -166,7 +162,7 @@ def _link_the_rest(tried: DataFrame, sets: DataFrame, components: Components, ru
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
     """Each node that shares a bucket, with the smallest node of its component."""
     stars = scratch_table(_star_edges(nodes))
-    involved = _ends(stars, "doc_id")
+    involved = scratch_table(_ends(stars, "doc_id"))
     sets = scratch_table(shingle_sets(only(texts(docs), involved), rule.shingle_words))
     tried = _confirm(stars, sets, rule)
     components = Components(involved)

@@ -53,7 +53,9 @@ def test_the_sample_gets_the_groups_of_all_pairs(spark):
     assert by_id(queries.near_dedup(spark, sample_dir("sf0.01"))) == expected
 
 
-def test_links_that_pass_no_hub_are_not_lost(spark, confirmed):
+@pytest.mark.parametrize("broadcast_rows", [0, lookups.BROADCAST_ROWS])
+def test_links_that_pass_no_hub_are_not_lost(spark, confirmed, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(3)
     family = [words(rng, 100) for _ in range(3)]
     for _ in range(400):
@@ -131,12 +133,14 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
 
 def test_a_long_chain_becomes_one_component_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("barwright.llm.components.LINKS_PER_TASK", 1)
     components = Components(spark.range(62))
     components.link(frame(spark, [(number, number + 1) for number in range(1, 60)], "a long, b long"))
     assert dict(components.smallest_members().collect()) == {0: 0, 61: 61} | dict.fromkeys(range(1, 61), 1)
 
 
 def test_the_labels_of_all_ids_are_rewritten_once_however_many_passes_it_takes(spark, monkeypatch):
+    monkeypatch.setattr("barwright.llm.components.LINKS_PER_TASK", 1)
     components, sizes, store = Components(spark.range(1_000)), [], lookups.scratch_table
 
     def measured(rows):
