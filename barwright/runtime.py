@@ -114,10 +114,13 @@ def scratch_result(compute: Callable[[], DataFrame]) -> DataFrame:
 def observed[Result](
     rows: DataFrame, write: Callable[[DataFrame], Result], /, **aggregates: Column
 ) -> tuple[Result, dict[str, Any]]:
-    """What ``write`` returns for ``rows``, and ``aggregates`` from the same pass, which may be null without rows."""
+    """What ``write`` returns for ``rows``, and ``aggregates`` over them from the same pass.
+
+    ``write`` must not shuffle the rows: Spark drops a shuffle that turns out empty, and the aggregates with it.
+    """
     observation = Observation()
     result = write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return result, dict.fromkeys(aggregates) | observation.get
+    return result, observation.get
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -278,7 +278,7 @@ class PriceStore:
         """Keep rows of the dimension for further use. The same pass notes their latest date, and sizes a new store."""
         latest = F.max("last_data_date").cast("string")
         kept, figures = observed(stocks, scratch_table, count=F.count("*"), latest_date=latest)
-        change.notes.setdefault("stock_buckets", self._wanted_buckets or suggested_buckets(figures["count"] or 0))
+        change.notes.setdefault("stock_buckets", self._wanted_buckets or suggested_buckets(figures["count"]))
         _raise_note(change, "latest_date", figures["latest_date"])
         return kept
 
@@ -328,7 +328,7 @@ class PriceStore:
             if name in STOCK_TABLES:
                 self._table(name, change.notes).replace(change, rows.to(StructType.fromDDL(STOCK_TABLES[name])))
             else:
-                prices = rows.to(StructType.fromDDL(STORED_PRICES)).select("*", buckets.number())
+                prices = buckets.arrange(rows.to(StructType.fromDDL(STORED_PRICES))).select("*", buckets.number())
                 _, figures = observed(prices, write_prices, largest_id=F.max("price_id"))
                 _raise_note(change, "largest_price_id", figures["largest_id"])
 

@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,11 +63,11 @@ class Change:
     ) -> None:
         """Replace the parts that occur in ``rows``, and those in ``emptied`` even if no row is left for them.
 
-        The ``layout`` of a part is its buckets, or just its order. Then a small part gets one file and a large one is
-        split over many tasks.
+        The ``layout`` is the buckets in which the rows are arranged, or just an order. Then a small part gets one file
+        and a large one is split over many tasks.
         """
         if isinstance(layout, Buckets):
-            layout.write(layout.arrange(rows), self.path(table), by)
+            layout.write(rows, self.path(table), by)
         else:
             write_parquet(rows.hint("rebalance", *by).sortWithinPartitions(*by, *layout), self.path(table), *by)
         prefix = f"{table}/version={self.version}/"
@@ -81,6 +82,8 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        # A marker never changes once it is there.
+        self._read_marker = lru_cache(4)(self.folder.read_text)
 
     def _is(self, state: str, version: int) -> bool:
         return self.folder.exists(f"{state}/{version:08d}")
@@ -98,7 +101,7 @@ class VersionedTables:
 
     def _marker(self, version: int | None) -> dict:
         version = self.latest() if version is None else version
-        return json.loads(self.folder.read_text(f"committed/{version:08d}")) if version else {"parts": {}, "notes": {}}
+        return json.loads(self._read_marker(f"committed/{version:08d}")) if version else {"parts": {}, "notes": {}}
 
     def parts(self, table: str, version: int | None = None) -> dict[str, int]:
         """The version that holds each part of ``table``, now or as of ``version``. A plain table is the part ``""``."""

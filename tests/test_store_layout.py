@@ -13,10 +13,11 @@ from barwright.catalog import jobs
 from barwright.operators import maintenance
 from barwright.operators.ranking import with_row_numbers
 from barwright.plans import loading, market, market_sql
+from barwright.schemas import TABLES
 from barwright.sources.bucketed import Buckets
 from barwright.sources.store import STOCKS_PER_BUCKET, PriceStore, suggested_buckets
 from tests.odd_market import NOW
-from tests.support import assert_same, day, land_market, run_sql, sample_dir, stored_bars
+from tests.support import assert_same, day, frame, land_market, run_sql, sample_dir, stored_bars
 from tests.test_plans import plan_of, shuffles
 
 
@@ -71,6 +72,14 @@ def test_a_correction_rewrites_one_bucket_and_asks_spark_for_no_totals(spark, tm
     assert_same(store.last_bars(), maintenance.last_bars(store.prices()))
 
 
+def test_a_store_may_start_empty(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path))
+    store.create(*(frame(spark, [], TABLES[name]) for name in ("stocks", "daily_prices")))
+    assert (store.latest_date(), store.bars().count(), store.last_bars().count()) == (None, 0, 0)
+    store.upsert(stored_bars(spark, A=[1, 2]), NOW)
+    assert (store.latest_date(), store.bars().count(), store.last_bars().count()) == (day(1), 2, 2)
+
+
 def test_buckets_keep_their_size_as_the_store_grows():
     assert [stocks / suggested_buckets(stocks) for stocks in (10**6, 10**9)] == [STOCKS_PER_BUCKET] * 2
 
