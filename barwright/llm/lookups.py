@@ -19,7 +19,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame):
         self.table, figures = observed(rows, scratch_table, size=F.count("*"))
-        self.size = figures["size"] or 0
+        self.size = figures["size"]
 
     def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
         """``rows`` with their partners in this table. Where that is too large to broadcast, hot keys are salted.
