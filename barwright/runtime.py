@@ -27,6 +27,8 @@ SESSION_CONFIG = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A bucket that is one sorted file need not be sorted again for a merge join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A load generates more classes than the default cache holds, and many of them again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -297,12 +297,12 @@ class PriceStore:
         return parts_of(bars, F.trunc("date", "month").alias("month"), self._buckets(self.tables.notes()).number())
 
     def _stored_near(self, bars: DataFrame) -> DataFrame:
-        """All stored bars of the parts that these belong in, with their symbol."""
+        """The stored bars of these bars' symbols, from only the parts that these belong in."""
         if not self.exists():
             return self.bars()
         months = bars.select("symbol", F.trunc("date", "month").alias("date")).distinct()
-        parts = self._parts_with(months.join(self.stocks().select("symbol", "stock_id"), "symbol"))
-        return self._with_symbol(self._prices_in(parts))
+        known = scratch_table(months.join(self.stocks().select("symbol", "stock_id"), "symbol"))
+        return self._prices_in(self._parts_with(known)).join(known.select("stock_id", "symbol").distinct(), "stock_id")
 
     def _with_symbol(self, prices: DataFrame) -> DataFrame:
         return prices.join(self.stocks().select("stock_id", "symbol"), "stock_id")
