@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.runtime import scratch_table
+from barwright.llm.lookups import Lookup
 
 # Half would give the smallest cascade; this costs a few more bits and takes a quarter of the passes.
 DEEPER_ERROR_RATE = 1 / 16
@@ -19,6 +19,9 @@ DEEPER_ERROR_RATE = 1 / 16
 # Spark can take a byte of a binary value as a number only by way of an ASCII character.
 _BITS_PER_BYTE = 7
 
+# Each level costs a few jobs, so the last ones are given more bits than their handful of keys would call for.
+_FEWEST_WORDS = 4
+
 
 def _byte_and_bit(key: Column, seed: int, probe: Column, size: int) -> tuple[Column, Column]:
     hashed = F.xxhash64(F.lit(seed), probe, key)
@@ -41,7 +44,7 @@ class BloomFilter:
     def of(cls, keys: DataFrame, count: int, error_rate: float, seed: int) -> Self:
         """The filter of the ``count`` values of the column ``key``."""
         probes = math.ceil(-math.log2(error_rate))
-        words = [0] * math.ceil(count * probes / math.log(2) / (8 * _BITS_PER_BYTE))
+        words = [0] * max(math.ceil(count * probes / math.log(2) / (8 * _BITS_PER_BYTE)), _FEWEST_WORDS)
         probed = keys.select("key", F.explode(_probes(probes)).alias("probe"))
         byte, bit = _byte_and_bit(F.col("key"), seed, F.col("probe"), 8 * len(words))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), byte % 8 * 8 + bit)
@@ -72,8 +75,9 @@ class BloomCascade:
         ``universe_size`` spares the pass that counts it, and cannot make the cascade wrong.
         """
         key = F.col("key")
-        inside = scratch_table(listed.select("key").dropna().distinct())
-        if not (count := inside.count()):
+        distinct = Lookup(listed.select("key").dropna().distinct())
+        inside, count = distinct.table, distinct.size
+        if not count:
             return cls(())
         distinct_keys = universe_size or universe.agg(F.approx_count_distinct("key")).first()[0]
         levels = [BloomFilter.of(inside, count, count / max(distinct_keys, 2 * count), seed=0)]
@@ -81,10 +85,10 @@ class BloomCascade:
         passed = universe.dropna(subset="key").where(levels[0].might_contain(key))
         flagged = passed.select("key", F.lit(False).alias("listed")).union(inside.select("key", F.lit(True)))
         outside = flagged.groupBy("key").agg(F.bool_or("listed").alias("listed")).where(~F.col("listed"))
-        wrong, others = scratch_table(outside.select("key")), inside
-        while count := wrong.count():
-            levels.append(BloomFilter.of(wrong, count, DEEPER_ERROR_RATE, seed=len(levels)))
-            wrong, others = others.where(levels[-1].might_contain(key)), wrong
+        wrong, others = Lookup(outside.select("key")), distinct
+        while wrong.size:
+            levels.append(BloomFilter.of(wrong.table, wrong.size, DEEPER_ERROR_RATE, seed=len(levels)))
+            wrong, others = Lookup(others.table.where(levels[-1].might_contain(key))), wrong
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:

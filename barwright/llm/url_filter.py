@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.bloom import BloomCascade
 from barwright.llm.corpus import ascii_lower
+from barwright.llm.lookups import Lookup
 from barwright.runtime import scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -35,6 +36,11 @@ def _precedence(key: Column) -> Column:
     return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
 
+def _with_keys(rows: DataFrame, keys: Column) -> DataFrame:
+    """Set ``keys`` behind a generator, or the optimizer would nest all steps into one expression that plans slowly."""
+    return rows.withColumn("keys", F.explode(F.array(keys)))
+
+
 def _judge(addresses: DataFrame, count: int, rules: DataFrame) -> DataFrame:
     """So many ``addresses``, with the ``rule`` and ``verdict`` replaced wherever one of these rules takes precedence.
 
@@ -45,9 +51,10 @@ def _judge(addresses: DataFrame, count: int, rules: DataFrame) -> DataFrame:
     if not depth:
         return addresses
 
-    def listed(keys: DataFrame, candidates: Column, per_address: int) -> Column:
-        universe = addresses.select(F.explode_outer(candidates).alias("key"))
-        return F.filter(candidates, BloomCascade.of(keys, universe, count * per_address).contains)
+    def with_listed(rows: DataFrame, candidates: Column, keys: DataFrame, per_address: int) -> DataFrame:
+        proposed = _with_keys(rows, candidates)
+        universe = proposed.select(F.explode_outer("keys").alias("key"))
+        return _with_keys(proposed, F.filter("keys", BloomCascade.of(keys, universe, count * per_address).contains))
 
     def with_paths(host: Column) -> Column:
         possible = F.filter(F.lit(sorted(lengths)), lambda length: length <= F.length("path"))
@@ -55,15 +62,15 @@ def _judge(addresses: DataFrame, count: int, rules: DataFrame) -> DataFrame:
 
     labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.", depth)))
     suffixes = F.transform(labels, lambda last: F.call_function("substring_index", F.col("host"), F.lit("."), -last))
-    hosts = listed(rules.select(F.col("host").alias("key")), suffixes, depth)
-    fitting = listed(rules, F.flatten(F.transform(hosts, with_paths)), len(lengths))
+    hosts = with_listed(addresses, suffixes, rules.select(F.col("host").alias("key")), depth)
+    fitting = with_listed(hosts, F.flatten(F.transform("keys", with_paths)), rules, len(lengths))
     blocking = BloomCascade.of(rules.where(F.col("verdict") == "block"), rules)
 
     best, earlier = F.col("best"), F.col("rule")
-    ranked = F.transform(F.concat(fitting, F.array(earlier)), _precedence)
-    decided = addresses.withColumn("best", F.array_max(ranked)["key"])
+    ranked = F.transform(F.concat("keys", F.array(earlier)), _precedence)
+    decided = fitting.withColumn("best", F.array_max(ranked)["key"])
     verdict = F.when(best.eqNullSafe(earlier), F.col("verdict")).when(blocking.contains(best), "block")
-    return decided.withColumns({"rule": best, "verdict": verdict.otherwise("allow")}).drop("best")
+    return decided.withColumns({"rule": best, "verdict": verdict.otherwise("allow")}).drop("best", "keys")
 
 
 def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -81,10 +88,10 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow")
     one without an id. A rule with a null path covers its whole host; one without a host or verdict, or whose path
     does not start with ``/``, fits nothing.
     """
-    rules, count = scratch_table(_usable(rules)), pages.count()
+    usable, count = Lookup(_usable(rules)), pages.count()
     judged = _addresses(pages).withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    parts = math.ceil(rules.count() / RULES_PER_PART)
+    parts = math.ceil(usable.size / RULES_PER_PART)
     for part in range(parts):
-        some = rules.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        some = usable.table.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
         judged = _judge(scratch_table(judged) if part else judged, count, some)
     return judged
