@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import texts
-from barwright.llm.lookups import COPIES_PER_SALT, only, without
+from barwright.llm.lookups import COPIES_PER_SALT, only, unknown_groups, without
 from barwright.operators.joins import hot_keys, salted_join
 from barwright.runtime import scratch_table
 from barwright.sources.filesystem import Folder
@@ -55,8 +55,9 @@ class DigestIndex:
 
     def admit(self, groups: DataFrame) -> None:
         """Append the rows of (``digest``, ``keep_id``) whose digest is new, as at most one file per bucket."""
+        new = unknown_groups(groups.repartition(self.buckets, "digest"), self.entries(), "digest", "keep_id")
         with self._in_catalog() as name:
-            self.join(groups, "left_anti").select("digest", "keep_id").write.insertInto(name)
+            new.select("digest", "keep_id").write.insertInto(name)
 
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:

@@ -69,7 +69,7 @@ class LineRuns:
         """The count of each of a batch's :func:`line_hashes` that no run knows to be common, by merge anti-joins."""
         counts = self._buckets.arrange(hashes.groupBy("hash").agg(F.count("*").alias("documents")))
         for run in sum(self.levels(), []):
-            counts = counts.join(run.where(F.col("documents") >= self.min_docs).hint("merge"), "hash", "left_anti")
+            counts = lookups.unknown_groups(counts, run.where(F.col("documents") >= self.min_docs), "hash", "documents")
         return counts
 
     def add(self, hashes: DataFrame, label: str) -> None:

@@ -64,6 +64,16 @@ def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _filter_by_id(docs, listed, "left_semi")
 
 
+def unknown_groups(groups: DataFrame, known: DataFrame, key: str, aggregate: str) -> DataFrame:
+    """The ``groups`` whose ``key`` is not in ``known``, by a sort-merge anti-join. Their ``aggregate`` is never null.
+
+    Naming that in the condition keeps Spark from joining first and grouping later, which would send all rows of a hot
+    key to one task.
+    """
+    keys = known.select(F.col(key).alias("_known")).hint("merge")
+    return groups.join(keys, (F.col(key) == F.col("_known")) & (F.col(aggregate) >= -(2**63)), "left_anti")
+
+
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, once per id; of different texts under one id, the greatest."""
     rows = texts(docs)

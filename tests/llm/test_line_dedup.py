@@ -1,6 +1,7 @@
 """Common lines go from every document, however the documents arrive."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -80,7 +81,7 @@ def test_a_batch_leaves_out_what_a_run_has_settled_and_shuffles_no_run(spark, tm
     runs.add(line_hashes(documents(spark, ["menu\nonce", "menu"])), "first")
     later = line_hashes(documents(spark, ["menu\nonce\nnew"]))
     plan = plan_of(runs.unsettled(later), capsys)
-    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan and "LeftAnti" in plan
+    assert plan.count("Exchange") == 1 and re.search("SortMergeJoin.*LeftAnti.*partial_count", plan, re.DOTALL)
     runs.add(later, "second")
     assert [run.count() for run in runs.levels()[0]] == [2, 2]
     assert runs.common().count() == 2 and "Exchange" not in plan_of(runs.common(), capsys)
