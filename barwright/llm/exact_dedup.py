@@ -18,7 +18,7 @@ class DigestIndex:
     """The SHA-256 ``digest`` of every text admitted so far, with the ``keep_id`` of the document that holds it.
 
     It is a Parquet table under ``path``, bucketed and sorted by digest, so a join with it shuffles only the new data.
-    The number of ``buckets``, by default that of the shuffle partitions, is fixed when the index is first made and is
+    The number of ``buckets``, by default that of the shuffle partitions, is chosen when the index is first made and is
     kept in its folder's name. Any later session can open it; there is one writer at a time.
     """
 
@@ -59,6 +59,16 @@ class DigestIndex:
         with self._in_catalog() as name:
             new.select("digest", "keep_id").write.insertInto(name)
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy under ``path`` with one sorted file per bucket, in as many ``buckets`` as here unless given.
+
+        Each batch adds a file to a bucket, and Spark has to sort a bucket of several files again for every join. This
+        index stays as it is, and a copy that was stopped can be repeated.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy.admit(self.entries())
+        return copy
+
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add a batch of documents to ``index``, and say for each which document holds its text.

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm import lookups, queries, queries_sql
@@ -50,6 +51,19 @@ def test_only_the_new_side_of_the_anti_join_is_shuffled(spark, tmp_path, capsys)
     assert re.search("SortMergeJoin .* LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 2, 6])
+def test_a_compacted_index_has_one_file_per_bucket_and_is_not_sorted_again(spark, tmp_path, capsys, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=3)
+    groups = spark.range(300).select(F.unhex(F.sha2(F.hex("id"), 256)).alias("digest"), F.col("id").alias("keep_id"))
+    for batch in range(3):
+        index.admit(groups.where(F.col("keep_id") % 3 == batch))
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "compact"), buckets)
+    assert_same(compact.entries(), groups)
+    assert len(list(tmp_path.glob("compact/*/*.parquet"))) == compact.buckets == (buckets or 3)
+    assert [plan_of(held.join(groups, "left_anti"), capsys).count("- Sort ") for held in (index, compact)] == [2, 1]
+
+
 def test_odd_rows_and_a_hot_text(spark, tmp_path, monkeypatch):
     docs = documents(spark, ODD_TEXTS + ["copy"] * 5_000, repeated=[0, 3, 3])
     last = len(ODD_TEXTS) + 4_999
