@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.corpus import WORD_TABLE, ascii_lower, map_utf8
-from barwright.llm.lookups import distinct_texts
+from barwright.llm.corpus import WORD_TABLE, ascii_lower, map_tasks, map_utf8, texts
+from barwright.llm.lookups import distinct_texts, without
 from barwright.runtime import scratch_table
 
 # A segment ends with the document that brings it to this much text, or to as many documents as a place can name.
@@ -78,6 +78,14 @@ class LexicalIndex:
         totals = lists.where(F.isnull("term")).select(F.sum("documents"), F.sum("occurrences")).first()
         return cls(lists, Bm25(*(total or 0 for total in totals), **tuning))
 
+    def doc_ids(self) -> DataFrame:
+        """The ``doc_id`` of every indexed document."""
+
+        def unpack(rows: Iterator[tuple[bytes]]) -> Iterator[list]:
+            return ([np.frombuffer(entries, MEMBER)["doc_id"]] for (entries,) in rows)
+
+        return map_tasks(self.lists.where(F.isnull("term")).select("entries"), unpack, "doc_id long")
+
 
 def _segments(docs: Iterator[tuple[int, bytes]], segment_bytes: int) -> Iterator[tuple[list[int], pa.Array]]:
     """The ids of each segment, and the words of each of its documents. One without words is in no segment."""
@@ -114,15 +122,29 @@ def _invert(segment: int, ids: list[int], words: pa.Array) -> Iterator[list]:
     yield np.full(len(holders), segment), encoded.dictionary, holders, np.bincount(codes), entries
 
 
+def _inverted(docs: DataFrame, segment_bytes: int, first_segment: int = 0) -> DataFrame:
+    def invert(rows: Iterator[tuple[int, bytes]]) -> Iterator[list]:
+        first = first_segment + (TaskContext.get().partitionId() << 32)
+        for segment, (ids, words) in enumerate(_segments(rows, segment_bytes), first):
+            yield from _invert(segment, ids, words)
+
+    return scratch_table(map_utf8(distinct_texts(docs), invert, _LISTS))
+
+
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> LexicalIndex:
     """Index every term of every document in one pass over the texts. Write its ``lists`` as Parquet to keep it.
 
     A null or empty text has no terms and does not count as a document, and a repeated row counts once.
     """
+    return LexicalIndex.of(_inverted(docs, segment_bytes))
 
-    def invert(rows: Iterator[tuple[int, bytes]]) -> Iterator[list]:
-        first = TaskContext.get().partitionId() << 32
-        for segment, (ids, words) in enumerate(_segments(rows, segment_bytes), first):
-            yield from _invert(segment, ids, words)
 
-    return LexicalIndex.of(scratch_table(map_utf8(distinct_texts(docs), invert, _LISTS)))
+def further_lists(index: LexicalIndex, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """The lists to append to those of ``index`` so that it covers ``docs`` too. Its own texts and lists are not read.
+
+    Lists hold counts and no scores, so the whole then ranks as if it had been built at once. An id that is indexed
+    already keeps its first text, and so a batch that comes again adds nothing.
+    """
+    known = texts(docs).select("doc_id").join(index.doc_ids(), "doc_id", "left_semi")
+    last = index.lists.where(F.isnull("term")).select(F.max("segment")).first()[0]
+    return _inverted(without(texts(docs), known), segment_bytes, (last or 0) + 1)

@@ -119,7 +119,8 @@ def pair_lists(index: LexicalIndex, blocks: Sequence[DataFrame]) -> DataFrame:
 
     MaxScore skips terms from the commonest on, so each ``term`` is paired with the ``partner`` before it in that
     order: fewer pairs than terms. A row has their largest ``joint_impact``, and as ``entries`` the places of the
-    documents with both. The lists serve any later query of this index in which both terms occur.
+    documents with both. The lists serve any later query of this index in which both terms occur, for as long as it has
+    the ``scoring`` that they name: more documents or another tuning change the impacts.
     """
 
     def work(queries: Queries, segments: Iterator[Segment]) -> Iterator[Iterable]:
@@ -134,7 +135,7 @@ def pair_lists(index: LexicalIndex, blocks: Sequence[DataFrame]) -> DataFrame:
                 yield map(list, zip(*rows))
 
     found = (_over_segments(_term_lists(index), index.scoring, block, work, _PAIR_LISTS) for block in blocks)
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found).withColumn("scoring", F.lit(repr(index.scoring)))
 
 
 def search(index: LexicalIndex, pairs: DataFrame, blocks: Sequence[DataFrame], k: int) -> DataFrame:
@@ -156,7 +157,9 @@ def search(index: LexicalIndex, pairs: DataFrame, blocks: Sequence[DataFrame], k
             doc_ids, scores = zip(*((best.doc_ids, best.scores) for best in leaders.values()))
             yield np.repeat(list(leaders), list(map(len, scores))), np.concatenate(doc_ids), np.concatenate(scores)
 
-    lists = _term_lists(index).unionByName(pairs)
+    # A joint impact of another scoring may be too low a bound, which would lose documents.
+    current = pairs.where(F.col("scoring") == repr(index.scoring)).drop("scoring")
+    lists = _term_lists(index).unionByName(current)
     found = reduce(DataFrame.union, (_over_segments(lists, index.scoring, block, work, _RESULTS) for block in blocks))
     order = [F.desc("score"), F.asc("doc_id")]
     in_heats = found.withColumn("heat", F.pmod(F.xxhash64("doc_id"), F.lit(_HEATS)))

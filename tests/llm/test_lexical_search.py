@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from barwright.llm import maxscore, queries, queries_sql
-from barwright.llm.lexical_index import LexicalIndex, build_index
+from barwright.llm.lexical_index import LexicalIndex, build_index, further_lists
 from barwright.llm.lexical_search import pair_lists, query_blocks, search
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_same, frame, run_sql, sample_dir
@@ -69,6 +69,22 @@ def test_any_segments_blocks_and_pair_lists_give_the_best_of_all_documents(spark
         assert sorted(map(tuple, found.collect())) == best_of_all(texts, items, k)
 
 
+def test_an_index_that_grew_by_batches_ranks_like_a_new_one_even_with_its_old_pair_lists(spark, tmp_path):
+    texts = zipf_texts(4, 500, 60) + ["filler " * 40] * 3000 + zipf_texts(5, 20, 60) + [None, ""]
+    items, path = dict(enumerate(zipf_texts(6, 30, 8))), f"{tmp_path}/lists"
+    docs, asked = documents(spark, texts, repeated=[3505]).coalesce(2), frame(spark, items.items(), ITEMS)
+    first = build_index(docs.where("doc_id < 500"), segment_bytes=4000)
+    old_pairs = pair_lists(first, query_blocks(first, asked))
+    first.lists.write.parquet(path)
+    further_lists(first, docs.where("doc_id >= 400")).write.parquet(path, mode="append")
+
+    grown = LexicalIndex.of(spark.read.parquet(path))
+    assert further_lists(grown, docs).isEmpty()
+    blocks, expected = query_blocks(grown, asked), best_of_all(texts, items, 3)
+    for pairs in (pair_lists(grown, blocks), old_pairs):
+        assert sorted(map(tuple, search(grown, pairs, blocks, 3).collect())) == expected
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a")]), ([None, "..."], [(1, "a")]), (["a", "b"], [])])
 def test_nothing_to_search_or_to_search_for(spark, texts, items):
     index = build_index(documents(spark, texts))
