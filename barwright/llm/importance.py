@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import WORD_TABLE, map_utf8
-from barwright.llm.lookups import distinct_texts
+from barwright.llm.lookups import distinct_texts, only
 from barwright.operators.ranking import with_row_numbers
 from barwright.runtime import scratch_table
 
@@ -120,3 +120,8 @@ def resample(
     ranked = with_row_numbers(scored, [too_short, F.desc("score"), "doc_id"], "rank")
     rank = F.when(F.col("rank") <= drawn, F.col("rank"))
     return ranked.select("doc_id", "n_features", "weight", "score", rank.alias("rank"), "n_words")
+
+
+def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """The documents that have a rank in a result of :func:`resample`, with all their columns and repeated rows."""
+    return only(docs, draw.where(F.isnotnull("rank")))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from barwright.llm import queries
-from barwright.llm.importance import Features, resample
+from barwright.llm.importance import Features, drawn_documents, resample
 from tests.llm.support import ODD_TEXTS, assert_includes, by_id, documents, jumbles, sample_column, words
 from tests.support import frame, sample_dir
 
@@ -64,8 +64,11 @@ def test_the_draw_favours_the_target(spark):
     topics = [words(rng, 30), words(rng, 30)]
     texts = [" ".join(rng.choices(topics[number % 2], k=40)) for number in range(400)]
     target = frame(spark, [(" ".join(rng.choices(topics[0], k=20_000)),)], "text string")
-    drawn = [doc_id for doc_id, row in by_id(resample(documents(spark, texts), target)).items() if row["rank"]]
+    docs = documents(spark, texts)
+    draw = resample(docs, target)
+    drawn = [doc_id for doc_id, row in by_id(draw).items() if row["rank"]]
     assert len(drawn) == 100 and sum(doc_id % 2 for doc_id in drawn) < 10
+    assert by_id(drawn_documents(docs, draw)) == by_id(docs.where(docs.doc_id.isin(drawn)))
 
 
 def test_an_empty_table_stays_empty(spark):
