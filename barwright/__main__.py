@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--gap-fill", choices=["ffill", "zero", "drop"], help="how a watchlist treats a member's missing day")
     option("--files-per-batch", type=int, help="most input files in one micro-batch of a stream")
     option("--buckets", type=int, help="groups of stocks into which a new store or stream splits its tables")
+    option("--grace-days", type=int, help="days for which a replaced copy of stored prices is kept for its readers")
     option("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     return parser
 

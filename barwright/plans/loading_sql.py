@@ -81,3 +81,10 @@ REFRESH_DATE_RANGES = f"""
 SELECT stock_id, symbol, min(date) AS first_data_date, max(date) AS last_data_date,
     CASE WHEN count(date) > 0 THEN {NOW} ELSE s.updated_at END AS updated_at
 FROM stocks s LEFT JOIN daily_prices USING (stock_id) GROUP BY stock_id, symbol, s.updated_at"""
+
+STORE_RETENTION = f"""
+SELECT copy_id, bucket_id, month, size_bytes, lead(copy_id) OVER part AS superseded_by,
+    lead(committed_at) OVER part AS superseded_at, superseded_at + INTERVAL 7 DAY AS removable_at,
+    removable_at <= {NOW} AS removable
+FROM store_copies WHERE committed_at IS NOT NULL
+WINDOW part AS (PARTITION BY bucket_id, month ORDER BY committed_at, copy_id) QUALIFY superseded_by IS NOT NULL"""

@@ -28,6 +28,9 @@ TABLES = {
     "watchlists": "watchlist_id bigint, symbol string, added_at timestamp_ntz",
     "dashboard_requests": """
         request_id bigint, requested_at timestamp_ntz, symbols array<string>, start_date date, end_date date""",
+    "store_copies": """
+        copy_id bigint, bucket_id bigint, month date, written_at timestamp_ntz, committed_at timestamp_ntz,
+        size_bytes bigint""",
 }
 
 STORED_STOCKS = TABLES["stocks"] + ", first_data_date date, last_data_date date, stale_from date"

@@ -29,6 +29,7 @@ class Settings:
         files_per_batch: The most input files in one micro-batch of a stream; unset takes all that have landed.
         buckets: The groups of stocks into which a new store splits each month, and a new stream its per-symbol
             tables. Unset, each gets about 20,000 stocks.
+        grace_days: For how many days of 24 hours a replaced copy of stored prices is kept for its readers.
     """
 
     as_of: datetime = datetime(2026, 2, 25, 20, 0)
@@ -47,6 +48,7 @@ class Settings:
     output_dir: str | None = None
     files_per_batch: int | None = None
     buckets: int | None = None
+    grace_days: int = 7
 
     @property
     def today(self) -> date:

@@ -168,12 +168,6 @@ class VersionedTables:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
         return reader.parquet(*paths).select(schema.names)
 
-    def superseded(self, table: str) -> list[str]:
-        """The folders that newer copies have replaced. A retention policy may delete them once no reader is left."""
-        ever = {held for version in self._history() for held in self.parts(table, version).items()}
-        replaced = sorted(ever - self.parts(table).items())
-        return [self.folder.path(f"{table}/version={version}/{part}") for part, version in replaced]
-
     def discard(self, table: str, label: str) -> None:
         """Delete the intermediate files that the changes labeled ``label`` wrote for ``table``, and nothing else."""
         for version in self._attempts(label):

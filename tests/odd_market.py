@@ -255,6 +255,15 @@ def _selections(rng: random.Random, symbols: list[str]) -> list[list]:
     return chosen + [rng.choices([*symbols, None, "NOSUCH"], k=rng.randrange(2, 7)) for _ in range(25)]
 
 
+def _store_copies(rng: random.Random) -> list[tuple]:
+    months = [date(1970, 1, 1), date(2026, 1, 1), date(2026, 2, 1)]
+    commits = [None, *(NOW - timedelta(days=back) for back in (-1, 0, 6, 7, 8, 400))]
+    return [
+        (2**33 + number, rng.choice([0, number // 3]), rng.choice(months), NOW, rng.choice(commits), size)
+        for number, size in enumerate(rng.choices([None, 0, 2**40], k=120))
+    ]
+
+
 def build(folder: Path, seed: int = 7) -> Path:
     rng = random.Random(seed)
     histories = _histories(rng)
@@ -279,6 +288,7 @@ def build(folder: Path, seed: int = 7) -> Path:
             (number, NOW - timedelta(hours=rng.randrange(900)), symbols, rng.choice(bounds), rng.choice(bounds))
             for number, symbols in enumerate([None, [], *lists, *lists])
         ],
+        "store_copies": _store_copies(rng),
     }
     for name, rows in tables.items():
         land(folder, name, rows)

@@ -1,16 +1,18 @@
 """The price store: merges, the dimension, and what a stop in mid-write leaves behind."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import numpy as np
 import pytest
 
 from barwright.operators import maintenance
+from barwright.operators.retention import superseded_copies
 from barwright.plans import indicators_sql, loading, loading_sql, market_sql, periods, periods_sql, stored_indicators
 from barwright.schemas import STORED_INDICATORS, TABLES, VALUE_COLUMNS
 from barwright.sources.store import PriceStore
+from barwright.sources.store_copies import copies_on_disk
 from barwright.sources.versioned import Change, VersionedTables
 from tests.odd_market import NOW
 from tests.support import assert_same, column, frame, land, price, run_sql, sample_dir
@@ -65,7 +67,7 @@ def test_an_upsert_wins_only_in_the_columns_it_has_and_rewrites_only_its_months(
         store.stocks().select("stock_id", "company_name", "first_data_date", "last_data_date").collect()
     )
     assert (known, new[1:]) == ((5, "Known", JANUARY, FEBRUARY), ("NEW Inc.", MARCH, MARCH))
-    assert store.tables.superseded("daily_prices") == [
+    assert column(superseded_copies(copies_on_disk(store), NOW, timedelta(0)), "path", "copy_id") == [
         f"file:{tmp_path}/store/daily_prices/version=1/month=2026-02-01/bucket=0"
     ]
     assert column(before, "close") == [10, 10]
