@@ -91,7 +91,7 @@ class PriceStore:
     """Stocks and prices under one root, keyed by ``symbol`` and by ``(stock_id, date)``.
 
     All tables lie in the same Spark buckets of ``stock_id``, so windows per stock, joins among them and the stored
-    side of a load need no shuffle. A store keeps the number of ``buckets`` that it started with.
+    side of a load need no shuffle. Their number is ``buckets`` at first, and only :meth:`resize` changes it.
 
     A load changes all tables in one commit. Of the prices it rewrites only the parts that it has bars for, each one
     month of one bucket, and elsewhere only its own stocks' rows. Repeating a load leaves the same bars and ids; one
@@ -236,6 +236,30 @@ class PriceStore:
             }
             self._write(change, tables, emptied=parts)
 
+    def resize(self, buckets: int | None = None) -> None:
+        """Spread all tables over another number of buckets, in one commit. No row changes, nor any earlier snapshot.
+
+        Without a number, this happens only once the buckets have twice their target size, and brings them back to it.
+        So it may be called after every load, and all its rewrites together cost at most twice the last one.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"There is no price store at {self.root}")
+        notes = self.tables.notes()
+        current = self._buckets(notes).count
+        if buckets is None:
+            stocks = self.stocks().count()
+            buckets = suggested_buckets(stocks) if stocks >= 2 * current * STOCKS_PER_BUCKET else current
+        if not 1 <= buckets <= _MOST_BUCKETS:
+            raise ValueError(f"A store has 1 to {_MOST_BUCKETS} buckets, not {buckets}")
+        if buckets == current:
+            return
+        tables = {name: self._read(name) for name in STOCK_TABLES if notes.get(name)}
+        with self.tables.change("resize") as change:
+            change.notes["stock_buckets"] = buckets
+            for name in tables:
+                self._table(name, change.notes).clear(change)
+            self._write(change, tables | {"daily_prices": self.prices()}, emptied=self.tables.parts("daily_prices"))
+
     def _load(
         self, bars: DataFrame, as_of: datetime, label: str | None, choose: Callable[[DataFrame], DataFrame]
     ) -> int:
@@ -314,7 +338,7 @@ class PriceStore:
         held = self.tables.parts("daily_prices", version)
         folders = [f"version={written}/{part}" for part, written in held.items() if part in parts]
         path, schema = self.tables.folder.path("daily_prices"), f"{STORED_PRICES}, version int, bucket int"
-        rows = self._buckets(self.tables.notes()).read_folders(self.spark, path, schema, folders)
+        rows = self._buckets(self.tables.notes(version)).read_folders(self.spark, path, schema, folders)
         return rows.drop("version", "bucket")
 
     def _write(self, change: Change, tables: dict[str, DataFrame], emptied: Collection[str] = ()) -> None:

@@ -15,6 +15,8 @@ from barwright.operators.ranking import with_row_numbers
 from barwright.plans import loading, market, market_sql
 from barwright.schemas import TABLES
 from barwright.sources.bucketed import Buckets
+from barwright.sources.filesystem import Folder
+from barwright.sources.indicator_store import IndicatorStore
 from barwright.sources.store import STOCKS_PER_BUCKET, PriceStore, suggested_buckets
 from tests.odd_market import NOW
 from tests.support import assert_same, day, frame, land_market, run_sql, sample_dir, stored_bars
@@ -84,6 +86,38 @@ def test_buckets_keep_their_size_as_the_store_grows():
     assert [stocks / suggested_buckets(stocks) for stocks in (10**6, 10**9)] == [STOCKS_PER_BUCKET] * 2
 
 
+def test_a_resized_store_has_the_same_rows_and_snapshots_and_takes_further_loads(spark, tmp_path, monkeypatch):
+    land_market(tmp_path, **{"".join(letters): [10] * 35 for letters in product("ABCD", repeat=2)})
+    store = IndicatorStore(spark, str(tmp_path / "store"), buckets=2)
+    store.create(*(spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("stocks", "daily_prices")))
+    readers = (store.prices, store.stocks, store.last_bars)
+    before = [read().toArrow() for read in readers]
+
+    monkeypatch.setattr("barwright.sources.store.STOCKS_PER_BUCKET", 5)
+    store.resize()
+    assert store.tables.latest() == 1
+
+    def stop(*_) -> None:
+        raise OSError("stopped before the commit")
+
+    monkeypatch.setattr("barwright.sources.store.STOCKS_PER_BUCKET", 3)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "publish", stop)
+        store.resize()
+    assert store.tables.notes()["stock_buckets"] == 2
+    for wanted, buckets in ((None, 6), (3, 3)):
+        store.resize(wanted)
+        assert store.tables.notes()["stock_buckets"] == buckets
+        for read, rows in zip(readers, before):
+            assert_same(read(), rows)
+    assert [row["count"] for row in store.rewritten_since(0, 1).groupBy("stock_id").count().collect()] == [35] * 16
+
+    store.upsert(stored_bars(spark, AA=[None] * 34 + [23]), NOW)
+    store.refresh_indicators()
+    assert store.bars().where("close <> 10").select("symbol", "date", "ema_12").collect() == [("AA", day(34), 12)]
+    assert store.prices().count() == 16 * 35
+
+
 def test_recent_reports_of_a_default_store_open_no_month(spark, tmp_path, settings):
     folder, stored = sample_dir("sf0.1"), replace(settings, store_dir=str(tmp_path / "store"))
     loading.build_price_store(spark, folder, stored)
