@@ -14,6 +14,7 @@ from tests.support import day, land, land_market, stored_bars
 JOBS = [
     "refresh_indicators",
     "price_lineage",
+    "upsert_prices",
 ]
 
 
