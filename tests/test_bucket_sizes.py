@@ -15,6 +15,7 @@ JOBS = [
     "refresh_indicators",
     "price_lineage",
     "upsert_prices",
+    "insert_new_prices",
 ]
 
 
