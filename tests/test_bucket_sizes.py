@@ -49,3 +49,9 @@ def test_a_store_is_resized_once_its_bars_have_doubled(spark, tmp_path, monkeypa
         monkeypatch.setattr("barwright.sources.store.BARS_PER_BUCKET", bars_per_bucket)
         store.resize()
         assert (store.tables.notes()["stock_buckets"], store.bars().count()) == (buckets, 20)
+
+
+def test_a_long_feed_spreads_the_histories_and_their_store(spark, market, settings, output):
+    land(market, "raw_bars", [(2 + back, "AA", day(4 - back), 9, 9, 9, 9, 1, NOW) for back in range(17 * 16 - 1)])
+    assert jobs()["incremental_refresh"](spark, market, settings).count() == 17 * 16
+    assert (output / "refresh/_buckets/17").exists() and store_buckets(output) == 17
