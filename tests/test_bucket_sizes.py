@@ -16,6 +16,7 @@ JOBS = [
     "price_lineage",
     "upsert_prices",
     "insert_new_prices",
+    "offline_csv_load",
 ]
 
 
