@@ -17,6 +17,7 @@ JOBS = [
     "upsert_prices",
     "insert_new_prices",
     "offline_csv_load",
+    "daily_price_load",
 ]
 
 
