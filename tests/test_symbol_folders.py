@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.plans import feed
 from barwright.sources.csv_files import read_symbol_csv, write_symbol_csv
 from barwright.sources.filesystem import Folder
 from barwright.sources.versioned import VersionedTables
-from tests.support import day, frame, price, stored_bars
+from tests.odd_market import NOW
+from tests.support import day, frame, land, price, stored_bars
 
 
 def contents(folder) -> dict[str, bytes]:
@@ -64,3 +66,9 @@ def test_the_tasks_delete_the_folders_of_finished_and_failed_writes(spark, tmp_p
     tables.discard("processed", "today")
     assert left_to_the_driver == []
     assert [(folder.name, len(contents(folder))) for folder in tmp_path.glob("processed/*")] == [("version=3", 3)]
+
+
+def test_the_transform_job_creates_only_one_file_per_symbol(spark, tmp_path, settings, output):
+    land(tmp_path, "raw_bars", [(seq, symbol, day(seq), 1, 2, 1, 1.5, 7, NOW) for seq, symbol in enumerate("ABAB")])
+    feed.enrich_bars(spark, tmp_path, settings)
+    assert sorted(file.parent.name for file in output.glob("processed/*/*")) == ["ticker=A", "ticker=B"]
