@@ -19,6 +19,7 @@ JOBS = [
     "offline_csv_load",
     "daily_price_load",
     "backfill_indicators",
+    "build_price_store",
 ]
 
 
