@@ -1,19 +1,26 @@
 """The signal as it stood on each day, before later deliveries corrected or filled in its bars."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import finance
 from barwright.functions.finance import SIGNAL_BARS
 from barwright.functions.numeric import finite
+from barwright.functions.vectors import array_sum
 from barwright.functions.windows import Series
-from barwright.operators.ranking import top_per_group
 
 # A close within this share of its average from a threshold counts as lying on it.
 _NOISE = 1e-9
 
 _FINAL = ("final_close", "final_sma_20", "final_position")
 
+_STEPS_PER_BLOCK = 32
+
+# A task sorts its symbols' rows several times over, which Spark cannot tell from the few bytes that it shuffles.
+_DELIVERIES_PER_TASK = 500_000
+
 
 def _position(close: Column, average: Column) -> Column:
     return finance.market_position(close + F.signum(average - close) * average * _NOISE, average, 1)
@@ -31,29 +38,30 @@ def _closes_by_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fetch_days(closes: DataFrame) -> DataFrame:
-    """Each symbol's days, numbered by ``step`` up to its ``last_step``, with the ``known_bars`` by then."""
+def _changes(raw: DataFrame) -> DataFrame:
+    """Per symbol and day ``as_of``: each ``close`` that changed, and one row without a close for all that did not.
+
+    The days are numbered by ``step`` up to the symbol's ``last_step``, and have the ``known_bars`` by then.
+    """
+    is_change = F.isnotnull("as_of") & ~F.col("close").eqNullSafe(F.col("before"))
+    changed = (F.when(is_change, F.col(name)).alias(name) for name in ("date", "close"))
+    tasks = max(math.ceil(raw.count() / _DELIVERIES_PER_TASK), raw.sparkSession.sparkContext.defaultParallelism)
     days = Window.partitionBy("symbol").orderBy("as_of")
-    return closes.groupBy("symbol", "as_of").agg(F.count_if(F.isnull("before")).alias("new_bars")).select(
-        "symbol",
-        "as_of",
-        F.sum("new_bars").over(days).alias("known_bars"),
-        F.row_number().over(days).alias("step"),
-        F.count("*").over(Window.partitionBy("symbol")).alias("last_step"),
+    return (
+        _closes_by_day(raw.where(F.isnotnull("symbol")))
+        .groupBy("symbol", "as_of", *changed)
+        .agg(F.count_if(F.isnull("before")).alias("new_bars"))
+        .repartition(tasks, "symbol")
+        .withColumns({"known_bars": F.sum("new_bars").over(days), "step": F.dense_rank().over(days)})
+        .withColumn("last_step", F.max("step").over(Window.partitionBy("symbol")))
     )
 
 
-def point_in_time_signals(raw: DataFrame) -> DataFrame:
-    """Per symbol and day of a fetch: the last bar, average and signal known then, and the same with hindsight.
-
-    Deliveries are reduced bar by bar to those that changed a close, so a symbol that is fetched all day is no hot key.
-    A close is repeated only for the days until it is corrected or the 20 bars after it are known, not for all days.
-    """
-    closes, series = _closes_by_day(raw), Series("symbol")
-    days = _fetch_days(closes)
-    changes = closes.where(~F.col("close").eqNullSafe(F.col("before"))).join(days, ["symbol", "as_of"])
-    bars = changes.groupBy("symbol", "date", "last_step").agg(
-        F.sort_array(F.collect_list(F.struct("step", "close"))).alias("versions")
+def _versions(changes: DataFrame) -> DataFrame:
+    """Each change with its bar's final values, and the step ``end`` by which it is corrected or too old to count."""
+    series = Series("symbol", "is_bar")
+    bars = changes.groupBy("symbol", F.isnotnull("close").alias("is_bar"), "date", "last_step").agg(
+        F.sort_array(F.collect_list(F.struct("step", "as_of", "known_bars", "close"))).alias("versions")
     )
     later = series.ordered.rowsBetween(1, SIGNAL_BARS)
     displaced = F.when(F.count("*").over(later) == SIGNAL_BARS, F.max(F.col("versions")[0]["step"]).over(later))
@@ -61,22 +69,46 @@ def point_in_time_signals(raw: DataFrame) -> DataFrame:
         bars.withColumn("final_close", F.element_at("versions", -1)["close"])
         .withColumn("final_sma_20", finite(series.strict(F.avg, "final_close", SIGNAL_BARS)))
         .withColumn("final_position", _position(F.col("final_close"), F.col("final_sma_20")))
-        .withColumn("end", F.least(displaced, F.col("last_step") + 1))
+        .withColumn("end", F.when(F.col("is_bar"), F.least(displaced, F.col("last_step") + 1)).otherwise(0))
+    )
+
+    def with_end(version: Column, place: Column) -> Column:
+        return version.withField("end", F.least("end", F.get("versions", place + 1)["step"]))
+
+    return settled.select("symbol", "date", *_FINAL, F.inline(F.transform("versions", with_end)))
+
+
+def _blocks(versions: DataFrame) -> DataFrame:
+    """Per symbol and block of steps: its ``days``, and the closes ``standing`` on any of them, newest bar first."""
+    step, end = F.col("step"), F.col("end")
+    first, last = (F.floor(bound / _STEPS_PER_BLOCK) for bound in (step, F.greatest(step, end - 1)))
+    day = F.when(first == F.col("block"), F.struct("step", "as_of", "known_bars"))
+    standing = F.when(step < end, F.struct("date", "step", "end", "close", *_FINAL))
+    return (
+        versions.withColumn("block", F.explode(F.sequence(first, last)))
+        .groupBy("symbol", "block")
+        .agg(F.collect_set(day).alias("days"), F.sort_array(F.collect_list(standing), asc=False).alias("standing"))
     )
 
-    def steps_of(version: Column, place: Column) -> Column:
-        end = F.least("end", F.get("versions", place + 1)["step"])
-        steps = F.when(version["step"] < end, F.sequence(version["step"], end - 1))
-        return F.struct(steps.alias("steps"), version["close"].alias("close"))
-
-    versions = settled.select("symbol", "date", *_FINAL, F.inline(F.transform("versions", steps_of)))
-    standing = versions.withColumn("step", F.explode("steps")).drop("steps")
-    recent = top_per_group(standing, ["symbol", "step"], [F.desc("date")], SIGNAL_BARS, "recency")
-    signals = recent.groupBy("symbol", "step").agg(
-        *(F.max_by(name, "date").alias(name) for name in ("date", "close", *_FINAL)),
-        F.when(F.count("*") == SIGNAL_BARS, finite(F.avg("close"))).alias("sma_20"),
+
+def point_in_time_signals(raw: DataFrame) -> DataFrame:
+    """Per symbol and day of a fetch: the last bar, average and signal known then, and the same with hindsight.
+
+    Deliveries are reduced bar by bar to those that changed a close, so a symbol that is fetched all day is no hot key.
+    A close stands until it is corrected or the 20 bars after it are known. It is copied once per block of those days,
+    not once per day, and each day picks its 20 closes from its block, so about as many rows are sorted as came in.
+    """
+    step = F.col("step")
+    known = F.filter("standing", lambda version: (version["step"] <= step) & (step < version["end"]))
+    total = array_sum(F.col("recent"), lambda version: version["close"])
+    signals = (
+        _blocks(_versions(_changes(raw)))
+        .select("symbol", "standing", F.inline("days"))
+        .withColumn("recent", F.slice(known, 1, SIGNAL_BARS))
+        .withColumn("mean", F.when(F.size("recent") == SIGNAL_BARS, total / SIGNAL_BARS))
+        .withColumn("last", F.explode(F.slice("recent", 1, 1)))
+        .withColumns({name: F.when(F.isnotnull("last.date"), F.col("last")[name]) for name in ("close", *_FINAL)})
+        .withColumn("sma_20", finite(F.col("mean")))
     )
     position = _position(F.col("close"), F.col("sma_20")).alias("market_position")
-    return days.join(signals, ["symbol", "step"]).select(
-        "symbol", "as_of", "known_bars", "date", "close", "sma_20", position, *_FINAL
-    )
+    return signals.select("symbol", "as_of", "known_bars", "last.date", "close", "sma_20", position, *_FINAL)

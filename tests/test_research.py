@@ -1,15 +1,18 @@
 """Hand-computed cases for the fetch plan, the signal history, factor portfolios, risk shares and candles."""
 
 import math
+import random
 from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
 
-from barwright.plans import dashboard, ingestion, research, watchlists
+from barwright.operators import hindsight
+from barwright.plans import dashboard, ingestion, research, research_sql, watchlists
 from barwright.streaming import candles
 from tests.odd_market import NOW, daily_body, quote_body
-from tests.support import column, day, land, land_market, price
+from tests.support import assert_same, column, day, land, land_market, price, run_sql
+from tests.test_plans import plan_of, shuffles
 
 
 def test_the_fetch_plan_counts_gaps_reuses_answers_and_keeps_to_the_limits(spark, tmp_path):
@@ -45,6 +48,23 @@ def test_a_signal_knows_nothing_that_was_fetched_later(spark, tmp_path):
     ]
 
 
+def test_a_long_signal_history_with_late_bars_and_corrections_comes_from_one_pass(spark, tmp_path, capsys):
+    rng, deliveries = random.Random(5), []
+    for symbol, number in product("AB", range(150)):
+        delays = [rng.choice([0] * 8 + [3, 70]), *rng.sample(range(90), rng.randrange(3))]
+        deliveries += [(symbol, day(number), rng.choice([9, 10, 12]), number + delay) for delay in delays]
+    deliveries.sort(key=lambda delivery: delivery[-1] + rng.randrange(4))
+    rows = [
+        (seq, symbol, when, 1, 1, 1, close, 1, NOW + timedelta(days=fetched))
+        for seq, (symbol, when, close, fetched) in enumerate(deliveries)
+    ]
+    land(tmp_path, "raw_bars", rows)
+    signals = hindsight.point_in_time_signals(spark.read.parquet(f"{tmp_path}/raw_bars.parquet"))
+    plan = plan_of(signals, capsys)
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 4)
+    assert_same(signals, run_sql(tmp_path, research_sql.POINT_IN_TIME_SIGNALS))
+
+
 def test_ties_share_a_fifth_and_a_stock_that_stops_still_counts(spark, tmp_path):
     def series(january: float, february: float) -> list:
         return [100] * 30 + [january] + [february] * 28
