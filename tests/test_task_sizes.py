@@ -1,13 +1,47 @@
 """More bars make more tasks and not larger ones, whatever the session's shuffle partitions, and the same rows."""
 
+from collections import Counter
 from dataclasses import replace
+from itertools import product
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from barwright.operators import maintenance
-from barwright.plans import daily
+from barwright.plans import daily, loading, loading_sql
 from barwright.sources.indicator_store import IndicatorStore
 from barwright.sources.store import PriceStore
 from tests.odd_market import NOW, daily_body
-from tests.support import assert_same, day, land, land_market, stored_bars
+from tests.support import assert_same, day, land, land_market, run_sql, stored_bars
+
+SYMBOLS = ["".join(letters) for letters in product("ABCDEFGH", repeat=2)]
+DAYS = 120
+BARS_PER_TASK = 400
+
+# Hashing shares so few stocks unevenly. A quarter of the market, which is one bucket, is far more.
+MOST_BARS = 3 * BARS_PER_TASK
+
+
+@pytest.fixture
+def market(tmp_path, monkeypatch) -> Path:
+    """Stored bars for twenty tasks, and in each feed as many that end three days later."""
+    monkeypatch.setattr("barwright.runtime.BARS_PER_TASK", BARS_PER_TASK, raising=False)
+    land_market(tmp_path, **dict.fromkeys(SYMBOLS, [10, 11, 13] * (DAYS // 3)))
+    days = [day(3 + number) for number in range(DAYS)]
+    land(tmp_path, "raw_bars", [(seq, *bar, 9, 9, 9, 9, 1, NOW) for seq, bar in enumerate(product(SYMBOLS, days))])
+    return tmp_path
+
+
+def most_written_by_a_task(folder: Path) -> int:
+    written = Counter()
+    for file in folder.rglob("part-*.parquet"):
+        written[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return max(written.values())
+
+
+def files_per_part(prices: Path) -> set[int]:
+    return set(Counter(file.parent for file in prices.rglob("part-*.parquet")).values())
 
 
 def test_a_small_first_day_does_not_fix_the_buckets_of_later_ones(spark, tmp_path, settings, output, monkeypatch):
@@ -36,3 +70,14 @@ def test_a_load_that_spreads_the_store_keeps_other_stocks_states_and_snapshots(s
     assert_same(grown.stocks(), fixed.stocks())
     assert_same(grown._read("indicator_state"), fixed._read("indicator_state"))
     assert_same(grown.last_bars(), maintenance.last_bars(grown.prices()))
+
+
+def test_a_first_load_shares_each_bucket_among_tasks(spark, market, settings, output):
+    rows = loading.upsert_prices(spark, market, settings)
+    assert most_written_by_a_task(output / "store/daily_prices") <= MOST_BARS
+    assert files_per_part(output / "store/daily_prices") == {1}
+    assert_same(rows, run_sql(market, loading_sql.UPSERT_PRICES))
+    store = PriceStore(spark, str(output / "store"))
+    store.upsert(stored_bars(spark, AA=[7] * DAYS), NOW)
+    assert store.prices().count() == len(SYMBOLS) * (DAYS + 3)
+    assert_same(store.last_bars(), maintenance.last_bars(store.prices()))
