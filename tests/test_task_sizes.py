@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators import maintenance
 from barwright.plans import daily, loading, loading_sql
@@ -40,6 +42,22 @@ def most_written_by_a_task(folder: Path) -> int:
     return max(written.values())
 
 
+def most_in_a_task(rows: DataFrame) -> int:
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
+def watch(monkeypatch, module, name: str) -> list[DataFrame]:
+    """A list that receives whatever the function ``name`` returns from now on."""
+    function, results = getattr(module, name), []
+
+    def noting(*arguments) -> DataFrame:
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, noting)
+    return results
+
+
 def files_per_part(prices: Path) -> set[int]:
     return set(Counter(file.parent for file in prices.rglob("part-*.parquet")).values())
 
@@ -81,3 +99,11 @@ def test_a_first_load_shares_each_bucket_among_tasks(spark, market, settings, ou
     store.upsert(stored_bars(spark, AA=[7] * DAYS), NOW)
     assert store.prices().count() == len(SYMBOLS) * (DAYS + 3)
     assert_same(store.last_bars(), maintenance.last_bars(store.prices()))
+
+
+def test_absent_bars_are_found_in_small_tasks(spark, market, settings, monkeypatch):
+    bars = enumerate(product(SYMBOLS, map(day, range(-DAYS, 0))), 10**6)
+    land(market, "raw_bars", [(seq, *bar, 8, 8, 8, 8, 1, NOW) for seq, bar in bars])
+    absent = watch(monkeypatch, maintenance, "absent_bars")
+    assert_same(loading.insert_new_prices(spark, market, settings), run_sql(market, loading_sql.INSERT_NEW_PRICES))
+    assert most_in_a_task(*absent) <= BARS_PER_TASK
