@@ -32,6 +32,8 @@ def market(tmp_path, monkeypatch) -> Path:
     land_market(tmp_path, **dict.fromkeys(SYMBOLS, [10, 11, 13] * (DAYS // 3)))
     days = [day(3 + number) for number in range(DAYS)]
     land(tmp_path, "raw_bars", [(seq, *bar, 9, 9, 9, 9, 1, NOW) for seq, bar in enumerate(product(SYMBOLS, days))])
+    content = "\n".join([",open,high,low,close,volume", *(f"{date},9,9,9,9,1" for date in days)])
+    land(tmp_path, "processed_files", [(n, f"{name}_transformed.csv", NOW, content) for n, name in enumerate(SYMBOLS)])
     return tmp_path
 
 
@@ -107,3 +109,9 @@ def test_absent_bars_are_found_in_small_tasks(spark, market, settings, monkeypat
     absent = watch(monkeypatch, maintenance, "absent_bars")
     assert_same(loading.insert_new_prices(spark, market, settings), run_sql(market, loading_sql.INSERT_NEW_PRICES))
     assert most_in_a_task(*absent) <= BARS_PER_TASK
+
+
+def test_csv_files_are_shared_among_tasks_by_their_lines(spark, market, settings, output):
+    assert_same(loading.offline_csv_load(spark, market, settings), run_sql(market, loading_sql.OFFLINE_CSV_LOAD))
+    assert most_written_by_a_task(output / "store/incoming") <= MOST_BARS
+    assert most_written_by_a_task(output / "store/daily_prices") <= MOST_BARS
