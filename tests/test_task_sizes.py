@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import maintenance
-from barwright.plans import daily, loading, loading_sql
+from barwright.plans import daily, daily_sql, loading, loading_sql
 from barwright.sources.indicator_store import IndicatorStore
 from barwright.sources.store import PriceStore
 from tests.odd_market import NOW, daily_body
@@ -34,6 +34,8 @@ def market(tmp_path, monkeypatch) -> Path:
     land(tmp_path, "raw_bars", [(seq, *bar, 9, 9, 9, 9, 1, NOW) for seq, bar in enumerate(product(SYMBOLS, days))])
     content = "\n".join([",open,high,low,close,volume", *(f"{date},9,9,9,9,1" for date in days)])
     land(tmp_path, "processed_files", [(n, f"{name}_transformed.csv", NOW, content) for n, name in enumerate(SYMBOLS)])
+    body = daily_body(dict.fromkeys(days, [9] * 5))
+    land(tmp_path, "daily_payloads", [(number, symbol, "full", NOW, body) for number, symbol in enumerate(SYMBOLS)])
     return tmp_path
 
 
@@ -115,3 +117,11 @@ def test_csv_files_are_shared_among_tasks_by_their_lines(spark, market, settings
     assert_same(loading.offline_csv_load(spark, market, settings), run_sql(market, loading_sql.OFFLINE_CSV_LOAD))
     assert most_written_by_a_task(output / "store/incoming") <= MOST_BARS
     assert most_written_by_a_task(output / "store/daily_prices") <= MOST_BARS
+
+
+def test_the_daily_load_enriches_stores_and_reports_in_small_tasks(spark, market, settings, output):
+    rows = daily.daily_price_load(spark, market, settings)
+    assert most_written_by_a_task(output / "run/enriched") <= MOST_BARS
+    assert most_written_by_a_task(output / "store/daily_prices") <= MOST_BARS
+    assert most_in_a_task(rows) <= BARS_PER_TASK
+    assert_same(rows, run_sql(market, daily_sql.DAILY_PRICE_LOAD))
