@@ -9,6 +9,7 @@ from barwright.functions.numeric import finite
 from barwright.functions.text import timestamp
 from barwright.functions.windows import Series
 from barwright.operators.indicators import with_all_indicators
+from barwright.runtime import spread
 from barwright.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 
 # Close and volume are capped this many interquartile ranges beyond their quartiles.
@@ -110,9 +111,13 @@ def clean_series(bars: DataFrame, clamp_open: bool = False) -> DataFrame:
     return repair_ohlc(cap_outliers(fill_missing(require_values(bars))), clamp_open)
 
 
-def clean_bars(raw: DataFrame, clamp_open: bool = False) -> DataFrame:
-    """The whole cleaning of a feed that may repeat bars."""
-    return clean_series(dedupe_bars(raw).select("symbol", "date", *VALUE_COLUMNS), clamp_open)
+def clean_bars(raw: DataFrame, clamp_open: bool = False, size: int = 0) -> DataFrame:
+    """The whole cleaning of a feed that may repeat bars.
+
+    With ``size``, about how many rows the feed has, the tasks of these and later windows do not grow with it.
+    """
+    bars = dedupe_bars(raw).select("symbol", "date", *VALUE_COLUMNS)
+    return clean_series(spread(bars, size, "symbol") if size else bars, clamp_open)
 
 
 def cleaning_audit(bars: DataFrame) -> DataFrame:

@@ -40,9 +40,9 @@ def enrich_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
     Writes them as Parquet in ``enriched_bars`` and as CSV per symbol in ``processed``.
     """
-    output = output_dir(spark, settings)
+    output, raw = output_dir(spark, settings), MarketData(spark, data_dir, settings).table_as_written("raw_bars")
     enriched = sinks.write_table(
-        cleaning.enrich(clean_bars(spark, data_dir, settings), settings.as_of), f"{output}/enriched_bars"
+        cleaning.enrich(cleaning.clean_bars(raw, size=raw.count()), settings.as_of), f"{output}/enriched_bars"
     )
     csv_files.write_symbol_csv(enriched, f"{output}/processed", clustered=True)
     return enriched

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import maintenance
-from barwright.plans import daily, daily_sql, loading, loading_sql
+from barwright.plans import daily, daily_sql, feed, feed_sql, loading, loading_sql
 from barwright.sources.indicator_store import IndicatorStore
 from barwright.sources.store import PriceStore
 from tests.odd_market import NOW, daily_body
@@ -125,3 +125,9 @@ def test_the_daily_load_enriches_stores_and_reports_in_small_tasks(spark, market
     assert most_written_by_a_task(output / "store/daily_prices") <= MOST_BARS
     assert most_in_a_task(rows) <= BARS_PER_TASK
     assert_same(rows, run_sql(market, daily_sql.DAILY_PRICE_LOAD))
+
+
+def test_the_feed_is_enriched_in_small_tasks(spark, market, settings, output):
+    assert_same(feed.enrich_bars(spark, market, settings), run_sql(market, feed_sql.ENRICH_BARS))
+    assert most_written_by_a_task(output / "enriched_bars") <= MOST_BARS
+    assert len(list(output.glob("processed/*/*.csv"))) == len(SYMBOLS)
