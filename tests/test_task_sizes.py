@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import maintenance
-from barwright.plans import daily, daily_sql, feed, feed_sql, loading, loading_sql
+from barwright.plans import daily, daily_sql, feed, feed_sql, loading, loading_sql, stored_indicators
+from barwright.sources import indicator_store
 from barwright.sources.indicator_store import IndicatorStore
 from barwright.sources.store import PriceStore
 from tests.odd_market import NOW, daily_body
@@ -131,3 +132,11 @@ def test_the_feed_is_enriched_in_small_tasks(spark, market, settings, output):
     assert_same(feed.enrich_bars(spark, market, settings), run_sql(market, feed_sql.ENRICH_BARS))
     assert most_written_by_a_task(output / "enriched_bars") <= MOST_BARS
     assert len(list(output.glob("processed/*/*.csv"))) == len(SYMBOLS)
+
+
+def test_a_backfill_computes_its_indicators_in_small_tasks(spark, market, settings, monkeypatch):
+    computed = watch(monkeypatch, indicator_store, "with_all_indicators")
+    rows = stored_indicators.backfill_indicators(spark, market, settings)
+    assert most_in_a_task(*computed) <= MOST_BARS
+    monkeypatch.undo()
+    assert_same(rows, stored_indicators.backfill_indicators(spark, market))
