@@ -140,3 +140,9 @@ def test_a_backfill_computes_its_indicators_in_small_tasks(spark, market, settin
     assert most_in_a_task(*computed) <= MOST_BARS
     monkeypatch.undo()
     assert_same(rows, stored_indicators.backfill_indicators(spark, market))
+
+
+def test_building_a_store_shares_each_bucket_among_tasks(spark, market, settings, output):
+    assert_same(loading.build_price_store(spark, market, settings), run_sql(market, loading_sql.BUILD_PRICE_STORE))
+    assert most_written_by_a_task(output / "store/daily_prices") <= MOST_BARS
+    assert files_per_part(output / "store/daily_prices") == {1}
